@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 TIME_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROSECOND = "INTERVAL '0.000001' SECOND"
+MICROS_PER_MINUTE = 60_000_000
 
 
 def plain_time_text(iso_text: Column) -> Column:
@@ -24,7 +24,7 @@ def valid_time(text: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", end - start, F.expr(MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:
@@ -32,7 +32,7 @@ def epoch_micros(time: Column) -> Column:
 
 
 def from_epoch_micros(micros: Column) -> Column:
-    return F.expr(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(EPOCH) + F.expr(MICROSECOND) * micros
 
 
 def period_start(time: Column | str, minutes: int) -> Column:

@@ -18,6 +18,7 @@ from tickloom.plans.grouping import top_rows
 
 DEFAULT_WIDTH = 10
 MISSING = "-1D"
+SERIES_COLUMNS = ["idx", "mean_price", "components", "moving_average"]
 
 
 def check_width(width: int) -> None:

@@ -29,7 +29,10 @@ BROADCAST_ROWS = Setting("spark.tickloom.broadcastRows", 500_000)
 TASK_PRICES = Setting("spark.tickloom.taskPrices", 250_000)
 
 # The least number of micro-batches in which a recorded table is replayed.
-REPLAY_BATCHES = Setting("spark.tickloom.replayBatches", 2)
+REPLAY_BATCHES = Setting("spark.tickloom.replayBatches", 1)
+
+# The most bytes of a recorded table, per core, that go into one micro-batch.
+REPLAY_BYTES = Setting("spark.tickloom.replayBytesPerCore", 64 * 2**20)
 
 # Batches of changes that an upsert table gathers before it folds them into one copy.
 COMPACT_EVERY = Setting("spark.tickloom.compactEvery", 16)

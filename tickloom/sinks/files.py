@@ -1,6 +1,8 @@
 """Write results as text files, tables and one folder per key."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +30,35 @@ def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def run_folder(parent: Folder) -> Folder:
+    """A new folder name for the output of one run. The names sort by time."""
+    return parent / f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def append_missing(
+    rows: DataFrame, folder: Folder, identity: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append the rows whose ``identity`` a Parquet table lacks, and return the whole table.
+
+    A run that stopped halfway is completed by running it again.
+    """
+
+    def table() -> DataFrame:
+        return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+    missing = rows.join(table(), list(identity), "left_anti") if folder.exists() else rows
+    missing.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
+    return table()
+
+
 def replace_folders(
     rows: DataFrame, folder: Folder, keys: Sequence[str], order: Sequence[str]
-) -> None:
+) -> DataFrame:
     """Write one folder per value of ``keys``, replacing those that ``rows`` has and no others.
 
     Folders are called ``<key>_folder=<value>``, with the value made safe as a name; the files keep
     the exact one. Ranges of keys and ``order`` give a small key one file and a large key many.
+    Returns the rows of all folders.
     """
     names = {f"{key}_folder": folder_name(F.col(key).cast("string")) for key in keys}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -46,3 +70,4 @@ def replace_folders(
         .option("partitionOverwriteMode", "dynamic")
         .parquet(folder.path, mode="overwrite")
     )
+    return folder.spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)

@@ -40,13 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
 
 
+def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ticks")
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to move.
-
-    A small table is dealt out over all cores; a large one has splits enough and is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table_folder(spark, data_dir, name).size() < cores * THIN_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    """Read a table whose rows cost far more to parse than to move."""
+    size = table_folder(spark, data_dir, name).size()
+    return spread_if_thin(read_table(spark, data_dir, name), size)
+
+
+def spread_if_thin(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal a small input out over all cores. A large one has splits enough and is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_bytes < cores * THIN_BYTES_PER_CORE else rows

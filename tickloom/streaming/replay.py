@@ -1,4 +1,4 @@
-"""Play a recorded table back as a stream, in the order in which it was recorded."""
+"""Play a recorded table back as a stream."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import settings
 from tickloom.functions.times import EPOCH
-from tickloom.sources.tables import read_for_parsing, read_table, table_folder
-from tickloom.storage import scratch_folder
+from tickloom.sources.tables import SCHEMAS, read_table, spread_if_thin, table_folder
+from tickloom.storage import Folder, scratch_folder
 from tickloom.streaming.job import StreamJob
 
+Start = Callable[[DataFrame, StreamJob], StreamingQuery]
+
 # For each table, a number that never falls from one recorded row to the next.
 ARRIVAL = {
     "ticks": "seq",
@@ -22,58 +24,87 @@ ARRIVAL = {
     "text_lines": "line_id",
     "topic_records": f"(appended_at - {EPOCH}) DIV INTERVAL '0.001' SECOND",
 }
-MOST_BYTES_PER_STRETCH = 256 * 2**30
 
 
 class Replay:
-    """A table cut into consecutive stretches that land, one at a time, in a watched folder.
+    """A table as a ``stream`` of micro-batches of bounded size.
 
-    A table's files are in no particular order, so a stream cannot simply take them as they are.
-    Cutting costs one pass and no shuffle; within a stretch the jobs restore the order themselves.
+    The files are streamed from where they lie if they fit one micro-batch, or if the job does not
+    need them ``in_order``. Otherwise the table is first cut into consecutive stretches, in one pass
+    without a shuffle, and these land one at a time in a watched folder. Within a micro-batch the
+    jobs restore the order themselves.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str):
-        by_size = math.ceil(table_folder(spark, data_dir, table).size() / MOST_BYTES_PER_STRETCH)
-        stretches = max(settings.REPLAY_BATCHES.get(spark), by_size)
-        arrival = f"double({ARRIVAL[table]})"
-        shares = [number / stretches for number in range(1, stretches)]
-        recorded = read_table(spark, data_dir, table)
-        ends = recorded.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", shares, 0.1 / stretches)
-
-        folder = scratch_folder(spark, f"replay-{table}")
-        self._waiting, self._landed = folder / "waiting", folder / "landed"
-        self._landed.create()
-        rows = read_for_parsing(spark, data_dir, table)
-        stretch = F.expr(_stretch_name(arrival, ends, 0, len(ends)))
-        rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(self._waiting.path)
-        if not self._stretches():
-            recorded.write.parquet((self._waiting / "stretch=empty").path)
-        self.stream = spark.readStream.schema(rows.schema).parquet(self._landed.path, recursiveFileLookup=True)
-
-    def deliveries(self) -> Iterator[str]:
-        """Land one more stretch at each step."""
-        for name in self._stretches():
-            (self._waiting / name).move_to(self._landed / name)
-            yield name
-
-    def through(
-        self, start: Callable[[DataFrame, StreamJob], StreamingQuery], job: StreamJob
-    ) -> list[StreamingQuery]:
-        """Run a job as a scheduler would, resuming it once per stretch. Returns the ended runs."""
-        runs = []
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        in_order: bool = True,
+        least_batches: int = 1,
+    ):
+        self.spark = spark
+        size = table_folder(spark, data_dir, table).size()
+        batch_bytes = settings.REPLAY_BYTES.get(spark) * spark.sparkContext.defaultParallelism
+        by_size = math.ceil(size / batch_bytes) if in_order else 1
+        stretches = max(by_size, least_batches, settings.REPLAY_BATCHES.get(spark))
+
+        reader = spark.readStream.schema(SCHEMAS[table])
+        self._moves: list[tuple[Folder, Folder]] = []
+        if stretches == 1:
+            # As a pattern, the path may also name a table that is a single file.
+            pattern = table_folder(spark, data_dir, f"{{{table}}}").path
+            stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        else:
+            folder = scratch_folder(spark, f"replay-{table}")
+            waiting, landed = folder / "waiting", folder / "landed"
+            names = _cut(read_table(spark, data_dir, table), ARRIVAL[table], stretches, waiting)
+            self._moves = [(waiting / name, landed / name) for name in names]
+            landed.create()
+            stream = reader.parquet(landed.path, recursiveFileLookup=True)
+        self.stream = stream if table == "ticks" else spread_if_thin(stream, size // stretches)
+
+    def deliveries(self) -> Iterator[None]:
+        """Make more of the table available to ``stream`` at each step."""
+        if not self._moves:
+            yield
+        for waiting, landed in self._moves:
+            waiting.move_to(landed)
+            yield
+
+    def runs(self, start: Start, job: StreamJob) -> list[StreamingQuery]:
+        """Resume ``job`` once per delivery, let it work that off, and return the ended runs."""
+        ended = []
         for _ in self.deliveries():
-            runs.append(start(self.stream, job))
-            job.drain(runs[-1])
-        return runs
+            ended.append(start(self.stream, job))
+            job.drain(ended[-1])
+        return ended
+
+    def through(self, start: Start, poll_seconds: float | None = None) -> StreamJob:
+        """Play the whole table through a new job in scratch space, and return that job."""
+        job = StreamJob(scratch_folder(self.spark, "stream"), poll_seconds)
+        self.runs(start, job)
+        return job
+
 
-    def _stretches(self) -> list[str]:
-        return [name for name in self._waiting.names() if name.startswith("stretch=")]
+def _cut(rows: DataFrame, arrival: str, stretches: int, folder: Folder) -> list[str]:
+    """Write about equally long stretches into ``folder``, and return their names in order."""
+    position = f"double({arrival})"
+    shares = [number / stretches for number in range(1, stretches)]
+    ends = rows.selectExpr(f"{position} AS at").approxQuantile("at", shares, 0.1 / stretches)
+    if ends:
+        stretch = F.expr(_stretch_name(position, ends, 0, len(ends)))
+        rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(folder.path)
+    else:
+        rows.write.parquet((folder / "stretch=empty").path)
+    return [name for name in folder.names() if name.startswith("stretch=")]
 
 
-def _stretch_name(arrival: str, ends: list[float], low: int, high: int) -> str:
-    """SQL that finds, by bisection, the first stretch that does not end before ``arrival``."""
+def _stretch_name(position: str, ends: list[float], low: int, high: int) -> str:
+    """SQL that finds, by bisection, the first stretch that does not end before ``position``."""
     if low == high:
         return f"'{low:06d}'"
     middle = (low + high) // 2
-    earlier, later = _stretch_name(arrival, ends, low, middle), _stretch_name(arrival, ends, middle + 1, high)
-    return f"IF({arrival} <= {ends[middle]!r}D, {earlier}, {later})"
+    earlier = _stretch_name(position, ends, low, middle)
+    later = _stretch_name(position, ends, middle + 1, high)
+    return f"IF({position} <= {ends[middle]!r}D, {earlier}, {later})"
