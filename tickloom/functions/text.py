@@ -23,8 +23,16 @@ def utf8_text(data: Column) -> Column:
 
 
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, lists and all the rest."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a variant that is a JSON string; null for numbers, lists and all the rest.
+
+    Any variant casts to a string, but only a string casts to bytes.
+    """
+    return value.try_cast("binary").cast("string")
+
+
+def json_string_lists(value: Column) -> Column:
+    """A variant as a list of lists of strings, with null wherever it holds something else."""
+    return value.try_cast("array<array<binary>>").cast("array<array<string>>")
 
 
 def folder_name(text: Column) -> Column:

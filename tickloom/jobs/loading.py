@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.operators.feed import decode_messages
 from tickloom.operators.screening import screened
 from tickloom.operators.tick_lines import decode_typed
-from tickloom.plans.reuse import side_by_side
-from tickloom.sinks.files import append_missing, run_folder, write_table
+from tickloom.sinks.files import LINE_IDENTITY, append_new_lines, run_folder, write_table
 from tickloom.storage import Folder
 
-LINE_IDENTITY = ["file_name", "line_id"]
 TICK_FIELDS = ["msg_type", "product_id", "side", "price", "level_size", "ts"]
 
 
@@ -27,13 +25,9 @@ def load_ticks(
     with screened(decode_typed(lines), keep, evidence) as (ticks, unusable):
         if strict and (bad := unusable.orderBy(*LINE_IDENTITY).first()):
             raise ValueError(f"{bad.file_name}, line {bad.line_id}: {bad.reason} in {bad.line!r}")
+        append_new_lines(unusable, quarantine)
         dated = ticks.withColumn("tick_date", F.expr("date(ts)"))
-        loaded, _ = side_by_side(
-            table.spark,
-            lambda: append_missing(dated, table, LINE_IDENTITY, ["tick_date"]),
-            lambda: append_missing(unusable, quarantine, LINE_IDENTITY),
-        )
-    return loaded
+        return append_new_lines(dated, table, partition_by=["tick_date"])
 
 
 def quarantine_messages(messages: DataFrame, quarantine: Folder) -> DataFrame:

@@ -1,39 +1,63 @@
 """Jobs that turn result logs and ticks into summaries and chart data."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tickloom.operators.charts import history_pages
+from tickloom.operators.drawing import line_charts
 from tickloom.operators.result_log import chart_points, decode_log, run_summary
 from tickloom.operators.screening import screened
 from tickloom.operators.series import DEFAULT_WIDTH
 from tickloom.operators.sketches import daily_level_sketches
 from tickloom.plans.reuse import stored
 from tickloom.sinks.console import print_lines
-from tickloom.sinks.files import replace_folders, run_folder, write_table
+from tickloom.sinks.files import replace_folders, replace_pictures, run_folder, write_table
 from tickloom.storage import Folder
 
 RAW_LOG_LINE = ["run_mode", "bucket_dir", "file_name", "line_id", "line"]
+LOG_FIELDS = ["category", "time_stamp", "idx", "mean_price", "moving_average", "clock_seconds"]
 
 
-def report_runs(lines: DataFrame, quarantine: Folder, records: int | None = None) -> DataFrame:
+def report_and_chart(lines: DataFrame, output: Folder, records: int | None = None) -> None:
+    """The whole report: the summary is printed; series, charts and quarantine go to ``output``."""
+    with good_lines(lines, output / "quarantine") as log:
+        report_runs(log, records)
+        split_chart_series(log, output / "series")
+        draw_charts(log, output / "charts")
+
+
+@contextmanager
+def good_lines(lines: DataFrame, quarantine: Folder) -> Iterator[DataFrame]:
+    """Parse log lines once, put the malformed ones in ``quarantine``, and yield the typed log."""
+    keep = ["line_id", "run_mode", *LOG_FIELDS]
+    with screened(decode_log(lines), keep, RAW_LOG_LINE) as (log, malformed):
+        write_table(malformed, run_folder(quarantine))
+        yield log
+
+
+def report_runs(log: DataFrame, records: int | None = None) -> DataFrame:
     """Print and return the elapsed time and the cost per record of each run mode in a log."""
-    with _good_lines(lines, ["run_mode", "category", "clock_seconds"], quarantine) as log:
-        summary = stored(run_summary(log, records))
+    summary = stored(run_summary(log, records))
     text = "'%s: %d records in %d categories, %.3f s, %.6f ms per record'"
     fields = ", ".join(summary.columns)
     print_lines(summary.orderBy("run_mode").selectExpr(f"format_string({text}, {fields})"))
     return summary
 
 
-def split_chart_series(lines: DataFrame, charts: Folder, quarantine: Folder) -> DataFrame:
+def split_chart_series(log: DataFrame, folder: Folder) -> DataFrame:
     """Write a log's points to one folder per category and run mode, replacing those folders."""
-    keep = ["line_id", "run_mode", "category", "time_stamp", "idx", "mean_price", "moving_average"]
-    with _good_lines(lines, keep, quarantine) as log:
-        points = chart_points(log, "line_id", "run_mode")
-        return replace_folders(points, charts, ["category", "run_mode"], ["time_stamp", "line_id"])
+    points = chart_points(log, "line_id", "run_mode")
+    return replace_folders(points, folder, ["category", "run_mode"], ["time_stamp", "line_id"])
+
+
+def draw_charts(log: DataFrame, folder: Folder) -> DataFrame:
+    """Draw one picture per category and run mode, each replacing the one in its folder."""
+    keys = ["category", "run_mode"]
+    charts = stored(line_charts(chart_points(log, "run_mode"), keys))
+    replace_pictures(charts, folder, keys)
+    return charts
 
 
 def write_histories(ticks: DataFrame, folder: Folder, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -49,10 +73,3 @@ def write_level_sketches(ticks: DataFrame, folder: Folder) -> DataFrame:
     """
     sketches = stored(daily_level_sketches(ticks))
     return replace_folders(sketches, folder, ["tick_date"], ["product_id"])
-
-
-@contextmanager
-def _good_lines(lines: DataFrame, keep: Sequence[str], quarantine: Folder) -> Iterator[DataFrame]:
-    with screened(decode_log(lines), keep, RAW_LOG_LINE) as (log, malformed):
-        write_table(malformed, run_folder(quarantine))
-        yield log

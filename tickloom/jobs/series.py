@@ -63,11 +63,8 @@ def log_snapshot(
     """Log and print where each category stands after all tick ``lines``, and return those rows."""
     started = time.perf_counter()
     with screened(decode_lines(lines), ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
-        snapshot, _ = side_by_side(
-            results.spark,
-            lambda: stored(with_clock(series_snapshot(ticks, ["line_id"], "tick_time", width))),
-            lambda: write_table(unusable, run_folder(quarantine)),
-        )
+        write_table(unusable, run_folder(quarantine))
+        snapshot = stored(with_clock(series_snapshot(ticks, ["line_id"], "tick_time", width)))
     write_lines(as_log_lines(snapshot), run_folder(results / "batch"))
     print_lines(as_log_lines(snapshot))
     print(f"elapsed: {time.perf_counter() - started:.3f} s")

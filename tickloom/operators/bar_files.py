@@ -8,7 +8,7 @@ from tickloom.operators.charts import with_means
 from tickloom.operators.screening import accepted, first_reason
 from tickloom.operators.series import DEFAULT_WIDTH
 from tickloom.plans import ordered
-from tickloom.plans.reuse import with_columns_once
+from tickloom.plans.reuse import stored, with_columns_once
 
 NUMBER_FIELDS = {"close": 1, "ind_a": 6, "ind_b": 7, "ind_c": 8}
 
@@ -22,18 +22,26 @@ def decode_bars(lines: DataFrame, *fields: str) -> DataFrame:
     return with_columns_once(split, **values).withColumn("reason", F.expr(reason)).drop("_fields")
 
 
-def overall_running_mean(bars: DataFrame, n_so_far: int = 0, total_so_far: float = 0.0) -> DataFrame:
+def stored_bars(lines: DataFrame, *fields: str) -> DataFrame:
+    """The usable bars without their text, decoded once for the passes that a series takes."""
+    bars = accepted(decode_bars(lines, *fields))
+    return stored(bars.select("line_id", "file_name", "close", *fields))
+
+
+def overall_running_mean(
+    bars: DataFrame, n_so_far: int = 0, total_so_far: float = 0.0
+) -> DataFrame:
     """Count and mean of all closes up to each bar, over all files as one sequence."""
     scanned = ordered.scan(
         bars, [], ["line_id"], n=ordered.position(), total=ordered.so_far("sum", "close")
     )
-    n = F.col("n") + n_so_far
-    return scanned.select("line_id", n.alias("n"), ((F.col("total") + total_so_far) / n).alias("mean_value"))
+    n, total = F.col("n") + n_so_far, F.col("total") + total_so_far
+    return scanned.select("line_id", n.alias("n"), (total / n).alias("mean_value"))
 
 
 def series_per_file(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Running mean and moving average of the close within each file."""
-    bars = accepted(decode_bars(lines)).withColumnRenamed("close", "price")
+    bars = stored_bars(lines).withColumnRenamed("close", "price")
     return with_means(bars, ["file_name"], ["line_id"], width).selectExpr(
         "line_id", "file_name", "idx", "mean_price AS mean_close", "moving_average"
     )

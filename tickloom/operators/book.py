@@ -27,12 +27,13 @@ def lifetimes(ticks: DataFrame) -> DataFrame:
         ordered.scan(book_ticks(ticks), LEVEL, TICK_ORDER, removals=removals)
         .groupBy(*LEVEL, F.expr("nvl(removals, 0)"))
         .agg(
-            F.expr("min(struct(ts, seq)) AS opening"),
+            F.expr("min_by(seq, struct(ts, seq)) AS open_seq"),
+            F.expr("min(ts) AS opened_at"),
             F.expr("max(ts) FILTER (WHERE level_size = 0) AS closed_at"),
             F.expr("count_if(level_size > 0) AS n_sizes"),
         )
         .where("n_sizes > 0")
-        .selectExpr("opening.seq AS open_seq", *LEVEL, "opening.ts AS opened_at", "closed_at", "n_sizes")
+        .select("open_seq", *LEVEL, "opened_at", "closed_at", "n_sizes")
     )
 
 
@@ -108,9 +109,9 @@ def best_levels(ticks: DataFrame, minutes: int, depth: int) -> DataFrame:
         .join(span_best, span, "left")
         .where("side IS NOT NULL OR height = 0")
     )
-    return top_rows(candidates, ["product_id", "period", "side"], best_first, depth, "level_rank").select(
-        "product_id", "period", "side", "level_rank", "price", "level_size"
-    )
+    book_side = ["product_id", "period", "side"]
+    best = top_rows(candidates, book_side, best_first, depth, "level_rank")
+    return best.select(*book_side, "level_rank", "price", "level_size")
 
 
 def _covering_spans(stays: DataFrame) -> DataFrame:
@@ -119,11 +120,13 @@ def _covering_spans(stays: DataFrame) -> DataFrame:
     Of the spans of one length that lie inside a stay, only an outermost one can lack the twin with
     which it would form a longer span.
     """
+    without_twin = "array(IF(first % 2 = 1, first, -1), IF(last % 2 = 0, last, -1))"
     return (
         stays.withColumn("height", F.expr("explode(sequence(0, int(ceil(log2(until - step)))))"))
-        .selectExpr("*", "-shiftright(-step, height) AS first", "shiftright(until, height) - 1 AS last")
+        .withColumn("first", F.expr("-shiftright(-step, height)"))
+        .withColumn("last", F.expr("shiftright(until, height) - 1"))
         .where("first <= last")
-        .withColumn("span", F.expr("explode(array(IF(first % 2 = 1, first, -1), IF(last % 2 = 0, last, -1)))"))
+        .withColumn("span", F.expr(f"explode({without_twin})"))
         .where("span >= 0")
         .select(*LEVEL, "level_size", "height", "span")
     )
@@ -136,17 +139,17 @@ def current_books(messages: DataFrame) -> DataFrame:
     """
     snapshots = _snapshots(messages)
     changes = feed.flatten_updates(feed.good_updates(feed.decode_messages(messages)))
-    columns = ["seq", "pos", "product_id", "side", "price AS price_text", "size AS size_text"]
-    entries = changes.selectExpr(*columns).unionByName(
+    listed = (
         snapshots.selectExpr("*", "explode(map('buy', bids, 'sell', asks)) AS (side, entries)")
         .selectExpr("seq", "product_id", "side", "posexplode(entries) AS (pos, entry)")
-        .select("*", "entry.*")
-        .selectExpr(*columns)
+        .selectExpr("* EXCEPT (entry)", "get(entry, 0) AS price", "get(entry, 1) AS size")
+    )
+    entries = listed.unionByName(changes.select(*listed.columns)).withColumnsRenamed(
+        {"price": "price_text", "size": "size_text"}
     )
+    numbers = {name: finite_number(F.col(f"{name}_text")) for name in ("price", "size")}
     latest = (
-        with_columns_once(
-            entries, price=finite_number(F.col("price_text")), size=finite_number(F.col("size_text"))
-        )
+        with_columns_once(entries, **numbers)
         .where("side IN ('buy', 'sell') AND price IS NOT NULL AND size IS NOT NULL")
         .groupBy(*LEVEL)
         .agg(F.expr("max(seq) AS seq"), F.expr("max_by(size, struct(seq, pos)) AS level_size"))
@@ -163,10 +166,8 @@ def current_books(messages: DataFrame) -> DataFrame:
 def _snapshots(messages: DataFrame) -> DataFrame:
     # Snapshots are rare. JSON can spell their type only literally or with a Unicode escape.
     possible = messages.where(rf"contains(payload, '{feed.SNAPSHOT}') OR contains(payload, r'\u')")
-    sides = {name: feed.string_entries(F.col(name), "price", "size") for name in ("bids", "asks")}
     return (
-        feed.parse_messages(possible, *sides)
+        feed.parse_messages(possible, "bids", "asks")
         .where(f"msg_type = '{feed.SNAPSHOT}' AND product_id IS NOT NULL")
-        .withColumns(sides)
         .where("bids IS NOT NULL AND asks IS NOT NULL")
     )

@@ -94,10 +94,11 @@ def downsampled(ticks: DataFrame, slots: int = 500, width: int = DEFAULT_WIDTH)
         greatest_ts=ordered.overall("max", "ts"),
     )
     start = F.col("least_ts")
+    slot = F.expr(f"int({slots} * CAST(elapsed AS decimal(19)) DIV span) AS slot")
     return (
         series.withColumn("elapsed", micros_between(start, F.col("ts")))
         .withColumn("span", micros_between(start, F.col("greatest_ts")) + 1)
-        .groupBy("category", F.expr(f"int({slots} * CAST(elapsed AS decimal(18)) DIV span) AS slot"))
+        .groupBy("category", slot)
         .agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("min(ts) AS first_ts"),

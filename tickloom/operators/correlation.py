@@ -37,7 +37,8 @@ def return_correlations(ticks: DataFrame, least_hours: int = 10, band_size: int
     return (
         products.withColumn("band", F.expr(f"pmod(hash(product_id), {bands})"))
         .withColumn("partner", F.expr(f"explode(sequence(0, {bands - 1}))"))
-        .selectExpr("*", "least(band, partner) AS tile_row", "greatest(band, partner) AS tile_column")
+        .withColumn("tile_row", F.least("band", "partner"))
+        .withColumn("tile_column", F.greatest("band", "partner"))
         .groupBy("tile_row", "tile_column")
         .applyInPandas(
             lambda tile: _correlate_tile(tile, least_hours),
@@ -72,10 +73,11 @@ def _correlate_tile(tile: pd.DataFrame, least_hours: int) -> pd.DataFrame:
 
     def against_later_products(a: int, partner: int) -> tuple[np.ndarray, ...]:
         n_hours = (known & known[a]).sum(axis=1)
-        b = np.flatnonzero((np.arange(len(tile)) > a) & (bands == partner) & (n_hours >= least_hours))
+        later = np.arange(len(tile)) > a
+        b = np.flatnonzero(later & (bands == partner) & (n_hours >= least_hours))
         shared = known[b] & known[a]
-        correlation = (_standardised(returns[a], shared) * _standardised(returns[b], shared)).sum(axis=1)
-        return products[[a] * len(b)], products[b], n_hours[b], correlation.clip(-1, 1)
+        terms = _standardised(returns[a], shared) * _standardised(returns[b], shared)
+        return products[[a] * len(b)], products[b], n_hours[b], terms.sum(axis=1).clip(-1, 1)
 
     parts = [against_later_products(a, partner) for a, partner in enumerate(tile["partner"])]
     return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*parts)))))

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import json_string
+from tickloom.functions.text import json_string, json_string_lists
 from tickloom.functions.times import plain_time_text
 from tickloom.operators.screening import first_reason
 from tickloom.plans import ordered
 from tickloom.plans.reuse import with_columns_once
 
+# The message types of the level-2 channel, and the products and length of a standard capture.
 UPDATE = "l2update"
 SNAPSHOT = "snapshot"
 DEFAULT_PRODUCTS = ("ETH-USD", "ETH-EUR")
@@ -28,7 +29,7 @@ def parse_messages(messages: DataFrame, *lists: str) -> DataFrame:
     """Add ``is_object``, ``msg_type``, ``product_id`` and ``time`` from the JSON in ``payload``.
 
     Each of the three is null unless the message has it as a top-level string. The fields named in
-    ``lists`` are added as variants; all others are skipped without being built.
+    ``lists`` are added as lists of lists of strings; all others are skipped without being built.
     """
     # Spark stops reading at the end of the first value. Reading the payload as the first entry of
     # a list, ahead of a closing mark, shows whether anything was glued on behind it.
@@ -46,42 +47,29 @@ def parse_messages(messages: DataFrame, *lists: str) -> DataFrame:
             json_string(message["type"]).alias("msg_type"),
             json_string(message["product_id"]).alias("product_id"),
             json_string(message["time"]).alias("time"),
-            *(message[name].alias(name) for name in lists),
+            *(json_string_lists(message[name]).alias(name) for name in lists),
         )
     )
 
 
-def string_entries(entries: Column, *names: str) -> Column:
-    """A variant list of lists as structs of their leading strings; null where there is none."""
-    return F.transform(
-        entries.try_cast("array<array<variant>>"),
-        lambda entry: F.struct(
-            *(json_string(F.get(entry, at)).alias(name) for at, name in enumerate(names))
-        ),
-    )
-
-
-def decode_messages(messages: DataFrame, *lists: str) -> DataFrame:
-    """``parse_messages`` with typed ``changes`` and the ``reason`` why ingest rejects a message.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """``parse_messages`` with ``changes`` and the ``reason`` why ingest rejects a message.
 
     One bad change rejects its whole update. Objects of other types are of no use but not at fault.
     """
-    parsed = parse_messages(messages, "changes", *lists).withColumnRenamed("changes", "_changes")
-    changes = string_entries(F.col("_changes"), "side", "price", "size")
 
     def unclean(*strings: str) -> str:
         return f"nvl(concat({', '.join(strings)}) RLIKE r'{SEPARATORS}', true)"
 
-    bad_change = unclean("change.side", "change.price", "change.size")
+    bad_change = f"change -> {unclean('get(change, 0)', 'get(change, 1)', 'get(change, 2)')}"
     reason = first_reason(
         {
             "not_object": "NOT is_object",
             "bad_header": f"msg_type = '{UPDATE}' AND {unclean('product_id', 'time')}",
-            "bad_changes": f"msg_type = '{UPDATE}' AND nvl(exists(changes, change -> {bad_change}), true)",
+            "bad_changes": f"msg_type = '{UPDATE}' AND nvl(exists(changes, {bad_change}), true)",
         }
     )
-    decoded = parsed.withColumn("changes", changes).drop("_changes")
-    return with_columns_once(decoded, reason=F.expr(reason))
+    return with_columns_once(parse_messages(messages, "changes"), reason=F.expr(reason))
 
 
 def good_updates(decoded: DataFrame) -> DataFrame:
@@ -89,11 +77,12 @@ def good_updates(decoded: DataFrame) -> DataFrame:
 
 
 def flatten_updates(updates: DataFrame) -> DataFrame:
-    """One row per change, as text: ``seq``, ``pos`` in its message and the six fields of a tick."""
+    """One row per change: ``seq``, ``pos`` in its message, and the six fields of a tick as text."""
+    change = ("change[0] AS side", "change[1] AS price", "change[2] AS size")
     return (
         updates.withColumn("tick_time", plain_time_text(F.col("time")))
         .selectExpr("*", "posexplode(changes) AS (pos, change)")
-        .select("seq", "pos", "msg_type", "product_id", "change.*", "tick_time")
+        .selectExpr("seq", "pos", "msg_type", "product_id", *change, "tick_time")
     )
 
 
@@ -103,6 +92,10 @@ def as_tick_lines(updates: DataFrame) -> DataFrame:
     return flatten_updates(updates).selectExpr("seq", "pos", line)
 
 
+def with_change_count(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("n_changes", F.expr("bigint(size(changes))"))
+
+
 def with_admission(updates: DataFrame, cap: int = DEFAULT_CAP, rows_so_far: int = 0) -> DataFrame:
     """Add ``rows_before`` and whether a capture of ``cap`` rows has ``admitted`` the update.
 
@@ -116,10 +109,7 @@ def with_admission(updates: DataFrame, cap: int = DEFAULT_CAP, rows_so_far: int
     )
 
 
-def with_change_count(updates: DataFrame) -> DataFrame:
-    return updates.withColumn("n_changes", F.expr("bigint(size(changes))"))
-
-
 def subscribed(parsed: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
     """The parsed messages that a level-2 subscription to ``products`` would have received."""
-    return parsed.where(F.col("msg_type").isin(UPDATE, SNAPSHOT) & F.col("product_id").isin(*products))
+    level2 = parsed.where(F.col("msg_type").isin(UPDATE, SNAPSHOT))
+    return level2.where(F.col("product_id").isin(*products))

@@ -49,9 +49,8 @@ def update_latency(messages: DataFrame) -> DataFrame:
         .groupBy(*keys, micros_between(F.col("sent_at"), F.col("received_at")).alias("delay"))
         .agg(F.expr("count(*) AS n"))
     )
-    ranked = ordered.scan(
-        delays, keys, ["delay"], reached=ordered.so_far("sum", "n"), total=ordered.overall("sum", "n")
-    )
+    reached, total = ordered.so_far("sum", "n"), ordered.overall("sum", "n")
+    ranked = ordered.scan(delays, keys, ["delay"], reached=reached, total=total)
     return ranked.groupBy(*keys).agg(
         F.expr("sum(n) AS n_messages"),
         F.expr("min(delay) FILTER (WHERE 2 * reached >= total) AS median_micros"),
@@ -111,9 +110,9 @@ def offset_audit(records: DataFrame) -> DataFrame:
 
 
 def coverage(subscriptions: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each product as ``ok``, ``silent`` (subscribed, no ticks) or ``unrequested`` (the reverse)."""
-    asked = subscriptions.where(f"channel = '{LEVEL2_CHANNEL}'").selectExpr("product_id", "true AS asked")
-    received = ticks.where("product_id IS NOT NULL").selectExpr("product_id", "ts", "false AS asked")
+    """Each product as ``ok``, ``silent`` (only subscribed) or ``unrequested`` (only ticking)."""
+    asked = subscriptions.where(f"channel = '{LEVEL2_CHANNEL}'").withColumn("asked", F.lit(True))
+    received = ticks.where("product_id IS NOT NULL").withColumn("asked", F.lit(False))
     status = "CASE WHEN every(asked) THEN 'silent' WHEN any(asked) THEN 'ok' ELSE 'unrequested' END"
     return (
         received.unionByName(asked, allowMissingColumns=True)

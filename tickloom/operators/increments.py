@@ -21,8 +21,9 @@ TICK_CONTENT = ["product_id", "side", "price", "level_size", "ts"]
 
 
 def first_arrivals(ticks: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """The first of each set of ticks with equal content, unless that content was ``seen`` before."""
-    firsts = ticks.groupBy(*TICK_CONTENT).agg(F.expr("min(seq) AS seq")).select("seq", *TICK_CONTENT)
+    """The first of each set of ticks with equal content, unless that was ``seen`` before."""
+    firsts = ticks.groupBy(*TICK_CONTENT).agg(F.expr("min(seq) AS seq"))
+    firsts = firsts.select("seq", *TICK_CONTENT)
     if seen is None:
         return firsts
     same = " AND ".join(f"new.{column} <=> seen.{column}" for column in TICK_CONTENT)
@@ -30,11 +31,14 @@ def first_arrivals(ticks: DataFrame, seen: DataFrame | None = None) -> DataFrame
 
 
 def price_spikes(
-    ticks: DataFrame, state: DataFrame | None = None, width: int = DEFAULT_WIDTH, limit: float = 0.05
+    ticks: DataFrame,
+    state: DataFrame | None = None,
+    width: int = DEFAULT_WIDTH,
+    limit: float = 0.05,
 ) -> tuple[DataFrame, DataFrame]:
     """Ticks more than ``limit`` away from the mean of the ``width`` prices before them.
 
-    The state holds each category's last ``prices``, oldest first.
+    Returns those ticks and the new state, which holds a category's last ``prices``, oldest first.
     """
     check_width(width)
     rows = counted_ticks(ticks).selectExpr("seq", "category", "ts", "price", "int(NULL) AS place")
@@ -66,17 +70,23 @@ def price_spikes(
     return spikes, new_state
 
 
-def expiring_means(ticks: DataFrame, state: DataFrame | None = None, minutes: int = 30) -> DataFrame:
+def expiring_means(
+    ticks: DataFrame, state: DataFrame | None = None, minutes: int = 30
+) -> DataFrame:
     """A running mean that starts afresh when a tick is over ``minutes`` newer than all before it.
 
     Each row also has ``newest_ts``, so that a category's last row is its new state.
     """
-    rows = timed_ticks(ticks).selectExpr(
-        "seq", "category", "ts", "1L AS n", "price AS total", "int(NULL) AS place", "bigint(NULL) AS opens"
-    )
+    rows = timed_ticks(ticks).selectExpr("seq", "category", "ts", "1L AS n", "price AS total")
+    rows = rows.selectExpr("*", "int(NULL) AS place", "bigint(NULL) AS opens")
     if state is not None:
         earlier = state.selectExpr(
-            "category", "newest_ts AS ts", "idx AS n", "idx * mean_price AS total", "0 AS place", "run_start_seq AS opens"
+            "category",
+            "newest_ts AS ts",
+            "idx AS n",
+            "idx * mean_price AS total",
+            "0 AS place",
+            "run_start_seq AS opens",
         )
         rows = rows.unionByName(earlier, allowMissingColumns=True)
     slicing = Slicing.measure(rows, BY_CATEGORY, STATE_THEN_ARRIVAL)

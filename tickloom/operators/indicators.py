@@ -140,9 +140,8 @@ def mean_over_last_minutes(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     placed = (
         timed_ticks(ticks)
         .withColumn("micros", epoch_micros(F.col("ts")))
-        .selectExpr(
-            "seq", "category", "ts", "price", f"pmod(micros, {length}) AS offset", "micros - offset AS block"
-        )
+        .withColumn("offset", F.expr(f"pmod(micros, {length})"))
+        .selectExpr("seq", "category", "ts", "price", "offset", "micros - offset AS block")
     )
     keys, order = ["category", "block"], ["offset", "seq"]
     # Totals have no seq, so they sort ahead of the ticks at their own offset.
@@ -152,13 +151,12 @@ def mean_over_last_minutes(ticks: DataFrame, minutes: int = 5) -> DataFrame:
         .selectExpr("*", "explode(array(true, false)) AS own")
         .withColumn("block", F.expr(f"IF(own, block, block + {length})"))
     )
+    in_both_blocks = placed.withColumn("block", F.expr(f"explode(array(block, block + {length}))"))
     scanned = ordered.scan(
         placed.drop("price").unionByName(totals, allowMissingColumns=True),
         keys,
         order,
-        Slicing.measure(
-            placed.withColumn("block", F.expr(f"explode(array(block, block + {length}))")), keys, order
-        ),
+        Slicing.measure(in_both_blocks, keys, order),
         own_n=ordered.so_far("sum", "IF(own, n, 0)"),
         own_total=ordered.so_far("sum", "IF(own, total, 0)"),
         prior_n=ordered.after("sum", "IF(NOT own, n, 0)"),
@@ -217,5 +215,6 @@ def score_widths(ticks: DataFrame, widths: Sequence[int] = (2, 5, 10, 20, 50)) -
         .withColumn("limit", F.expr("array_min(map_values(errors)) + noise"))
         .withColumn("best", F.expr("array_min(map_keys(map_filter(errors, (n, e) -> e <= limit)))"))
         .selectExpr("*", "explode(errors) AS (ma_width, mean_abs_error)")
-        .selectExpr("category", "ma_width", "n_scored", "mean_abs_error", "ma_width = best AS is_best")
+        .withColumn("is_best", F.expr("ma_width = best"))
+        .select("category", "ma_width", "n_scored", "mean_abs_error", "is_best")
     )

@@ -43,8 +43,10 @@ def price_grid(ticks: DataFrame, minutes: int = 5) -> DataFrame:
         .groupBy("category", period_start("ts", minutes).alias("occupied"))
         .agg(F.expr("count(*) AS n"), F.expr(f"{LAST_PRICE} AS last_price"))
         .withColumn("next", F.lead("occupied").over(same_day))
-        .withColumn("slot_start", F.expr(f"explode(sequence(occupied, nvl(next - {step}, occupied), {step}))"))
-        .selectExpr("category", "slot_start", "IF(slot_start = occupied, n, 0) AS n_ticks", "last_price")
+        .withColumn("carried_to", F.expr(f"nvl(next - {step}, occupied)"))
+        .withColumn("slot_start", F.expr(f"explode(sequence(occupied, carried_to, {step}))"))
+        .withColumn("n_ticks", F.expr("IF(slot_start = occupied, n, 0)"))
+        .select("category", "slot_start", "n_ticks", "last_price")
     )
 
 

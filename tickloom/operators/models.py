@@ -1,21 +1,19 @@
-"""Models learnt from the series: the next move, the next close, and a product's normal minute.
+"""Predictive models: the direction of a category's next price, and a bar's next close.
 
-The predictive models are linear, so one aggregation over all training rows fits them. They train on
-the first four fifths of each series and are applied to the last fifth.
+Both are linear, so one aggregation over all training rows fits them. They train on the first four
+fifths of each series and are applied to the last fifth.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import period_start
-from tickloom.operators.bar_files import decode_bars
-from tickloom.operators.screening import accepted
+from tickloom.operators.bar_files import stored_bars
 from tickloom.operators.series import DEFAULT_WIDTH, check_width
-from tickloom.operators.ticks import counted_ticks, timed_ticks
+from tickloom.operators.ticks import counted_ticks
 from tickloom.plans import ordered
 from tickloom.plans.reuse import stored
 
@@ -33,15 +31,6 @@ MOVE_FEATURES = {
     "is_removal": "double(tick.level_size <=> 0)",
 }
 
-# Each signal of a minute, on a scale where its noise is about even, and the least spread to assume.
-ACTIVITY_SIGNALS = {
-    "rate": ("ln(n_ticks)", 0.5),
-    "removals": ("2 * sqrt(n_ticks) * (asin(sqrt(removal_share)) - asin(sqrt(usual_removals)))", 1.0),
-    "dispersion": ("ln(price_dispersion)", 0.5),
-    "lateness": ("2 * sqrt(n_ticks) * (asin(sqrt(late_share)) - asin(sqrt(usual_lateness)))", 1.0),
-}
-QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-
 
 def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Column:
     """Fit ``target`` by least squares with an intercept, and return the prediction as a column.
@@ -55,7 +44,7 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Col
         *(f"nvl(avg({column}), 0)" for column in columns),
         *(f"nvl(covar_pop({columns[i]}, {columns[j]}), 0)" for i, j in pairs),
     ).first()
-    means = np.array(moments[: len(columns)])
+    means = moments[: len(columns)]
     covariance = np.zeros((len(columns), len(columns)))
     for (i, j), value in zip(pairs, moments[len(columns) :]):
         covariance[i, j] = covariance[j, i] = value
@@ -64,12 +53,15 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Col
     scale[scale == 0] = 1
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
     weights = np.linalg.lstsq(correlation, covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
-    terms = (f"{w!r}D * ({name} - {mean!r}D)" for w, name, mean in zip(weights.tolist(), features, means.tolist()))
-    return F.expr(" + ".join(terms)) + float(means[-1])
+
+    prediction = F.lit(means[-1])
+    for feature, weight, mean in zip(features, weights.tolist(), means):
+        prediction += weight * (F.col(feature) - mean)
+    return prediction
 
 
 def next_move_probabilities(ticks: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """For each held-out tick, whether its category's next price ``went_up``, and the model's ``p_up``.
+    """For each held-out tick, whether the next price ``went_up``, and the model's ``p_up``.
 
     An example is assembled on the row of the tick after it, whose price supplies only the label.
     """
@@ -105,7 +97,7 @@ def next_move_probabilities(ticks: DataFrame, width: int = DEFAULT_WIDTH) -> Dat
 def next_close_forecasts(lines: DataFrame) -> DataFrame:
     """For each held-out bar, the next close and the one predicted from the bar's indicators."""
     scanned = ordered.scan(
-        accepted(decode_bars(lines, *INDICATORS)).where("close > 0"),
+        stored_bars(lines, *INDICATORS).where("close > 0"),
         ["file_name"],
         ["line_id"],
         idx=ordered.before("sum", "1L"),
@@ -118,60 +110,5 @@ def next_close_forecasts(lines: DataFrame) -> DataFrame:
         )
     )
     change = fit_linear(examples.where("NOT held_out"), INDICATORS, "next_close / close - 1")
-    return examples.where("held_out").select(
-        "line_id", "file_name", "next_close", (F.col("close") * (1 + change)).alias("predicted_close")
-    )
-
-
-def minute_activity(ticks: DataFrame) -> DataFrame:
-    """Per product and minute: ticks, shares of removals and of late ticks, relative price spread."""
-    return (
-        ordered.scan(timed_ticks(ticks), ["category"], ["seq"], newest=ordered.so_far("max", "ts"))
-        .groupBy("product_id", period_start("ts", 1).alias("minute_start"))
-        .agg(
-            F.expr("count(*) AS n_ticks"),
-            F.expr("count_if(level_size = 0) / count(*) AS removal_share"),
-            F.expr("nvl(try_divide(stddev_pop(price), avg(abs(price))), 0) AS price_dispersion"),
-            F.expr("count_if(ts < newest) / count(*) AS late_share"),
-        )
-    )
-
-
-def unusual_minutes(ticks: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Every active minute of each product, ranked by its distance from the product's normal one.
-
-    Normal is the median of each signal and its spread the quartile range, neither of which the odd
-    minutes themselves can move. ``anomaly_score`` is the length of the vector of signals in such
-    deviations, and ``main_cause`` its largest part. The windows hold one row per minute.
-    """
-    product = "OVER (PARTITION BY product_id)"
-    signals = (
-        minute_activity(ticks)
-        .selectExpr(
-            "*",
-            f"least(1, sum(n_ticks * removal_share) {product} / sum(n_ticks) {product}) AS usual_removals",
-            f"least(1, sum(n_ticks * late_share) {product} / sum(n_ticks) {product}) AS usual_lateness",
-        )
-        .selectExpr("*", *(f"{sql} AS {name}" for name, (sql, _) in ACTIVITY_SIGNALS.items()))
-        .selectExpr(
-            "*",
-            *(f"percentile({name}, array(0.25, 0.5, 0.75)) {product} AS {name}_at" for name in ACTIVITY_SIGNALS),
-        )
-    )
-
-    def departure(name: str, least_spread: float) -> str:
-        spread = f"greatest({least_spread}, ({name}_at[2] - {name}_at[0]) / {QUARTILE_RANGE_IN_DEVIATIONS})"
-        return f"nvl(({name} - {name}_at[1]) / {spread}, 0) AS {name}_z"
-
-    score = " + ".join(f"{name}_z * {name}_z" for name in ACTIVITY_SIGNALS)
-    causes = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS cause)" for name in ACTIVITY_SIGNALS)
-    oddest_first = Window.partitionBy("product_id").orderBy(F.desc("anomaly_score"), "minute_start")
-    return (
-        signals.selectExpr(
-            *("product_id", "minute_start", "n_ticks", "removal_share", "price_dispersion", "late_share"),
-            *(departure(name, least_spread) for name, (_, least_spread) in ACTIVITY_SIGNALS.items()),
-        )
-        .selectExpr("*", f"sqrt({score}) AS anomaly_score", f"greatest({causes}).cause AS main_cause")
-        .withColumn("anomaly_rank", F.row_number().over(oddest_first))
-        .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
-    )
+    predicted = (F.col("close") * (1 + change)).alias("predicted_close")
+    return examples.where("held_out").select("line_id", "file_name", "next_close", predicted)

@@ -90,8 +90,8 @@ def _clip_in_task(histogram: pd.DataFrame, deviations: float, passes: int) -> pd
         if not far.any():
             break
         prices, counts = prices[~far], counts[~far]
-    mean = np.average(prices, weights=counts)
-    return pd.DataFrame([(histogram["key"].iat[0], n_ticks, counts.sum(), mean, prices.min(), prices.max())])
+    key, mean = histogram["key"].iat[0], np.average(prices, weights=counts)
+    return pd.DataFrame([(key, n_ticks, counts.sum(), mean, prices.min(), prices.max())])
 
 
 def _clip_by_passes(histograms: DataFrame, deviations: float, passes: int) -> DataFrame:
@@ -110,11 +110,12 @@ def _clip_by_passes(histograms: DataFrame, deviations: float, passes: int) -> Da
 
     fit = summary(histograms, "sum(n)")
     deviation = "sqrt(sum(n * pow(price - mean_price, 2)) / sum(n))"
+    limit = f"{deviations} * {deviation} + {CLIP_SLACK} * abs(max(mean_price))"
     for _ in range(passes):
         kept = look_up(histograms, fit, ["key"]).where("price BETWEEN low_price AND high_price")
         limits = checkpointed(
             kept.groupBy("key").agg(
-                F.expr(f"{deviations} * {deviation} + {CLIP_SLACK} * abs(max(mean_price)) AS limit"),
+                F.expr(f"{limit} AS limit"),
                 F.expr("max(abs(price - mean_price)) AS farthest"),
             )
         )
@@ -173,15 +174,16 @@ def _zones_by_passes(histograms: DataFrame, zones: int) -> DataFrame:
             .withColumn("settled", F.expr(f"settled OR {still}"))
             .selectExpr("key", "IF(settled, zones, next) AS zones", "settled")
         )
-    return fit.selectExpr("key", "posexplode(zones)").selectExpr("key", "pos + 1 AS zone_no", "col.*")
+    numbered = fit.selectExpr("key", "posexplode(zones) AS (place, zone)")
+    return numbered.selectExpr("key", "place + 1 AS zone_no", "zone.*")
 
 
 def _equally_full_zones(histograms: DataFrame, zones: int) -> DataFrame:
     """Starting centres. The ticks of a price that straddles a cut count towards both sides."""
-    ranked = ordered.scan(
-        histograms, ["key"], ["price"], reached=ordered.so_far("sum", "n"), total=ordered.overall("sum", "n")
-    )
-    share = f"least(reached, total * part DIV {zones}) - greatest(reached - n, total * (part - 1) DIV {zones})"
+    reached, total = ordered.so_far("sum", "n"), ordered.overall("sum", "n")
+    ranked = ordered.scan(histograms, ["key"], ["price"], reached=reached, total=total)
+    start, end = f"total * (part - 1) DIV {zones}", f"total * part DIV {zones}"
+    share = f"least(reached, {end}) - greatest(reached - n, {start})"
     parts = (
         ranked.withColumn("part", F.expr(f"explode(sequence(1, {zones}))"))
         .withColumn("n", F.expr(share))
@@ -192,9 +194,10 @@ def _equally_full_zones(histograms: DataFrame, zones: int) -> DataFrame:
 
 def _zone_step(histograms: DataFrame, fit: DataFrame) -> DataFrame:
     """The zones, as ``next``, that result from moving every price to its nearest centre."""
-    nearest = "array_min(transform(centres, centre -> struct(abs(price - centre), centre AS centre))).centre"
+    distances = "transform(centres, centre -> struct(abs(price - centre), centre AS centre))"
+    nearest = F.expr(f"array_min({distances}).centre")
     centres = fit.selectExpr("key", "zones.centre_price AS centres")
-    return _as_zones(look_up(histograms, centres, ["key"]).withColumn("part", F.expr(nearest)), "next")
+    return _as_zones(look_up(histograms, centres, ["key"]).withColumn("part", nearest), "next")
 
 
 def _as_zones(parts: DataFrame, name: str) -> DataFrame:

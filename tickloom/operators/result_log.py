@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import DECIMAL_NUMBER
 from tickloom.functions.times import TIME_TEXT
-from tickloom.operators.screening import first_reason
+from tickloom.operators.screening import accepted, first_reason
 from tickloom.operators.series import MISSING, average_of
 from tickloom.plans import ordered
 from tickloom.plans.reuse import checkpointed, stored, with_columns_once
@@ -61,10 +61,10 @@ def finished_logs(lines: DataFrame, modes: Sequence[str] | None = None) -> DataF
 
 
 def decode_log(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of ``line``, as written, and the ``reason`` ``malformed`` if it is bad."""
+    """Add the typed fields of ``line``, as written, and a ``reason`` if it is malformed."""
     # Once the line is known to have the right shape, its parentheses say nothing more.
-    bare = "replace(replace(line, '('), ')')"
-    split = lines.withColumn("_fields", F.expr(f"IF(line RLIKE r'{LOG_LINE}', split({bare}, ','), NULL)"))
+    fields = "split(replace(replace(line, '('), ')'), ',')"
+    split = lines.withColumn("_fields", F.expr(f"IF(line RLIKE r'{LOG_LINE}', {fields}, NULL)"))
     typed = with_columns_once(
         split,
         category=F.expr("_fields[0]"),
@@ -127,7 +127,10 @@ def compare_modes(log: DataFrame) -> DataFrame:
     """Per category, the points (idx, time, mean) that file and topic runs share or have alone."""
     return (
         log.groupBy("category", "idx", "time_stamp", "mean_price")
-        .agg(F.expr("any(run_mode = 'file') AS in_file"), F.expr("any(run_mode = 'kafka') AS in_topic"))
+        .agg(
+            F.expr("any(run_mode = 'file') AS in_file"),
+            F.expr("any(run_mode = 'kafka') AS in_topic"),
+        )
         .groupBy("category")
         .agg(
             F.expr("count_if(in_file AND in_topic) AS n_both"),
@@ -139,23 +142,22 @@ def compare_modes(log: DataFrame) -> DataFrame:
 
 
 def faults(decoded: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """Lines that are malformed, repeat or skip an idx within their file, or misstate the average."""
+    """Lines that are malformed, repeat or skip an idx in their file, or misstate the average."""
     keys = ["run_mode", "bucket_dir", "file_name", "category"]
+    misstated = f"abs(moving_average - expected) > {tolerance} * abs(expected)"
     lines = stored(
-        decoded.withColumn("expected", F.expr(f"nvl({average_of('components')}, {MISSING})")).selectExpr(
-            "line_id",
-            *keys,
-            "idx",
-            "reason",
-            f"abs(moving_average - expected) > {tolerance} * abs(expected) AS misstated",
-        )
+        decoded.withColumn("expected", F.expr(f"nvl({average_of('components')}, {MISSING})"))
+        .withColumn("misstated", F.expr(misstated))
+        .select("line_id", *keys, "idx", "reason", "misstated")
     )
     fault = first_reason(
-        {"idx_repeat": "idx <= previous", "idx_gap": "idx > previous + 1", "bad_average": "misstated"}
-    )
-    inconsistent = (
-        ordered.scan(lines.where("reason IS NULL"), keys, ["line_id"], previous=ordered.lag("idx"))
-        .selectExpr("line_id", "run_mode", f"{fault} AS fault")
+        {
+            "idx_repeat": "idx <= previous",
+            "idx_gap": "idx > previous + 1",
+            "bad_average": "misstated",
+        }
     )
+    good = ordered.scan(accepted(lines), keys, ["line_id"], previous=ordered.lag("idx"))
+    inconsistent = good.selectExpr("line_id", "run_mode", f"{fault} AS fault")
     malformed = lines.selectExpr("line_id", "run_mode", "reason AS fault")
     return inconsistent.unionByName(malformed).where("fault IS NOT NULL")

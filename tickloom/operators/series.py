@@ -124,9 +124,8 @@ def _last(prices: str, width: int) -> str:
 
 def _as_leading_rows(state: DataFrame, width: int) -> DataFrame:
     """A state as rows that sort ahead of all ticks; the first weighs as much as the whole past."""
-    return state.selectExpr(
-        "category", "idx", "mean_price", f"posexplode({_last('components', width)}) AS (_place, price)"
-    ).selectExpr(
+    prices = f"posexplode({_last('components', width)}) AS (_place, price)"
+    return state.selectExpr("category", "idx", "mean_price", prices).selectExpr(
         "category",
         "price",
         "_place",

@@ -13,7 +13,9 @@ QUANTILE_ACCURACY = 4000
 REGISTER_BITS = 14
 
 
-def price_quantiles(ticks: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def price_quantiles(
+    ticks: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """One of the category's own prices near each percentile, beside its exact tick count."""
     shares = [percentile / 100 for percentile in percentiles]
     return (

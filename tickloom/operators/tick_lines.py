@@ -15,7 +15,11 @@ from tickloom.operators.ticks import with_category
 from tickloom.plans.reuse import with_columns_once
 
 TEXT_FIELDS = {"msg_type": 0, "product_id": 1, "side": 2, "tick_time": 5}
-TYPED_FIELDS = {"price": (3, finite_number), "level_size": (4, finite_number), "ts": (5, valid_time)}
+TYPED_FIELDS = {
+    "price": (3, finite_number),
+    "level_size": (4, finite_number),
+    "ts": (5, valid_time),
+}
 
 PRICE_CHECKS = {
     "blank": "line = ''",
@@ -58,7 +62,11 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def _decode(lines: DataFrame, typed: list[str], checks: dict[str, str]) -> DataFrame:
     split = lines.withColumn("_fields", F.split("line", ","))
-    values = {name: read(F.get("_fields", at)) for name, (at, read) in TYPED_FIELDS.items() if name in typed}
+    values = {
+        name: read(F.get("_fields", at))
+        for name, (at, read) in TYPED_FIELDS.items()
+        if name in typed
+    }
     texts = (f"get(_fields, {at}) AS {name}" for name, at in TEXT_FIELDS.items())
     decoded = with_columns_once(split, **values).selectExpr("*", *texts)
     return with_category(decoded).withColumn("reason", F.expr(first_reason(checks))).drop("_fields")

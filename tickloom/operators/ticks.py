@@ -15,7 +15,8 @@ def with_category(ticks: DataFrame) -> DataFrame:
 
 def counted_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a product, a side and a finite price. Removed levels and repeats count too."""
-    return with_category(ticks.where("product_id IS NOT NULL AND side IS NOT NULL").where(_priced()))
+    named = ticks.where("product_id IS NOT NULL AND side IS NOT NULL")
+    return with_category(named.where(_priced()))
 
 
 def uncounted_ticks(ticks: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 def commonest_by_language(documents: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent words of each ``lang``; ties go by code point."""
-    counts = words_of(documents, "text", "lang").groupBy("lang", "word").agg(F.expr("count(*) AS n"))
+    words = words_of(documents, "text", "lang")
+    counts = words.groupBy("lang", "word").agg(F.expr("count(*) AS n"))
     ranked = top_rows(counts, ["lang"], [F.desc("n"), "word"], n, "word_rank")
     return ranked.select("lang", "word_rank", "word", "n")
 
@@ -36,17 +37,17 @@ def frequent_words(documents: DataFrame, share: float = 0.001) -> DataFrame:
     whatever the input. It is sized to keep that below a quarter of ``share``.
     """
     tracked = math.ceil(11 / share)
-    merged = [F.expr("approx_top_k_combine(sketch) AS sketch"), F.expr("sum(total) AS total")]
     sketch = (
         words_of(documents, "text")
         .withColumn("merge_group", F.expr(f"spark_partition_id() % {MERGE_GROUPS}"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS total"))
-        .agg(*merged)
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS part"), F.expr("count(*) AS n"))
+        # Without a key, tasks that have no rows would start an empty sketch, which Spark rejects.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("approx_top_k_combine(part) AS sketch"), F.expr("sum(n) AS total"))
     )
     return (
-        sketch.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+        sketch.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(f"count >= {0.8 * share} * total")
         .selectExpr("item AS word", "count AS n_estimate")
     )

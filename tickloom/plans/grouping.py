@@ -29,13 +29,16 @@ def top_rows(
     return first(rows, *keys)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
 
-    The table is counted first. A small one is broadcast, so the rows stay where they are; a large
+    The table is measured first. A small one is broadcast, so the rows stay where they are; a large
     one is joined by a shuffle, whose oversized partitions adaptive execution splits.
     """
     table = checkpointed(table)
-    if table.count() <= settings.BROADCAST_ROWS.get(rows.sparkSession):
+    (size,) = table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return rows.join(table.hint("merge"), list(keys), how)

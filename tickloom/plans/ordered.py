@@ -113,8 +113,11 @@ def trailing_sum(column: str, width: int, decay: float = 1.0, skip: int = 0) ->
         if size <= 10 and decay == 1:
             return trailing("sum", column, size, skipped).sql
         step = 10 ** (len(str(size - 1)) - 1)
-        parts = {age: lag(block(min(step, size - age)), skipped + age) for age in range(0, size, step)}
-        return " + ".join(f"{decay**age!r}D * nvl({part.sql}, 0)" for age, part in parts.items())
+        parts = []
+        for age in range(0, size, step):
+            part = lag(block(min(step, size - age)), skipped + age)
+            parts.append(f"{decay**age!r}D * nvl({part.sql}, 0)")
+        return " + ".join(parts)
 
     def block(size: int) -> str:
         name = f"_{tag}_last_{size}" if size > 1 else column
@@ -139,13 +142,13 @@ def scan(
     keys the whole input is one sequence.
 
     The input is measured right away unless a ``slicing`` is given. Pass one that was measured on a
-    cheaper ancestor of ``rows``, on all or some of ``keys``, to chain scans; if a measure looks
-    back, no row of that ancestor may be missing.
+    cheaper ancestor of ``rows``, on all or some of ``keys``, to chain scans. If a measure looks
+    back, it must be all of ``keys``, and no row of that ancestor may be missing.
     """
     lookback = max(measure.lookback for measure in measures.values())
     slicing = slicing or Slicing.measure(rows, keys, order, lookback)
-    if slicing.lookback < lookback:
-        raise ValueError(f"slices were measured to look {slicing.lookback} rows back, not {lookback}")
+    if lookback and (slicing.lookback < lookback or set(slicing.keys) != set(keys)):
+        raise ValueError(f"the slices were not measured to look {lookback} rows back in these keys")
 
     carries = {f"_carried_{name}": m.carry for name, m in measures.items() if m.carry}
     own_values = {name: F.expr(carry.value) for name, carry in carries.items()}
@@ -158,6 +161,7 @@ def scan(
             copies = _lookback_rows(large, keys, order, lookback)
             padded = padded.unionByName(copies, allowMissingColumns=True)
 
+    padded = slicing.spread(padded, [*keys, SLICE])
     windows = _windows([*keys, SLICE], order)
     helpers = {name: sql for m in measures.values() for name, sql in m.helpers.items()}
     for name, sql in helpers.items():
@@ -166,7 +170,8 @@ def scan(
         name: F.expr(measure.sql.format(carried=f"_carried_{name}", **windows))
         for name, measure in measures.items()
     }
-    return padded.withColumns(results).where(f"NOT {_CONTEXT}").drop(SLICE, _CONTEXT, *carries, *helpers)
+    own_rows = padded.withColumns(results).where(f"NOT {_CONTEXT}")
+    return own_rows.drop(SLICE, _CONTEXT, *carries, *helpers)
 
 
 def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:

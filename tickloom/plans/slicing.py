@@ -26,10 +26,12 @@ SAMPLES_PER_SLICE = 32
 # A key is left whole unless it would fill more slices than this.
 WHOLE_KEY_SLICES = 4
 
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the large keys of one input are cut.
+    """Where the large keys of an input of ``n_rows`` rows are cut.
 
     ``cuts`` holds the first position, (key hash, order columns) as JSON, of every slice but a key's
     first, in rising order. There are about ``MOST_SLICES`` of them at most, whatever the input's
@@ -38,7 +40,8 @@ class Slicing:
 
     keys: Sequence[str]
     order: Sequence[str]
-    lookback: int = 0
+    lookback: int
+    n_rows: int
     cuts: Sequence[str] = ()
     cut_keys: frozenset[int] = frozenset()
 
@@ -47,25 +50,28 @@ class Slicing:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
     ) -> Slicing:
         """Count the keys' rows and, only if some key is too large, sample it for cuts."""
-        positions = rows.selectExpr(f"{_key_hash(keys)} AS _key", *order)
-        bucket = f"pmod(_key, {KEY_BUCKETS})"
-        loads = dict(positions.groupBy(F.expr(bucket)).count().collect())
-        slice_rows = _slice_rows(rows.sparkSession, sum(loads.values()), lookback)
+        bucket = f"pmod({_key_hash(keys)}, {KEY_BUCKETS})"
+        loads = dict(rows.groupBy(F.expr(bucket)).count().collect())
+        n_rows = sum(loads.values())
+        slice_rows = _slice_rows(rows.sparkSession, n_rows, lookback)
         heavy = [str(key) for key, load in loads.items() if load > WHOLE_KEY_SLICES * slice_rows]
         if not heavy:
-            return cls(keys, order, lookback)
+            return cls(keys, order, lookback, n_rows)
 
         # Sampled rows are real rows, so cuts that are `spacing` samples apart enclose enough rows.
         spacing = max(min(SAMPLES_PER_SLICE, slice_rows), lookback)
-        cuts = sorted(
-            positions.where(f"{bucket} IN ({', '.join(heavy)})")
-            .sample(min(1.0, spacing / slice_rows), seed=0)
-            .withColumn("_earlier", F.row_number().over(Window.partitionBy("_key").orderBy(*order)) - 1)
+        number = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+        found = sorted(
+            rows.sample(min(1.0, spacing / slice_rows), seed=0)
+            .where(f"{bucket} IN ({', '.join(heavy)})")
+            .selectExpr(f"{_key_hash(keys)} AS _key", *order)
+            .withColumn("_earlier", number - 1)
             .where(f"_earlier > 0 AND pmod(_earlier, {spacing}) = 0")
             .select("_key", "_earlier", F.to_json(F.struct("_key", *order), _JSON_OPTIONS))
             .collect()
         )
-        return cls(keys, order, lookback, [cut[2] for cut in cuts], frozenset(cut[0] for cut in cuts))
+        cuts = [position for _, _, position in found]
+        return cls(keys, order, lookback, n_rows, cuts, frozenset(key for key, _, _ in found))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column: the number of cuts at or before the row.
@@ -75,9 +81,8 @@ class Slicing:
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
             return rows
-        rows = rows.withColumn(
-            "_position", F.struct(F.expr(f"{_key_hash(self.keys)} AS _key"), *self.order)
-        )
+        position = f"struct({_key_hash(self.keys)} AS _key, {', '.join(self.order)})"
+        rows = rows.withColumn("_position", F.expr(position))
         schema = f"array<{rows.schema['_position'].dataType.simpleString()}>"
         for level in reversed(range(len(self.cuts).bit_length())):
             text = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
@@ -91,22 +96,26 @@ class Slicing:
         hashes = ", ".join(f"{key}L" for key in sorted(self.cut_keys))
         return rows.where(f"{_key_hash(self.keys)} IN ({hashes})")
 
+    def spread(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Shuffle into more partitions than the session would, if it would overfill them."""
+        tasks = min(self.n_rows // MOST_SLICE_ROWS, MOST_SLICES)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return rows.repartition(tasks, *columns)
+        return rows
+
     def ready(self, rows: DataFrame) -> DataFrame:
         """Store rows that are costly to compute if a scan is going to read them more than once."""
         return stored(rows) if self.cuts else rows
 
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def _slice_rows(spark: SparkSession, total_rows: int, lookback: int) -> int:
+def _slice_rows(spark: SparkSession, n_rows: int, lookback: int) -> int:
     """Slices small enough to keep every core busy, and large next to the rows copied into them."""
-    even_share = total_rows // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    even_share = n_rows // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = settings.SLICE_ROWS.get(spark) or max(
         min(even_share, MOST_SLICE_ROWS), LEAST_SLICE_ROWS, 4 * lookback
     )
-    return max(wanted, total_rows // MOST_SLICES + 1)
+    return max(wanted, n_rows // MOST_SLICES + 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.reports import write_level_sketches
-from tickloom.operators import models, price_fits, sketches
+from tickloom.operators import anomalies, models, price_fits, sketches
 from tickloom.sources.tables import read_ticks
 from tickloom.storage import scratch_folder
 
@@ -36,4 +36,4 @@ def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each product's normal minute of activity, and rank its minutes by how they depart."""
-    return models.unusual_minutes(read_ticks(spark, data_dir))
+    return anomalies.unusual_minutes(read_ticks(spark, data_dir))

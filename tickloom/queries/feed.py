@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.loading import quarantine_messages
+from tickloom.jobs.series import log_snapshot
 from tickloom.operators import feed, feed_health
+from tickloom.operators.series import SERIES_COLUMNS
 from tickloom.plans.reuse import stored
-from tickloom.queries.shared_sql import CHANGES, MESSAGES, UPDATES, timestamp
+from tickloom.queries.shared_sql import CHANGES, MESSAGES, UPDATES, logged_series, number, timestamp
 from tickloom.sources.tables import read_for_parsing, read_table
+from tickloom.sources.text_files import number_lines, read_lines
 from tickloom.sources.topics import FolderTopic
 from tickloom.storage import scratch_folder
 from tickloom.streaming.ingest import landed_lines, start_ingest
+from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import Replay
 
 
 def feed_to_tick_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a folder of tick files, one line per price change."""
-    job = Replay(spark, data_dir, "feed_messages").through(
-        lambda messages, job: start_ingest(messages, job, "file", job.folder / "ticks")
-    )
-    return landed_lines(job).read()
+    return landed_lines(_land_tick_files(spark, data_dir)).read()
 
 
 FEED_TO_TICK_FILE_SQL = f"SELECT seq, pos, line FROM {CHANGES}"
@@ -46,6 +47,24 @@ FEED_CHANGES_SQL = f"""
 SELECT seq, pos, msg_type, product_id, side, price, size, tick_time FROM {CHANGES}"""
 
 
+def feed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed as tick files, then read those back in order for each category's final row."""
+    job = _land_tick_files(spark, data_dir)
+    lines = number_lines(read_lines(spark, (job.folder / "ticks").path))
+    snapshot = log_snapshot(lines, job.folder / "results", job.folder / "line_quarantine")
+    return snapshot.select("category", "tick_time", *SERIES_COLUMNS)
+
+
+FEED_TO_SNAPSHOT_SQL = f"""
+WITH landed AS (
+    SELECT seq, pos, product_id || '-' || side AS category, {number("price")} AS price, tick_time
+    FROM {CHANGES}
+    WHERE product_id != '' AND side != '' AND {number("price")} IS NOT NULL)
+SELECT category, tick_time, idx, mean_price, components, moving_average
+FROM {logged_series("landed", "seq, pos")}
+QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
+
+
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the feed down to the level-2 messages of the products subscribed by default."""
     kept = feed.subscribed(feed.parse_messages(_messages(spark, data_dir)))
@@ -143,5 +162,11 @@ FULL JOIN (SELECT product_id, count(*) AS n, max(ts) AS last_ts
            FROM ticks WHERE product_id IS NOT NULL GROUP BY 1) USING (product_id)"""
 
 
+def _land_tick_files(spark: SparkSession, data_dir: str) -> StreamJob:
+    return Replay(spark, data_dir, "feed_messages").through(
+        lambda messages, job: start_ingest(messages, job, "file", job.folder / "ticks")
+    )
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "feed_messages")

@@ -1,10 +1,11 @@
 """The result logs that earlier series runs left: their cost, their charts and their faults."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.reports import report_runs, split_chart_series
+from tickloom.jobs import reports
 from tickloom.operators import result_log
 from tickloom.operators.result_log import STREAMING_MODES, decode_log
 from tickloom.operators.screening import accepted
@@ -32,8 +33,8 @@ STREAMED_LINES = f"(SELECT * FROM {LOG_LINES} WHERE good AND run_mode IN ('file'
 
 def result_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the elapsed time and the cost per record of the file runs and of the topic runs."""
-    lines = _lines(spark, data_dir, STREAMING_MODES)
-    return report_runs(lines, scratch_folder(spark, "quarantine"))
+    with _streamed_log(spark, data_dir) as log:
+        return reports.report_runs(log)
 
 
 RESULT_LOG_REPORT_SQL = f"""
@@ -46,8 +47,8 @@ GROUP BY 1"""
 
 def result_log_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the logs into one chart-ready series per category and run mode."""
-    lines, folder = _lines(spark, data_dir, STREAMING_MODES), scratch_folder(spark, "charts")
-    return split_chart_series(lines, folder / "series", folder / "quarantine")
+    with _streamed_log(spark, data_dir) as log:
+        return reports.split_chart_series(log, scratch_folder(spark, "series"))
 
 
 RESULT_LOG_CHART_SERIES_SQL = f"""
@@ -56,6 +57,12 @@ SELECT line_id, run_mode, category, time_stamp, idx, mean_price,
 FROM {STREAMED_LINES}"""
 
 
+def result_log_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the mean and the moving average of each category and run mode as an SVG picture."""
+    with _streamed_log(spark, data_dir) as log:
+        return reports.draw_charts(log, scratch_folder(spark, "charts"))
+
+
 def result_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost, repeated and inconsistent lines in the logs of all runs."""
     return result_log.faults(decode_log(_lines(spark, data_dir)))
@@ -103,5 +110,10 @@ FROM (SELECT run_mode, floor(clock / 60)::BIGINT AS clock_minute, count(*) AS n_
       GROUP BY 1, 2)"""
 
 
+def _streamed_log(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    lines = _lines(spark, data_dir, STREAMING_MODES)
+    return reports.good_lines(lines, scratch_folder(spark, "quarantine"))
+
+
 def _lines(spark: SparkSession, data_dir: str, modes: Sequence[str] | None = None) -> DataFrame:
     return result_log.finished_logs(read_for_parsing(spark, data_dir, "result_lines"), modes)

@@ -41,12 +41,13 @@ def series_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the series as a result log and parse it back, as analysis and report do in turn."""
     log = scratch_folder(spark, "log") / "results" / "file"
     log_series(read_ticks(spark, data_dir), log)
-    return chart_points(accepted(decode_log(read_lines(spark, log.path))))
+    points = chart_points(accepted(decode_log(read_lines(spark, log.path))))
+    return points.select("category", "idx", "time_stamp", "mean_price", "moving_average")
 
 
 SERIES_LOG_ROUNDTRIP_SQL = rf"""
 WITH loggable AS (FROM {TIMED_TICKS} WHERE NOT regexp_matches(category, '[,()\r\n]'))
-SELECT category, ts AS time_stamp, idx, mean_price, nullif(moving_average, -1) AS moving_average
+SELECT category, idx, ts AS time_stamp, mean_price, nullif(moving_average, -1) AS moving_average
 FROM {logged_series("loggable", "seq")}"""
 
 

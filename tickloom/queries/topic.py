@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.feed_health import offset_audit
 from tickloom.operators.series import SERIES_COLUMNS
+from tickloom.operators.tick_lines import decode_records
 from tickloom.queries.shared_sql import CHANGES, LINE_TICKS, logged_series, number
 from tickloom.sources.tables import read_for_parsing, read_table
 from tickloom.sources.topics import RECORD_ID, FolderTopic
@@ -89,6 +90,28 @@ def topic_raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_RAW_DUMP_SQL = f"SELECT * FROM {RECORDS}"
 
 
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, once each, the records that the series cannot use, with the reason why."""
+    decoded = decode_records(read_for_parsing(spark, data_dir, "topic_records"))
+    columns = [*RECORD_ID, "reason", "record_value"]
+    return decoded.where("reason IS NOT NULL").select(*columns).distinct()
+
+
+TOPIC_REJECTS_SQL = f"""
+SELECT partition_id, record_offset,
+       CASE WHEN record_value IS NULL THEN 'null_value'
+            WHEN value_text IS NULL THEN 'not_utf8'
+            WHEN value_text = '' THEN 'blank'
+            WHEN len(f) < 6 THEN 'too_few_fields'
+            WHEN f[2] = '' OR f[3] = '' THEN 'no_category'
+            WHEN {number("f[4]")} IS NULL THEN 'bad_price'
+            WHEN len(f) > 6 THEN 'too_many_fields'
+            WHEN {number("f[5]")} IS NULL THEN 'bad_size' END AS reason,
+       record_value
+FROM (SELECT *, string_split(value_text, ',') AS f FROM {RECORDS})
+WHERE reason IS NOT NULL"""
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for skipped offsets and redelivered records."""
     return offset_audit(read_table(spark, data_dir, "topic_records"))

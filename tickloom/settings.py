@@ -3,6 +3,8 @@
 None of them changes a result; they only move work between tasks or micro-batches.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,11 +21,27 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give keys of the session's configuration other values for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # Rows per slice of a key that is too large for one task; 0 derives it from input and cluster size.
 SLICE_ROWS = Setting("spark.tickloom.sliceRows", 0)
 
-# The most rows that a lookup table may have and still be broadcast.
-BROADCAST_ROWS = Setting("spark.tickloom.broadcastRows", 500_000)
+# The most bytes that a lookup table may have and still be broadcast.
+BROADCAST_BYTES = Setting("spark.tickloom.broadcastBytes", 32 * 2**20)
 
 # The most distinct prices of one key that an iterative fit handles inside a single task.
 TASK_PRICES = Setting("spark.tickloom.taskPrices", 250_000)

@@ -8,12 +8,14 @@ checkpoint, this needs a file system whose renames are atomic.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import settings
+from tickloom.plans.grouping import top_rows
 from tickloom.sinks.files import write_lines
 from tickloom.storage import Folder
 
@@ -80,7 +82,8 @@ class AppendTable(BatchFolders):
     def append(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the batch unless it is there already, and return its rows as they are stored."""
         self.schema = rows.schema
-        self.publish(batch_id, lambda draft: rows.write.partitionBy(*partition_by).parquet(draft.path))
+        writer = rows.write.partitionBy(*partition_by)
+        self.publish(batch_id, lambda draft: writer.parquet(draft.path))
         return self._reader().parquet(self.of(batch_id).path)
 
     def read(self) -> DataFrame:
@@ -135,22 +138,23 @@ class UpsertTable:
         holds for an earlier one.
         """
         copy, pending = self._parts(before)
-        parts = [table.read_numbered(ids) for table, ids in ((self.copies, copy), (self.changes, pending)) if ids]
+        sources = ((self.copies, copy), (self.changes, pending))
+        parts = [table.read_numbered(batch_ids) for table, batch_ids in sources if batch_ids]
         if not parts:
             return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = reduce(DataFrame.unionByName, parts)
         if where is not None:
             rows = rows.where(where)
         if len(copy) + len(pending) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest, BATCH]))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            newest_first = [F.desc(column) for column in (*self.newest, BATCH)]
+            rows = top_rows(rows, self.keys, newest_first, 1, "_age")
         return rows.where(f"NOT {DELETED}").drop(BATCH, DELETED, "_age")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest full copy, if any, and the batches of changes since."""
 
         def earlier(table: AppendTable) -> list[int]:
-            return [batch_id for batch_id in table.batch_ids() if before is None or batch_id < before]
+            return [number for number in table.batch_ids() if before is None or number < before]
 
         copy = earlier(self.copies)[-1:]
-        return copy, [batch_id for batch_id in earlier(self.changes) if not copy or batch_id > copy[0]]
+        return copy, [number for number in earlier(self.changes) if not copy or number > copy[0]]

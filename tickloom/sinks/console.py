@@ -14,5 +14,6 @@ def print_lines(lines: DataFrame) -> None:
     limit = settings.PRINT_ROWS.get(lines.sparkSession)
     if limit == 0:
         return
-    for shown, (line,) in enumerate(lines.toLocalIterator() if limit < 0 else lines.take(limit + 1)):
+    rows = lines.toLocalIterator() if limit < 0 else lines.take(limit + 1)
+    for shown, (line,) in enumerate(rows):
         print(f"... only the first {limit} rows are shown" if shown == limit else line)

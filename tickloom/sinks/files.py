@@ -4,13 +4,20 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import folder_name
+from tickloom.plans.grouping import look_up
 from tickloom.storage import Folder
 
 LINES_PER_FILE = 2_000_000
+LINE_IDENTITY = ["file_name", "line_id"]
+
+
+def run_folder(parent: Folder) -> Folder:
+    """A new folder name for the output of one run. The names sort by time."""
+    return parent / f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def as_tuple_lines(rows: DataFrame) -> DataFrame:
@@ -30,23 +37,23 @@ def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def run_folder(parent: Folder) -> Folder:
-    """A new folder name for the output of one run. The names sort by time."""
-    return parent / f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
-def append_missing(
-    rows: DataFrame, folder: Folder, identity: Sequence[str], partition_by: Sequence[str] = ()
+def append_new_lines(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the rows whose ``identity`` a Parquet table lacks, and return the whole table.
+    """Append the rows of those input lines that a Parquet table lacks, and return the whole table.
 
-    A run that stopped halfway is completed by running it again.
+    A run that stopped halfway is completed by running it again. Of the table, only rows from the
+    same input files and partitions are compared, so a small load stays cheap as the table grows.
     """
 
     def table() -> DataFrame:
         return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
-    missing = rows.join(table(), list(identity), "left_anti") if folder.exists() else rows
+    missing = rows
+    if folder.exists():
+        scope = [*partition_by, "file_name"]
+        known = look_up(table(), rows.select(*scope).distinct(), scope, "left_semi")
+        missing = rows.join(known, LINE_IDENTITY, "left_anti")
     missing.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
     return table()
 
@@ -60,14 +67,25 @@ def replace_folders(
     the exact one. Ranges of keys and ``order`` give a small key one file and a large key many.
     Returns the rows of all folders.
     """
-    names = {f"{key}_folder": folder_name(F.col(key).cast("string")) for key in keys}
+    names = _folder_names(keys)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.withColumns(names)
-        .repartitionByRange(tasks, *names, *order)
-        .sortWithinPartitions(*names, *order)
-        .write.partitionBy(*names)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(folder.path, mode="overwrite")
-    )
+    ranges = rows.withColumns(names).repartitionByRange(tasks, *names, *order)
+    _replacing(ranges.sortWithinPartitions(*names, *order), *names).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
+
+
+def replace_pictures(pictures: DataFrame, folder: Folder, keys: Sequence[str]) -> None:
+    """Like ``replace_folders``, for one row per key whose column ``svg`` is a whole file."""
+    names = _folder_names(keys)
+    writer = _replacing(pictures.withColumns(names).select(*names, "svg"), *names)
+    # Only the CSV writer takes an extension. With nothing to quote or separate, it writes text.
+    writer.options(extension="svg", quote="", sep="\x01").csv(folder.path)
+
+
+def _folder_names(keys: Sequence[str]) -> dict[str, Column]:
+    return {f"{key}_folder": folder_name(F.col(key).cast("string")) for key in keys}
+
+
+def _replacing(rows: DataFrame, *names: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*names).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic")

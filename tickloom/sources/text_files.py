@@ -15,7 +15,11 @@ from tickloom.plans.reuse import checkpointed, stored
 from tickloom.storage import Folder
 
 SPLIT = ["file_name", "split_start"]
-COLUMNS = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value AS line"]
+COLUMNS = [
+    "_metadata.file_path AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line",
+]
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -43,19 +47,23 @@ def number_lines(lines: DataFrame, lines_so_far: int = 0, per_file: bool = False
     are stored once, because another read might cut the files into other splits.
     """
     marked = stored(lines.withColumn("_row", F.monotonically_increasing_id()))
-    splits = checkpointed(marked.groupBy(*SPLIT).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _n")))
-    offsets = ordered.scan(splits, ["file_name"] if per_file else [], SPLIT, _earlier=ordered.before("sum", "_n"))
+    splits = marked.groupBy(*SPLIT).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _n"))
+    keys = ["file_name"] if per_file else []
+    offsets = ordered.scan(checkpointed(splits), keys, SPLIT, _earlier=ordered.before("sum", "_n"))
     return look_up(marked, offsets, SPLIT).selectExpr(
         f"{lines_so_far}L + nvl(_earlier, 0) + _row - _first + 1 AS line_id", "file_name", "line"
     )
 
 
-def read_result_logs(results: Folder, modes: Sequence[str], numbered: bool = True) -> DataFrame:
+def read_result_logs(results: Folder, modes: Sequence[str]) -> DataFrame:
     """The finished files of ``<results>/<mode>/<bucket>/<file>``, for those ``modes`` that ran."""
     paths = [(results / mode).path for mode in modes if (results / mode).exists()]
     if not paths:
         raise FileNotFoundError(f"{results.path} holds no results of {' or '.join(modes)} runs")
-    lines = read_lines(results.spark, paths)
-    lines = number_lines(lines) if numbered else lines.drop("split_start")
-    levels = {"run_mode": -3, "bucket_dir": -2, "file_name": -1}
-    return lines.withColumns({name: F.expr(f"split_part(file_name, '/', {at})") for name, at in levels.items()})
+    return number_lines(read_lines(results.spark, paths)).selectExpr(
+        "line_id",
+        "split_part(file_name, '/', -3) AS run_mode",
+        "split_part(file_name, '/', -2) AS bucket_dir",
+        "split_part(file_name, '/', -1) AS file_name",
+        "line",
+    )

@@ -84,12 +84,14 @@ class KafkaTopic:
 
     def to_kafka(self, lines: DataFrame) -> DataFrame:
         """Rows for the connector. A stamp always goes to the same partition, in rising order."""
-        headers = (f"struct('{name}' AS key, binary(string({name})) AS value)" for name in ("seq", "pos"))
+        headers = ", ".join(
+            f"struct('{name}' AS key, binary(string({name})) AS value)" for name in ("seq", "pos")
+        )
         return (
             lines.withColumn("partition", F.expr(f"pmod(hash(seq), {self.partitions})"))
             .repartition("partition")
             .sortWithinPartitions("seq", "pos")
-            .selectExpr("partition", "binary(line) AS value", f"array({', '.join(headers)}) AS headers")
+            .selectExpr("partition", "binary(line) AS value", f"array({headers}) AS headers")
         )
 
     @staticmethod

@@ -52,9 +52,10 @@ def start_sliding_means(ticks: DataFrame, job: StreamJob, minutes: int = 5) -> S
 
     There is no watermark: a tick revises its windows however late it comes.
     """
+    start = F.window("ts", f"{minutes} minutes", "1 minute")["start"]
     windows = (
         timed_ticks(ticks)
-        .groupBy("category", F.window("ts", f"{minutes} minutes", "1 minute")["start"].alias("window_start"))
+        .groupBy("category", start.alias("window_start"))
         .agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("avg(price) AS mean_price"),
@@ -69,13 +70,13 @@ def minute_table(job: StreamJob) -> AppendTable:
     return job.table("minutes")
 
 
-def start_closed_minutes(ticks: DataFrame, job: StreamJob, wait_minutes: int = 10) -> StreamingQuery:
-    """Append a minute to ``minute_table``, and forget it, once ticks are ``wait_minutes`` past it."""
+def start_closed_minutes(ticks: DataFrame, job: StreamJob, wait: int = 10) -> StreamingQuery:
+    """Append a minute to ``minute_table``, and forget it, once ticks are ``wait`` minutes on."""
     # Watermarks need an instant; going through the epoch keeps the session's zone out of it.
     minutes = (
         timed_ticks(ticks)
         .withColumn("instant", F.timestamp_micros(epoch_micros(F.col("ts"))))
-        .withWatermark("instant", f"{wait_minutes} minutes")
+        .withWatermark("instant", f"{wait} minutes")
         .groupBy("category", F.window("instant", "1 minute"))
         .agg(
             F.expr("count(*) AS n_ticks"),
@@ -103,6 +104,6 @@ def _keep_current(aggregate: DataFrame, job: StreamJob, table: UpsertTable) -> S
 
 
 def _commit_state_if_written(batch: DataFrame, batch_id: int, output: BatchFolders) -> None:
-    """Spark saves a batch's state while computing it, so one whose write is skipped must still run."""
+    """Spark saves a batch's state while computing it, so it must run even if it is not written."""
     if output.of(batch_id).exists():
         batch.write.format("noop").mode("append").save()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.text import utf8_text
 from tickloom.operators import feed
 from tickloom.operators.screening import screened
-from tickloom.plans.reuse import cached, side_by_side
+from tickloom.plans.reuse import cached
 from tickloom.sinks.batch_tables import AppendTable
 from tickloom.sinks.console import print_lines
 from tickloom.sources.topics import RECORD_ID, FolderTopic, Topic, with_stamps
@@ -51,23 +51,21 @@ def start_ingest(
     def within_cap(updates: DataFrame, batch_id: int) -> DataFrame:
         counted = feed.with_change_count(updates)
         so_far = sent.before(batch_id, changes=0)["changes"]
-        sent.record(batch_id, changes=so_far + counted.selectExpr("nvl(sum(n_changes), 0)").first()[0])
+        (changes,) = counted.selectExpr("nvl(sum(n_changes), 0)").first()
+        sent.record(batch_id, changes=so_far + changes)
         return feed.with_admission(counted, cap, so_far).where("admitted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         numbered = counter.numbered(batch, batch_id, "seq").withColumnRenamed("line", "payload")
         keep = ["seq", "msg_type", "product_id", "time", "changes"]
         with screened(feed.decode_messages(numbered), keep, ["seq", "payload"]) as (sound, broken):
+            quarantine.append(batch_id, broken)
             updates = sound.where(F.col("msg_type") == feed.UPDATE)
             if products is not None:
                 updates = feed.subscribed(updates, products)
             if cap is not None:
                 updates = within_cap(updates, batch_id)
-            side_by_side(
-                job.spark,
-                lambda: land(batch_id, feed.as_tick_lines(updates)),
-                lambda: quarantine.append(batch_id, broken),
-            )
+            land(batch_id, feed.as_tick_lines(updates))
 
     return job.start(messages, handle)
 
@@ -112,7 +110,8 @@ def start_dump(records: DataFrame, job: StreamJob, dump: Folder | None = None) -
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(redeliveries.dropped_from(batch, batch_id)) as fresh:
-            side_by_side(job.spark, lambda: emit(batch_id, fresh), lambda: redeliveries.remember(fresh, batch_id))
+            redeliveries.remember(fresh, batch_id)
+            emit(batch_id, fresh)
 
     return job.start(with_stamps(records), handle)
 

@@ -1,16 +1,17 @@
 """What all streaming jobs share: a folder for checkpoint, state and outputs, and a trigger."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import settings
 from tickloom.sinks.batch_tables import AppendTable, BatchFolders, Tally, TextLog, UpsertTable
 from tickloom.storage import Folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Unless the session has chosen otherwise, state is kept in RocksDB and not on the heap.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,7 +43,9 @@ class StreamJob:
     def text_log(self, folder: Folder) -> TextLog:
         return self.writes_to(TextLog(folder))
 
-    def upsert_table(self, name: str, keys: Sequence[str], newest: Sequence[str] = ()) -> UpsertTable:
+    def upsert_table(
+        self, name: str, keys: Sequence[str], newest: Sequence[str] = ()
+    ) -> UpsertTable:
         table = self._upsert_tables.setdefault(name, UpsertTable(self.folder / name, keys, newest))
         self.writes_to(table.changes)
         return table
@@ -51,7 +54,9 @@ class StreamJob:
         """Register an output whose batches are numbered by this job, and return it."""
         return self._outputs.setdefault(output.folder.path, output)
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and its number; after a failure, maybe twice."""
         checkpoint = self.folder / "checkpoint"
         if not checkpoint.exists():
@@ -69,7 +74,8 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.poll_seconds * 1000)} milliseconds")
-        with _state_on_disk(stream.sparkSession):
+        store = {key: self.spark.conf.get(key, value) for key, value in STATE_STORE.items()}
+        with settings.overridden(self.spark, store):
             return writer.start(checkpointLocation=checkpoint.path)
 
     def drain(self, query: StreamingQuery) -> None:
@@ -81,16 +87,3 @@ class StreamJob:
                 query.processAllAvailable()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a starting query keep its state in RocksDB, not on the heap, unless the session differs."""
-    unset = {key: value for key, value in STATE_STORE.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -32,7 +32,8 @@ class LiveSeries:
         cap: int | None = None,
         poll_seconds: float = POLL_SECONDS,
     ):
-        ingest, analysis = StreamJob(folder / "ingest", poll_seconds), StreamJob(folder / "analysis", poll_seconds)
+        ingest = StreamJob(folder / "ingest", poll_seconds)
+        analysis = StreamJob(folder / "analysis", poll_seconds)
         self.series = series_table(analysis)
         with ExitStack() as running:
             self.ingest = start_ingest(messages, ingest, "topic", topic, products, cap)

@@ -1,5 +1,6 @@
 """How fast a streaming job ran, from Spark's progress reports."""
 
+import time
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -25,6 +26,14 @@ def batch_reports(query: StreamingQuery) -> Iterator[dict]:
                 yield {"batch_id": reported, "n_rows": progress.numInputRows, "seconds": seconds}
 
 
+def print_progress(query: StreamingQuery) -> None:
+    """Follow a query to its end, printing a line per batch and then the elapsed time."""
+    started = time.perf_counter()
+    for report in batch_reports(query):
+        print("batch {batch_id}: {n_rows} rows read in {seconds:.3f} s".format(**report))
+    print(f"elapsed: {time.perf_counter() - started:.3f} s")
+
+
 def run_metrics(spark: SparkSession, runs: Sequence[StreamingQuery]) -> DataFrame:
     """One row per micro-batch of ``runs``, with its rate and the rows and seconds of them all."""
     reports = [report for query in runs for report in batch_reports(query)]

@@ -44,7 +44,8 @@ class Replay:
         least_batches: int = 1,
     ):
         self.spark = spark
-        size = table_folder(spark, data_dir, table).size()
+        recorded = table_folder(spark, data_dir, table)
+        size = recorded.size()
         batch_bytes = settings.REPLAY_BYTES.get(spark) * spark.sparkContext.defaultParallelism
         by_size = math.ceil(size / batch_bytes) if in_order else 1
         stretches = max(by_size, least_batches, settings.REPLAY_BATCHES.get(spark))
@@ -52,9 +53,9 @@ class Replay:
         reader = spark.readStream.schema(SCHEMAS[table])
         self._moves: list[tuple[Folder, Folder]] = []
         if stretches == 1:
-            # As a pattern, the path may also name a table that is a single file.
-            pattern = table_folder(spark, data_dir, f"{{{table}}}").path
-            stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+            # Spark streams a path that is a single file only with this lookup.
+            reader = reader.option("recursiveFileLookup", recorded.is_file())
+            stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(recorded.path)
         else:
             folder = scratch_folder(spark, f"replay-{table}")
             waiting, landed = folder / "waiting", folder / "landed"
@@ -62,6 +63,7 @@ class Replay:
             self._moves = [(waiting / name, landed / name) for name in names]
             landed.create()
             stream = reader.parquet(landed.path, recursiveFileLookup=True)
+        # All tables but the ticks hold text that is yet to be parsed.
         self.stream = stream if table == "ticks" else spread_if_thin(stream, size // stretches)
 
     def deliveries(self) -> Iterator[None]:

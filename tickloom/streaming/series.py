@@ -25,6 +25,7 @@ from tickloom.plans.reuse import side_by_side
 from tickloom.sinks.batch_tables import OPENING_BATCH, AppendTable, UpsertTable
 from tickloom.sinks.console import print_lines
 from tickloom.sinks.files import as_tuple_lines
+from tickloom.sources.text_files import number_lines
 from tickloom.sources.topics import RECORD_ORDER, with_stamps
 from tickloom.storage import Folder
 from tickloom.streaming.arrivals import LineCounter, Redeliveries
@@ -47,14 +48,15 @@ def state_table(job: StreamJob) -> UpsertTable:
 def start_file_series(
     lines: DataFrame, job: StreamJob, results: Folder, width: int = DEFAULT_WIDTH
 ) -> StreamingQuery:
-    """Emit the series for a stream of tick lines: stored, logged under ``results/file``, printed."""
+    """Emit the series for a stream of lines: stored, logged under ``results/file``, printed."""
     counter, quarantine = LineCounter(job), job.table("quarantine")
     advance = _series_step(job, results / "file", ["line_id"], width)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(counter.numbered(batch, batch_id))
         with screened(decoded, ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
-            side_by_side(job.spark, lambda: advance(ticks, batch_id), lambda: quarantine.append(batch_id, unusable))
+            quarantine.append(batch_id, unusable)
+            advance(ticks, batch_id)
 
     return job.start(lines, handle)
 
@@ -75,7 +77,8 @@ def start_backfilled_snapshot(
     """
     state = state_table(job)
     if not state.has(OPENING_BATCH):
-        with screened(decode_lines(history), ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
+        lines = history if "line_id" in history.columns else number_lines(history)
+        with screened(decode_lines(lines), ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
             job.table("history_quarantine").append(OPENING_BATCH, unusable)
             opening = series_snapshot(ticks, ["line_id"], "tick_time", width)
             state.upsert(OPENING_BATCH, opening.withColumn("n_backfilled", F.col("idx")))
@@ -94,26 +97,21 @@ def start_bar_mean(lines: DataFrame, job: StreamJob) -> StreamingQuery:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         so_far = totals.before(batch_id, n=0, total=0.0)
-
-        def emit(bars: DataFrame) -> None:
-            means = overall_running_mean(bars, so_far["n"], so_far["total"])
-            print_lines(as_tuple_lines(series.append(batch_id, means).orderBy("line_id")))
-
-        def add_up(bars: DataFrame) -> None:
-            n, total = bars.selectExpr("count(*)", "nvl(sum(close), 0)").first()
-            totals.record(batch_id, n=so_far["n"] + n, total=so_far["total"] + total)
-
         decoded = decode_bars(counter.numbered(batch, batch_id))
         with screened(decoded, ["line_id", "close"], RAW_LINE) as (bars, unusable):
-            side_by_side(
-                job.spark, lambda: emit(bars), lambda: add_up(bars), lambda: quarantine.append(batch_id, unusable)
-            )
+            quarantine.append(batch_id, unusable)
+            n, total = bars.selectExpr("count(*)", "nvl(sum(close), 0)").first()
+            totals.record(batch_id, n=so_far["n"] + n, total=so_far["total"] + total)
+            means = overall_running_mean(bars, so_far["n"], so_far["total"])
+            print_lines(as_tuple_lines(series.append(batch_id, means).orderBy("line_id")))
 
     return job.start(lines, handle)
 
 
-def _series_step(job: StreamJob, log_folder: Folder, order: Sequence[str], width: int) -> BatchHandler:
-    """Extend the series by a batch of ticks. State, log and printout derive from the stored rows."""
+def _series_step(
+    job: StreamJob, log_folder: Folder, order: Sequence[str], width: int
+) -> BatchHandler:
+    """Extend the series by a batch of ticks. State, log and printout come from the stored rows."""
     check_width(width)
     series, state, log = series_table(job), state_table(job), job.text_log(log_folder)
 
@@ -138,11 +136,11 @@ def _consume_ticks(records: DataFrame, job: StreamJob, advance: BatchHandler) ->
         decoded = decode_records(redeliveries.dropped_from(batch, batch_id))
         evidence = [*RECORD_ORDER, "record_value"]
         with screened(decoded, [*RECORD_ORDER, *TICK], evidence) as (ticks, unusable):
+            quarantine.append(batch_id, unusable)
             consumed = ticks.select(*RECORD_ORDER).unionByName(unusable.select(*RECORD_ORDER))
             side_by_side(
                 job.spark,
                 lambda: advance(ticks, batch_id),
-                lambda: quarantine.append(batch_id, unusable),
                 lambda: redeliveries.remember(consumed, batch_id),
             )
 

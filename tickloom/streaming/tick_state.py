@@ -1,4 +1,4 @@
-"""Tick streams whose state is a stored table: replays, spikes, expiring means, book and sessions."""
+"""Tick streams whose state is a stored table: replays, spikes, expiring means, book, sessions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,11 @@ def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
     table.schema = by_day(ticks.select("seq", *increments.TICK_CONTENT)).schema
 
     def seen_near(batch: DataFrame) -> DataFrame:
-        days, earliest = batch.selectExpr("collect_set(string(date(ts)))", "string(min(ts))").first()
-        near = F.col("tick_date").cast("string").isin(days) & (
-            F.col("ts") >= F.lit(earliest).cast("timestamp_ntz")
-        )
-        return table.read().where(near | F.expr("tick_date IS NULL AND ts IS NULL"))
+        days, start = batch.selectExpr("collect_set(string(date(ts)))", "string(min(ts))").first()
+        on_those_days = F.col("tick_date").cast("string").isin(days)
+        since_start = F.col("ts") >= F.lit(start).cast("timestamp_ntz")
+        untimed = F.expr("tick_date IS NULL AND ts IS NULL")
+        return table.read().where((on_those_days & since_start) | untimed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = increments.first_arrivals(batch, seen_near(batch) if batch_id else None)
@@ -57,7 +57,11 @@ def start_spike_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spikes, recent = increments.price_spikes(batch, state.read(before=batch_id), width, limit)
-        side_by_side(job.spark, lambda: alerts.append(batch_id, spikes), lambda: state.upsert(batch_id, recent))
+        side_by_side(
+            job.spark,
+            lambda: alerts.append(batch_id, spikes),
+            lambda: state.upsert(batch_id, recent),
+        )
 
     return job.start(ticks, handle)
 
@@ -71,7 +75,8 @@ def start_expiring_means(ticks: DataFrame, job: StreamJob, minutes: int = 30) ->
     runs, state = run_table(job), job.upsert_table("open_runs", ["category"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = runs.append(batch_id, increments.expiring_means(batch, state.read(batch_id), minutes))
+        means = increments.expiring_means(batch, state.read(before=batch_id), minutes)
+        rows = runs.append(batch_id, means)
         state.upsert(batch_id, top_rows(rows, ["category"], [F.desc("seq")], 1, "age").drop("age"))
 
     return job.start(ticks, handle)
@@ -83,7 +88,8 @@ def start_book(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = top_rows(book_ticks(batch), LEVEL, [F.desc("ts"), F.desc("seq")], 1, "age")
-        table.upsert(batch_id, latest.selectExpr(*LEVEL, "level_size", "ts AS last_ts", "seq AS last_seq"))
+        levels = latest.selectExpr(*LEVEL, "level_size", "ts AS last_ts", "seq AS last_seq")
+        table.upsert(batch_id, levels)
 
     return job.start(ticks, handle)
 
@@ -94,7 +100,7 @@ def standing_levels(job: StreamJob) -> DataFrame:
 
 
 def _level_table(job: StreamJob) -> UpsertTable:
-    """The newer tick wins, and a removed level stays with size 0 so that no late tick revives it."""
+    """The newer tick wins. A removed level stays, with size 0, so no late tick can revive it."""
     return job.upsert_table("levels", LEVEL, newest=["last_ts", "last_seq"])
 
 
