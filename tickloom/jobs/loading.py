@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import decode_messages
-from tickloom.operators.screening import screened
+from tickloom.operators.screening import rejected, screened
 from tickloom.operators.tick_lines import decode_typed
 from tickloom.sinks.files import LINE_IDENTITY, append_new_lines, run_folder, write_table
 from tickloom.storage import Folder
@@ -32,5 +32,5 @@ def load_ticks(
 
 def quarantine_messages(messages: DataFrame, quarantine: Folder) -> DataFrame:
     """Store and return the feed messages that ingest cannot use, each with its ``reason``."""
-    rejected = decode_messages(messages).where("reason IS NOT NULL")
-    return write_table(rejected.select("seq", "reason", "payload"), run_folder(quarantine))
+    broken = rejected(decode_messages(messages).select("seq", "reason", "payload"))
+    return write_table(broken, run_folder(quarantine))

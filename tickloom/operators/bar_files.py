@@ -1,9 +1,10 @@
 """Series over minute-bar files: ``date,close,high,low,open,volume,ind_a,ind_b,ind_c``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_number
+from tickloom.functions.times import period_start, valid_time
 from tickloom.operators.charts import with_means
 from tickloom.operators.screening import accepted, first_reason
 from tickloom.operators.series import DEFAULT_WIDTH
@@ -45,3 +46,24 @@ def series_per_file(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     return with_means(bars, ["file_name"], ["line_id"], width).selectExpr(
         "line_id", "file_name", "idx", "mean_price AS mean_close", "moving_average"
     )
+
+
+def missing_minutes(lines: DataFrame) -> DataFrame:
+    """The stretches within a day, in each file, for which there is no bar with a usable close.
+
+    The window holds one row per minute of a day.
+    """
+    time = valid_time(F.substring_index("line", ",", 1))
+    same_day = Window.partitionBy("file_name", F.expr("date(minute)")).orderBy("minute")
+    return (
+        with_columns_once(accepted(decode_bars(lines)), time=time)
+        .select("file_name", period_start("time", 1).alias("minute"))
+        .distinct()
+        .withColumn("next", F.lead("minute").over(same_day))
+        .selectExpr(
+            "file_name",
+            "minute + INTERVAL 1 MINUTE AS first_missing",
+            "(next - minute) DIV INTERVAL 1 MINUTE - 1 AS n_missing",
+        )
+        .where("n_missing > 0")
+    )

@@ -8,13 +8,11 @@ independent of each other, so the work spreads over them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_number
 from tickloom.functions.times import EPOCH, period_start
-from tickloom.operators import feed
 from tickloom.operators.ticks import book_ticks
 from tickloom.plans import ordered
-from tickloom.plans.grouping import look_up, top_rows
-from tickloom.plans.reuse import stored, with_columns_once
+from tickloom.plans.grouping import top_rows
+from tickloom.plans.reuse import stored
 
 LEVEL = ["product_id", "side", "price"]
 TICK_ORDER = ["ts", "seq"]
@@ -64,6 +62,27 @@ def best_quotes(ticks: DataFrame) -> DataFrame:
     )
 
 
+def quoted_spreads(ticks: DataFrame) -> DataFrame:
+    """The gap between best ask and best bid over each product's active minutes of an hour.
+
+    Minutes that end with a side empty, or with the bid at or above the ask, are counted but left
+    out of the spreads, which are in basis points of the mid price.
+    """
+    spread = "IF(best_bid < best_ask, 20000 * (best_ask - best_bid) / (best_ask + best_bid), NULL)"
+    return (
+        best_quotes(ticks)
+        .withColumn("spread", F.expr(spread))
+        .groupBy("product_id", period_start("minute_start", 60).alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS n_minutes"),
+            F.expr("count_if(best_bid IS NULL OR best_ask IS NULL) AS n_one_sided"),
+            F.expr("count_if(best_bid >= best_ask) AS n_crossed"),
+            F.expr("avg(spread) AS mean_spread_bps"),
+            F.expr("max(spread) AS widest_spread_bps"),
+        )
+    )
+
+
 def hourly_depth(ticks: DataFrame, depth: int = 10) -> DataFrame:
     """The ``depth`` best levels per side, with cumulative size, at the end of each active hour."""
     from_best = Window.partitionBy("product_id", "period", "side").orderBy("level_rank")
@@ -130,44 +149,3 @@ def _covering_spans(stays: DataFrame) -> DataFrame:
         .where("span >= 0")
         .select(*LEVEL, "level_size", "height", "span")
     )
-
-
-def current_books(messages: DataFrame) -> DataFrame:
-    """Each product's book from its last snapshot and the updates since, read from the raw feed.
-
-    The latest entry of each level is found first; it stands unless a later snapshot left it out.
-    """
-    snapshots = _snapshots(messages)
-    changes = feed.flatten_updates(feed.good_updates(feed.decode_messages(messages)))
-    listed = (
-        snapshots.selectExpr("*", "explode(map('buy', bids, 'sell', asks)) AS (side, entries)")
-        .selectExpr("seq", "product_id", "side", "posexplode(entries) AS (pos, entry)")
-        .selectExpr("* EXCEPT (entry)", "get(entry, 0) AS price", "get(entry, 1) AS size")
-    )
-    entries = listed.unionByName(changes.select(*listed.columns)).withColumnsRenamed(
-        {"price": "price_text", "size": "size_text"}
-    )
-    numbers = {name: finite_number(F.col(f"{name}_text")) for name in ("price", "size")}
-    latest = (
-        with_columns_once(entries, **numbers)
-        .where("side IN ('buy', 'sell') AND price IS NOT NULL AND size IS NOT NULL")
-        .groupBy(*LEVEL)
-        .agg(F.expr("max(seq) AS seq"), F.expr("max_by(size, struct(seq, pos)) AS level_size"))
-        .where("level_size > 0")
-    )
-    resets = snapshots.groupBy("product_id").agg(F.expr("max(seq) AS reset_seq"))
-    return (
-        look_up(latest, resets, ["product_id"], "left")
-        .where("reset_seq IS NULL OR seq >= reset_seq")
-        .select(*LEVEL, "level_size")
-    )
-
-
-def _snapshots(messages: DataFrame) -> DataFrame:
-    # Snapshots are rare. JSON can spell their type only literally or with a Unicode escape.
-    possible = messages.where(rf"contains(payload, '{feed.SNAPSHOT}') OR contains(payload, r'\u')")
-    return (
-        feed.parse_messages(possible, "bids", "asks")
-        .where(f"msg_type = '{feed.SNAPSHOT}' AND product_id IS NOT NULL")
-        .where("bids IS NOT NULL AND asks IS NOT NULL")
-    )

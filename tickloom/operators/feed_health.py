@@ -1,4 +1,4 @@
-"""How well the feed and its topic deliver: content, delay, outages, offsets and coverage."""
+"""How well the feed and its topic deliver: content, delay, outages, repeats, offsets, coverage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,25 @@ def silences(messages: DataFrame, minutes: int = 1) -> DataFrame:
     )
 
 
+def resends(messages: DataFrame) -> DataFrame:
+    """The updates that were delivered more than once, letter for letter, and over how long.
+
+    Payloads are compared by their SHA-256, so their text is not shuffled.
+    """
+    return (
+        parse_messages(messages)
+        .where(f"msg_type = '{UPDATE}'")
+        .groupBy("product_id", F.expr("unhex(sha2(payload, 256))"))
+        .agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("count(*) - 1 AS n_resent"),
+            micros_between(F.min("received_at"), F.max("received_at")).alias("span_micros"),
+        )
+        .where("n_resent > 0")
+        .select("first_seq", "product_id", "n_resent", "span_micros")
+    )
+
+
 def offset_audit(records: DataFrame) -> DataFrame:
     """Skipped offsets and redelivered records per topic partition.
 

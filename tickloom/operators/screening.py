@@ -17,6 +17,11 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NULL").drop("reason")
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The unusable rows, regrouped so that a few per task do not become a tiny file per task."""
+    return decoded.where("reason IS NOT NULL").hint("rebalance")
+
+
 @contextmanager
 def screened(
     decoded: DataFrame, keep: Sequence[str], evidence: Sequence[str]
@@ -29,5 +34,5 @@ def screened(
     with cached(decoded.selectExpr(*keep, rejection)) as rows:
         yield (
             rows.where("_rejection IS NULL").drop("_rejection"),
-            rows.where("_rejection IS NOT NULL").select("_rejection.*"),
+            rejected(rows.select("_rejection.*")),
         )

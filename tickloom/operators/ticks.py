@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
+from tickloom.operators.screening import rejected
 
 CATEGORY = "concat(product_id, '-', side)"
 
@@ -23,7 +24,7 @@ def uncounted_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that ``counted_ticks`` leaves out, each with its ``reason``."""
     no_category = F.expr("product_id IS NULL OR side IS NULL")
     reason = F.when(no_category, "no_category").when(_priced(), None).otherwise("bad_price")
-    return ticks.withColumn("reason", reason).where("reason IS NOT NULL")
+    return rejected(ticks.withColumn("reason", reason))
 
 
 def timed_ticks(ticks: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Minute-bar files: the mean of their closes, and a model of the next close."""
+"""Minute-bar files: the mean of their closes, their gaps, and a model of the next close."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.bar_files import series_per_file
+from tickloom.operators.bar_files import missing_minutes, series_per_file
 from tickloom.operators.models import next_close_forecasts
-from tickloom.queries.shared_sql import chart_series, number
+from tickloom.queries.shared_sql import chart_series, number, timestamp
 from tickloom.sources.tables import read_for_parsing
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.series import series_table, start_bar_mean
 
 CLOSES = f"""(
-    SELECT line_id, file_name, {number("split_part(line, ',', 2)")} AS price
+    SELECT *, {number("split_part(line, ',', 2)")} AS price
     FROM bar_lines
     WHERE price IS NOT NULL)"""
 
@@ -36,6 +36,20 @@ SELECT line_id, file_name, idx, mean_price AS mean_close, moving_average
 FROM {chart_series(CLOSES, "line_id", "file_name")}"""
 
 
+def bar_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the minutes within a trading day for which a file has no usable bar."""
+    return missing_minutes(read_for_parsing(spark, data_dir, "bar_lines"))
+
+
+BAR_FILE_GAPS_SQL = f"""
+SELECT file_name, bar_minute + INTERVAL 1 MINUTE AS first_missing,
+       date_diff('minute', bar_minute, lead(bar_minute) OVER w) - 1 AS n_missing
+FROM (SELECT file_name, date_trunc('minute', {timestamp("split_part(line, ',', 1)")}) AS bar_minute
+      FROM {CLOSES})
+WINDOW w AS (PARTITION BY file_name, bar_minute::DATE ORDER BY bar_minute)
+QUALIFY n_missing > 0"""
+
+
 def bar_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how a bar's indicators predict the next close, and forecast the held-out bars."""
     return next_close_forecasts(read_for_parsing(spark, data_dir, "bar_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import book
+from tickloom.operators import book, feed_books
 from tickloom.queries.shared_sql import CHANGES, MESSAGES, json_text, number
 from tickloom.sources.tables import read_for_parsing, read_ticks
 from tickloom.streaming.replay import Replay
@@ -15,6 +15,29 @@ BOOK_TICKS = """(
       AND isfinite(price) AND price > 0 AND isfinite(level_size) AND level_size >= 0
     WINDOW w AS (PARTITION BY product_id, side, price ORDER BY ts, seq))"""
 
+SNAPSHOTS = f"""(
+    SELECT seq, product_id, message
+    FROM {MESSAGES}
+    WHERE msg_type = 'snapshot' AND product_id IS NOT NULL
+      AND json_type(message, '$.bids') = 'ARRAY' AND json_type(message, '$.asks') = 'ARRAY')"""
+
+ENTRIES = f"""(
+    WITH sides AS (
+        SELECT *, 'buy' AS side, json_extract(message, '$.bids[*]') AS quotes FROM {SNAPSHOTS}
+        UNION ALL
+        SELECT *, 'sell', json_extract(message, '$.asks[*]') FROM {SNAPSHOTS}),
+    texts AS (
+        SELECT seq, pos, product_id, side, {json_text("entry", "$[0]")} AS price_text,
+               {json_text("entry", "$[1]")} AS size_text
+        FROM (SELECT seq, product_id, side, unnest(quotes) AS entry,
+                     unnest(range(len(quotes))) AS pos
+              FROM sides)
+        UNION ALL
+        SELECT seq, pos, product_id, side, price, size FROM {CHANGES})
+    SELECT *, {number("price_text")} AS price, {number("size_text")} AS size
+    FROM texts
+    WHERE side IN ('buy', 'sell') AND price IS NOT NULL AND size IS NOT NULL)"""
+
 
 def _books_at_end_of(unit: str) -> str:
     """SQL for every level that stands at the end of each ``unit`` in which its product ticked."""
@@ -30,36 +53,47 @@ def _books_at_end_of(unit: str) -> str:
 
 def feed_book_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each product's current book from its last snapshot and the updates after it."""
-    return book.current_books(read_for_parsing(spark, data_dir, "feed_messages"))
+    return feed_books.current_books(read_for_parsing(spark, data_dir, "feed_messages"))
 
 
 FEED_BOOK_REBUILD_SQL = f"""
-WITH snapshots AS (
-    SELECT seq, product_id, message
-    FROM {MESSAGES}
-    WHERE msg_type = 'snapshot' AND product_id IS NOT NULL
-      AND json_type(message, '$.bids') = 'ARRAY' AND json_type(message, '$.asks') = 'ARRAY'
-    QUALIFY seq = max(seq) OVER (PARTITION BY product_id)),
-sides AS (
-    SELECT *, 'buy' AS side, json_extract(message, '$.bids[*]') AS quotes FROM snapshots
-    UNION ALL
-    SELECT *, 'sell', json_extract(message, '$.asks[*]') FROM snapshots),
-entries AS (
-    SELECT seq, pos, product_id, side, {json_text("entry", "$[0]")} AS price_text,
-           {json_text("entry", "$[1]")} AS size_text
-    FROM (SELECT seq, product_id, side, unnest(quotes) AS entry, unnest(range(len(quotes))) AS pos
-          FROM sides)
-    UNION ALL
-    SELECT changes.seq, pos, product_id, side, price, size
-    FROM {CHANGES} AS changes LEFT JOIN snapshots USING (product_id)
-    WHERE coalesce(changes.seq > snapshots.seq, true))
 SELECT product_id, side, price, last(size ORDER BY seq, pos) AS level_size
-FROM (SELECT *, {number("price_text")} AS price, {number("size_text")} AS size FROM entries)
-WHERE side IN ('buy', 'sell') AND price IS NOT NULL AND size IS NOT NULL
+FROM {ENTRIES}
+LEFT JOIN (SELECT product_id, max(seq) AS reset_seq FROM {SNAPSHOTS} GROUP BY 1) USING (product_id)
+WHERE coalesce(seq >= reset_seq, true)
 GROUP BY 1, 2, 3
 HAVING level_size > 0"""
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each snapshot against the book built from the messages before it, to find losses."""
+    return feed_books.reconcile_snapshots(read_for_parsing(spark, data_dir, "feed_messages"))
+
+
+SNAPSHOT_RECONCILIATION_SQL = f"""
+WITH snapshots AS (SELECT seq AS snapshot_seq, product_id FROM {SNAPSHOTS}),
+entries AS {ENTRIES},
+in_snapshot AS (
+    SELECT seq AS snapshot_seq, side, price, last(size ORDER BY pos) AS listed
+    FROM entries
+    GROUP BY 1, 2, 3
+    HAVING listed > 0),
+in_book AS (
+    SELECT snapshot_seq, side, price, last(size ORDER BY seq, pos) AS built
+    FROM entries
+    ASOF JOIN snapshots ON entries.product_id = snapshots.product_id AND seq < snapshot_seq
+    GROUP BY 1, 2, 3
+    HAVING built > 0)
+SELECT snapshot_seq, product_id, count(*) FILTER (listed = built) AS n_agreed,
+       count(*) FILTER (listed != built) AS n_resized,
+       count(listed) FILTER (built IS NULL) AS n_missed,
+       count(built) FILTER (listed IS NULL) AS n_stale
+FROM snapshots
+LEFT JOIN (FROM in_snapshot FULL JOIN in_book USING (snapshot_seq, side, price))
+    USING (snapshot_seq)
+GROUP BY 1, 2"""
+
+
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each product's best bid and ask at the end of every minute in which it ticked."""
     return book.best_quotes(read_ticks(spark, data_dir))
@@ -75,6 +109,20 @@ FROM {_books_at_end_of("minute")}
 GROUP BY 1, 2"""
 
 
+def hourly_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each product's bid-ask spread per hour, and count its crossed and empty minutes."""
+    return book.quoted_spreads(read_ticks(spark, data_dir))
+
+
+HOURLY_SPREADS_SQL = f"""
+SELECT product_id, date_trunc('hour', minute_start) AS hour_start, count(*) AS n_minutes,
+       count(*) FILTER (bps IS NULL) AS n_one_sided, count(*) FILTER (bps <= 0) AS n_crossed,
+       avg(bps) FILTER (bps > 0) AS mean_spread_bps, max(bps) FILTER (bps > 0) AS widest_spread_bps
+FROM (SELECT *, 10000 * (best_ask - best_bid) / ((best_ask + best_bid) / 2) AS bps
+      FROM ({TOP_OF_BOOK_SQL}))
+GROUP BY 1, 2"""
+
+
 def book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best levels per side, with cumulative size, at the end of every active hour."""
     return book.hourly_depth(read_ticks(spark, data_dir))

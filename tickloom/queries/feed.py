@@ -147,6 +147,20 @@ FROM (SELECT lag(received_at) OVER (ORDER BY received_at) AS silent_from,
 WHERE gap_micros > 60000000"""
 
 
+def feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the updates that the feed delivered more than once, and that the series counts again."""
+    return feed_health.resends(_messages(spark, data_dir))
+
+
+FEED_RESENDS_SQL = f"""
+SELECT min(seq) AS first_seq, product_id, count(*) - 1 AS n_resent,
+       epoch_us(max(received_at)) - epoch_us(min(received_at)) AS span_micros
+FROM {MESSAGES}
+WHERE msg_type = 'l2update'
+GROUP BY product_id, payload
+HAVING n_resent > 0"""
+
+
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subscribed products that stay silent, and products that tick without being asked for."""
     subscriptions = read_table(spark, data_dir, "subscriptions")

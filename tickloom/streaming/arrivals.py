@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.grouping import top_rows
+from tickloom.plans.grouping import look_up, top_rows
 from tickloom.sources.text_files import number_lines
 from tickloom.streaming.job import StreamJob
 
@@ -41,7 +41,8 @@ class Redeliveries:
         if marks is not None:
             unstamped = "record_offset <= last_offset AND appended_at <= last_appended_at"
             old = f"IF(seq IS NULL, {unstamped}, struct(seq, pos) <= last_stamp)"
-            records = records.join(marks, "partition_id", "left").where(f"({old}) IS NOT TRUE")
+            marked = look_up(records, marks, ["partition_id"], "left")
+            records = marked.where(f"({old}) IS NOT TRUE")
         identity = ["partition_id", F.expr("nvl(seq, record_offset)"), "pos"]
         return top_rows(records, identity, ["record_offset"], 1, "_copy").select(*columns)
 
