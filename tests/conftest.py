@@ -23,6 +23,7 @@ MANY_SMALL_JOBS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.execution.arrow.localRelationThreshold": "0",
     "spark.sql.ui.retainedExecutions": "10",
 }
 

@@ -186,3 +186,21 @@ def test_named_queries_are_listed_printed_and_stored(spark, run, tmp_path, odd_c
     assert "(OLD-USD,silent,0,null)" in run(query)
     run(f"{query} --output ~/coverage")
     assert spark.read.parquet(str(tmp_path / "coverage")).where("status = 'ok'").count() == 1
+
+
+def test_recorded_text_files_can_be_queried_with_parameters(run, tmp_path):
+    write(tmp_path / "ticks.txt", tick_line(10), "", tick_line(20), tick_line(60))
+    for table in ("ticks", "tick_lines"):
+        run(f"record {table} --input ~/ticks.txt --data ~/capture")
+    printed = run('query category_series --data ~/capture --params {"width":2}')
+    assert f"(4,ETH-USD-buy,{TIME},3,30.0,[20.0, 60.0],40.0)" in printed
+    assert "ticks.txt,blank,1)" in run("query tick_file_line_counts --data ~/capture")
+
+
+def test_merge_carries_a_saved_state_on_once_per_load(run, tmp_path):
+    saved = [("AAA-USD-buy", None, 3, 10.0, [10.0, 10.0])]
+    pq.write_table(as_table("saved_state", saved), tmp_path / "saved")
+    pq.write_table(as_table("ticks", [tick(1, 30)]), tmp_path / "ticks")
+    for _ in range(2):
+        printed = run("merge --input ~/ticks --load 0 --state ~/state --saved ~/saved --width 2")
+        assert "(AAA-USD-buy,2024-03-09 12:00:00,4,15.0,[10.0, 30.0],20.0)" in printed

@@ -10,6 +10,7 @@ from tickloom.jobs.series import SavedState, screened_series
 from tickloom.operators import charts
 from tickloom.operators.series import SERIES_COLUMNS, final_state, running_series, series_snapshot
 from tickloom.operators.ticks import counted_ticks
+from tickloom.plans.reuse import stored
 from tickloom.storage import Folder
 
 
@@ -50,7 +51,7 @@ def test_series_and_snapshot_carry_on_from_a_state(spark, as_if_large, width, cu
     later = counted_ticks(ticks_at(spark, prices[cut:], cut))
 
     opening = running_series(earlier, width=width)
-    state = final_state(opening).checkpoint()
+    state = stored(final_state(opening))
     assert rows_of(opening) + rows_of(running_series(later, width=width, state=state)) == expected
     assert rows_of(series_snapshot(earlier, ["seq"], "ts", width)) == [expected[cut - 1]]
     assert rows_of(series_snapshot(later, ["seq"], "ts", width, state)) == [expected[-1]]

@@ -1,13 +1,14 @@
 """The command line: its commands and their flags. ``tickloom.commands`` carries them out."""
 
 import inspect
+import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from tickloom import commands, settings
-from tickloom.jobs.series import KINDS
+from tickloom.jobs.loading import RECORDABLE
 from tickloom.operators.feed import DEFAULT_CAP, DEFAULT_PRODUCTS
-from tickloom.operators.result_log import STREAMING_MODES
+from tickloom.operators.result_log import RUN_MODES, STREAMING_MODES
 from tickloom.operators.series import DEFAULT_WIDTH
 from tickloom.queries.catalog import all_queries
 from tickloom.session import open_session
@@ -48,7 +49,7 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("--output", help="the tick folder, for the target 'file'")
 
     flags = command(commands.series, _series_flags, _topic_flags, _stream_flags)
-    flags.add_argument("--kind", choices=KINDS, default="kafka")
+    flags.add_argument("--kind", choices=RUN_MODES, default="kafka")
     flags.add_argument("--input", help="a tick file or folder, for the kinds 'file' and 'batch'")
 
     command(commands.live, _feed_flags, _series_flags, _topic_flags, _stream_flags)
@@ -67,10 +68,17 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("--quarantine", required=True, help="the table of rejected lines")
     flags.add_argument("--strict", action="store_true", help="fail on the first bad line")
 
+    flags = command(commands.merge)
+    flags.add_argument("--input", required=True, help="the Parquet ticks of this load")
+    flags.add_argument("--load", type=int, required=True, help="its number, rising from 0")
+    flags.add_argument("--state", required=True, help="the folder of the stored state")
+    flags.add_argument("--saved", help="a Parquet state of an earlier run to start from")
+    flags.add_argument("--width", type=int, default=DEFAULT_WIDTH)
+
     flags = command(commands.report)
     flags.add_argument("--results", required=True, help="the root of the result logs")
     flags.add_argument("--output", required=True, help="gets series, charts and quarantine")
-    flags.add_argument("--modes", nargs="+", choices=KINDS, default=STREAMING_MODES)
+    flags.add_argument("--modes", nargs="+", choices=RUN_MODES, default=STREAMING_MODES)
     flags.add_argument("--records", type=int, help="spread the time over this many records")
 
     flags = command(commands.watch, _stream_flags)
@@ -87,10 +95,16 @@ def build_parser() -> ArgumentParser:
     flags = command(commands.word_totals, _stream_flags)
     flags.add_argument("--input", required=True, help="a folder in which text files arrive")
 
+    flags = command(commands.record)
+    flags.add_argument("table", choices=RECORDABLE)
+    flags.add_argument("--input", required=True, help="text files, or the root of the result logs")
+    flags.add_argument("--data", required=True, help="the folder of the capture")
+
     flags = command(commands.query)
     flags.add_argument("name", choices=list(all_queries()), metavar="name")
     flags.add_argument("--data", required=True, help="the folder of a recorded capture")
     flags.add_argument("--output", help="a new Parquet folder; without it rows are printed")
+    flags.add_argument("--params", type=json.loads, default={}, help='such as {"width": 20}')
 
     command(commands.queries)
     return parser

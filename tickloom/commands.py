@@ -6,10 +6,10 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tickloom.jobs import loading, reports, words
-from tickloom.jobs.series import run_series
+from tickloom.jobs.series import SavedState, run_series
 from tickloom.queries.catalog import all_queries
-from tickloom.sinks.console import print_lines
-from tickloom.sinks.files import as_tuple_lines, write_table
+from tickloom.sinks.console import print_table
+from tickloom.sinks.files import write_table
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.text_files import number_lines, read_lines, read_result_logs, stream_lines
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -89,6 +89,15 @@ def load(spark: SparkSession, options: Namespace) -> None:
     loading.load_ticks(lines, _output(spark, options), quarantine, options.strict)
 
 
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge a numbered load of ticks into the stored state of each category."""
+    state = SavedState(Folder(spark, options.state), options.width)
+    if options.saved:
+        state.start_from(spark.read.schema(SCHEMAS["saved_state"]).parquet(options.saved))
+    state.merge(options.load, spark.read.schema(SCHEMAS["ticks"]).parquet(options.input))
+    print_table(state.read())
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Read the result logs back, print what each run mode cost, and chart every category."""
     lines = read_result_logs(Folder(spark, options.results), options.modes)
@@ -118,14 +127,18 @@ def word_totals(spark: SparkSession, options: Namespace) -> None:
     print_progress(aggregates.start_word_totals(lines, _job(spark, options)))
 
 
+def record(spark: SparkSession, options: Namespace) -> None:
+    """Turn text files into a table of a recorded capture, for the named queries to read."""
+    loading.record_table(options.table, Folder(spark, options.input), options.data)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a recorded capture."""
-    rows = all_queries()[options.name](spark, options.data)
+    rows = all_queries()[options.name](spark, options.data, **options.params)
     if output := _output(spark, options):
         write_table(rows, output)
     else:
-        print(f"({','.join(rows.columns)})")
-        print_lines(as_tuple_lines(rows))
+        print_table(rows)
 
 
 def queries() -> None:

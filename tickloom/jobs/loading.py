@@ -1,15 +1,19 @@
-"""Jobs that take recorded text in: tick files into a table, broken messages into quarantine."""
+"""Jobs that take recorded text in: files into tables, broken messages into quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import decode_messages
+from tickloom.operators.result_log import RUN_MODES
 from tickloom.operators.screening import rejected, screened
 from tickloom.operators.tick_lines import decode_typed
 from tickloom.sinks.files import LINE_IDENTITY, append_new_lines, run_folder, write_table
+from tickloom.sources.tables import table_folder
+from tickloom.sources.text_files import RAW_LINE, number_lines, read_lines, read_result_logs
 from tickloom.storage import Folder
 
 TICK_FIELDS = ["msg_type", "product_id", "side", "price", "level_size", "ts"]
+RECORDABLE = ("ticks", "tick_lines", "result_lines", "bar_lines", "text_lines")
 
 
 def load_ticks(
@@ -21,8 +25,8 @@ def load_ticks(
     fit the schema go to ``quarantine``; if ``strict``, the first of them fails the load before
     anything is written.
     """
-    keep, evidence = [*LINE_IDENTITY, *TICK_FIELDS], [*LINE_IDENTITY, "line"]
-    with screened(decode_typed(lines), keep, evidence) as (ticks, unusable):
+    keep = [*LINE_IDENTITY, *TICK_FIELDS]
+    with screened(decode_typed(lines), keep, RAW_LINE) as (ticks, unusable):
         if strict and (bad := unusable.orderBy(*LINE_IDENTITY).first()):
             raise ValueError(f"{bad.file_name}, line {bad.line_id}: {bad.reason} in {bad.line!r}")
         append_new_lines(unusable, quarantine)
@@ -30,6 +34,29 @@ def load_ticks(
         return append_new_lines(dated, table, partition_by=["tick_date"])
 
 
+def record_table(name: str, source: Folder, data_dir: str) -> None:
+    """Make the new table ``name`` of a recorded capture from text files, keeping their order.
+
+    The tables of lines take every line as it is. For ``ticks``, lines that do not fit the schema go
+    to the capture's ``quarantine`` folder.
+    """
+    if name not in RECORDABLE:
+        raise ValueError(f"the table must be one of {', '.join(RECORDABLE)}, not {name!r}")
+    spark = source.spark
+    table = table_folder(spark, data_dir, name)
+    if name == "result_lines":
+        lines = read_result_logs(source, RUN_MODES)
+    else:
+        lines = number_lines(read_lines(spark, source.path))
+    if name != "ticks":
+        write_table(lines, table)
+        return
+    keep = ["line_id AS seq", *TICK_FIELDS]
+    with screened(decode_typed(lines), keep, RAW_LINE) as (ticks, unusable):
+        write_table(unusable, run_folder(Folder(spark, data_dir) / "quarantine"))
+        write_table(ticks, table)
+
+
 def quarantine_messages(messages: DataFrame, quarantine: Folder) -> DataFrame:
     """Store and return the feed messages that ingest cannot use, each with its ``reason``."""
     broken = rejected(decode_messages(messages).select("seq", "reason", "payload"))

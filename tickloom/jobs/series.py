@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.result_log import as_log_lines, loggable, with_clock
+from tickloom.operators.result_log import RUN_MODES, as_log_lines, loggable, with_clock
 from tickloom.operators.screening import screened
 from tickloom.operators.series import (
     DEFAULT_WIDTH,
@@ -14,19 +14,17 @@ from tickloom.operators.series import (
     series_snapshot,
     with_moving_average,
 )
-from tickloom.operators.tick_lines import decode_lines
+from tickloom.operators.tick_lines import SERIES_INPUT, decode_lines
 from tickloom.operators.ticks import counted_ticks, timed_ticks, uncounted_ticks
 from tickloom.plans.reuse import side_by_side, stored
 from tickloom.sinks.batch_tables import OPENING_BATCH, UpsertTable
 from tickloom.sinks.console import print_lines
 from tickloom.sinks.files import run_folder, write_lines, write_table
-from tickloom.sources.text_files import number_lines, read_lines, stream_lines
+from tickloom.sources.text_files import RAW_LINE, number_lines, read_lines, stream_lines
 from tickloom.sources.topics import Topic
 from tickloom.storage import Folder
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.series import RAW_LINE, TICK, start_file_series, start_topic_series
-
-KINDS = ("kafka", "file", "batch")
+from tickloom.streaming.series import start_file_series, start_topic_series
 
 
 def run_series(
@@ -42,8 +40,8 @@ def run_series(
     each category's last line only, and has ended when this returns.
     """
     check_width(width)
-    if kind not in KINDS:
-        raise ValueError(f"the kind must be one of {', '.join(KINDS)}, not {kind!r}")
+    if kind not in RUN_MODES:
+        raise ValueError(f"the kind must be one of {', '.join(RUN_MODES)}, not {kind!r}")
     if kind == "kafka":
         if not isinstance(source, Topic):
             raise ValueError("a kafka run needs a topic")
@@ -62,7 +60,7 @@ def log_snapshot(
 ) -> DataFrame:
     """Log and print where each category stands after all tick ``lines``, and return those rows."""
     started = time.perf_counter()
-    with screened(decode_lines(lines), ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
+    with screened(decode_lines(lines), ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
         write_table(unusable, run_folder(quarantine))
         snapshot = stored(with_clock(series_snapshot(ticks, ["line_id"], "tick_time", width)))
     write_lines(as_log_lines(snapshot), run_folder(results / "batch"))

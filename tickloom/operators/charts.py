@@ -13,7 +13,7 @@ from tickloom.operators.series import DEFAULT_WIDTH, check_width
 from tickloom.operators.ticks import counted_ticks, ticks_of_category, timed_ticks
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
-from tickloom.plans.reuse import checkpointed
+from tickloom.plans.reuse import stored
 from tickloom.plans.slicing import Slicing
 
 DEFAULT_CATEGORY = "ETH-USD-sell"
@@ -112,7 +112,7 @@ def downsampled(ticks: DataFrame, slots: int = 500, width: int = DEFAULT_WIDTH)
 
 def category_ordinals(ticks: DataFrame) -> DataFrame:
     """The categories, numbered from 1 in the order of their first tick."""
-    categories = checkpointed(
+    categories = stored(
         counted_ticks(ticks)
         .groupBy("category")
         .agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS n_ticks"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import EPOCH, period_start
 from tickloom.operators.ticks import quoted_ticks
-from tickloom.plans.reuse import checkpointed
+from tickloom.plans.reuse import stored
 
 # The tile function travels with the plan, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +26,7 @@ def return_correlations(ticks: DataFrame, least_hours: int = 10, band_size: int
     Products with too few returns of their own are set aside first. The rest are hashed into bands
     of about ``band_size``, and a tile is two bands.
     """
-    products = checkpointed(
+    products = stored(
         hourly_returns(ticks)
         .groupBy("product_id")
         .agg(F.expr("collect_list(struct(hour, log_return)) AS points"))

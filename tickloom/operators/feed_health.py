@@ -12,7 +12,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.feed import UPDATE, parse_messages
 from tickloom.plans import ordered
-from tickloom.plans.reuse import checkpointed, stored, with_columns_once
+from tickloom.plans.reuse import stored, with_columns_once
 
 LEVEL2_CHANNEL = "level2"
 
@@ -64,7 +64,7 @@ def silences(messages: DataFrame, minutes: int = 1) -> DataFrame:
 
     No such stretch fits inside a period of that length, so each period's two ends are enough.
     """
-    periods = checkpointed(
+    periods = stored(
         messages.groupBy(period_start("received_at", minutes).alias("period")).agg(
             F.expr("min(received_at) AS silent_until"), F.expr("max(received_at) AS latest")
         )

@@ -17,7 +17,7 @@ from tickloom import settings
 from tickloom.operators.ticks import counted_ticks, quoted_ticks
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
-from tickloom.plans.reuse import checkpointed
+from tickloom.plans.reuse import stored
 
 # The in-task fits travel with the plan, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,13 +70,13 @@ def activity_zones(ticks: DataFrame, zones: int = 4) -> DataFrame:
 
 
 def _fit_histograms(prices: DataFrame, fit_small: Fit, fit_large: Fit) -> DataFrame:
-    histograms = checkpointed(prices.groupBy("key", "price").agg(F.expr("count(*) AS n")))
+    histograms = stored(prices.groupBy("key", "price").agg(F.expr("count(*) AS n")))
     limit = settings.TASK_PRICES.get(prices.sparkSession)
     large_keys = histograms.groupBy("key").count().where(f"count > {limit}").select("key")
     if large_keys.isEmpty():
         return fit_small(histograms)
     small = look_up(histograms, large_keys, ["key"], "left_anti")
-    large = checkpointed(look_up(histograms, large_keys, ["key"], "left_semi"))
+    large = stored(look_up(histograms, large_keys, ["key"], "left_semi"))
     return fit_small(small).unionByName(fit_large(large))
 
 
@@ -98,7 +98,7 @@ def _clip_by_passes(histograms: DataFrame, deviations: float, passes: int) -> Da
     """The kept prices are always a range, so each pass carries only that range and its mean."""
 
     def summary(kept: DataFrame, n_ticks: str) -> DataFrame:
-        return checkpointed(
+        return stored(
             kept.groupBy("key").agg(
                 F.expr(f"{n_ticks} AS n_ticks"),
                 F.expr("sum(n) AS n_kept"),
@@ -113,7 +113,7 @@ def _clip_by_passes(histograms: DataFrame, deviations: float, passes: int) -> Da
     limit = f"{deviations} * {deviation} + {CLIP_SLACK} * abs(max(mean_price))"
     for _ in range(passes):
         kept = look_up(histograms, fit, ["key"]).where("price BETWEEN low_price AND high_price")
-        limits = checkpointed(
+        limits = stored(
             kept.groupBy("key").agg(
                 F.expr(f"{limit} AS limit"),
                 F.expr("max(abs(price - mean_price)) AS farthest"),
@@ -165,11 +165,11 @@ def _zones_in_task(histogram: pd.DataFrame, zones: int) -> pd.DataFrame:
 def _zones_by_passes(histograms: DataFrame, zones: int) -> DataFrame:
     """One row per key holds its zones; a key that has settled keeps them and takes no more part."""
     fit = _zone_step(histograms, _equally_full_zones(histograms, zones))
-    fit = checkpointed(fit.selectExpr("key", "next AS zones", "false AS settled"))
+    fit = stored(fit.selectExpr("key", "next AS zones", "false AS settled"))
     moved = f"(new, old) -> nvl(abs(new - old) > {SETTLED} * old, true)"
     still = f"NOT array_contains(zip_with(next.centre_price, zones.centre_price, {moved}), true)"
     while not (unsettled := fit.where("NOT settled")).isEmpty():
-        fit = checkpointed(
+        fit = stored(
             fit.join(_zone_step(histograms, unsettled), "key", "left")
             .withColumn("settled", F.expr(f"settled OR {still}"))
             .selectExpr("key", "IF(settled, zones, next) AS zones", "settled")

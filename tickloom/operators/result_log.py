@@ -14,9 +14,10 @@ from tickloom.functions.times import TIME_TEXT
 from tickloom.operators.screening import accepted, first_reason
 from tickloom.operators.series import MISSING, average_of
 from tickloom.plans import ordered
-from tickloom.plans.reuse import checkpointed, stored, with_columns_once
+from tickloom.plans.reuse import stored, with_columns_once
 
 STREAMING_MODES = ("file", "kafka")
+RUN_MODES = (*STREAMING_MODES, "batch")
 
 # The possessive repeat keeps the matcher from recursing once per component.
 LOG_LINE = (
@@ -113,7 +114,7 @@ def run_summary(log: DataFrame, records: int | None = None) -> DataFrame:
 
 def throughput(log: DataFrame) -> DataFrame:
     """Records per run mode and minute of the processing clock, with their running total."""
-    minutes = checkpointed(
+    minutes = stored(
         log.groupBy("run_mode", F.expr("floor(clock_seconds / 60) AS clock_minute")).agg(
             F.expr("count(*) AS n_records")
         )

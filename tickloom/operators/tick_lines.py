@@ -14,6 +14,8 @@ from tickloom.operators.screening import first_reason
 from tickloom.operators.ticks import with_category
 from tickloom.plans.reuse import with_columns_once
 
+SERIES_INPUT = ["category", "price", "tick_time"]
+
 TEXT_FIELDS = {"msg_type": 0, "product_id": 1, "side": 2, "tick_time": 5}
 TYPED_FIELDS = {
     "price": (3, finite_number),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
-from tickloom.plans.reuse import checkpointed
+from tickloom.plans.reuse import stored
 
 SALTS = 1024
 
@@ -37,7 +37,7 @@ def look_up(
     The table is measured first. A small one is broadcast, so the rows stay where they are; a large
     one is joined by a shuffle, whose oversized partitions adaptive execution splits.
     """
-    table = checkpointed(table)
+    table = stored(table)
     (size,) = table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
     if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.storage import checkpoint_root, scratch_folder
+from tickloom.storage import scratch_folder
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,9 +23,10 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write a large intermediate result to shared scratch space and read it back.
+    """Cut the lineage of ``rows`` by writing them to shared scratch space and reading them back.
 
-    Later passes read only the columns they need, and losing an executor costs no recomputation.
+    Losing an executor then costs no recomputation. Unlike a checkpoint, the table lets later passes
+    read only the columns they need, and is removed when its micro-batch or the application ends.
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "stored") / "rows").path
@@ -33,12 +34,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an aggregate or of an iteration's state with a reliable checkpoint."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

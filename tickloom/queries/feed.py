@@ -1,5 +1,7 @@
 """The raw feed: landing it as ticks, cutting it down, and checking what it delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.loading import quarantine_messages
@@ -65,9 +67,11 @@ FROM {logged_series("landed", "seq, pos")}
 QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 
 
-def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the feed down to the level-2 messages of the products subscribed by default."""
-    kept = feed.subscribed(feed.parse_messages(_messages(spark, data_dir)))
+def subscription_filter(
+    spark: SparkSession, data_dir: str, products: Sequence[str] = feed.DEFAULT_PRODUCTS
+) -> DataFrame:
+    """Cut the feed down to the level-2 messages of the subscribed products."""
+    kept = feed.subscribed(feed.parse_messages(_messages(spark, data_dir)), products)
     return kept.select("seq", "msg_type", "product_id", "payload")
 
 
@@ -77,10 +81,11 @@ FROM {MESSAGES}
 WHERE msg_type IN ('l2update', 'snapshot') AND product_id IN ('ETH-USD', 'ETH-EUR')"""
 
 
-def ingest_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which updates fit into a capture that stops after the default number of changes."""
+def ingest_cap(spark: SparkSession, data_dir: str, cap: int = feed.DEFAULT_CAP) -> DataFrame:
+    """Say which updates fit into a capture that stops after a given number of changes."""
     updates = feed.good_updates(feed.decode_messages(_messages(spark, data_dir)))
-    return feed.with_admission(stored(feed.with_change_count(updates).select("seq", "n_changes")))
+    counted = stored(feed.with_change_count(updates).select("seq", "n_changes"))
+    return feed.with_admission(counted, cap)
 
 
 INGEST_CAP_SQL = f"""

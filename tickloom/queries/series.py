@@ -7,7 +7,7 @@ from tickloom.jobs.series import SavedState, log_series, screened_series
 from tickloom.operators import charts
 from tickloom.operators.result_log import chart_points, decode_log
 from tickloom.operators.screening import accepted
-from tickloom.operators.series import SERIES_COLUMNS, series_snapshot
+from tickloom.operators.series import DEFAULT_WIDTH, SERIES_COLUMNS, series_snapshot
 from tickloom.operators.ticks import counted_ticks
 from tickloom.queries.shared_sql import COUNTED_TICKS, TIMED_TICKS, chart_series, logged_series
 from tickloom.sources.tables import read_table, read_ticks
@@ -15,9 +15,10 @@ from tickloom.sources.text_files import read_lines
 from tickloom.storage import scratch_folder
 
 
-def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_series(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Give every tick its category's count, running mean, trailing prices and moving average."""
-    series = screened_series(read_ticks(spark, data_dir), scratch_folder(spark, "quarantine"))
+    quarantine = scratch_folder(spark, "quarantine")
+    series = screened_series(read_ticks(spark, data_dir), quarantine, width)
     return series.select("seq", "category", "ts", *SERIES_COLUMNS)
 
 

@@ -13,12 +13,7 @@ def open_session(name: str) -> SparkSession:
     """Return the running session, or start one with the library's defaults."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     context = spark.sparkContext
     defaults = dict(DEFAULTS)
     if context.master.startswith("local"):

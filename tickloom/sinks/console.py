@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom import settings
+from tickloom.sinks.files import as_tuple_lines
 
 
 def print_lines(lines: DataFrame) -> None:
@@ -17,3 +18,9 @@ def print_lines(lines: DataFrame) -> None:
     rows = lines.toLocalIterator() if limit < 0 else lines.take(limit + 1)
     for shown, (line,) in enumerate(rows):
         print(f"... only the first {limit} rows are shown" if shown == limit else line)
+
+
+def print_table(rows: DataFrame) -> None:
+    """Print the column names and then the rows, all as tuples."""
+    print(f"({','.join(rows.columns)})")
+    print_lines(as_tuple_lines(rows))

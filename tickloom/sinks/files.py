@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import folder_name
@@ -67,25 +67,28 @@ def replace_folders(
     the exact one. Ranges of keys and ``order`` give a small key one file and a large key many.
     Returns the rows of all folders.
     """
-    names = _folder_names(keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.withColumns(names).repartitionByRange(tasks, *names, *order)
-    _replacing(ranges.sortWithinPartitions(*names, *order), *names).parquet(folder.path)
+    _folder_writer(rows, keys, order, rows.columns).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 def replace_pictures(pictures: DataFrame, folder: Folder, keys: Sequence[str]) -> None:
     """Like ``replace_folders``, for one row per key whose column ``svg`` is a whole file."""
-    names = _folder_names(keys)
-    writer = _replacing(pictures.withColumns(names).select(*names, "svg"), *names)
+    writer = _folder_writer(pictures, keys, [], ["svg"])
     # Only the CSV writer takes an extension. With nothing to quote or separate, it writes text.
     writer.options(extension="svg", quote="", sep="\x01").csv(folder.path)
 
 
-def _folder_names(keys: Sequence[str]) -> dict[str, Column]:
-    return {f"{key}_folder": folder_name(F.col(key).cast("string")) for key in keys}
-
-
-def _replacing(rows: DataFrame, *names: str) -> DataFrameWriter:
-    writer = rows.write.partitionBy(*names).mode("overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic")
+def _folder_writer(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrameWriter:
+    names = {f"{key}_folder": folder_name(F.col(key).cast("string")) for key in keys}
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumns(names)
+        .repartitionByRange(tasks, *names, *order)
+        .sortWithinPartitions(*names, *order)
+        .select(*names, *columns)
+        .write.partitionBy(*names)
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+    )

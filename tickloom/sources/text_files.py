@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
-from tickloom.plans.reuse import checkpointed, stored
+from tickloom.plans.reuse import stored
 from tickloom.storage import Folder
 
+RAW_LINE = ["line_id", "file_name", "line"]
 SPLIT = ["file_name", "split_start"]
 COLUMNS = [
     "_metadata.file_path AS file_name",
@@ -49,7 +50,7 @@ def number_lines(lines: DataFrame, lines_so_far: int = 0, per_file: bool = False
     marked = stored(lines.withColumn("_row", F.monotonically_increasing_id()))
     splits = marked.groupBy(*SPLIT).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _n"))
     keys = ["file_name"] if per_file else []
-    offsets = ordered.scan(checkpointed(splits), keys, SPLIT, _earlier=ordered.before("sum", "_n"))
+    offsets = ordered.scan(stored(splits), keys, SPLIT, _earlier=ordered.before("sum", "_n"))
     return look_up(marked, offsets, SPLIT).selectExpr(
         f"{lines_so_far}L + nvl(_earlier, 0) + _row - _first + 1 AS line_id", "file_name", "line"
     )

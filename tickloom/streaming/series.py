@@ -20,20 +20,17 @@ from tickloom.operators.series import (
     running_series,
     series_snapshot,
 )
-from tickloom.operators.tick_lines import decode_lines, decode_records
+from tickloom.operators.tick_lines import SERIES_INPUT, decode_lines, decode_records
 from tickloom.plans.reuse import side_by_side
 from tickloom.sinks.batch_tables import OPENING_BATCH, AppendTable, UpsertTable
 from tickloom.sinks.console import print_lines
 from tickloom.sinks.files import as_tuple_lines
-from tickloom.sources.text_files import number_lines
+from tickloom.sources.text_files import RAW_LINE, number_lines
 from tickloom.sources.topics import RECORD_ORDER, with_stamps
 from tickloom.storage import Folder
 from tickloom.streaming.arrivals import LineCounter, Redeliveries
 from tickloom.streaming.job import BatchHandler, StreamJob
 
-TICK = ["category", "price", "tick_time"]
-RAW_LINE = ["line_id", "file_name", "line"]
-
 
 def series_table(job: StreamJob) -> AppendTable:
     """The rows that a series job has emitted, each with the position of its tick."""
@@ -54,7 +51,7 @@ def start_file_series(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(counter.numbered(batch, batch_id))
-        with screened(decoded, ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
+        with screened(decoded, ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
             quarantine.append(batch_id, unusable)
             advance(ticks, batch_id)
 
@@ -77,8 +74,8 @@ def start_backfilled_snapshot(
     """
     state = state_table(job)
     if not state.has(OPENING_BATCH):
-        lines = history if "line_id" in history.columns else number_lines(history)
-        with screened(decode_lines(lines), ["line_id", *TICK], RAW_LINE) as (ticks, unusable):
+        decoded = decode_lines(history if "line_id" in history.columns else number_lines(history))
+        with screened(decoded, ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
             job.table("history_quarantine").append(OPENING_BATCH, unusable)
             opening = series_snapshot(ticks, ["line_id"], "tick_time", width)
             state.upsert(OPENING_BATCH, opening.withColumn("n_backfilled", F.col("idx")))
@@ -135,7 +132,7 @@ def _consume_ticks(records: DataFrame, job: StreamJob, advance: BatchHandler) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(redeliveries.dropped_from(batch, batch_id))
         evidence = [*RECORD_ORDER, "record_value"]
-        with screened(decoded, [*RECORD_ORDER, *TICK], evidence) as (ticks, unusable):
+        with screened(decoded, [*RECORD_ORDER, *SERIES_INPUT], evidence) as (ticks, unusable):
             quarantine.append(batch_id, unusable)
             consumed = ticks.select(*RECORD_ORDER).unionByName(unusable.select(*RECORD_ORDER))
             side_by_side(
