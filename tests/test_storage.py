@@ -28,8 +28,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_the_shared_folder_is_read_from_the_session():
     session = cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared"})
-    checkpoint_root(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert checkpoint_root(session).path == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):

@@ -50,7 +50,8 @@ FROM {logged_series(RECORD_TICKS, "appended_at, partition_id, record_offset")}""
 def live_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and analysis side by side: from the raw feed through the topic to the series."""
     feed, folder = Replay(spark, data_dir, "feed_messages"), scratch_folder(spark, "live")
-    with LiveSeries(feed.stream, FolderTopic(folder / "topic"), folder, folder / "results") as live:
+    topic, results = FolderTopic(folder / "topic"), folder / "results"
+    with LiveSeries(feed.stream, topic, folder, results, poll_seconds=0.1) as live:
         for _ in feed.deliveries():
             live.catch_up()
     return live.series.read().select("seq", "pos", "category", "tick_time", *SERIES_COLUMNS)

@@ -35,11 +35,14 @@ class BatchFolders:
     def of(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH}={batch_id:010d}"
 
-    def batch_ids(self) -> list[int]:
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The numbers of the batches that have taken effect, in rising order."""
         names = (name.partition("=") for name in self.folder.names())
-        return sorted(int(number) for prefix, _, number in names if prefix == BATCH)
+        numbers = (int(number) for prefix, _, number in names if prefix == BATCH)
+        return sorted(number for number in numbers if before is None or number < before)
 
     def publish(self, batch_id: int, write: Callable[[Folder], None]) -> None:
+        """Have ``write`` fill a folder and make that the batch, unless the batch exists."""
         target = self.of(batch_id)
         if not target.exists():
             draft = self.folder / f".draft-{uuid.uuid4().hex}"
@@ -65,7 +68,9 @@ class Tally(BatchFolders):
     """A few numbers that each batch hands to the next."""
 
     def before(self, batch_id: int, **initial: float) -> dict:
-        return json.loads(self.of(batch_id - 1).read_note("tally.json")) if batch_id else initial
+        """The numbers that were last recorded ahead of a batch, or else the ``initial`` ones."""
+        earlier = self.batch_ids(before=batch_id)
+        return json.loads(self.of(earlier[-1]).read_note("tally.json")) if earlier else initial
 
     def record(self, batch_id: int, **numbers: float) -> None:
         self.publish(batch_id, lambda draft: draft.write_note("tally.json", json.dumps(numbers)))
@@ -152,9 +157,5 @@ class UpsertTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest full copy, if any, and the batches of changes since."""
-
-        def earlier(table: AppendTable) -> list[int]:
-            return [number for number in table.batch_ids() if before is None or number < before]
-
-        copy = earlier(self.copies)[-1:]
-        return copy, [number for number in earlier(self.changes) if not copy or number > copy[0]]
+        copy, changes = self.copies.batch_ids(before)[-1:], self.changes.batch_ids(before)
+        return copy, [number for number in changes if not copy or number > copy[0]]

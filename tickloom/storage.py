@@ -80,17 +80,18 @@ class Folder:
 
 
 def checkpoint_root(spark: SparkSession) -> Folder:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may fall back to a temporary folder; on a cluster that
     folder would be lost with the executor that holds it.
     """
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        return Folder(spark, shared)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tickloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return Folder(spark, context.getCheckpointDir())
 
 
