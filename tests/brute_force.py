@@ -1,12 +1,28 @@
 """Row-by-row versions of the operators, for the tests to compare with."""
 
+import math
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from datetime import datetime
 from statistics import fmean, pstdev
 
 import pytest
 
 
+def number(text: str) -> float | None:
+    spelt = re.fullmatch(r"[-+]?\d+(\.\d+)?([eE][-+]?\d+)?", text, re.ASCII)
+    return float(text) if spelt and math.isfinite(float(text)) else None
+
+
+def time(text: str) -> datetime | None:
+    if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?", text, re.ASCII):
+        with suppress(ValueError):
+            return datetime.strptime(text, "%Y-%m-%d %H:%M:%S" + (".%f" if "." in text else ""))
+    return None
+
+
 def series_rows(prices: Sequence[float], width: int) -> Iterator[tuple]:
     """``idx``, mean, trailing prices and moving average at each of one category's prices."""
     recent = deque([-1.0] * width, maxlen=width)

@@ -95,6 +95,19 @@ def odd_tables() -> dict[str, list[tuple]]:
     return tables
 
 
+def corruptions(text: str, noise: list[str], count: int = 20_000) -> list[str]:
+    """Copies of ``text``, each with one or two stretches replaced by pieces of ``noise``."""
+    random = Random(5)
+
+    def corrupted(copy: str) -> str:
+        for _ in range(random.randrange(1, 3)):
+            at = random.randrange(len(copy) + 1)
+            copy = copy[:at] + random.choice(noise) + copy[at + random.choice([0, 1, 5, 8]) :]
+        return copy
+
+    return [corrupted(text) for _ in range(count)]
+
+
 def _rarely(random: Random, odd: list, usual):
     return random.choice(odd) if random.random() < 0.06 else usual
 

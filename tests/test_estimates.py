@@ -1,7 +1,6 @@
 """Queries that SQL cannot state, against brute force, their error bounds or held-out rows."""
 
 import math
-import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
@@ -177,9 +176,8 @@ def test_next_move_does_not_look_ahead(spark):
 def bar_numbers(line: str) -> list[float] | None:
     """The close and the three indicators of a sound bar."""
     fields = line.split(",")
-    texts = fields[1:2] + fields[6:9]
-    numbers = [float(t) for t in texts if re.fullmatch(r"[-+]?\d+(\.\d+)?([eE][-+]?\d+)?", t)]
-    sound = len(numbers) == 4 and all(map(math.isfinite, numbers)) and numbers[0] > 0
+    numbers = [brute_force.number(text) for text in fields[1:2] + fields[6:9]]
+    sound = len(numbers) == 4 and None not in numbers and numbers[0] > 0
     return numbers if sound else None
 
 

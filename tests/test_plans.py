@@ -67,7 +67,9 @@ def test_a_snapshot_shuffles_only_the_last_ticks_of_each_task(spark, recorded_ca
 
 @pytest.mark.parametrize("query", [feed.feed_changes, feed.subscription_filter])
 def test_a_message_is_parsed_once(spark, recorded_capture, query):
-    assert plan_of(query(spark, recorded_capture)).count("from_json(") == 1
+    plan = plan_of(query(spark, recorded_capture))
+    guards = re.findall(r"WHEN ((?:NOT )?is_plain)#\d+ THEN (?:\w+\()*from_json\(", plan)
+    assert guards == ["is_plain", "NOT is_plain"] and plan.count("from_json(") == len(guards)
 
 
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])

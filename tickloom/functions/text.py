@@ -1,4 +1,4 @@
-"""Words, UTF-8 and JSON strings."""
+"""Words, UTF-8 and folder names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,19 +22,6 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, lists and all the rest.
-
-    Any variant casts to a string, but only a string casts to bytes.
-    """
-    return value.try_cast("binary").cast("string")
-
-
-def json_string_lists(value: Column) -> Column:
-    """A variant as a list of lists of strings, with null wherever it holds something else."""
-    return value.try_cast("array<array<binary>>").cast("array<array<string>>")
-
-
 def folder_name(text: Column) -> Column:
     """A name for ``text`` that any file system accepts, different for different texts."""
     encoded = F.url_encode(text)

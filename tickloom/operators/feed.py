@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import json_string, json_string_lists
+from tickloom.functions.strict_json import json_object, json_string, json_string_lists
 from tickloom.functions.times import plain_time_text
 from tickloom.operators.screening import first_reason
 from tickloom.plans import ordered
@@ -17,38 +17,51 @@ SNAPSHOT = "snapshot"
 DEFAULT_PRODUCTS = ("ETH-USD", "ETH-EUR")
 DEFAULT_CAP = 741_023
 
-# Fields are decoded as variants, because a string field would also take a bare number or a list.
-MESSAGE_FIELDS = "type variant, product_id variant, time variant"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+HEADER = {"msg_type": "type", "product_id": "product_id", "time": "time"}
 
 # Tick lines are not quoted, so none of their fields may hold one of these.
 SEPARATORS = r"[,\r\n]"
 
+# A sound update as the exchange spells it: all strings, none with a separator or an escape.
+_TEXT = r'"[^"\\,\x00-\x1f]*+"'
+_CHANGE = rf"\[{_TEXT},{_TEXT},{_TEXT}\]"
+PLAIN_UPDATE = (
+    rf'\A\{{"type":"{UPDATE}","product_id":{_TEXT},'
+    rf'"changes":\[{_CHANGE}(?:,{_CHANGE})*+\],"time":{_TEXT}\}}\z'
+)
+
 
 def parse_messages(messages: DataFrame, *lists: str) -> DataFrame:
     """Add ``is_object``, ``msg_type``, ``product_id`` and ``time`` from the JSON in ``payload``.
 
     Each of the three is null unless the message has it as a top-level string. The fields named in
     ``lists`` are added as lists of lists of strings; all others are skipped without being built.
+
+    A string field of a schema would also take a bare number or a list. Only a message that
+    ``is_plain`` is read that way; the few others are read as variants, which costs much more.
     """
-    # Spark stops reading at the end of the first value. Reading the payload as the first entry of
-    # a list, ahead of a closing mark, shows whether anything was glued on behind it.
-    fields = ", ".join([MESSAGE_FIELDS, *(f"{name} variant" for name in lists), "_closing string"])
-    framed = F.concat(F.lit("["), "payload", F.lit(',{"_closing":""}]'))
-    frames = F.from_json(framed, f"array<struct<{fields}>>", STRICT_JSON)
-    whole = "size(_frames) = 2 AND get(_frames, 1)._closing IS NOT NULL"
-    message = F.col("_message")
-    return (
-        with_columns_once(messages, _frames=frames)
-        .withColumn("_message", F.expr(f"IF({whole}, get(_frames, 0), NULL)"))
-        .select(
-            *messages.columns,
-            message.isNotNull().alias("is_object"),
-            json_string(message["type"]).alias("msg_type"),
-            json_string(message["product_id"]).alias("product_id"),
-            json_string(message["time"]).alias("time"),
-            *(json_string_lists(message[name]).alias(name) for name in lists),
-        )
+    plain, strings, variants = F.col("is_plain"), F.col("_strings"), F.col("_variants")
+    fields = [
+        *(f"{name} string" for name in HEADER.values()),
+        *(f"{name} array<array<string>>" for name in lists),
+    ]
+    read = with_columns_once(
+        with_columns_once(messages, is_plain=F.col("payload").rlike(PLAIN_UPDATE)),
+        _strings=F.when(plain, F.from_json("payload", ", ".join(fields))),
+        _variants=F.when(~plain, json_object(F.col("payload"), [*HEADER.values(), *lists])),
+    )
+    return read.select(
+        *messages.columns,
+        plain,
+        (plain | variants.isNotNull()).alias("is_object"),
+        *(
+            F.coalesce(strings[name], json_string(variants[name])).alias(column)
+            for column, name in HEADER.items()
+        ),
+        *(
+            F.coalesce(strings[name], json_string_lists(variants[name])).alias(name)
+            for name in lists
+        ),
     )
 
 
@@ -69,7 +82,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             "bad_changes": f"msg_type = '{UPDATE}' AND nvl(exists(changes, {bad_change}), true)",
         }
     )
-    return with_columns_once(parse_messages(messages, "changes"), reason=F.expr(reason))
+    parsed = parse_messages(messages, "changes")
+    return with_columns_once(parsed, reason=F.expr(f"IF(is_plain, NULL, {reason})"))
 
 
 def good_updates(decoded: DataFrame) -> DataFrame:
