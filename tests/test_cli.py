@@ -169,6 +169,8 @@ def test_word_totals_grow_as_files_arrive(run, tmp_path, folder):
     for name, text in enumerate(["bid ask bid", "bid"]):
         write(tmp_path / f"text/{name}", text)
         run("word-totals --input ~/text --work ~/work --once")
+    one_by_one = run("word-totals --input ~/text --work ~/other --once --files-per-batch 1")
+    assert re.findall(r"batch (\d): 1 rows read", one_by_one) == ["0", "1"]
     totals = aggregates.word_table(StreamJob(folder / "work")).read()
     assert dict(totals.collect()) == {"bid": 3, "ask": 1}
 

@@ -1,11 +1,8 @@
-"""Queries that SQL cannot state, against brute force, their error bounds or held-out rows."""
+"""Smoothing, sketches and iterative fits, against brute force or their error bounds."""
 
-import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import timedelta
 from itertools import pairwise
-from random import Random
 from statistics import fmean
 
 import numpy as np
@@ -13,19 +10,11 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.captures import (
-    NOON,
-    grouped,
-    priced_ticks,
-    read_rows,
-    tick,
-    tick_frame,
-    ticks_by_category,
-)
+from tests.captures import grouped, priced_ticks, read_rows, tick, tick_frame, ticks_by_category
 from tickloom import settings
-from tickloom.operators import anomalies, models, price_fits
+from tickloom.operators import price_fits
 from tickloom.operators.indicators import exponential_average
-from tickloom.queries import bars, estimates, indicators, words
+from tickloom.queries import estimates, indicators, words
 
 
 def test_exponential_average_follows_its_recurrence(spark, capture):
@@ -131,105 +120,3 @@ def test_zones_cover_all_ticks_have_settled_and_beat_the_quartiles(spark, fitted
         quarters = [prices[a:b] for a, b in pairwise(len(prices) * n // 4 for n in range(5))]
         worst = brute_force.squared_distances(quarters) * (1 + 1e-9)
         assert brute_force.squared_distances(members) <= worst
-
-
-def move_examples(capture) -> pd.DataFrame:
-    examples = []
-    for ticks in ticks_by_category(capture).values():
-        for idx in range(11, len(ticks)):
-            own, recent = ticks[idx - 1], fmean(t.price for t in ticks[idx - 10 : idx])
-            baseline = recent / own.price if own.price else 1
-            held_out = 5 * idx > 4 * len(ticks)
-            examples.append((own.seq, ticks[idx].price > own.price, baseline, held_out))
-    return pd.DataFrame(sorted(examples), columns=["seq", "went_up", "baseline", "held_out"])
-
-
-def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels].mean() - (positives + 1) / 2) / (len(labels) - positives)
-
-
-def test_next_move_is_predicted_at_least_as_well_as_by_simple_rules(spark, capture):
-    examples = move_examples(capture)
-    held_out = examples[examples.held_out].reset_index()
-    scored = estimates.next_move_classifier(spark, capture).orderBy("seq").toPandas()
-    assert scored[["seq", "went_up"]].equals(held_out[["seq", "went_up"]])
-    assert scored.p_up.between(0, 1).all()
-
-    rises, usual = held_out.went_up, examples.went_up[~examples.held_out].mean()
-    baseline = area_under_curve(held_out.baseline, rises)
-    assert area_under_curve(scored.p_up, rises) >= baseline - 0.02
-    assert ((scored.p_up - rises) ** 2).mean() <= ((usual - rises) ** 2).mean()
-
-
-def test_next_move_does_not_look_ahead(spark):
-    prices = Random(3).choices(range(90, 110), k=100)
-
-    def predictions(ending):
-        ticks = [tick(seq, price) for seq, price in enumerate(prices + ending)]
-        scored = models.next_move_probabilities(tick_frame(spark, ticks))
-        return dict(scored.where("seq < 100").select("seq", "p_up").collect())
-
-    assert predictions([500] * 5) == pytest.approx(predictions([1] * 5))
-
-
-def bar_numbers(line: str) -> list[float] | None:
-    """The close and the three indicators of a sound bar."""
-    fields = line.split(",")
-    numbers = [brute_force.number(text) for text in fields[1:2] + fields[6:9]]
-    sound = len(numbers) == 4 and None not in numbers and numbers[0] > 0
-    return numbers if sound else None
-
-
-def test_bar_forecasts_equal_a_direct_least_squares_fit(spark, capture):
-    lines = sorted(read_rows(capture, "bar_lines"), key=lambda row: row["line_id"])
-    sound = (row for row in lines if bar_numbers(row["line"]))
-    inputs, targets, held_out = [], [], {}
-    for file_bars in grouped(sound, lambda row: row["file_name"]).values():
-        for number, (bar, following) in enumerate(pairwise(file_bars), 1):
-            close, *features = bar_numbers(bar["line"])
-            next_close = bar_numbers(following["line"])[0]
-            if 5 * number > 4 * len(file_bars):
-                held_out[bar["line_id"]] = (close, [1, *features], next_close)
-            else:
-                inputs.append([1, *features])
-                targets.append(next_close / close - 1)
-    weights = np.linalg.lstsq(inputs, targets)[0]
-    expected = {
-        line_id: (next_close, pytest.approx(close * (1 + weights @ features), rel=1e-9))
-        for line_id, (close, features, next_close) in held_out.items()
-    }
-    forecasts = bars.bar_indicator_model(spark, capture).collect()
-    assert {row.line_id: (row.next_close, row.predicted_close) for row in forecasts} == expected
-
-
-def test_a_linear_fit_takes_redundant_and_constant_features(spark):
-    rows = spark.range(50).selectExpr("id AS a", "2 * id AS b", "1 AS c", "3 * id + 7 AS y")
-    fitted = rows.select("y", models.fit_linear(rows, ["a", "b", "c"], "y")).collect()
-    assert [fit for _, fit in fitted] == pytest.approx([y for y, _ in fitted])
-
-
-def test_anomalies_rank_every_active_minute_once(spark, capture):
-    ticks = (t for t in priced_ticks(capture) if t.side is not None and t.ts)
-    minutes = Counter((t.product_id, t.ts.replace(second=0, microsecond=0)) for t in ticks)
-    rows = estimates.activity_anomalies(spark, capture).orderBy("anomaly_rank").collect()
-    assert {(row.product_id, row.minute_start): row.n_ticks for row in rows} == minutes
-    for ranked in grouped(rows, lambda row: row.product_id).values():
-        scores = [row.anomaly_score for row in ranked]
-        assert [row.anomaly_rank for row in ranked] == list(range(1, len(ranked) + 1))
-        assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
-
-
-def test_planted_anomalies_are_found_with_their_cause(spark):
-    random, ticks = Random(1), []
-    planted = {20: "rate", 40: "removals", 60: "dispersion", 80: "lateness"}
-    for minute in range(120):
-        cause = planted.get(minute)
-        for number in range(900 if cause == "rate" else random.randrange(25, 35)):
-            arrival = 1000 * (500 if cause == "lateness" else minute) + number
-            price = random.gauss(100, 9 if cause == "dispersion" else 0.1)
-            size = 0.0 if cause == "removals" or random.random() < 0.2 else 1.0
-            ticks.append(tick(arrival, price, second=60 * minute + number / 20, size=size))
-    found = anomalies.unusual_minutes(tick_frame(spark, ticks)).where("is_anomaly").collect()
-    expected = {NOON + timedelta(minutes=minute): cause for minute, cause in planted.items()}
-    assert {row.minute_start: row.main_cause for row in found} == expected

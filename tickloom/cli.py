@@ -48,7 +48,7 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("--target", choices=TARGETS, default="topic")
     flags.add_argument("--output", help="the tick folder, for the target 'file'")
 
-    flags = command(commands.series, _series_flags, _topic_flags, _stream_flags)
+    flags = command(commands.series, _series_flags, _file_flags, _topic_flags, _stream_flags)
     flags.add_argument("--kind", choices=RUN_MODES, default="kafka")
     flags.add_argument("--input", help="a tick file or folder, for the kinds 'file' and 'batch'")
 
@@ -81,18 +81,18 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("--modes", nargs="+", choices=RUN_MODES, default=STREAMING_MODES)
     flags.add_argument("--records", type=int, help="spread the time over this many records")
 
-    flags = command(commands.watch, _stream_flags)
+    flags = command(commands.watch, _file_flags, _stream_flags)
     flags.add_argument("job", choices=list(commands.TICK_STREAMS))
     flags.add_argument("--input", required=True, help="a folder in which Parquet ticks arrive")
 
-    flags = command(commands.bar_mean, _stream_flags)
+    flags = command(commands.bar_mean, _file_flags, _stream_flags)
     flags.add_argument("--input", required=True, help="a minute-bar file or folder")
 
     flags = command(commands.word_count)
     flags.add_argument("--input", help="a text file or folder; without it a sample is counted")
     flags.add_argument("--output", help="a folder; without it the counts are printed")
 
-    flags = command(commands.word_totals, _stream_flags)
+    flags = command(commands.word_totals, _file_flags, _stream_flags)
     flags.add_argument("--input", required=True, help="a folder in which text files arrive")
 
     flags = command(commands.record)
@@ -116,6 +116,10 @@ def _stream_flags(flags: ArgumentParser) -> None:
     flags.add_argument("--poll", type=float, default=POLL_SECONDS, help="seconds between polls")
 
 
+def _file_flags(flags: ArgumentParser) -> None:
+    flags.add_argument("--files-per-batch", type=int, help="take at most so many, oldest first")
+
+
 def _topic_flags(flags: ArgumentParser) -> None:
     place = flags.add_mutually_exclusive_group()
     place.add_argument("--kafka", metavar="SERVERS", help="the topic's bootstrap servers")
@@ -123,9 +127,11 @@ def _topic_flags(flags: ArgumentParser) -> None:
     flags.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name on Kafka")
     flags.add_argument("--partitions", type=int, default=1, help="Kafka partitions to publish to")
     flags.add_argument("--start", choices=("earliest", "latest"), default="earliest")
+    flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
 
 
 def _feed_flags(flags: ArgumentParser) -> None:
+    _file_flags(flags)
     flags.add_argument("--input", required=True, help="landed messages, one JSON text per line")
     flags.add_argument(
         "--products", nargs="*", default=DEFAULT_PRODUCTS, help="name none to keep all products"

@@ -3,7 +3,7 @@
 import inspect
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import loading, reports, words
 from tickloom.jobs.series import SavedState, run_series
@@ -11,7 +11,13 @@ from tickloom.queries.catalog import all_queries
 from tickloom.sinks.console import print_table
 from tickloom.sinks.files import write_table
 from tickloom.sources.tables import SCHEMAS
-from tickloom.sources.text_files import number_lines, read_lines, read_result_logs, stream_lines
+from tickloom.sources.text_files import (
+    arriving_files,
+    number_lines,
+    read_lines,
+    read_result_logs,
+    stream_lines,
+)
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.storage import Folder
 from tickloom.streaming import aggregates, tick_state
@@ -39,7 +45,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         destination = _topic(spark, options)
     else:
         destination = _output(spark, options)
-    messages, job = stream_lines(spark, options.input), _job(spark, options)
+    messages, job = _arriving_lines(spark, options), _job(spark, options)
     products = options.products or None
     print_progress(start_ingest(messages, job, options.target, destination, products, options.cap))
 
@@ -48,14 +54,15 @@ def series(spark: SparkSession, options: Namespace) -> None:
     """Compute each category's running mean and moving average from the topic or from files."""
     source = _topic(spark, options) if options.kind == "kafka" else options.input
     job, results = _job(spark, options), Folder(spark, options.results)
-    if stream := run_series(options.kind, source, job, results, options.width):
+    stream = run_series(options.kind, source, job, results, options.width, options.files_per_batch)
+    if stream:
         print_progress(stream)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
     """Run ingest and series side by side, joined by the topic."""
     with LiveSeries(
-        stream_lines(spark, options.input),
+        _arriving_lines(spark, options),
         _topic(spark, options),
         Folder(spark, options.work),
         Folder(spark, options.results),
@@ -106,14 +113,14 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep one of the live tables from a stream of decoded ticks."""
-    reader = spark.readStream.schema(SCHEMAS["ticks"])
-    ticks = reader.parquet(options.input, recursiveFileLookup=True)
+    reader = arriving_files(spark, options.files_per_batch)
+    ticks = reader.schema(SCHEMAS["ticks"]).parquet(options.input)
     print_progress(TICK_STREAMS[options.job](ticks, _job(spark, options)))
 
 
 def bar_mean(spark: SparkSession, options: Namespace) -> None:
     """Print the running mean of the close over minute-bar files."""
-    print_progress(start_bar_mean(stream_lines(spark, options.input), _job(spark, options)))
+    print_progress(start_bar_mean(_arriving_lines(spark, options), _job(spark, options)))
 
 
 def word_count(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +130,7 @@ def word_count(spark: SparkSession, options: Namespace) -> None:
 
 def word_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep word totals up to date while text files arrive."""
-    lines = stream_lines(spark, options.input)
+    lines = _arriving_lines(spark, options)
     print_progress(aggregates.start_word_totals(lines, _job(spark, options)))
 
 
@@ -147,6 +154,10 @@ def queries() -> None:
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _arriving_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_lines(spark, options.input, options.files_per_batch)
+
+
 def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     return StreamJob(Folder(spark, options.work), None if options.once else options.poll)
 

@@ -33,6 +33,7 @@ def run_series(
     job: StreamJob,
     results: Folder,
     width: int = DEFAULT_WIDTH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery | None:
     """Compute the series of a topic or of tick files, and log it under ``results/<kind>``.
 
@@ -49,7 +50,8 @@ def run_series(
     if not source or not isinstance(source, str):
         raise ValueError(f"a {kind} run needs a file name")
     if kind == "file":
-        return start_file_series(stream_lines(job.spark, source), job, results, width)
+        arriving = stream_lines(job.spark, source, files_per_batch)
+        return start_file_series(arriving, job, results, width)
     lines = number_lines(read_lines(job.spark, source))
     log_snapshot(lines, results, job.folder / "quarantine", width)
     return None

@@ -16,6 +16,7 @@ from tickloom.plans.grouping import look_up
 from tickloom.plans.reuse import stored
 from tickloom.plans.slicing import Slicing
 
+# The category that is charted unless another is chosen, and the ticks between two refreshes.
 DEFAULT_CATEGORY = "ETH-USD-sell"
 REFRESH_EVERY = 50
 

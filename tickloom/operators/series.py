@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tickloom.plans import ordered
 from tickloom.plans.grouping import top_rows
 
+# The usual number of prices in a moving average, and the mark for a missing one, in SQL.
 DEFAULT_WIDTH = 10
 MISSING = "-1D"
+
 SERIES_COLUMNS = ["idx", "mean_price", "components", "moving_average"]
 
 

@@ -152,9 +152,10 @@ def scan(
 
     carries = {f"_carried_{name}": m.carry for name, m in measures.items() if m.carry}
     own_values = {name: F.expr(carry.value) for name, carry in carries.items()}
-    padded = slicing.assign(rows).withColumns({**own_values, _CONTEXT: F.lit(False)})
+    sliced = slicing.assign(rows)
+    padded = sliced.withColumns({**own_values, _CONTEXT: F.lit(False)})
     if slicing.cuts:
-        large = slicing.assign(slicing.of_cut_keys(rows)).withColumn(_CONTEXT, F.lit(True))
+        large = slicing.of_cut_keys(sliced).withColumn(_CONTEXT, F.lit(True))
         if carries:
             padded = padded.unionByName(_seed_rows(large, keys, carries), allowMissingColumns=True)
         if lookback:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
@@ -28,12 +29,15 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(*COLUMNS)
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes the new files below a path as they appear: all, or the oldest few."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream that takes new files, oldest first, as they appear."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path, recursiveFileLookup=True).selectExpr(*COLUMNS)
+    """``read_lines`` as a stream."""
+    return arriving_files(spark, files_per_batch).text(path).selectExpr(*COLUMNS)
 
 
 def lines_from(spark: SparkSession, lines: Sequence[str]) -> DataFrame:

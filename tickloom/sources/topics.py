@@ -5,7 +5,8 @@ recoverable, each record that this library publishes is stamped with the ``seq``
 its ``pos`` in it. Records of other producers have null stamps and go by the broker's clock.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,20 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic with at least ``partitions`` partitions. Needs Spark's Kafka connector."""
+    """A Kafka topic with at least ``partitions`` partitions. Needs Spark's Kafka connector.
+
+    ``options`` go to the connector as they are: security settings, or ``maxOffsetsPerTrigger``.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
     partitions: int = 1
     start: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, batch_id: int, lines: DataFrame) -> None:
         """Publish at least once; consumers recognise a repeated batch by its stamps."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         self.to_kafka(lines).write.format("kafka").options(**options).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -79,6 +84,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.start,
             "includeHeaders": "true",
+            **self.options,
         }
         return self.from_kafka(spark.readStream.format("kafka").options(**options).load())
 
