@@ -95,8 +95,9 @@ def test_all_kinds_log_the_same_series_and_the_report_reads_them(run, tmp_path):
     assert without_clock(lines_in(tmp_path / "results/file")) == expected
     assert without_clock(lines_in(tmp_path / "results/kafka")) == expected
 
-    run("series --topic-folder ~/topic --work ~/again --results ~/other --width 2 --once")
-    assert without_clock(lines_in(tmp_path / "other/kafka")) == expected
+    run(f"series --topic-folder ~/topic --work ~/second-run {common}")
+    assert without_clock(lines_in(tmp_path / "results/kafka")) == sorted(2 * expected)
+    assert "(ETH-USD-buy,3,20.0,[20.0, 30.0])" in run("show series --work ~/second-run")
 
     printed = run(f"series --kind batch --input ~/ticks --work ~/batch {common}")
     assert expected[2] in printed and re.search(r"elapsed: [\d.]+ s", printed)
@@ -104,7 +105,7 @@ def test_all_kinds_log_the_same_series_and_the_report_reads_them(run, tmp_path):
 
     for _ in range(2):
         printed = run("report --results ~/results --output ~/report")
-    assert re.findall(r"(\w+): 3 records in 1 categories", printed) == ["file", "kafka"]
+    assert re.findall(r"(\w+: \d+) records in 1 categories", printed) == ["file: 3", "kafka: 6"]
     pictures = sorted((tmp_path / "report/charts").rglob("*.svg"))
     titles = [ElementTree.parse(picture).getroot()[0].text for picture in pictures]
     assert titles == ["ETH-USD-buy, file", "ETH-USD-buy, kafka"]
@@ -175,11 +176,30 @@ def test_word_totals_grow_as_files_arrive(run, tmp_path, folder):
     assert dict(totals.collect()) == {"bid": 3, "ask": 1}
 
 
-def test_watch_keeps_a_live_table(run, tmp_path, folder):
-    (tmp_path / "ticks").mkdir()
-    pq.write_table(as_table("ticks", [tick(1, 4), tick(2, 6)]), tmp_path / "ticks/0.parquet")
-    assert "batch 0: 2 rows read" in run("watch latest --input ~/ticks --work ~/work --once")
-    assert aggregates.latest_table(StreamJob(folder / "work")).read().first().mean_price == 5
+@pytest.mark.parametrize(
+    "job, n_rows",
+    [
+        ("latest", 1),
+        ("sliding-means", 10),
+        ("closed-minutes", 1),
+        ("first-arrivals", 2),
+        ("spikes", 1),
+        ("expiring-means", 11),
+        ("book", 2),
+        ("sessions", 2),
+    ],
+)
+def test_a_watched_table_can_be_exported_by_another_run(run, tmp_path, job, n_rows):
+    ticks = [*(tick(seq, 4) for seq in range(10)), tick(10, 6, second=3600)]
+    pq.write_table(as_table("ticks", ticks), tmp_path / "ticks")
+    assert "batch 0: " in run(f"watch {job} --input ~/ticks --work ~/work --once")
+    run(f"show {job} --work ~/work --output ~/exported")
+    assert pq.read_table(tmp_path / "exported").num_rows == n_rows
+
+
+def test_a_table_that_was_never_stored_cannot_be_shown(run):
+    with pytest.raises(FileNotFoundError, match="no book job"):
+        run("show book --work ~/work")
 
 
 def test_named_queries_are_listed_printed_and_stored(spark, run, tmp_path, odd_capture):

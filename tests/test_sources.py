@@ -54,6 +54,7 @@ def test_kafka_records_are_keyless_and_a_batch_published_twice_counts_once(spark
     lines = spark.range(12).selectExpr("id DIV 2 AS seq", "int(id % 2) AS pos", "string(id) line")
     produced = topic.to_kafka(lines)
     assert produced.columns == ["partition", "value", "headers"]
+    assert produced.where("partition != spark_partition_id()").isEmpty()
 
     first, again = (topic.from_kafka(as_consumed(produced, offset)) for offset in (0, 100))
     redeliveries = Redeliveries(StreamJob(folder))

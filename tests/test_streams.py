@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,12 @@ from tickloom import settings
 from tickloom.queries import tick_files, tick_streams
 from tickloom.queries.catalog import all_queries, reference_sql
 from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.text_files import read_lines, stream_lines
+from tickloom.sources.topics import FolderTopic
 from tickloom.storage import Folder
 from tickloom.streaming import aggregates, ingest, series, tick_state
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.live import LiveSeries
 from tickloom.streaming.replay import Replay
 
 
@@ -155,7 +159,7 @@ def test_records_redelivered_after_a_stop_count_once(spark, folder):
     means = series.series_table(job).read().select("record_offset", "mean_price")
     assert sorted(means.collect()) == [(1, 10), (3, 15), (4, 30)]
     assert job.table("quarantine").read().select("reason").collect() == [("bad_price",)]
-    assert spark.read.text((folder / "results" / "kafka").path).count() == 3
+    assert read_lines(spark, (folder / "results" / "kafka").path).count() == 3
 
 
 def test_a_poll_without_news_adds_nothing_to_the_dump(folder):
@@ -175,6 +179,29 @@ def test_a_new_stream_refuses_the_output_of_another(spark, folder):
         aggregates.start_closed_minutes(ticks, job)
 
 
+def test_a_line_logged_before_a_crash_is_not_logged_again(spark, folder, monkeypatch):
+    def start(records, job):
+        return series.start_topic_series(records, job, folder / "results")
+
+    deliver = Deliveries(folder, "topic_records", start)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(series, "print_lines", Mock(side_effect=OSError("crashed on purpose")))
+        deliver(record(1, 10))
+    assert read_lines(spark, (folder / "results").path).count() == 1
+    deliver(record(2, 20))
+    assert read_lines(spark, (folder / "results").path).count() == 2
+
+
+def test_a_failure_in_one_half_of_the_live_pipeline_ends_both(spark, folder, tmp_path):
+    (tmp_path / "feed").write_text("{}\n")
+    messages, topic = stream_lines(spark, (folder / "feed").path), FolderTopic(folder / "topic")
+    topic.publish = Mock(side_effect=OSError("crashed on purpose"))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        with LiveSeries(messages, topic, folder / "work", folder / "results") as live:
+            live.await_termination()
+    assert spark.streams.active == []
+
+
 def test_run_metrics_account_for_every_line_once(spark, odd_capture):
     batches = tick_files.stream_run_metrics(spark, odd_capture).orderBy("batch_id").collect()
     assert [batch.batch_id for batch in batches] == [0, 1, 2]

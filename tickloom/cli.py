@@ -95,6 +95,11 @@ def build_parser() -> ArgumentParser:
     flags = command(commands.word_totals, _file_flags, _stream_flags)
     flags.add_argument("--input", required=True, help="a folder in which text files arrive")
 
+    flags = command(commands.show)
+    flags.add_argument("job", choices=list(commands.LIVE_TABLES))
+    flags.add_argument("--work", required=True, help="that job's work folder")
+    flags.add_argument("--output", help="a new Parquet folder; without it rows are printed")
+
     flags = command(commands.record)
     flags.add_argument("table", choices=RECORDABLE)
     flags.add_argument("--input", required=True, help="text files, or the root of the result logs")
@@ -125,8 +130,10 @@ def _topic_flags(flags: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="the topic's bootstrap servers")
     place.add_argument("--topic-folder", help="a folder that stands in for the topic")
     flags.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name on Kafka")
-    flags.add_argument("--partitions", type=int, default=1, help="Kafka partitions to publish to")
-    flags.add_argument("--start", choices=("earliest", "latest"), default="earliest")
+    flags.add_argument("--partitions", type=int, help="how many Kafka partitions to publish to")
+    flags.add_argument(
+        "--start", choices=("earliest", "latest"), default="earliest", help="of a Kafka consumer"
+    )
     flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
 
 

@@ -25,7 +25,7 @@ from tickloom.streaming.ingest import start_dump, start_ingest
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.live import LiveSeries
 from tickloom.streaming.metrics import print_progress
-from tickloom.streaming.series import start_backfilled_snapshot, start_bar_mean
+from tickloom.streaming.series import start_backfilled_snapshot, start_bar_mean, state_table
 
 TICK_STREAMS = {
     "latest": aggregates.start_latest,
@@ -38,6 +38,20 @@ TICK_STREAMS = {
     "sessions": tick_state.start_sessions,
 }
 
+LIVE_TABLES = {
+    "latest": lambda job: aggregates.latest_table(job).read(),
+    "sliding-means": lambda job: aggregates.window_table(job).read(),
+    "closed-minutes": lambda job: aggregates.minute_table(job).read(),
+    "first-arrivals": lambda job: tick_state.kept_table(job).read(),
+    "spikes": lambda job: tick_state.alert_table(job).read(),
+    "expiring-means": lambda job: tick_state.run_table(job).read(),
+    "book": tick_state.standing_levels,
+    "sessions": lambda job: tick_state.session_table(job).read(),
+    "word-totals": lambda job: aggregates.word_table(job).read(),
+    "series": lambda job: state_table(job).read(),
+    "backfill": lambda job: state_table(job).read(),
+}
+
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Flatten the raw feed into tick lines on the topic or in files, or print it as it is."""
@@ -134,6 +148,14 @@ def word_totals(spark: SparkSession, options: Namespace) -> None:
     print_progress(aggregates.start_word_totals(lines, _job(spark, options)))
 
 
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Print or export the table that a streaming job keeps, as it stands now."""
+    rows = LIVE_TABLES[options.job](StreamJob(Folder(spark, options.work)))
+    if rows is None:
+        raise FileNotFoundError(f"no {options.job} job has stored anything in {options.work}")
+    _store_or_print(rows, _output(spark, options))
+
+
 def record(spark: SparkSession, options: Namespace) -> None:
     """Turn text files into a table of a recorded capture, for the named queries to read."""
     loading.record_table(options.table, Folder(spark, options.input), options.data)
@@ -142,10 +164,7 @@ def record(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a recorded capture."""
     rows = all_queries()[options.name](spark, options.data, **options.params)
-    if output := _output(spark, options):
-        write_table(rows, output)
-    else:
-        print_table(rows)
+    _store_or_print(rows, _output(spark, options))
 
 
 def queries() -> None:
@@ -154,6 +173,13 @@ def queries() -> None:
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _store_or_print(rows: DataFrame, output: Folder | None) -> None:
+    if output:
+        write_table(rows, output)
+    else:
+        print_table(rows)
+
+
 def _arriving_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return stream_lines(spark, options.input, options.files_per_batch)
 

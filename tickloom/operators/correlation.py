@@ -63,6 +63,7 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
 
 
 def _correlate_tile(tile: pd.DataFrame, least_hours: int) -> pd.DataFrame:
+    """Correlate each product of a tile with the later-named ones of its partner band."""
     tile = tile.sort_values("product_id")
     products, bands = tile["product_id"].to_numpy(), tile["band"].to_numpy()
     hours = np.unique(np.concatenate(tile["hours"].to_list()))

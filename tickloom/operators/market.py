@@ -4,7 +4,7 @@ Each operator first reduces the ticks to one row per key and period. The windows
 follow see those rows only, whose number per key depends on the calendar and not on the traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import micros_between, period_start
@@ -108,10 +108,10 @@ def daily_trends(ticks: DataFrame) -> DataFrame:
     """The least-squares line through each category's prices of a day, at its two ends."""
 
     # Counted from midnight, microseconds are exact as doubles and their squares stay moderate.
-    def time_of_day(time: str):
+    def time_of_day(time: str) -> Column:
         return micros_between(F.expr("CAST(tick_date AS timestamp_ntz)"), F.col(time))
 
-    def fit_at(time: str):
+    def fit_at(time: str) -> Column:
         return F.col("mean_price") + F.col("slope") * (time_of_day(time) - F.col("mean_time"))
 
     return (

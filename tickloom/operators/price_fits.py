@@ -70,6 +70,7 @@ def activity_zones(ticks: DataFrame, zones: int = 4) -> DataFrame:
 
 
 def _fit_histograms(prices: DataFrame, fit_small: Fit, fit_large: Fit) -> DataFrame:
+    """Count the ticks per ``key`` and ``price``, and give each key to the fit for its size."""
     histograms = stored(prices.groupBy("key", "price").agg(F.expr("count(*) AS n")))
     limit = settings.TASK_PRICES.get(prices.sparkSession)
     large_keys = histograms.groupBy("key").count().where(f"count > {limit}").select("key")
@@ -127,6 +128,10 @@ def _clip_by_passes(histograms: DataFrame, deviations: float, passes: int) -> Da
 
 
 def _zones_in_task(histogram: pd.DataFrame, zones: int) -> pd.DataFrame:
+    """Lloyd's algorithm on sorted prices, where a split is the index at which each zone starts.
+
+    It ends when no centre would move, whichever way the prices at a midpoint were to go.
+    """
     histogram = histogram.sort_values("price")
     prices, counts = histogram["price"].to_numpy(), histogram["n"].to_numpy()
 

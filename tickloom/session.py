@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# These cannot be changed once the session runs. Every micro-batch builds the same dozen plans, so
+# their generated code is kept, and expressions are not traced back to their Python lines.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the submitter has not chosen a value.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -9,11 +17,11 @@ DEFAULTS = {
 }
 
 
-def open_session(name: str) -> SparkSession:
+def open_session(name: str, builder: SparkSession.Builder | None = None) -> SparkSession:
     """Return the running session, or start one with the library's defaults."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (builder or SparkSession.builder).appName(name).config(map=AT_START).getOrCreate()
     context = spark.sparkContext
     defaults = dict(DEFAULTS)
     if context.master.startswith("local"):

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,19 +26,19 @@ OPENING_BATCH = -1
 
 
 class BatchFolders:
-    """A folder with one ``batch=<number>`` folder per batch; their names sort in batch order."""
+    """A folder with one ``<prefix><number>`` folder per batch; their names sort in batch order."""
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    def __init__(self, folder: Folder, prefix: str = f"{BATCH}="):
+        self.folder, self.prefix = folder, prefix
         self._made: set[int] = set()
 
     def of(self, batch_id: int) -> Folder:
-        return self.folder / f"{BATCH}={batch_id:010d}"
+        return self.folder / f"{self.prefix}{batch_id:010d}"
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The numbers of the batches that have taken effect, in rising order."""
-        names = (name.partition("=") for name in self.folder.names())
-        numbers = (int(number) for prefix, _, number in names if prefix == BATCH)
+        names = (name for name in self.folder.names() if name.startswith(self.prefix))
+        numbers = (int(name.removeprefix(self.prefix)) for name in names)
         return sorted(number for number in numbers if before is None or number < before)
 
     def publish(self, batch_id: int, write: Callable[[Folder], None]) -> None:
@@ -65,15 +65,15 @@ class TextLog(BatchFolders):
 
 
 class Tally(BatchFolders):
-    """A few numbers that each batch hands to the next."""
+    """A few values that each batch hands to the next."""
 
-    def before(self, batch_id: int, **initial: float) -> dict:
-        """The numbers that were last recorded ahead of a batch, or else the ``initial`` ones."""
+    def before(self, batch_id: int, **initial: object) -> dict:
+        """The values that were last recorded ahead of a batch, or else the ``initial`` ones."""
         earlier = self.batch_ids(before=batch_id)
         return json.loads(self.of(earlier[-1]).read_note("tally.json")) if earlier else initial
 
-    def record(self, batch_id: int, **numbers: float) -> None:
-        self.publish(batch_id, lambda draft: draft.write_note("tally.json", json.dumps(numbers)))
+    def record(self, batch_id: int, **values: object) -> None:
+        self.publish(batch_id, lambda draft: draft.write_note("tally.json", json.dumps(values)))
         self.discard_before(batch_id - 1)
 
 
@@ -99,7 +99,7 @@ class AppendTable(BatchFolders):
         paths = (self.of(batch_id).path for batch_id in batch_ids)
         return self._reader().option("basePath", self.folder.path).parquet(*paths)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         reader = self.folder.spark.read
         return reader.schema(self.schema) if self.schema else reader
 

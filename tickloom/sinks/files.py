@@ -15,9 +15,13 @@ LINES_PER_FILE = 2_000_000
 LINE_IDENTITY = ["file_name", "line_id"]
 
 
+def run_name() -> str:
+    """A new name for the output of one run. The names sort by time."""
+    return f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def run_folder(parent: Folder) -> Folder:
-    """A new folder name for the output of one run. The names sort by time."""
-    return parent / f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return parent / run_name()
 
 
 def as_tuple_lines(rows: DataFrame) -> DataFrame:

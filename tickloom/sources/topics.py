@@ -8,7 +8,7 @@ its ``pos`` in it. Records of other producers have null stamps and go by the bro
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_epoch_micros
@@ -61,14 +61,16 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic with at least ``partitions`` partitions. Needs Spark's Kafka connector.
+    """A topic on Kafka. Needs Spark's Kafka connector.
 
+    To publish, say how many of its ``partitions`` to use; each is written by a task of its own.
     ``options`` go to the connector as they are: security settings, or ``maxOffsetsPerTrigger``.
+    A topic takes one ingest job. A second would stamp from 1 again, and be taken for a repeat.
     """
 
     servers: str
     name: str = DEFAULT_TOPIC
-    partitions: int = 1
+    partitions: int | None = None
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -90,12 +92,14 @@ class KafkaTopic:
 
     def to_kafka(self, lines: DataFrame) -> DataFrame:
         """Rows for the connector. A stamp always goes to the same partition, in rising order."""
+        if not self.partitions:
+            raise ValueError("publishing to Kafka needs the number of the topic's partitions")
         headers = ", ".join(
             f"struct('{name}' AS key, binary(string({name})) AS value)" for name in ("seq", "pos")
         )
         return (
             lines.withColumn("partition", F.expr(f"pmod(hash(seq), {self.partitions})"))
-            .repartition("partition")
+            .repartitionById(self.partitions, "partition")
             .sortWithinPartitions("seq", "pos")
             .selectExpr("partition", "binary(line) AS value", f"array({headers}) AS headers")
         )
@@ -104,7 +108,7 @@ class KafkaTopic:
     def from_kafka(rows: DataFrame) -> DataFrame:
         """The connector's rows as records."""
 
-        def stamp(name: str, kind: str):
+        def stamp(name: str, kind: str) -> Column:
             header = f"get(filter(headers, header -> header.key = '{name}'), 0).value"
             return F.expr(f"try_cast(string({header}) AS {kind}) AS {name}")
 

@@ -1,15 +1,25 @@
 """What all streaming jobs share: a folder for checkpoint, state and outputs, and a trigger."""
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import settings
-from tickloom.sinks.batch_tables import AppendTable, BatchFolders, Tally, TextLog, UpsertTable
+from tickloom.sinks.batch_tables import (
+    OPENING_BATCH,
+    AppendTable,
+    BatchFolders,
+    Tally,
+    TextLog,
+    UpsertTable,
+)
+from tickloom.sinks.files import run_name
 from tickloom.storage import Folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
+Output = TypeVar("Output", bound=BatchFolders)
 
 # Unless the session has chosen otherwise, state is kept in RocksDB and not on the heap.
 STATE_STORE = {
@@ -41,7 +51,10 @@ class StreamJob:
         return self.writes_to(Tally(self.folder / name))
 
     def text_log(self, folder: Folder) -> TextLog:
-        return self.writes_to(TextLog(folder))
+        """This job's batches in a folder that it may share, under the name of its first run."""
+        identity = Tally(self.folder / "identity")
+        identity.record(OPENING_BATCH, name=run_name())
+        return self.writes_to(TextLog(folder, prefix=f"{identity.before(0)['name']}-"))
 
     def upsert_table(
         self, name: str, keys: Sequence[str], newest: Sequence[str] = ()
@@ -50,7 +63,7 @@ class StreamJob:
         self.writes_to(table.changes)
         return table
 
-    def writes_to(self, output: BatchFolders):
+    def writes_to(self, output: Output) -> Output:
         """Register an output whose batches are numbered by this job, and return it."""
         return self._outputs.setdefault(output.folder.path, output)
 

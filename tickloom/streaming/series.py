@@ -81,7 +81,8 @@ def start_backfilled_snapshot(
             state.upsert(OPENING_BATCH, opening.withColumn("n_backfilled", F.col("idx")))
 
     def advance(ticks: DataFrame, batch_id: int) -> None:
-        changed = series_snapshot(ticks, RECORD_ORDER, "tick_time", width, state.read(batch_id))
+        so_far = state.read(before=batch_id)
+        changed = series_snapshot(ticks, RECORD_ORDER, "tick_time", width, so_far)
         state.upsert(batch_id, changed.fillna({"n_backfilled": 0}))
 
     return _consume_ticks(records, job, advance)

@@ -13,6 +13,10 @@ from tickloom.plans.reuse import side_by_side
 from tickloom.sinks.batch_tables import AppendTable, UpsertTable
 from tickloom.streaming.job import StreamJob
 
+# A handler's plans do not reach back into the source, so columns are pruned on the stream itself.
+PRICED_TICK = ["seq", "product_id", "side", "price", "ts"]
+SIZED_TICK = ["seq", *increments.TICK_CONTENT]
+
 
 def kept_table(job: StreamJob) -> AppendTable:
     return job.table("kept")
@@ -29,7 +33,7 @@ def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
     def by_day(rows: DataFrame) -> DataFrame:
         return rows.withColumn("tick_date", F.expr("date(ts)"))
 
-    table.schema = by_day(ticks.select("seq", *increments.TICK_CONTENT)).schema
+    table.schema = by_day(ticks.select(*SIZED_TICK)).schema
 
     def seen_near(batch: DataFrame) -> DataFrame:
         days, start = batch.selectExpr("collect_set(string(date(ts)))", "string(min(ts))").first()
@@ -42,7 +46,7 @@ def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
         kept = increments.first_arrivals(batch, seen_near(batch) if batch_id else None)
         table.append(batch_id, by_day(kept), ["tick_date"])
 
-    return job.start(ticks, handle)
+    return job.start(ticks.select(*SIZED_TICK), handle)
 
 
 def alert_table(job: StreamJob) -> AppendTable:
@@ -63,7 +67,7 @@ def start_spike_alerts(
             lambda: state.upsert(batch_id, recent),
         )
 
-    return job.start(ticks, handle)
+    return job.start(ticks.select(*PRICED_TICK), handle)
 
 
 def run_table(job: StreamJob) -> AppendTable:
@@ -79,7 +83,7 @@ def start_expiring_means(ticks: DataFrame, job: StreamJob, minutes: int = 30) ->
         rows = runs.append(batch_id, means)
         state.upsert(batch_id, top_rows(rows, ["category"], [F.desc("seq")], 1, "age").drop("age"))
 
-    return job.start(ticks, handle)
+    return job.start(ticks.select(*PRICED_TICK), handle)
 
 
 def start_book(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -91,12 +95,13 @@ def start_book(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
         levels = latest.selectExpr(*LEVEL, "level_size", "ts AS last_ts", "seq AS last_seq")
         table.upsert(batch_id, levels)
 
-    return job.start(ticks, handle)
+    return job.start(ticks.select(*SIZED_TICK), handle)
 
 
-def standing_levels(job: StreamJob) -> DataFrame:
-    """The book that ``start_book`` keeps."""
-    return _level_table(job).read().where("level_size > 0")
+def standing_levels(job: StreamJob) -> DataFrame | None:
+    """The book that ``start_book`` keeps; None before its first batch."""
+    levels = _level_table(job).read()
+    return None if levels is None else levels.where("level_size > 0")
 
 
 def _level_table(job: StreamJob) -> UpsertTable:
@@ -122,4 +127,4 @@ def start_sessions(ticks: DataFrame, job: StreamJob, minutes: int = 1) -> Stream
         pieces = increments.session_pieces(batch, minutes)
         table.upsert(batch_id, *increments.join_sessions(pieces, known, minutes))
 
-    return job.start(ticks, handle)
+    return job.start(ticks.select(*PRICED_TICK), handle)
