@@ -1,6 +1,6 @@
 """Jobs that turn result logs and ticks into summaries and chart data."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from tickloom.sinks.files import replace_folders, replace_pictures, run_folder,
 from tickloom.storage import Folder
 
 RAW_LOG_LINE = ["run_mode", "bucket_dir", "file_name", "line_id", "line"]
-LOG_FIELDS = ["category", "time_stamp", "idx", "mean_price", "moving_average", "clock_seconds"]
+SUMMARY_FIELDS = ("run_mode", "category", "clock_seconds")
+ALL_FIELDS = (*SUMMARY_FIELDS, "line_id", "time_stamp", "idx", "mean_price", "moving_average")
 
 
 def report_and_chart(lines: DataFrame, output: Folder, records: int | None = None) -> None:
@@ -29,10 +30,11 @@ def report_and_chart(lines: DataFrame, output: Folder, records: int | None = Non
 
 
 @contextmanager
-def good_lines(lines: DataFrame, quarantine: Folder) -> Iterator[DataFrame]:
-    """Parse log lines once, put the malformed ones in ``quarantine``, and yield the typed log."""
-    keep = ["line_id", "run_mode", *LOG_FIELDS]
-    with screened(decode_log(lines), keep, RAW_LOG_LINE) as (log, malformed):
+def good_lines(
+    lines: DataFrame, quarantine: Folder, fields: Sequence[str] = ALL_FIELDS
+) -> Iterator[DataFrame]:
+    """Parse log lines once, put malformed ones in ``quarantine``, and yield the others' fields."""
+    with screened(decode_log(lines), fields, RAW_LOG_LINE) as (log, malformed):
         write_table(malformed, run_folder(quarantine))
         yield log
 

@@ -16,7 +16,10 @@ CLOSES = f"""(
 
 
 def bar_running_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bar files and emit one running mean of the close over all of them."""
+    """Stream the bar files and emit one running mean of the close over all of them.
+
+    One row per line whose second field is a number. Headers and other lines go to quarantine.
+    """
     return series_table(Replay(spark, data_dir, "bar_lines").through(start_bar_mean)).read()
 
 
@@ -27,7 +30,10 @@ WINDOW w AS (ORDER BY line_id)"""
 
 
 def bar_series_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the running mean and moving average of the close, one series per instrument."""
+    """Compute the running mean and moving average of the close, one series per instrument.
+
+    Each file is one instrument. The average covers ten bars and starts at the eleventh.
+    """
     return series_per_file(read_for_parsing(spark, data_dir, "bar_lines"))
 
 
@@ -37,7 +43,10 @@ FROM {chart_series(CLOSES, "line_id", "file_name")}"""
 
 
 def bar_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the minutes within a trading day for which a file has no usable bar."""
+    """Find the minutes within a trading day for which a file has no usable bar.
+
+    One row per stretch. A moving average over bars silently spans such gaps.
+    """
     return missing_minutes(read_for_parsing(spark, data_dir, "bar_lines"))
 
 
@@ -51,5 +60,9 @@ QUALIFY n_missing > 0"""
 
 
 def bar_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how a bar's indicators predict the next close, and forecast the held-out bars."""
+    """Learn how a bar's indicators predict the next close, and forecast the held-out bars.
+
+    One linear model of the relative change is fitted on the first four fifths of every file. The
+    rows are the other bars, each with its ``next_close`` and the ``predicted_close``.
+    """
     return next_close_forecasts(read_for_parsing(spark, data_dir, "bar_lines"))

@@ -52,7 +52,10 @@ def _books_at_end_of(unit: str) -> str:
 
 
 def feed_book_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each product's current book from its last snapshot and the updates after it."""
+    """Rebuild each product's current book from its last snapshot and the updates after it.
+
+    One row per standing level. Prices are compared as numbers, whatever their spelling.
+    """
     return feed_books.current_books(read_for_parsing(spark, data_dir, "feed_messages"))
 
 
@@ -66,7 +69,10 @@ HAVING level_size > 0"""
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each snapshot against the book built from the messages before it, to find losses."""
+    """Check each snapshot against the book built from the messages before it, to find losses.
+
+    One row per snapshot. A product's first is compared with a book that began empty.
+    """
     return feed_books.reconcile_snapshots(read_for_parsing(spark, data_dir, "feed_messages"))
 
 
@@ -95,7 +101,10 @@ GROUP BY 1, 2"""
 
 
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each product's best bid and ask at the end of every minute in which it ticked."""
+    """Find each product's best bid and ask at the end of every minute in which it ticked.
+
+    A level stands until a size of 0 removes it. An empty side is null; a crossed book is left so.
+    """
     return book.best_quotes(read_ticks(spark, data_dir))
 
 
@@ -124,7 +133,10 @@ GROUP BY 1, 2"""
 
 
 def book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best levels per side, with cumulative size, at the end of every active hour."""
+    """List the ten best levels per side, with cumulative size, at the end of every active hour.
+
+    ``cumulative_size`` is how much could be traded down to that level.
+    """
     return book.hourly_depth(read_ticks(spark, data_dir))
 
 
@@ -138,7 +150,10 @@ QUALIFY level_rank <= 10"""
 
 
 def level_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how long each price level stood in the book, from placement to removal."""
+    """Say how long each price level stood in the book, from placement to removal.
+
+    One row per stay; ``closed_at`` is null for a level that still stands.
+    """
     return book.lifetimes(read_ticks(spark, data_dir))
 
 
@@ -153,7 +168,10 @@ GROUP BY product_id, side, price, life"""
 
 
 def book_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the size added to and withdrawn from each side of each book per minute."""
+    """Sum the size added to and withdrawn from each side of each book per minute.
+
+    Ticks carry a level's total size, so each is set against the level's previous one.
+    """
     return book.size_flow(read_ticks(spark, data_dir))
 
 
@@ -166,7 +184,10 @@ GROUP BY 1, 2, 3"""
 
 
 def stream_book_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a book table live from the tick stream by inserting, updating and deleting levels."""
+    """Keep a book table live from the tick stream by inserting, updating and deleting levels.
+
+    One row per standing level. Exchange time decides, so a late tick cannot undo a newer one.
+    """
     return standing_levels(Replay(spark, data_dir, "ticks", in_order=False).through(start_book))
 
 

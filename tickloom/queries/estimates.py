@@ -9,31 +9,54 @@ from tickloom.storage import scratch_folder
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the outer percentiles of each category's prices."""
+    """Estimate the quartiles and the outer percentiles of each category's prices.
+
+    Far-off levels skew a mean but not these. Each ``price`` is one of the category's own, and its
+    rank is off by well under a thousandth of the ticks.
+    """
     return sketches.price_quantiles(read_ticks(spark, data_dir))
 
 
 def approx_distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the levels that each product touched, per day and in all, from stored sketches."""
+    """Estimate the levels that each product touched, per day and in all, from stored sketches.
+
+    A level is a side and a price. ``time_span`` is a date or ``all``; ``n_ticks`` is exact, and
+    ``n_levels`` has a standard error below 1%.
+    """
     daily = write_level_sketches(read_ticks(spark, data_dir), scratch_folder(spark, "sketches"))
     return sketches.level_estimates(daily)
 
 
 def clipped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find a mean price per category that far-off levels cannot distort."""
+    """Find a mean price per category that far-off levels cannot distort.
+
+    Prices beyond three standard deviations are discarded, up to twenty times over. The row
+    describes those that are left.
+    """
     return price_fits.clipped_means(read_ticks(spark, data_dir))
 
 
 def price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each product's prices into up to four zones of activity."""
+    """Cluster each product's prices into up to four zones of activity.
+
+    Zones are disjoint price ranges, numbered upwards, that hold every tick with a positive price.
+    """
     return price_fits.activity_zones(read_ticks(spark, data_dir))
 
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn whether a category's next price will be higher, and score the held-out ticks."""
+    """Learn whether a category's next price will be higher, and score the held-out ticks.
+
+    The last fifth of each category is held out. ``p_up`` uses only the tick and those before it,
+    and stands beside what really happened, ``went_up``.
+    """
     return models.next_move_probabilities(read_ticks(spark, data_dir))
 
 
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each product's normal minute of activity, and rank its minutes by how they depart."""
+    """Learn each product's normal minute of activity, and rank its minutes by how they depart.
+
+    One row per product and active minute, judged by rate, removals, price dispersion and lateness.
+    ``anomaly_rank`` 1 is the product's oddest minute, and ``main_cause`` says why.
+    """
     return anomalies.unusual_minutes(read_ticks(spark, data_dir))

@@ -20,7 +20,11 @@ from tickloom.streaming.replay import Replay
 
 
 def feed_to_tick_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a folder of tick files, one line per price change."""
+    """Stream the feed into a folder of tick files, one line per price change.
+
+    Returns each written ``line`` with the ``seq`` of its message and its ``pos`` in it. Numbers are
+    passed on unchecked; a message with a malformed change is quarantined whole.
+    """
     return landed_lines(_land_tick_files(spark, data_dir)).read()
 
 
@@ -28,7 +32,11 @@ FEED_TO_TICK_FILE_SQL = f"SELECT seq, pos, line FROM {CHANGES}"
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed onto the tick topic, one record per price change."""
+    """Stream the feed onto the tick topic, one record per price change.
+
+    Returns the records as the topic holds them, stamped with ``seq`` and ``pos`` so that a consumer
+    can restore the feed's order. All products are published, without a cap.
+    """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     Replay(spark, data_dir, "feed_messages").through(
         lambda messages, job: start_ingest(messages, job, "topic", topic)
@@ -50,7 +58,10 @@ SELECT seq, pos, msg_type, product_id, side, price, size, tick_time FROM {CHANGE
 
 
 def feed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed as tick files, then read those back in order for each category's final row."""
+    """Land the feed as tick files, then read those back in order for each category's final row.
+
+    This is the whole offline route, with nothing but plain text between its two jobs.
+    """
     job = _land_tick_files(spark, data_dir)
     lines = number_lines(read_lines(spark, (job.folder / "ticks").path))
     snapshot = log_snapshot(lines, job.folder / "results", job.folder / "line_quarantine")
@@ -70,7 +81,11 @@ QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 def subscription_filter(
     spark: SparkSession, data_dir: str, products: Sequence[str] = feed.DEFAULT_PRODUCTS
 ) -> DataFrame:
-    """Cut the feed down to the level-2 messages of the subscribed products."""
+    """Cut the feed down to the level-2 messages of the subscribed products.
+
+    Updates and snapshots are kept with their payload untouched, so that the result can be replayed
+    as the feed of a smaller subscription.
+    """
     kept = feed.subscribed(feed.parse_messages(_messages(spark, data_dir)), products)
     return kept.select("seq", "msg_type", "product_id", "payload")
 
@@ -82,7 +97,11 @@ WHERE msg_type IN ('l2update', 'snapshot') AND product_id IN ('ETH-USD', 'ETH-EU
 
 
 def ingest_cap(spark: SparkSession, data_dir: str, cap: int = feed.DEFAULT_CAP) -> DataFrame:
-    """Say which updates fit into a capture that stops after a given number of changes."""
+    """Say which updates fit into a capture that stops after a given number of changes.
+
+    One row per sound update. It is ``admitted`` while the changes ahead of it, ``rows_before``, are
+    fewer than ``cap``, so no message is ever cut in two.
+    """
     updates = feed.good_updates(feed.decode_messages(_messages(spark, data_dir)))
     counted = stored(feed.with_change_count(updates).select("seq", "n_changes"))
     return feed.with_admission(counted, cap)
@@ -97,7 +116,11 @@ WHERE good_header AND good_changes"""
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that ingest cannot use, each with its reason."""
+    """Set aside the messages that ingest cannot use, each with its reason.
+
+    ``not_object`` is anything but one JSON object. An update has a ``bad_header`` or
+    ``bad_changes`` if a field is missing, is no string, or would break a tick line.
+    """
     return quarantine_messages(_messages(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
@@ -110,7 +133,10 @@ WHERE NOT (good_header AND good_changes)"""
 
 
 def feed_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's messages and bytes per hour and message type."""
+    """Count the feed's messages and bytes per hour and message type.
+
+    Every message counts, so the result shows how much of the traffic ingest passes over.
+    """
     return feed_health.type_census(_messages(spark, data_dir))
 
 
@@ -124,7 +150,11 @@ GROUP BY 1, 2"""
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long updates took from the exchange to the recorder, per product and hour."""
+    """Measure how long updates took from the exchange to the recorder, per product and hour.
+
+    Delays are in microseconds, and negative where the recorder's clock was behind. The median and
+    the 99th percentile are exact, and are delays that really occurred.
+    """
     return feed_health.update_latency(_messages(spark, data_dir))
 
 
@@ -140,7 +170,10 @@ FROM (SELECT product_id, date_trunc('hour', received_at) AS hour_start,
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages: stretches of more than a minute without any message."""
+    """Find outages: stretches of more than a minute without any message.
+
+    One row per outage, from the last message before it to the first one after.
+    """
     return feed_health.silences(read_table(spark, data_dir, "feed_messages"))
 
 
@@ -153,7 +186,10 @@ WHERE gap_micros > 60000000"""
 
 
 def feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the updates that the feed delivered more than once, and that the series counts again."""
+    """List the updates that the feed delivered more than once, and that the series counts again.
+
+    One row per repeated payload, with its first ``seq``, its further copies and the time they span.
+    """
     return feed_health.resends(_messages(spark, data_dir))
 
 
@@ -167,7 +203,10 @@ HAVING n_resent > 0"""
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find subscribed products that stay silent, and products that tick without being asked for."""
+    """Find subscribed products that stay silent, and products that tick without being asked for.
+
+    One row per product that has a level-2 subscription or any tick, however faulty.
+    """
     subscriptions = read_table(spark, data_dir, "subscriptions")
     return feed_health.coverage(subscriptions, read_table(spark, data_dir, "ticks"))
 

@@ -8,7 +8,10 @@ from tickloom.sources.tables import read_ticks
 
 
 def moving_average_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the moving averages of 10, 100 and 1,000 ticks side by side."""
+    """Set the moving averages of 10, 100 and 1,000 ticks side by side.
+
+    One row per tick. An average is null until its category has more ticks than its width.
+    """
     return indicators.averages_by_width(read_ticks(spark, data_dir))
 
 
@@ -22,12 +25,20 @@ WINDOW w AS (PARTITION BY category ORDER BY seq)"""
 
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each category's price exponentially, to go with the average of ten ticks."""
+    """Smooth each category's price exponentially, to go with the average of ten ticks.
+
+    One row per tick. ``smoothed_price`` starts at the category's first price and then moves 2/11 of
+    the way towards each new one, so it needs no warm-up.
+    """
     return indicators.exponential_average(read_ticks(spark, data_dir))
 
 
 def rolling_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the price range and volatility bands around each tick's moving average."""
+    """Put the price range and volatility bands around each tick's moving average.
+
+    One row per tick after a category's tenth. The bands lie two population standard deviations of
+    the last ten prices on either side.
+    """
     return indicators.volatility_bands(read_ticks(spark, data_dir))
 
 
@@ -42,7 +53,11 @@ QUALIFY row_number() OVER w > 10"""
 
 
 def mean_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ticks at which the moving average crosses the running mean."""
+    """Find the ticks at which the moving average crosses the running mean.
+
+    A crossing marks a turn of the trend. ``direction`` is the side that the average has reached, by
+    more than a ten-thousandth of the mean.
+    """
     return indicators.crossovers(read_ticks(spark, data_dir))
 
 
@@ -55,7 +70,10 @@ QUALIFY direction != lag(direction) OVER (PARTITION BY category ORDER BY seq)"""
 
 
 def event_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the series in exchange-time order, so that late ticks land where they belong."""
+    """Compute the series in exchange-time order, so that late ticks land where they belong.
+
+    ``idx`` is a tick's place by time, then ``seq``; ``arrival_idx`` is its place by ``seq`` alone.
+    """
     return indicators.series_by_exchange_time(read_ticks(spark, data_dir))
 
 
@@ -67,7 +85,10 @@ FROM {chart_series(TIMED_TICKS, "ts, seq")}"""
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ticks that arrived after a newer tick of their category."""
+    """List the ticks that arrived after a newer tick of their category.
+
+    They show how far arrival order, which the series follows, strays from exchange time.
+    """
     return indicators.late_arrivals(read_ticks(spark, data_dir))
 
 
@@ -79,7 +100,11 @@ QUALIFY late_micros > 0"""
 
 
 def trailing_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each tick's category over the last five minutes of exchange time."""
+    """Average each tick's category over the last five minutes of exchange time.
+
+    Unlike an average of n ticks, this means the same in busy and in quiet spells. The span includes
+    its end but not its start.
+    """
     return indicators.mean_over_last_minutes(read_ticks(spark, data_dir))
 
 
@@ -90,7 +115,10 @@ WINDOW w AS (PARTITION BY category ORDER BY epoch_us(ts) RANGE 299999999 PRECEDI
 
 
 def side_average_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each buy tick's moving average beside the sell side's as it stood at that moment."""
+    """Set each buy tick's moving average beside the sell side's as it stood at that moment.
+
+    ``sell_seq`` is the product's last sell tick to have arrived, however long ago, or null.
+    """
     return indicators.buys_with_sell_average(read_ticks(spark, data_dir))
 
 
@@ -104,7 +132,11 @@ ASOF LEFT JOIN (FROM series WHERE side = 'sell') AS sell
 
 
 def window_width_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each candidate width predicts the next price of each category."""
+    """Score how well each candidate width predicts the next price of each category.
+
+    One row per category and width, with the mean absolute error over the ticks after the fiftieth.
+    ``is_best`` marks the width to use.
+    """
     return indicators.score_widths(read_ticks(spark, data_dir))
 
 

@@ -13,7 +13,11 @@ QUOTED_TICKS = """(
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn ticks into one-minute bars per category."""
+    """Turn ticks into one-minute bars per category.
+
+    Open and close go by exchange time, then ``seq``. ``weighted_price`` weighs each tick by its
+    size.
+    """
     return market.minute_bars(read_ticks(spark, data_dir))
 
 
@@ -29,7 +33,10 @@ GROUP BY 1, 2"""
 
 
 def filled_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each category's price on a five-minute grid, carrying it across quiet slots."""
+    """Put each category's price on a five-minute grid, carrying it across quiet slots.
+
+    Series on one grid can be compared slot by slot. A day runs from its first tick to its last.
+    """
     return market.price_grid(read_ticks(spark, data_dir))
 
 
@@ -48,7 +55,11 @@ FROM grid ASOF JOIN occupied ON grid.category = occupied.category AND slot_start
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the feed's activity by day, product and side, with subtotals and a grand total."""
+    """Total the feed's activity by day, product and side, with subtotals and a grand total.
+
+    ``depth`` is the number of columns grouped by. ``n_levels`` counts distinct price levels
+    exactly, so it does not add up over days.
+    """
     return market.activity_totals(read_ticks(spark, data_dir))
 
 
@@ -63,7 +74,10 @@ HAVING count(*) > 0"""
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five products whose price moved most in each hour."""
+    """Rank the five products whose price moved most in each hour.
+
+    The move is the relative change from the hour's first price to its last, up or down.
+    """
     return market.hourly_movers(read_ticks(spark, data_dir))
 
 
@@ -79,7 +93,10 @@ QUALIFY move_rank <= 5"""
 
 
 def implied_cross_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the dollar-per-euro rate of each minute from assets quoted in both currencies."""
+    """Derive the dollar-per-euro rate of each minute from assets quoted in both currencies.
+
+    One row per asset and minute with ticks in both; assets that disagree hint at a bad quote.
+    """
     return market.dollars_per_euro(read_ticks(spark, data_dir))
 
 
@@ -96,7 +113,11 @@ WHERE usd.ending = '-USD' AND eur.ending = '-EUR'"""
 
 
 def product_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the correlation matrix of the products' hourly returns."""
+    """Compute the correlation matrix of the products' hourly returns.
+
+    One row per cell above the diagonal whose products share ten hours or more. A return is the
+    logarithm of an hour's mean price over that of the hour before.
+    """
     return return_correlations(read_ticks(spark, data_dir))
 
 
@@ -120,7 +141,10 @@ HAVING count(*) >= 10"""
 
 
 def price_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight price trend to each category and day."""
+    """Fit a straight price trend to each category and day.
+
+    The least-squares line is given by its prices at the day's first and last tick.
+    """
     return market.daily_trends(read_ticks(spark, data_dir))
 
 

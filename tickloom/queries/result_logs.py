@@ -32,8 +32,11 @@ STREAMED_LINES = f"(SELECT * FROM {LOG_LINES} WHERE good AND run_mode IN ('file'
 
 
 def result_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the elapsed time and the cost per record of the file runs and of the topic runs."""
-    with _streamed_log(spark, data_dir) as log:
+    """Report the elapsed time and the cost per record of the file runs and of the topic runs.
+
+    One row per run mode. The time is the span of the clocks in its finished files.
+    """
+    with _streamed_log(spark, data_dir, reports.SUMMARY_FIELDS) as log:
         return reports.report_runs(log)
 
 
@@ -46,7 +49,10 @@ GROUP BY 1"""
 
 
 def result_log_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the logs into one chart-ready series per category and run mode."""
+    """Split the logs into one chart-ready series per category and run mode.
+
+    Returns the good lines as their folders hold them. An average of -1 becomes a gap in the chart.
+    """
     with _streamed_log(spark, data_dir) as log:
         return reports.split_chart_series(log, scratch_folder(spark, "series"))
 
@@ -58,13 +64,20 @@ FROM {STREAMED_LINES}"""
 
 
 def result_log_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the mean and the moving average of each category and run mode as an SVG picture."""
+    """Draw the mean and the moving average of each category and run mode as an SVG picture.
+
+    One row per picture, with the points behind it and the text of the file that was written.
+    """
     with _streamed_log(spark, data_dir) as log:
         return reports.draw_charts(log, scratch_folder(spark, "charts"))
 
 
 def result_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lost, repeated and inconsistent lines in the logs of all runs."""
+    """Find lost, repeated and inconsistent lines in the logs of all runs.
+
+    One row per faulty line. A line's ``idx`` is set against its category's previous good line in
+    the same file, and its average against its own trailing prices.
+    """
     return result_log.faults(decode_log(_lines(spark, data_dir)))
 
 
@@ -81,7 +94,10 @@ QUALIFY fault IS NOT NULL"""
 
 
 def result_mode_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether file runs and topic runs logged the same series, and where they part."""
+    """Check whether file runs and topic runs logged the same series, and where they part.
+
+    One row per category; ``first_differing_idx`` is where to start looking for a lost tick.
+    """
     return result_log.compare_modes(accepted(decode_log(_lines(spark, data_dir, STREAMING_MODES))))
 
 
@@ -97,7 +113,10 @@ GROUP BY 1"""
 
 
 def result_log_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the processing rate of each run mode, minute by minute."""
+    """Show the processing rate of each run mode, minute by minute.
+
+    Minutes are those of the processing clock, so stalls and slow starts stand out.
+    """
     return result_log.throughput(accepted(decode_log(_lines(spark, data_dir))))
 
 
@@ -110,9 +129,11 @@ FROM (SELECT run_mode, floor(clock / 60)::BIGINT AS clock_minute, count(*) AS n_
       GROUP BY 1, 2)"""
 
 
-def _streamed_log(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+def _streamed_log(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = reports.ALL_FIELDS
+) -> AbstractContextManager[DataFrame]:
     lines = _lines(spark, data_dir, STREAMING_MODES)
-    return reports.good_lines(lines, scratch_folder(spark, "quarantine"))
+    return reports.good_lines(lines, scratch_folder(spark, "quarantine"), fields)
 
 
 def _lines(spark: SparkSession, data_dir: str, modes: Sequence[str] | None = None) -> DataFrame:

@@ -16,7 +16,11 @@ from tickloom.storage import scratch_folder
 
 
 def category_series(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Give every tick its category's count, running mean, trailing prices and moving average."""
+    """Give every tick its category's count, running mean, trailing prices and moving average.
+
+    Ticks are taken in arrival order. Those without a product, a side or a finite price go to
+    quarantine. ``tickloom.operators.series`` describes the warm-up of the average.
+    """
     quarantine = scratch_folder(spark, "quarantine")
     series = screened_series(read_ticks(spark, data_dir), quarantine, width)
     return series.select("seq", "category", "ts", *SERIES_COLUMNS)
@@ -39,7 +43,11 @@ QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 
 
 def series_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the series as a result log and parse it back, as analysis and report do in turn."""
+    """Write the series as a result log and parse it back, as analysis and report do in turn.
+
+    Returns the parsed lines, which shows that the text form loses nothing. Ticks without a time,
+    and categories that would break a line, are left out beforehand.
+    """
     log = scratch_folder(spark, "log") / "results" / "file"
     log_series(read_ticks(spark, data_dir), log)
     points = chart_points(accepted(decode_log(read_lines(spark, log.path))))
@@ -53,7 +61,10 @@ FROM {logged_series("loggable", "seq")}"""
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ticks into a stored copy of the saved state, without rereading the past."""
+    """Merge the ticks into a stored copy of the saved state, without rereading the past.
+
+    Returns the whole table: categories that were carried on, new ones, and those left as they were.
+    """
     state = SavedState(scratch_folder(spark, "state"))
     state.start_from(read_table(spark, data_dir, "saved_state"))
     state.merge(0, read_ticks(spark, data_dir))
@@ -76,7 +87,11 @@ FROM (SELECT category, if(n IS NULL, last_ts, times[-1]) AS last_ts,
 
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each category's times, prices, means and averages as lists, 1,000 ticks to a page."""
+    """Store each category's times, prices, means and averages as lists, 1,000 ticks to a page.
+
+    The lists of a page run in parallel, and means carry on from page to page. Each category has a
+    folder of its own, so a chart loads only what it shows.
+    """
     return write_histories(read_ticks(spark, data_dir), scratch_folder(spark, "histories"))
 
 
@@ -89,7 +104,10 @@ GROUP BY 1, 2"""
 
 
 def category_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the categories in the order in which they first appeared."""
+    """Number the categories in the order in which they first appeared.
+
+    More ticks never change a number, so it can serve as a lasting short id.
+    """
     return charts.category_ordinals(read_ticks(spark, data_dir))
 
 
@@ -101,7 +119,10 @@ GROUP BY 1"""
 
 
 def scaled_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every tick its running mean and a counter that steps by its category's ordinal."""
+    """Give every tick its running mean and a counter that steps by its category's ordinal.
+
+    ``scaled_count`` is the ordinal times the ticks so far; the mean is not affected by it.
+    """
     return charts.ordinal_scaled_means(read_ticks(spark, data_dir))
 
 
@@ -124,7 +145,10 @@ WHERE idx % 50 = 0"""
 def chosen_category_series(
     spark: SparkSession, data_dir: str, category: str = charts.DEFAULT_CATEGORY
 ) -> DataFrame:
-    """Compute the chart series of one category."""
+    """Compute the chart series of one category.
+
+    Only that category's ticks are read. One row per tick, in which -1 is an ordinary price.
+    """
     return charts.one_category(read_ticks(spark, data_dir), category)
 
 
@@ -135,7 +159,11 @@ WHERE category = 'ETH-USD-sell'"""
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each series to at most 500 chart columns that keep its peaks."""
+    """Reduce each series to at most 500 chart columns that keep its peaks.
+
+    A ``slot`` is a five-hundredth of the category's time span, and holds the extremes of the mean
+    and of the moving average within it.
+    """
     return charts.downsampled(read_ticks(spark, data_dir))
 
 

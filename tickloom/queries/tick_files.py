@@ -17,7 +17,11 @@ from tickloom.streaming.series import series_table, start_file_series
 
 
 def tick_file_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each category's final count, mean, trailing prices and moving average."""
+    """Log each category's final count, mean, trailing prices and moving average.
+
+    A line counts if it has six fields or more, a product, a side and a price; the rest go to
+    quarantine. ``tick_time`` is the text of the last line to arrive, not the latest time.
+    """
     folder = scratch_folder(spark, "snapshot")
     snapshot = log_snapshot(_lines(spark, data_dir), folder / "results", folder / "quarantine")
     return snapshot.select("category", "tick_time", *SERIES_COLUMNS)
@@ -30,7 +34,11 @@ QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 
 
 def tick_file_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the tick files and emit the series, one row per line."""
+    """Stream the tick files and emit the series, one row per line.
+
+    The rows are also stamped with a clock, logged and printed. A category's last row equals its row
+    in ``tick_file_snapshot``.
+    """
     job = Replay(spark, data_dir, "tick_lines").through(_start_series)
     return series_table(job).read().select("line_id", "category", "tick_time", *SERIES_COLUMNS)
 
@@ -41,14 +49,21 @@ FROM {logged_series(LINE_TICKS, "line_id")}"""
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the tick files in several micro-batches and report rows, seconds and rate of each."""
+    """Stream the tick files in several micro-batches and report rows, seconds and rate of each.
+
+    The job is that of ``tick_file_series_stream``. Every row also carries the totals of the run,
+    for sizing a cluster against the feed's rate.
+    """
     replay = Replay(spark, data_dir, "tick_lines", least_batches=3)
     job = StreamJob(scratch_folder(spark, "stream"))
     return run_metrics(spark, replay.runs(_start_series, job))
 
 
 def tick_file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's usable lines, and the others by what is wrong with them."""
+    """Count each file's usable lines, and the others by what is wrong with them.
+
+    One row per file and ``status``; a damaged file shows up before any series is computed from it.
+    """
     return line_counts(_lines(spark, data_dir))
 
 
@@ -65,7 +80,10 @@ GROUP BY 1, 2"""
 
 
 def tick_file_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the tick files into a typed table that is partitioned by day."""
+    """Decode the tick files into a typed table that is partitioned by day.
+
+    Only lines with exactly six sound fields are loaded. Returns the table as it was written.
+    """
     folder = scratch_folder(spark, "load")
     table = load_ticks(_lines(spark, data_dir), folder / "ticks", folder / "quarantine")
     return table.drop("file_name")

@@ -8,7 +8,10 @@ from tickloom.streaming.replay import Replay
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each category's count, mean and latest tick."""
+    """Keep a table of each category's count, mean and latest tick.
+
+    The latest tick is the last to arrive. Each micro-batch stores only the categories that changed.
+    """
     job = Replay(spark, data_dir, "ticks", in_order=False).through(aggregates.start_latest)
     return aggregates.latest_table(job).read()
 
@@ -22,7 +25,10 @@ QUALIFY seq = max(seq) OVER w"""
 
 
 def stream_sliding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep five-minute means that advance every minute and that late ticks revise."""
+    """Keep five-minute means that advance every minute and that late ticks revise.
+
+    One row per category and window with a tick in it, at its final value.
+    """
     job = Replay(spark, data_dir, "ticks", in_order=False).through(aggregates.start_sliding_means)
     return aggregates.window_table(job).read()
 
@@ -35,13 +41,21 @@ GROUP BY 1, 2"""
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each minute's totals once and for good, after waiting ten minutes for late ticks."""
+    """Emit each minute's totals once and for good, after waiting ten minutes for late ticks.
+
+    This suits consumers that cannot take revisions. A minute is closed once any tick is ten minutes
+    past its end; ticks that come after that may be dropped, and open minutes give no row.
+    """
     job = Replay(spark, data_dir, "ticks").through(aggregates.start_closed_minutes)
     return aggregates.minute_table(job).read()
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the first arrival of each tick that the feed sent more than once."""
+    """Keep only the first arrival of each tick that the feed sent more than once.
+
+    Ticks are copies if product, side, price, size and time agree, nulls included, however far apart
+    they arrive. Nothing else is filtered.
+    """
     job = Replay(spark, data_dir, "ticks").through(tick_state.start_replay_filter)
     return tick_state.kept_table(job).read().drop("tick_date")
 
@@ -53,7 +67,10 @@ QUALIFY seq = min(seq) OVER (PARTITION BY product_id, side, price, level_size, t
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each price that is more than 5% off the average of the ten before it."""
+    """Raise an alert for each price that is more than 5% off the average of the ten before it.
+
+    One row per alert, appended once. A category raises none before its eleventh tick.
+    """
     job = Replay(spark, data_dir, "ticks").through(tick_state.start_spike_alerts)
     return tick_state.alert_table(job).read()
 
@@ -66,7 +83,11 @@ QUALIFY count(*) OVER w = 10 AND abs(price - prior_average) > 0.05 * abs(prior_a
 
 
 def stream_series_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a running mean that starts afresh after half an hour without ticks."""
+    """Emit a running mean that starts afresh after half an hour without ticks.
+
+    Stale prices then no longer weigh on it. The pause is measured in exchange time, so a replay
+    gives the same rows; ``run_start_seq`` names the run of each tick.
+    """
     job = Replay(spark, data_dir, "ticks").through(tick_state.start_expiring_means)
     return tick_state.run_table(job).read().drop("newest_ts")
 
@@ -86,7 +107,10 @@ WINDOW w AS (PARTITION BY run_start_seq ORDER BY seq)"""
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each category's bursts of activity, which more than a quiet minute separates."""
+    """Keep each category's bursts of activity, which more than a quiet minute separates.
+
+    One row per burst as it stands at the end. A late tick may lengthen a burst or join two.
+    """
     job = Replay(spark, data_dir, "ticks", in_order=False).through(tick_state.start_sessions)
     return tick_state.session_table(job).read()
 

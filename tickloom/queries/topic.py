@@ -34,7 +34,11 @@ CHANGE_TICKS = f"""(
 
 
 def topic_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic from its start and emit the series, one row per record."""
+    """Consume the topic from its start and emit the series, one row per record.
+
+    Records are taken by broker time, then partition, then offset. A redelivered record counts once,
+    and one that does not fit the six-field schema is quarantined.
+    """
     job = Replay(spark, data_dir, "topic_records").through(
         lambda records, job: series.start_topic_series(records, job, job.folder / "results")
     )
@@ -48,7 +52,10 @@ FROM {logged_series(RECORD_TICKS, "appended_at, partition_id, record_offset")}""
 
 
 def live_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingest and analysis side by side: from the raw feed through the topic to the series."""
+    """Run ingest and analysis side by side: from the raw feed through the topic to the series.
+
+    One row per usable change, under the ``seq`` and ``pos`` that it had in the feed.
+    """
     feed, folder = Replay(spark, data_dir, "feed_messages"), scratch_folder(spark, "live")
     topic, results = FolderTopic(folder / "topic"), folder / "results"
     with LiveSeries(feed.stream, topic, folder, results, poll_seconds=0.1) as live:
@@ -63,7 +70,11 @@ FROM {logged_series(CHANGE_TICKS, "seq, pos")}"""
 
 
 def backfill_then_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each category's state from the tick files, then carry it on from the topic."""
+    """Build each category's state from the tick files, then carry it on from the topic.
+
+    This starts a live job without losing the past. One row per category as it stands at the end;
+    ``n_backfilled`` says how many of its ticks came from the files.
+    """
     history = read_for_parsing(spark, data_dir, "tick_lines")
     job = Replay(spark, data_dir, "topic_records").through(
         lambda records, job: series.start_backfilled_snapshot(records, job, history)
@@ -80,7 +91,11 @@ QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 
 
 def topic_raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll the topic once a second and append its records, undecoded, to a text dump."""
+    """Poll the topic once a second and append its records, undecoded, to a text dump.
+
+    Returns the dump as read back: each record once, with its bytes and, if they are UTF-8, its
+    text.
+    """
     dump = scratch_folder(spark, "dump")
     Replay(spark, data_dir, "topic_records").through(
         lambda records, job: start_dump(records, job, dump), POLL_SECONDS
@@ -114,7 +129,11 @@ WHERE reason IS NOT NULL"""
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for skipped offsets and redelivered records."""
+    """Check each partition for skipped offsets and redelivered records.
+
+    ``n_missing`` counts the absent offsets between a partition's first and last, and ``n_gaps`` the
+    stretches that they form.
+    """
     return offset_audit(read_table(spark, data_dir, "topic_records"))
 
 

@@ -13,7 +13,11 @@ WORD = r"'[^\t-\r\x1c-\x1f\x{85}\pZ]+'"
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of the text files and write the totals as text."""
+    """Count the words of the text files and write the totals as text.
+
+    Words are parted by any Unicode white space; case and punctuation are kept. Returns the totals
+    as the files hold them.
+    """
     lines = read_for_parsing(spark, data_dir, "text_lines")
     return count_words(lines, scratch_folder(spark, "words"))
 
@@ -25,7 +29,10 @@ GROUP BY 1"""
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the word totals up to date while text arrives."""
+    """Keep the word totals up to date while text arrives.
+
+    Each micro-batch stores only the totals that changed. The end result is that of ``word_count``.
+    """
     job = Replay(spark, data_dir, "text_lines", in_order=False).through(start_word_totals)
     return word_table(job).read()
 
@@ -34,7 +41,10 @@ STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 most frequent words of each language."""
+    """Rank the 20 most frequent words of each language.
+
+    Documents without a language form a group of their own.
+    """
     return commonest_by_language(read_for_parsing(spark, data_dir, "documents"))
 
 
@@ -47,5 +57,8 @@ QUALIFY word_rank <= 20"""
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commonest words of the documents without keeping a count for every word."""
+    """Find the commonest words of the documents without keeping a count for every word.
+
+    Every word with a thousandth of the text is reported, and none with under half that share.
+    """
     return frequent_words(read_for_parsing(spark, data_dir, "documents"))

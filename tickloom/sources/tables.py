@@ -1,4 +1,21 @@
-"""The Parquet tables of a recorded capture."""
+"""The Parquet tables of a recorded capture. All times are UTC.
+
+``ticks``
+    Decoded price changes. ``seq`` is unique and is the only arrival order; ``ts`` is exchange time.
+    ``level_size`` is the level's new total, and 0 removes it. All but ``seq`` may be null.
+``feed_messages``
+    The raw feed, one frame per row, in order of ``seq``, with the recorder's clock.
+``topic_records``
+    The tick topic as a consumer gets it. A redelivered record is an identical row.
+``tick_lines``, ``result_lines``, ``bar_lines``, ``text_lines``
+    Text files, one line per row. ``line_id`` is unique and rises in reading order.
+``subscriptions``
+    The products and channels that were asked of the feed.
+``saved_state``
+    Where each category stood at the end of an earlier run.
+``documents``
+    Whole texts with their language.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
