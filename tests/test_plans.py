@@ -3,11 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tickloom import settings
+from tickloom.operators import charts
 from tickloom.plans.grouping import look_up, top_rows
 from tickloom.queries import feed, series
 from tickloom.queries.catalog import all_queries
@@ -54,8 +56,11 @@ def test_a_busy_category_is_sliced_without_a_join(spark, odd_capture, as_if_larg
     assert not re.search("Join|SinglePartition", plan)
 
 
-def test_a_chosen_category_is_filtered_by_the_scan(spark, recorded_capture):
-    plan = plan_of(series.chosen_category_series(spark, recorded_capture))
+def test_a_chosen_category_is_filtered_by_a_single_scan(spark, recorded_capture, monkeypatch):
+    monkeypatch.setattr(charts, "stored", Mock(wraps=charts.stored))
+    result = series.chosen_category_series(spark, recorded_capture)
+    assert not any("ticks.parquet" in path for path in result.inputFiles())
+    plan = plan_of(*charts.stored.call_args.args)
     assert re.search(r"PushedFilters: .*EqualTo\(product_id,ETH-USD\)", plan)
     assert not re.search("ReadSchema: .*(level_size|msg_type)", plan)
 

@@ -54,9 +54,10 @@ def with_means(
 def one_category(
     ticks: DataFrame, category: str = DEFAULT_CATEGORY, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
-    """The whole chart of one category."""
-    chosen = counted_ticks(ticks_of_category(ticks, category))
-    return with_means(chosen, width=width).select("idx", "ts", "mean_price", "moving_average")
+    """The whole chart of one category. Its ticks are picked out in one pass over the table."""
+    chosen = counted_ticks(ticks_of_category(ticks, category)).select("seq", "ts", "price")
+    series = with_means(stored(chosen), keys=[], width=width)
+    return series.select("idx", "ts", "mean_price", "moving_average")
 
 
 def thinned(ticks: DataFrame, every: int = REFRESH_EVERY, width: int = DEFAULT_WIDTH) -> DataFrame:
