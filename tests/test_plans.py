@@ -8,9 +8,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparison import assert_same_rows
 from tickloom import settings
 from tickloom.operators import charts
-from tickloom.plans.grouping import look_up, top_rows
+from tickloom.plans.grouping import SALT, look_up, salted, top_rows
 from tickloom.queries import feed, series
 from tickloom.queries.catalog import all_queries
 
@@ -85,6 +86,22 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, configure, limi
     assert joined.count() == 50
 
 
+def test_salt_spreads_a_busy_key_without_multiplying_the_table(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 20000) AS key", "id")
+    rows, table = salted(rows, spark.range(20_000).toDF("key"), ["key"])
+    assert rows.groupBy("key", SALT).count().where("count > 200").isEmpty()
+    assert table.count() < 2 * 20_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, configure, how):
+    configure(settings.BROADCAST_BYTES, 0)
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, nullif(id % 40, 1)) AS key", "id")
+    table = spark.range(30).selectExpr("id AS key", "-id AS value")
+    expected = rows.join(table, "key", how)
+    assert_same_rows(look_up(rows, table, ["key"], how).toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("n", [3, 1500])
 def test_top_rows_are_exact_for_any_n(spark, n):
     rows = spark.range(9000).selectExpr("id % 2 AS key", "id")

@@ -57,7 +57,7 @@ def split_chart_series(log: DataFrame, folder: Folder) -> DataFrame:
 def draw_charts(log: DataFrame, folder: Folder) -> DataFrame:
     """Draw one picture per category and run mode, each replacing the one in its folder."""
     keys = ["category", "run_mode"]
-    charts = stored(line_charts(chart_points(log, "run_mode"), keys))
+    charts = stored(line_charts(chart_points(log, "line_id", "run_mode"), keys))
     replace_pictures(charts, folder, keys)
     return charts
 

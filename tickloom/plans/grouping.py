@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom import settings
 from tickloom.plans.reuse import stored
 
+SALT = "_salt"
 SALTS = 1024
 
 
@@ -35,10 +36,28 @@ def look_up(
     """Join ``rows`` to a ``table`` that has one row per key.
 
     The table is measured first. A small one is broadcast, so the rows stay where they are; a large
-    one is joined by a shuffle, whose oversized partitions adaptive execution splits.
+    one is joined by a salted shuffle. ``how`` is ``inner`` or one of the left joins.
     """
     table = stored(table)
     (size,) = table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
     if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    return rows.join(table.hint("merge"), list(keys), how)
+    rows, table = salted(rows, table, keys)
+    return rows.join(table.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of busy keys out over a ``SALT`` column, and repeat the table's rows to match.
+
+    Keys are hashed into buckets, and a bucket gets one salt per even share of the rows. A busy key
+    is thus spread widely, while the table as a whole only about doubles.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int")
+    loads = dict(rows.groupBy(bucket).count().collect())
+    share = sum(loads.values()) // SALTS + 1
+    per_bucket = ", ".join(str(loads.get(number, 0) // share + 1) for number in range(SALTS))
+    salts = F.get(F.expr(f"array({per_bucket})"), bucket)
+    return (
+        rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), salts)),
+        table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

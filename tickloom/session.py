@@ -10,11 +10,7 @@ AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where the submitter has not chosen a value.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def open_session(name: str, builder: SparkSession.Builder | None = None) -> SparkSession:
@@ -23,11 +19,6 @@ def open_session(name: str, builder: SparkSession.Builder | None = None) -> Spar
         return running
     spark = (builder or SparkSession.builder).appName(name).config(map=AT_START).getOrCreate()
     context = spark.sparkContext
-    defaults = dict(DEFAULTS)
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    submitted = context.getConf()
-    for key, value in defaults.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
     return spark
