@@ -36,7 +36,9 @@ def operators_of(rows: DataFrame) -> list[str]:
         "rolling_bands",
         "mean_crossovers",
         "event_time_series",
+        "trailing_time_mean",
         "window_width_search",
+        "level_lifetimes",
         "tick_bars",
         "implied_cross_rate",
         "price_trend_fit",

@@ -20,11 +20,15 @@ TICK_ORDER = ["ts", "seq"]
 
 def lifetimes(ticks: DataFrame) -> DataFrame:
     """One row per stay of a level in the book, from its first positive size to the next zero."""
+    # With a double among the window's keys, Spark would shuffle again for the grouping.
+    level = ["product_id", "side", "price_text"]
+    keyed = book_ticks(ticks).withColumn("price_text", F.expr("string(price)"))
     removals = ordered.before("sum", "int(level_size = 0)")
     return (
-        ordered.scan(book_ticks(ticks), LEVEL, TICK_ORDER, removals=removals)
-        .groupBy(*LEVEL, F.expr("nvl(removals, 0)"))
+        ordered.scan(keyed, level, TICK_ORDER, removals=removals)
+        .groupBy(*level, F.expr("nvl(removals, 0)"))
         .agg(
+            F.expr("any_value(price) AS price"),
             F.expr("min_by(seq, struct(ts, seq)) AS open_seq"),
             F.expr("min(ts) AS opened_at"),
             F.expr("max(ts) FILTER (WHERE level_size = 0) AS closed_at"),

@@ -137,38 +137,37 @@ def mean_over_last_minutes(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     before from that offset on: one running sum forwards and one backwards.
     """
     length = minutes * MICROS_PER_MINUTE
-    placed = (
+    in_both_blocks = (
         timed_ticks(ticks)
         .withColumn("micros", epoch_micros(F.col("ts")))
         .withColumn("offset", F.expr(f"pmod(micros, {length})"))
-        .selectExpr("seq", "category", "ts", "price", "offset", "micros - offset AS block")
+        .withColumn("own", F.expr("explode(array(true, false))"))
+        .withColumn("block", F.expr(f"micros - offset + IF(own, 0, {length})"))
     )
-    keys, order = ["category", "block"], ["offset", "seq"]
-    # Totals have no seq, so they sort ahead of the ticks at their own offset.
-    totals = (
-        placed.groupBy(*keys, "offset")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(price) AS total"))
-        .selectExpr("*", "explode(array(true, false)) AS own")
-        .withColumn("block", F.expr(f"IF(own, block, block + {length})"))
-    )
-    in_both_blocks = placed.withColumn("block", F.expr(f"explode(array(block, block + {length}))"))
-    scanned = ordered.scan(
-        placed.drop("price").unionByName(totals, allowMissingColumns=True),
+    # At equal offsets the block before sorts first, which leaves the span's very start out.
+    keys, order = ["category", "block"], ["offset", "own", "seq"]
+    slicing = Slicing.measure(in_both_blocks, keys, order)
+    summed = ordered.scan(
+        in_both_blocks,
         keys,
         order,
-        Slicing.measure(in_both_blocks, keys, order),
-        own_n=ordered.so_far("sum", "IF(own, n, 0)"),
-        own_total=ordered.so_far("sum", "IF(own, total, 0)"),
-        prior_n=ordered.after("sum", "IF(NOT own, n, 0)"),
-        prior_total=ordered.after("sum", "IF(NOT own, total, 0)"),
+        slicing,
+        own_n=ordered.so_far("sum", "IF(own, 1L, 0)"),
+        own_total=ordered.so_far("sum", "IF(own, price, 0)"),
+        prior_n=ordered.after("sum", "IF(own, 0, 1L)"),
+        prior_total=ordered.after("sum", "IF(own, 0, price)"),
     )
-    return scanned.where("seq IS NOT NULL").selectExpr(
-        "seq",
-        "category",
+    spans = summed.where("own").selectExpr(
+        *keys,
+        *order,
         "ts",
         "own_n + nvl(prior_n, 0) AS n_ticks",
         "(own_total + nvl(prior_total, 0)) / n_ticks AS mean_price",
     )
+    # Of ticks with equal times, only the last has seen all the others.
+    fullest = ordered.overall("max", "struct(n_ticks, mean_price)")
+    tied = ordered.scan(slicing.ready(spans), [*keys, "ts"], order, slicing, span=fullest)
+    return tied.select("seq", "category", "ts", "span.*")
 
 
 def buys_with_sell_average(ticks: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
