@@ -17,6 +17,7 @@ SNAPSHOT = "snapshot"
 DEFAULT_PRODUCTS = ("ETH-USD", "ETH-EUR")
 DEFAULT_CAP = 741_023
 
+# The columns that every message gets, and the JSON fields that they come from.
 HEADER = {"msg_type": "type", "product_id": "product_id", "time": "time"}
 
 # Tick lines are not quoted, so none of their fields may hold one of these.
