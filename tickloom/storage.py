@@ -54,10 +54,17 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small text file into the folder."""
+    def qualified(self) -> Folder:
+        """The same place under its full name, which means the same on every machine."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small new file into the folder."""
         with closing(self._files.create((self / name)._location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_note(self, name: str, text: str) -> None:
+        self.write_file(name, text.encode())
 
     def read_note(self, name: str) -> str:
         with closing(self._files.open((self / name)._location)) as stream:
