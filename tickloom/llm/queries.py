@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import credentials, spans
 from tickloom.llm.byte_bpe import ByteBpe
-from tickloom.llm.corpus import read_documents
+from tickloom.llm.corpus import read_documents, read_table
+from tickloom.llm.decontamination import find_leaks
+from tickloom.llm.jaccard_join import JaccardJoin
+from tickloom.llm.pii import PiiModel
+from tickloom.llm.pii_candidates import CERTAIN_KINDS
+from tickloom.llm.pii_examples import made_up_examples
+from tickloom.llm.repeats import Repeats
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.token_files import read_token_documents, write_token_files
+from tickloom.llm.toxicity import ToxicityFilter
 from tickloom.llm.vocabularies import BYTE_BPE, WORD_BPE, tokenizer_file
 from tickloom.storage import scratch_folder
 
@@ -20,6 +27,35 @@ CONTEXT_TOKENS = 2048
 END_ID = 2
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityFilter:
+    """The filter that the labels of the documents that are not held out give."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return ToxicityFilter.fit(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as predicted at 0.5 and as judged by its language's threshold."""
+    judged = fit_toxicity(spark, data_dir).judge(read_documents(spark, data_dir))
+    return judged.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a passage of the benchmark, with the items and where they are."""
+    return find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is too long for the model's context."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(WORD_BPE))
@@ -33,6 +69,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, strong, credentials.STRONG_KINDS)
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What goes from each document when all repeated strings of 200 bytes are removed."""
+    cleaned = Repeats(least=200).remove(read_documents(spark, data_dir))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; the digests show what both directions gave."""
     bpe = ByteBpe(spark, tokenizer_file(BYTE_BPE))
@@ -45,6 +93,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component when sets of three-word shingles link at a similarity of 0.9."""
+    join = JaccardJoin(shingle_words=3, similarity=0.9)
+    return join.components(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of the certain forms."""
+    found = PiiModel.fit(made_up_examples(spark)).find(read_documents(spark, data_dir))
+    return _span_report(found, F.filter("spans", lambda span: span["certain"]), CERTAIN_KINDS)
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and list each document as it is read back from them."""
     path = scratch_folder(spark, "tokens").path
