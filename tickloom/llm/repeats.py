@@ -35,6 +35,7 @@ SLAB_WINDOWS = 2**15
 # A string is named by two integers: a document by its id and hash, a tile by its anchor and hash.
 _KEY = ["owner", "hash"]
 _TILE = ["anchor", "tile"]
+_CUTS = "owner bigint, hash bigint, copies bigint, at int, size int, anchor bigint, recurs boolean"
 
 
 @dataclass(frozen=True)
@@ -147,14 +148,15 @@ class Repeats:
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                string, *facts = _cut_tiles(*flat_bytes(batch["data"]), self.least, gram)
-                columns = batch.select([*_KEY, "copies"]).take(string).columns
-                yield pa.record_batch([*columns, *facts], [*_KEY, "copies", "at", "size", "anchor"])
+                tiles = _cut_tiles(*flat_bytes(batch["data"]), self.least, gram)
+                string = tiles.pop("string")
+                inherited = {name: batch[name].take(string) for name in (*_KEY, "copies")}
+                yield pa.record_batch(inherited | tiles)
 
         def fetch() -> DataFrame:
-            schema = "owner bigint, hash bigint, copies bigint, at int, size int, anchor bigint"
-            cuts = settled(strings.mapInArrow(cut, schema))
-            shared = cuts.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
+            cuts = settled(strings.mapInArrow(cut, _CUTS))
+            total = F.expr("sum(copies + int(recurs)) AS total")
+            shared = cuts.groupBy("anchor").agg(total).where("total > 1")
             wanted = settled(
                 cuts.join(shared, "anchor", "semi")
                 .groupBy(*_KEY)
@@ -201,39 +203,44 @@ def _merged(spans: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     )
 
 
-def _cut_tiles(
-    data: np.ndarray, offsets: np.ndarray, least: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The string, the place in it, the size and the anchor of each tile.
+def _cut_tiles(data: np.ndarray, offsets: np.ndarray, least: int, gram: int) -> dict:
+    """Each tile's ``string``, its place ``at``, ``size``, ``anchor`` and whether that ``recurs``.
 
     Periodic text keeps one anchor for ever; its tiles are cut after ``least`` windows.
     """
-    changes, anchors = _anchor_changes(data, least, gram)
+    changes, anchors, recurring = _anchor_changes(data, least, gram)
     starts = np.union1d(changes, offsets[offsets < len(data)])
     string = owners(offsets, starts)
     stops = np.minimum(np.append(starts, len(data))[1:], offsets[string + 1] - least + 1)
     parts = -(-np.maximum(stops - starts, 0) // least)
     string, stops = np.repeat(string, parts), np.repeat(stops, parts)
     starts = np.repeat(starts, parts) + least * ranges(0, parts)
-    sizes = np.minimum(stops - starts, least) + least - 1
-    places = (starts - offsets[string]).astype(np.int32)
-    return string, places, sizes.astype(np.int32), anchors[owners(changes, starts)]
-
-
-def _anchor_changes(data: np.ndarray, least: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor is not that of the window before, and those anchors."""
-    places, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    anchors = anchors[owners(changes, starts)]
+    return {
+        "string": string,
+        "at": (starts - offsets[string]).astype(np.int32),
+        "size": (np.minimum(stops - starts, least) + least - 1).astype(np.int32),
+        "anchor": anchors,
+        "recurs": np.isin(anchors, recurring),
+    }
+
+
+def _anchor_changes(data: np.ndarray, least: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The windows at which the anchor changes, its new values, and those that may recur in a tile."""
+    found = [3 * [np.empty(0, np.int64)]]
     for first in range(0, len(data) - least + 1, SLAB_WINDOWS):
-        lowest = gram_hashes(data[first : first + SLAB_WINDOWS + least - 1], gram).view(np.int64)
-        covered = 1
+        hashes = gram_hashes(data[first : first + SLAB_WINDOWS + 2 * least], gram).view(np.int64)
+        lowest, covered = hashes, 1
         while step := min(covered, least - gram + 1 - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        changes = run_starts(lowest)
-        places.append(first + changes)
-        values.append(lowest[changes])
-    places, values = np.concatenate(places), np.concatenate(values)
+        changes = run_starts(lowest[:SLAB_WINDOWS])
+        low = np.flatnonzero(hashes <= lowest[changes].max())
+        low = low[hashes[low].argsort(kind="stable")]
+        again = (hashes[low[1:]] == hashes[low[:-1]]) & (np.diff(low) < least)
+        found.append([first + changes, lowest[changes], np.unique(hashes[low[1:][again]])])
+    places, values, recurring = map(np.concatenate, zip(*found))
     changes = run_starts(values)
-    return places[changes], values[changes]
+    return places[changes], values[changes], recurring
 
 
 def _each_occurrence(repeats: Iterator[tuple[int, list[int]]], data: np.ndarray) -> np.ndarray:
