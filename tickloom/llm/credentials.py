@@ -81,7 +81,7 @@ PARTS = (
     Part(
         "url",
         ENDPOINT,
-        r"\b[a-z][a-z0-9+]{1,15}://(?![^\s/@]{1,256}@)[A-Za-z0-9.-]++(?::[0-9]++)?",
+        r"""\b[a-z][a-z0-9+]{1,15}://(?![^\s/@]{1,321}@)[^\s"'<>]++""",
         clues=("://",),
     ),
     Part("url_user", IDENTIFIER, r"(?<=://)[^\s/:@]{1,64}(?=:[^\s/@]{1,256}@)", clues=("://",)),

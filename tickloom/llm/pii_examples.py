@@ -45,9 +45,9 @@ HARMLESS_FORMATS = (
     *("AB############", "10.####/#####", "##.#.#####.###", "%##/%###"),
 )
 
-LEADS = ("", "It was", "and then", "See also", "Voici", "Es gab", "Hay que ver", "The result:", "at")
+LEADS = ("", "It was", "and then", "at", "Voici", "Es gab", "Hay", "The result:", "in room 12")
 JOINTS = (" ", ": ", " is ", " number ", " no. ", " on ", " me at ")
-ENDINGS = ("", ".", " and so on.", ", as agreed", "\nThe next line", " ist bekannt.", " de la")
+ENDINGS = ("", ".", " and so on.", ", as agreed", "\nThe next line", " ist bekannt.", " 24 hours")
 
 
 def made_up_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
