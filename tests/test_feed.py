@@ -10,6 +10,15 @@ PLAIN = (
     '["sell","1202.2","0.0"]],"time":"2022-12-29T10:00:00.123456Z"}'
 )
 NOISE = [*'"\\,:[]{} \t\n1-', "", "null", "NaN", '","', "],[", r"\n", r"\u002c", '"type":"x",']
+CRAFTED = [
+    *(PLAIN + f',{{"{name}":1}}]}}' for name in ("_closing", "closing")),
+    PLAIN.replace('"0.5"', '"0.5",{"a":1,"a":2}'),
+    PLAIN.replace('"0.5"', "1e999"),
+    PLAIN.replace("{", '{"type":"first of two",'),
+    PLAIN.replace('["buy","1201.1","0.5"]', json.dumps('["buy","1201.1","0.5"]')),
+    PLAIN.replace("ETH-USD", "s"),
+    PLAIN.replace("ETH-USD", r"\"quoted\\"),
+]
 
 
 def judged(payload: str) -> tuple[str | None, list[str]]:
@@ -50,7 +59,7 @@ def test_an_update_becomes_one_line_per_change(spark):
 
 
 def test_corrupted_messages_are_judged_as_a_strict_parser_judges_them(spark):
-    payloads = [*ODD_PAYLOADS, *corruptions(PLAIN, NOISE)]
+    payloads = [*ODD_PAYLOADS, *CRAFTED, *corruptions(PLAIN, NOISE)]
     messages = decoded(spark, payloads)
     assert messages.select("is_plain", "reason").distinct().count() == 5
 

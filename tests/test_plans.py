@@ -44,7 +44,7 @@ def operators_of(rows: DataFrame) -> list[str]:
         "price_trend_fit",
     ],
 )
-def test_ticks_are_read_once_shuffled_once_and_stay_in_the_jvm(
+def test_after_counting_the_keys_unsliced_ticks_take_one_scan_and_one_shuffle(
     spark, recorded_capture, configure, name
 ):
     configure(settings.SLICE_ROWS, 10**6)
@@ -77,7 +77,8 @@ def test_a_snapshot_shuffles_only_the_last_ticks_of_each_task(spark, recorded_ca
 def test_a_message_is_parsed_once(spark, recorded_capture, query):
     plan = plan_of(query(spark, recorded_capture))
     guards = re.findall(r"WHEN ((?:NOT )?is_plain)#\d+ THEN (?:\w+\()*from_json\(", plan)
-    assert guards == ["is_plain", "NOT is_plain"] and plan.count("from_json(") == len(guards)
+    assert guards == ["is_plain", "NOT is_plain"]
+    assert plan.count("from_json(StructField") == len(guards)
 
 
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])

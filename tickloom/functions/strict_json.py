@@ -1,4 +1,8 @@
-"""JSON read strictly: nothing may follow the object, and only a string counts as a string."""
+"""JSON read strictly: nothing may follow the object, and only a string counts as a string.
+
+A string field of a Spark schema takes any JSON value and gives its text. To tell ``"1"`` from ``1``,
+every string of the document gets a mark as its first letter before it is parsed.
+"""
 
 from collections.abc import Sequence
 
@@ -11,35 +15,42 @@ STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No JSON value begins with this letter.
+MARK = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named ``fields`` as variants; null unless ``text`` is one JSON object.
+    """A struct of the named ``fields`` as marked values; null unless ``text`` is one JSON object.
 
     Spark keeps what it can of broken JSON, which the corrupt-record field gives away. It also stops
-    reading at the end of the first value. Reading the text as the first entry of a list, ahead of a
-    closing mark, shows whether anything was glued on behind it.
+    reading at the end of the first value. So the text is read as the first entry of a list whose
+    second entry holds the text's own digest, which nothing glued on behind the object can spell.
+    Of repeated keys the last one counts.
     """
-    entry = ", ".join(f"{name} variant" for name in (*fields, "_closing"))
-    framed = F.concat(F.lit('{"entries":['), text, F.lit(',{"_closing":1}]}'))
+    entry = ", ".join([*(f"{MARK}{name} string" for name in fields), "closing string"])
+    marked, closing = F.regexp_replace(text, _STRING, f'"{MARK}$1'), F.sha2(text, 256)
+    framed = F.concat(F.lit('{"entries":['), marked, F.lit(',{"closing":"'), closing, F.lit('"}]}'))
     parsed = F.from_json(framed, f"entries array<struct<{entry}>>, corrupt string", STRICT)
 
     def if_sound(frame: Column) -> Column:
-        entries = frame["entries"]
-        closed = (F.size(entries) == 2) & F.get(entries, 1)["_closing"].isNotNull()
-        return F.when(frame["corrupt"].isNull() & closed, F.get(entries, 0))
+        found, after = (F.get(frame["entries"], at) for at in (0, 1))
+        sound = frame["corrupt"].isNull() & found.isNotNull() & (after["closing"] == closing)
+        return F.when(sound, F.struct(*(found[MARK + name].alias(name) for name in fields)))
 
     # As the argument of a lambda, the text is parsed once however often it is mentioned.
     return F.transform(F.array(parsed), if_sound)[0]
 
 
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, lists and all the rest.
-
-    Any variant casts to a string, but only a string casts to bytes.
-    """
-    return value.try_cast("binary").cast("string")
+    """The text of a marked value that is a JSON string; null for numbers, lists and all the rest."""
+    return F.when(value.startswith(MARK), F.substr(value, F.lit(2)))
 
 
 def json_string_lists(value: Column) -> Column:
-    """A variant as a list of lists of strings, with null wherever it holds something else."""
-    return value.try_cast("array<array<binary>>").cast("array<array<string>>")
+    """A marked value as a list of lists of strings, with null wherever it holds something else."""
+    return F.transform(_json_list(value), lambda entry: F.transform(_json_list(entry), json_string))
+
+
+def _json_list(value: Column) -> Column:
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))

@@ -11,9 +11,10 @@ from tickloom.operators.screening import first_reason
 from tickloom.plans import ordered
 from tickloom.plans.reuse import with_columns_once
 
-# The message types of the level-2 channel, and the products and length of a standard capture.
+# The feed's message types, and the products and length of a standard capture.
 UPDATE = "l2update"
 SNAPSHOT = "snapshot"
+TICKER = "ticker"
 DEFAULT_PRODUCTS = ("ETH-USD", "ETH-EUR")
 DEFAULT_CAP = 741_023
 
@@ -39,9 +40,9 @@ def parse_messages(messages: DataFrame, *lists: str) -> DataFrame:
     ``lists`` are added as lists of lists of strings; all others are skipped without being built.
 
     A string field of a schema would also take a bare number or a list. Only a message that
-    ``is_plain`` is read that way; the few others are read as variants, which costs much more.
+    ``is_plain`` is read that way; the few others are read strictly, which costs much more.
     """
-    plain, strings, variants = F.col("is_plain"), F.col("_strings"), F.col("_variants")
+    plain, strings, marked = F.col("is_plain"), F.col("_strings"), F.col("_marked")
     fields = [
         *(f"{name} string" for name in HEADER.values()),
         *(f"{name} array<array<string>>" for name in lists),
@@ -49,18 +50,18 @@ def parse_messages(messages: DataFrame, *lists: str) -> DataFrame:
     read = with_columns_once(
         with_columns_once(messages, is_plain=F.col("payload").rlike(PLAIN_UPDATE)),
         _strings=F.when(plain, F.from_json("payload", ", ".join(fields))),
-        _variants=F.when(~plain, json_object(F.col("payload"), [*HEADER.values(), *lists])),
+        _marked=F.when(~plain, json_object(F.col("payload"), [*HEADER.values(), *lists])),
     )
     return read.select(
         *messages.columns,
         plain,
-        (plain | variants.isNotNull()).alias("is_object"),
+        (plain | marked.isNotNull()).alias("is_object"),
         *(
-            F.coalesce(strings[name], json_string(variants[name])).alias(column)
+            F.coalesce(strings[name], json_string(marked[name])).alias(column)
             for column, name in HEADER.items()
         ),
         *(
-            F.coalesce(strings[name], json_string_lists(variants[name])).alias(name)
+            F.coalesce(strings[name], json_string_lists(marked[name])).alias(name)
             for name in lists
         ),
     )
