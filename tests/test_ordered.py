@@ -91,3 +91,19 @@ def test_a_wild_value_leaves_no_trace_once_it_is_out_of_reach(spark):
     rows = spark.range(300).selectExpr("id", "IF(id = 5, 1e30, 0.5D) AS value")
     totals = ordered.scan(rows, [], ["id"], total=ordered.trailing_sum("value", 100))
     assert {row.total for row in totals.where("id >= 105").collect()} == {50.0}
+
+
+def test_the_sample_does_not_grow_with_the_lookback_and_slices_are_long_enough(
+    spark, configure, monkeypatch
+):
+    configure(settings.SLICE_ROWS, 1000)
+    rows, shares = spark.range(30_000), []
+    sample = type(rows).sample
+    monkeypatch.setattr(
+        type(rows), "sample", lambda *args, seed: shares.append(args[1]) or sample(*args, seed=seed)
+    )
+    for lookback in (1, 3999):
+        sliced = Slicing.measure(rows, [], ["id"], lookback).assign(rows)
+        *closed, _ = sorted(sliced.groupBy(SLICE).count().collect())
+        assert len(closed) > 3 and min(size for _, size in closed) >= lookback
+    assert shares == [0.032, 0.032]

@@ -6,10 +6,11 @@ retried task therefore puts a row into the same slice, and no join is needed to
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
@@ -59,7 +60,7 @@ class Slicing:
             return cls(keys, order, lookback, n_rows)
 
         # Sampled rows are real rows, so cuts that are `spacing` samples apart enclose enough rows.
-        spacing = max(min(SAMPLES_PER_SLICE, slice_rows), lookback)
+        spacing = min(SAMPLES_PER_SLICE, slice_rows)
         number = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
         found = sorted(
             rows.sample(min(1.0, spacing / slice_rows), seed=0)
@@ -70,8 +71,26 @@ class Slicing:
             .select("_key", "_earlier", F.to_json(F.struct("_key", *order), _JSON_OPTIONS))
             .collect()
         )
-        cuts = [position for _, _, position in found]
-        return cls(keys, order, lookback, n_rows, cuts, frozenset(key for key, _, _ in found))
+
+        def cut_at(chosen: Sequence[Row]) -> Slicing:
+            cuts = [position for _, _, position in chosen]
+            return cls(keys, order, lookback, n_rows, cuts, frozenset(key for key, _, _ in chosen))
+
+        if found and lookback > spacing:
+            found = cut_at(found)._far_enough_apart(rows, found)
+        return cut_at(found)
+
+    def _far_enough_apart(self, rows: DataFrame, cuts: Sequence[Row]) -> list[Row]:
+        """Count the slices' rows, and leave out each cut that would end too short a slice."""
+        by_slice = self.assign(self.of_cut_keys(rows)).groupBy(F.expr(_key_hash(self.keys)), SLICE)
+        sizes = {(key, number): size for key, number, size in by_slice.count().collect()}
+        kept, held = [], Counter()
+        for number, cut in enumerate(cuts):
+            held[cut["_key"]] += sizes.get((cut["_key"], number), 0)
+            if held[cut["_key"]] >= self.lookback:
+                kept.append(cut)
+                del held[cut["_key"]]
+        return kept
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column: the number of cuts at or before the row.
