@@ -120,3 +120,14 @@ def test_zones_cover_all_ticks_have_settled_and_beat_the_quartiles(spark, fitted
         quarters = [prices[a:b] for a, b in pairwise(len(prices) * n // 4 for n in range(5))]
         worst = brute_force.squared_distances(quarters) * (1 + 1e-9)
         assert brute_force.squared_distances(members) <= worst
+
+
+def test_zones_are_the_same_in_a_task_and_by_passes_ties_included(spark, configure):
+    chance = np.random.default_rng(3)
+    products = [[2, 3, 3, 4, 8], *(chance.integers(1, 10, 7).tolist() for _ in range(300))]
+    ticks = [tick(0, price, product=str(n)) for n, own in enumerate(products) for price in own]
+    zones = []
+    for task_prices in (0, 1000):
+        configure(settings.TASK_PRICES, task_prices)
+        zones.append(sorted(price_fits.activity_zones(tick_frame(spark, ticks)).collect()))
+    assert zones[0] == zones[1]

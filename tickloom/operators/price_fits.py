@@ -26,8 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CLIP_SLACK = 1e-9
 # Zones have settled when one more step would move no centre by more than this share.
 SETTLED = 5e-4
-# A price this close to the midpoint of two centres may belong to either.
-MIDPOINT_SLACK = 1e-12
+# A price at the midpoint of two centres may belong to either. Moving midpoints by these shares, far
+# more than rounding does, sends it to the lower centre first and to the upper one second.
+MIDPOINT_SHIFTS = (1e-12, -1e-12)
 
 Fit = Callable[[DataFrame], DataFrame]
 
@@ -135,8 +136,8 @@ def _zones_in_task(histogram: pd.DataFrame, zones: int) -> pd.DataFrame:
     histogram = histogram.sort_values("price")
     prices, counts = histogram["price"].to_numpy(), histogram["n"].to_numpy()
 
-    def starts_for(centres: np.ndarray, slack: float = 0.0) -> np.ndarray:
-        midpoints = (centres[:-1] + centres[1:]) / 2 * (1 + slack)
+    def starts_for(centres: np.ndarray, shift: float) -> np.ndarray:
+        midpoints = (centres[:-1] + centres[1:]) / 2 * (1 + shift)
         starts = np.unique(np.append(0, np.searchsorted(prices, midpoints, "right")))
         return starts[starts < len(prices)]
 
@@ -149,11 +150,11 @@ def _zones_in_task(histogram: pd.DataFrame, zones: int) -> pd.DataFrame:
     reached = counts.cumsum()
     cuts = np.unique(reached[-1] * np.arange(zones + 1) // zones)
     shares = np.diff(np.clip(cuts[:, None], reached - counts, reached), axis=0)
-    moves = [starts_for(shares @ prices / np.diff(cuts))]
+    moves = [starts_for(shares @ prices / np.diff(cuts), MIDPOINT_SHIFTS[0])]
     while moves:
         starts = moves[0]
         centres = centres_of(starts)
-        steps = (starts_for(centres, slack) for slack in (-MIDPOINT_SLACK, MIDPOINT_SLACK))
+        steps = (starts_for(centres, shift) for shift in MIDPOINT_SHIFTS)
         moves = [step for step in steps if differ(centres_of(step), centres)]
     return pd.DataFrame(
         {
@@ -168,16 +169,20 @@ def _zones_in_task(histogram: pd.DataFrame, zones: int) -> pd.DataFrame:
 
 
 def _zones_by_passes(histograms: DataFrame, zones: int) -> DataFrame:
-    """One row per key holds its zones; a key that has settled keeps them and takes no more part."""
-    fit = _zone_step(histograms, _equally_full_zones(histograms, zones))
-    fit = stored(fit.selectExpr("key", "next AS zones", "false AS settled"))
-    moved = f"(new, old) -> nvl(abs(new - old) > {SETTLED} * old, true)"
-    still = f"NOT array_contains(zip_with(next.centre_price, zones.centre_price, {moved}), true)"
+    """The steps of ``_zones_in_task``. A key that has settled keeps its zones and rests."""
+
+    def moved(step: str) -> str:
+        far = f"(new, old) -> nvl(abs(new - old) > {SETTLED} * old, true)"
+        differs = f"array_contains(zip_with({step}.centre_price, zones.centre_price, {far}), true)"
+        return f"IF({differs}, {step}, NULL)"
+
+    fit = _zone_steps(histograms, _equally_full_zones(histograms, zones))
+    fit = stored(fit.selectExpr("key", "down AS zones", "false AS settled"))
     while not (unsettled := fit.where("NOT settled")).isEmpty():
         fit = stored(
-            fit.join(_zone_step(histograms, unsettled), "key", "left")
-            .withColumn("settled", F.expr(f"settled OR {still}"))
-            .selectExpr("key", "IF(settled, zones, next) AS zones", "settled")
+            fit.join(_zone_steps(histograms, unsettled), "key", "left")
+            .withColumn("next", F.expr(f"nvl({moved('down')}, {moved('up')})"))
+            .selectExpr("key", "nvl(next, zones) AS zones", "next IS NULL AS settled")
         )
     numbered = fit.selectExpr("key", "posexplode(zones) AS (place, zone)")
     return numbered.selectExpr("key", "place + 1 AS zone_no", "zone.*")
@@ -194,25 +199,31 @@ def _equally_full_zones(histograms: DataFrame, zones: int) -> DataFrame:
         .withColumn("n", F.expr(share))
         .where("n > 0")
     )
-    return _as_zones(parts, "zones")
+    return _as_zones(parts, ["key"])
 
 
-def _zone_step(histograms: DataFrame, fit: DataFrame) -> DataFrame:
-    """The zones, as ``next``, that result from moving every price to its nearest centre."""
-    distances = "transform(centres, centre -> struct(abs(price - centre), centre AS centre))"
-    nearest = F.expr(f"array_min({distances}).centre")
-    centres = fit.selectExpr("key", "zones.centre_price AS centres")
-    return _as_zones(look_up(histograms, centres, ["key"]).withColumn("part", nearest), "next")
+def _zone_steps(histograms: DataFrame, fit: DataFrame) -> DataFrame:
+    """The zones after every price has moved to its nearest centre, ties going ``down`` or ``up``."""
+    pairs = "zip_with(centres, slice(centres, 2, size(centres)), (a, b) -> (a + b) / 2)"
+    midpoints = fit.selectExpr("key", "zones.centre_price AS centres").selectExpr("key", pairs)
+    down, up = MIDPOINT_SHIFTS
+    parts = (
+        look_up(histograms, midpoints.toDF("key", "midpoints"), ["key"])
+        .selectExpr("*", f"stack(2, 'down', {down}D, 'up', {up}D) AS (ties, shift)")
+        .withColumn("part", F.expr("size(filter(midpoints, at -> at * (1 + shift) < price))"))
+    )
+    both = _as_zones(parts, ["key", "ties"]).groupBy("key").pivot("ties", ["down", "up"])
+    return both.agg(F.first("zones"))
 
 
-def _as_zones(parts: DataFrame, name: str) -> DataFrame:
+def _as_zones(parts: DataFrame, keys: list[str]) -> DataFrame:
     zone = (
         "struct(min(price) AS low_price, max(price) AS high_price, sum(n) AS n_ticks, "
         "sum(n * price) / sum(n) AS centre_price) AS zone"
     )
     return (
-        parts.groupBy("key", "part")
+        parts.groupBy(*keys, "part")
         .agg(F.expr(zone))
-        .groupBy("key")
-        .agg(F.expr(f"sort_array(collect_list(zone)) AS {name}"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(zone)) AS zones"))
     )
