@@ -13,7 +13,7 @@ from tickloom.sources.tables import read_ticks
 
 
 def test_correlations_do_not_depend_on_the_tiling(spark, recorded_capture):
-    tiled = return_correlations(read_ticks(spark, recorded_capture), band_size=16)
+    tiled = return_correlations(read_ticks(spark, recorded_capture), band_size=32, block_hours=7)
     assert_matches_sql(tiled, PRODUCT_CORRELATION_SQL, recorded_capture)
 
 

@@ -1,7 +1,8 @@
 """The correlation matrix of the products' hourly returns, computed tile by tile.
 
-The result has a row per pair of products, but no pairs are formed on the way to it: each product
-becomes one row of returns, and a task correlates two bounded groups of such rows as arrays.
+The result has a row per pair of products, so work and output grow with the square of their number.
+A task takes two bounded bands of products over a bounded block of hours and gives the moments of
+their pairs; Spark adds those up over the blocks.
 """
 
 import sys
@@ -14,36 +15,51 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import EPOCH, period_start
 from tickloom.operators.ticks import quoted_ticks
+from tickloom.plans.grouping import look_up
 from tickloom.plans.reuse import stored
 
 # The tile function travels with the plan, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Over the n hours that a pair shares in a block: means, sums of products of deviations, extremes.
+_MOMENTS = (
+    "product_a string, product_b string, n bigint, a double, b double, aa double, ab double, "
+    "bb double, low_a double, low_b double, high_a double, high_b double"
+)
 
-def return_correlations(ticks: DataFrame, least_hours: int = 10, band_size: int = 256) -> DataFrame:
+
+def return_correlations(
+    ticks: DataFrame, least_hours: int = 10, band_size: int = 256, block_hours: int = 1024
+) -> DataFrame:
     """Pearson correlation of log returns for the pairs of products that share ``least_hours``.
 
     Products with too few returns of their own are set aside first. The rest are hashed into bands
-    of about ``band_size``, and a tile is two bands.
+    of about ``band_size``, and a tile is two bands over ``block_hours``.
     """
-    products = stored(
-        hourly_returns(ticks)
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(hour, log_return)) AS points"))
-        .where(f"size(points) >= {least_hours}")
-        .selectExpr("product_id", "points.hour AS hours", "points.log_return AS returns")
-    )
-    bands = products.count() // band_size + 1
+    returns = stored(hourly_returns(ticks))
+    lasting = returns.groupBy("product_id").count().where(f"count >= {least_hours}")
+    bands = lasting.count() // band_size + 1
+
+    def pooled(x: str, y: str) -> str:
+        """The sum of products of deviations: within the blocks, and between their means."""
+        between = f"sum(n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)"
+        return f"(sum({x}{y}) + IF(count(*) > 1, {between}, 0))"
+
+    ratio = f"try_divide({pooled('a', 'b')}, sqrt(abs({pooled('a', 'a')} * {pooled('b', 'b')})))"
+    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
     return (
-        products.withColumn("band", F.expr(f"pmod(hash(product_id), {bands})"))
+        look_up(returns, lasting, ["product_id"], "left_semi")
+        .withColumn("band", F.expr(f"pmod(hash(product_id), {bands})"))
         .withColumn("partner", F.expr(f"explode(sequence(0, {bands - 1}))"))
         .withColumn("tile_row", F.least("band", "partner"))
         .withColumn("tile_column", F.greatest("band", "partner"))
-        .groupBy("tile_row", "tile_column")
-        .applyInPandas(
-            lambda tile: _correlate_tile(tile, least_hours),
-            "product_a string, product_b string, n_hours bigint, correlation double",
-        )
+        .withColumn("block", F.expr(f"hour DIV {block_hours}"))
+        .groupBy("tile_row", "tile_column", "block")
+        .applyInPandas(_tile_moments, _MOMENTS)
+        .groupBy("product_a", "product_b")
+        .agg(F.expr("sum(n) AS n_hours"), F.expr(f"IF({varies}, {ratio}, NULL) AS r"))
+        .where(f"n_hours >= {least_hours}")
+        .selectExpr("* EXCEPT (r)", "IF(abs(r) > 1, sign(r), r) AS correlation")
     )
 
 
@@ -62,32 +78,23 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _correlate_tile(tile: pd.DataFrame, least_hours: int) -> pd.DataFrame:
-    """Correlate each product of a tile with the later-named ones of its partner band."""
-    tile = tile.sort_values("product_id")
-    products, bands = tile["product_id"].to_numpy(), tile["band"].to_numpy()
-    hours = np.unique(np.concatenate(tile["hours"].to_list()))
-    returns = np.full((len(tile), len(hours)), np.nan)
-    for row, own_hours, own_returns in zip(returns, tile["hours"], tile["returns"]):
-        row[np.searchsorted(hours, own_hours)] = own_returns
+def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
+    """The moments of each product of a tile with the later-named ones of its partner band."""
+    table = tile.pivot(index=["product_id", "band", "partner"], columns="hour", values="log_return")
+    products, bands, partners = (table.index.get_level_values(n).to_numpy() for n in range(3))
+    returns = table.to_numpy()
     known = ~np.isnan(returns)
 
-    def against_later_products(a: int, partner: int) -> tuple[np.ndarray, ...]:
-        n_hours = (known & known[a]).sum(axis=1)
-        later = np.arange(len(tile)) > a
-        b = np.flatnonzero(later & (bands == partner) & (n_hours >= least_hours))
+    def against_later_products(a: int) -> tuple[np.ndarray, ...]:
+        later = (products > products[a]) & (bands == partners[a])
+        b = np.flatnonzero(later & (known & known[a]).any(axis=1))
         shared = known[b] & known[a]
-        terms = _standardised(returns[a], shared) * _standardised(returns[b], shared)
-        return products[[a] * len(b)], products[b], n_hours[b], terms.sum(axis=1).clip(-1, 1)
-
-    parts = [against_later_products(a, partner) for a, partner in enumerate(tile["partner"])]
+        sides = np.where(shared, [returns[[a] * len(b)], returns[b]], np.nan)
+        means = np.nanmean(sides, axis=2)
+        x, y = np.nan_to_num(sides - means[:, :, None])
+        sums = ((u * v).sum(axis=1) for u, v in ((x, x), (x, y), (y, y)))
+        extremes = *np.nanmin(sides, axis=2), *np.nanmax(sides, axis=2)
+        return products[[a] * len(b)], products[b], shared.sum(axis=1), *means, *sums, *extremes
+
+    parts = map(against_later_products, range(len(table)))
     return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*parts)))))
-
-
-def _standardised(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Each row's shared values centred and scaled to length 1; NaN if they are all equal."""
-    values = np.where(shared, values, np.nan)
-    values = values - np.nanmin(values, axis=1, keepdims=True)
-    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
-    with np.errstate(invalid="ignore"):
-        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
