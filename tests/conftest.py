@@ -75,6 +75,8 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 
 @pytest.fixture(scope="session")
 def recorded_capture() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of recorded captures")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

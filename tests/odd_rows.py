@@ -92,7 +92,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"book_messages": _book_messages(random, tables["feed_messages"])}
 
 
 def corruptions(text: str, noise: list[str], count: int = 20_000) -> list[str]:
@@ -167,6 +167,23 @@ def _messages(random: Random, count: int) -> list[tuple]:
     return rows
 
 
+def _book_messages(random: Random, messages: list[tuple]) -> list[tuple]:
+    """The feed with tickers and further snapshots in between."""
+
+    def quotes() -> list[list[str]]:
+        return [_fields(random, 0, 1)[3:5] for _ in range(random.randrange(4))]
+
+    rows = list(messages)
+    for seq, clock, _ in messages:
+        _, product, _, price, *_ = _fields(random, 0, 1)
+        if random.random() < 0.1:
+            fields = {"type": "snapshot", "bids": quotes(), "asks": quotes()}
+        else:
+            fields = {"type": "ticker", "price": _rarely(random, [None, 7], price)}
+        rows.append((seq + 1, clock, json.dumps({"product_id": product, **fields})))
+    return rows
+
+
 def _tick_lines(random: Random, count: int) -> list[tuple]:
     return [
         (3 * n - 50, f"{n // 200}.data", _damaged(random, ",".join(_fields(random, n, count))))

@@ -1,7 +1,9 @@
 """The command line, from text files to text files. Messages and damaged lines are made up."""
 
 import json
+import os
 import re
+import time
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -20,8 +22,8 @@ TIME = "2022-12-29 10:00:00.123456"
 
 def update(*prices, product="ETH-USD") -> str:
     changes = [["buy", str(price), "0.5"] for price in prices]
-    time = f"{TIME.replace(' ', 'T')}Z"
-    return json.dumps({"type": "l2update", "product_id": product, "changes": changes, "time": time})
+    sent = f"{TIME.replace(' ', 'T')}Z"
+    return json.dumps({"type": "l2update", "product_id": product, "changes": changes, "time": sent})
 
 
 def tick_line(price) -> str:
@@ -55,6 +57,7 @@ def run(spark, tmp_path, capsys):
 
 def test_ingest_appends_subscribed_changes_in_order_across_runs(spark, run, tmp_path):
     ingest = "ingest --target file --input ~/feed --output ~/ticks --work ~/work --once"
+    ingest += " --products ETH-USD"
     write(tmp_path / "feed/1", update(1, 2), "{torn", update(9, product="X"), '{"x":1}', update())
     run(ingest)
     write(tmp_path / "feed/2", *(update(price) for price in range(3, 200)))
@@ -62,16 +65,75 @@ def test_ingest_appends_subscribed_changes_in_order_across_runs(spark, run, tmp_
     assert lines_in(tmp_path / "ticks") == [tick_line(price) for price in range(1, 200)]
     broken = spark.read.parquet(str(tmp_path / "work/quarantine")).drop("batch")
     assert broken.collect() == [(2, "{torn", "not_object")]
+    assert len(list(tmp_path.glob("work/quarantine/batch=*"))) == 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
 def test_the_cap_lets_its_last_message_out_whole_and_holds_across_runs(run, tmp_path, folder):
     for name, messages in enumerate([[update(1, 2)], [update(3, 4), update(5)], [update(6)]]):
         write(tmp_path / f"feed/{name}", *messages)
         run("ingest --input ~/feed --topic-folder ~/topic --work ~/ingest --once --cap 3")
-    run("dump --topic-folder ~/topic --output ~/dump --work ~/tail --once")
+    run("dump --topic-folder ~/topic --output ~/dump --work ~/tail --once --start earliest")
     texts = [row.value_text for row in read_dump(folder / "dump").collect()]
     assert sorted(texts) == [tick_line(price) for price in (1, 2, 3, 4)]
-    assert tick_line(4) in run("dump --topic-folder ~/topic --work ~/printing --once")
+
+
+@pytest.mark.parametrize(
+    "command, pattern",
+    [
+        ("word-count --input ~/ticks", r"buy,(\d+),"),
+        ("ingest --target print --input ~/feed", r'"buy", "(\d+)"'),
+        ("dump --topic-folder ~/topic --start earliest", r"buy,(\d+),"),
+        ("bar-mean --input ~/bars", r"\(\d+,(\d+),"),
+        ("live --input ~/feed --topic-folder ~/own --results ~/results --poll 0.1", r"\(P(\d+)-"),
+        ("series --kind kafka --topic-folder ~/topic --results ~/results", r"\(P(\d+)-"),
+        ("series --kind file --input ~/ticks --results ~/results", r"\(P(\d+)-"),
+        ("series --kind batch --input ~/ticks --results ~/results", r"\(P(\d+)-"),
+    ],
+)
+def test_every_row_is_printed_once_by_default(run, tmp_path, command, pattern):
+    numbers = list(range(1, 151))
+    write(tmp_path / "feed", *(update(n, product=f"P{n}") for n in numbers))
+    write(tmp_path / "ticks", *(tick_line(n).replace("ETH-USD", f"P{n}") for n in numbers))
+    write(tmp_path / "bars", *(f"d,{n}" for n in numbers))
+    if "~/topic" in command:
+        run("ingest --input ~/feed --topic-folder ~/topic --work ~/ingest --once")
+    printed = run(f"{command} --work ~/work --once")
+    assert sorted(map(int, re.findall(pattern, printed))) == numbers
+
+
+def test_without_echo_rows_are_only_stored_and_an_old_file_is_still_read(run, tmp_path):
+    command = "series --kind file --input ~/ticks --results ~/results --work ~/work --once --no-echo"
+    for price, age_days in ((1, 0), (2, 400)):
+        write(tmp_path / f"ticks/{price}", tick_line(price))
+        os.utime(tmp_path / f"ticks/{price}", 2 * (time.time() - age_days * 86_400,))
+        assert "ETH-USD" not in run(command)
+    assert len(lines_in(tmp_path / "results")) == 2
+
+
+def test_a_limit_on_files_per_batch_does_not_change_the_series(run, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 3)
+    write(tmp_path / "feed", *map(update, range(60)))
+    run("ingest --target file --input ~/feed --output ~/ticks --work ~/ingest --once")
+    parts = sorted(tmp_path.glob("ticks/*/part-*"))
+    for age, part in enumerate(parts):
+        os.utime(part, 2 * (time.time() - 60 * age,))
+    for name, flag in (("whole", ""), ("limited", "--files-per-batch 1")):
+        run(f"series --kind file --input ~/ticks --results ~/{name} --work ~/_{name} --once {flag}")
+    assert len(list(tmp_path.glob("limited/file/*"))) == len(parts) == 3
+    whole, limited = (without_clock(lines_in(tmp_path / name)) for name in ("whole", "limited"))
+    assert whole == limited
+
+
+def test_a_dump_joins_at_the_end_and_resumes_where_it_stopped(run, tmp_path):
+    printed = []
+    for price in (1, 2, 3):
+        write(tmp_path / f"feed{price}", update(price))
+        run(f"ingest --input ~/feed{price} --topic-folder ~/topic --work ~/ingest{price} --once")
+        if price != 2:
+            printed.append(run("dump --topic-folder ~/topic --work ~/tail --once"))
+    assert [sorted(re.findall(r"buy,(\d)", text)) for text in printed] == [[], ["2", "3"]]
 
 
 def test_ingest_can_print_the_raw_feed(run, tmp_path):
@@ -159,8 +221,7 @@ def test_the_bar_mean_skips_headers_and_goes_on_after_a_stop(run, tmp_path):
 
 
 def test_word_count_writes_or_prints_and_ignores_unknown_flags(run, tmp_path):
-    assert "(the,7)" in run("word-count --launcher-flag 1 --print-rows -1").splitlines()
-    assert "only the first 2 rows" in run("word-count --print-rows 2")
+    assert "(the,7)" in run("word-count --launcher-flag 1").splitlines()
     write(tmp_path / "text.txt", "be,--that To\xa0to", "", "  to\x1cbe,--that")
     assert run("word-count --input ~/text.txt --output ~/counts") == ""
     assert sorted(lines_in(tmp_path / "counts")) == ["(To,1)", "(be,--that,2)", "(to,2)"]

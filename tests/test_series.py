@@ -94,3 +94,11 @@ def test_saved_state_takes_each_load_once_and_survives_a_stop(spark, folder, mon
 
     SavedState(folder).merge(2, loads[2])
     assert rows_of(SavedState(folder).read()) == [expected[29]]
+
+
+def test_a_load_that_comes_after_a_later_one_is_refused(spark, folder):
+    for number in (0, 2, 0, 2):
+        SavedState(folder).merge(number, ticks_at(spark, [5], number))
+    with pytest.raises(ValueError, match="load 1 was never applied"):
+        SavedState(folder).merge(1, ticks_at(spark, [5], 1))
+    assert SavedState(folder).read().first().idx == 2

@@ -3,8 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.captures import NOON
+from tickloom import commands
+from tickloom.cli import build_parser
 from tickloom.sources.text_files import number_lines, read_lines, read_result_logs
 from tickloom.sources.topics import KafkaTopic
 from tickloom.streaming.arrivals import Redeliveries
@@ -31,7 +35,7 @@ def test_the_result_tree_is_read_without_unfinished_files(folder, tmp_path):
     for path in ("file/h1/part-0", "file/h1/.part-1.inprogress", "kafka/h2/part-0", "batch/h3/x"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(f"{path}\n")
-    lines = read_result_logs(folder, ["file", "kafka"])
+    lines = read_result_logs(folder, ["file", "kafka"], numbered=True)
     assert sorted(lines.collect()) == [
         (1, "file", "h1", "part-0", "file/h1/part-0"),
         (2, "kafka", "h2", "part-0", "kafka/h2/part-0"),
@@ -52,7 +56,7 @@ def as_consumed(produced, first_offset):
 def test_kafka_records_are_keyless_and_a_batch_published_twice_counts_once(spark, folder):
     topic = KafkaTopic("broker.invalid:9092", partitions=3)
     lines = spark.range(12).selectExpr("id DIV 2 AS seq", "int(id % 2) AS pos", "string(id) line")
-    produced = topic.to_kafka(lines)
+    produced = topic.to_kafka(1, lines)
     assert produced.columns == ["partition", "value", "headers"]
     assert produced.where("partition != spark_partition_id()").isEmpty()
 
@@ -65,3 +69,24 @@ def test_kafka_records_are_keyless_and_a_batch_published_twice_counts_once(spark
 
     redeliveries.remember(fresh, 0)
     assert redeliveries.dropped_from(again, 1).isEmpty()
+    successor = topic.from_kafka(as_consumed(topic.to_kafka(2, lines), 200))
+    assert redeliveries.dropped_from(again.union(successor), 1).count() == 12
+
+
+def test_kafka_options_reach_the_reader_and_the_writer(spark, folder, monkeypatch):
+    taken = []
+
+    def note_and_stop(_, **options):
+        taken.append(options)
+        raise ConnectionError("there is no broker in the tests")
+
+    flags = ["--kafka", "broker.invalid", "--partitions", "1", "--kafka-options", '{"a": "b"}']
+    options = build_parser().parse_args(["dump", "--work", folder.path, *flags])
+    monkeypatch.setattr(DataStreamReader, "options", note_and_stop)
+    monkeypatch.setattr(DataFrameWriter, "options", note_and_stop)
+    with pytest.raises(ConnectionError):
+        options.run(spark, options)
+    with pytest.raises(ConnectionError):
+        commands._topic(spark, options).publish(1, 0, spark.sql("SELECT 1 seq, 0 pos, '' line"))
+    assert [given["a"] for given in taken] == ["b", "b"]
+    assert taken[0]["startingOffsets"] == "latest"

@@ -1,5 +1,6 @@
 """Streams under crashes, late ticks and redelivered records."""
 
+import re
 from datetime import timedelta
 from itertools import accumulate
 from pathlib import Path
@@ -12,13 +13,13 @@ from pyspark.errors import StreamingQueryException
 from tests.captures import NOON, as_table, category_of, grouped, priced_ticks, read_rows, tick
 from tests.comparison import assert_matches_sql
 from tickloom import settings
-from tickloom.queries import tick_files, tick_streams
+from tickloom.queries import tick_files
 from tickloom.queries.catalog import all_queries, reference_sql
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.text_files import read_lines, stream_lines
 from tickloom.sources.topics import FolderTopic
 from tickloom.storage import Folder
-from tickloom.streaming import aggregates, ingest, series, tick_state
+from tickloom.streaming import ingest, series, tick_state
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.live import LiveSeries
 from tickloom.streaming.replay import Replay
@@ -49,11 +50,11 @@ def record(offset, price):
 @pytest.mark.parametrize(
     "name, output",
     [
-        ("feed_to_tick_file", "landed_lines"),
+        ("feed_to_tick_file", "ticks"),
         ("tick_file_series_stream", "series"),
-        ("topic_series_stream", "partition_marks/changes"),
+        ("topic_series_stream", "marks"),
         ("backfill_then_live_snapshot", "state/changes"),
-        ("topic_raw_dump", "partition_marks/changes"),
+        ("topic_raw_dump", "marks"),
         ("bar_running_mean_stream", "totals"),
         ("stream_snapshot", "latest/changes"),
         ("stream_drop_replays", "kept"),
@@ -71,7 +72,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(
 
     def crash_once_written(draft, target):
         move_to(draft, target)
-        if target.path.endswith(f"/{output}/batch=0000000001"):
+        if re.search(f"/{output}/[^/]+0000000001$", target.path):
             raise OSError("crashed on purpose")
 
     def runs_with_restart(replay, start, job):
@@ -103,34 +104,32 @@ def test_a_table_beyond_the_batch_size_is_replayed_in_order(spark, odd_capture,
     assert [seq for batch in batches for seq in batch] == recorded
 
 
-def test_closed_minutes_hold_all_timely_ticks_and_no_foreign_ones(spark, capture):
-    wait = timedelta(minutes=10)
-    ticks = [t for t in priced_ticks(capture) if t.side is not None and t.ts]
-    newest = list(accumulate((t.ts for t in ticks), max))
+@pytest.mark.parametrize("n_batches", [1, 3, 8])
+def test_closed_minutes_do_not_depend_on_the_batches(spark, odd_capture, configure, n_batches):
+    def minute_of(t):
+        return t.ts.replace(second=0, microsecond=0)
 
-    def closed_minutes(chosen):
-        minutes = grouped(chosen, lambda t: (category_of(t), t.ts.replace(second=0, microsecond=0)))
-        last_start = newest[-1] - wait - timedelta(minutes=1)
-        return {key: [t.price for t in own] for key, own in minutes.items() if key[1] <= last_start}
-
-    least = closed_minutes(t for t, top in zip(ticks, newest) if top < t.ts + wait)
-    most = closed_minutes(ticks)
-    rows = tick_streams.stream_closed_minutes(spark, capture).collect()
-    keys = {row[:2] for row in rows}
-    assert len(keys) == len(rows) and least.keys() <= keys <= most.keys()
-    for row in rows:
-        timely, every = least.get(row[:2], []), most[row[:2]]
-        assert len(timely) <= row.n_ticks <= len(every)
-        assert min(every) <= row.low_price <= min(timely, default=max(every))
-        assert max(timely, default=min(every)) <= row.high_price <= max(every)
+    ticks = [t for t in priced_ticks(odd_capture) if t.side is not None and t.ts]
+    horizons = [top - timedelta(minutes=11) for top in accumulate((t.ts for t in ticks), max)]
+    late = {t.seq for t, horizon in zip(ticks, horizons) if minute_of(t) <= horizon}
+    counted = (t for t in ticks if t.seq not in late and minute_of(t) <= horizons[-1])
+    expected = [
+        (*key, len(own), min(t.price for t in own), max(t.price for t in own))
+        for key, own in grouped(counted, lambda t: (category_of(t), minute_of(t))).items()
+    ]
+    configure(settings.REPLAY_BATCHES, n_batches)
+    configure("spark.sql.session.timeZone", "America/New_York")
+    job = Replay(spark, odd_capture, "ticks").through(tick_state.start_closed_minutes)
+    assert sorted(tick_state.minute_table(job).read().collect()) == sorted(expected)
+    assert {row.seq for row in job.table("quarantine").read().collect()} == late
 
 
 def test_a_closed_minute_is_never_revised(folder):
-    deliver = Deliveries(folder, "ticks", aggregates.start_closed_minutes)
-    assert aggregates.minute_table(deliver(tick(1, 5), tick(2, 6, second=659))).read().isEmpty()
+    deliver = Deliveries(folder, "ticks", tick_state.start_closed_minutes)
+    assert tick_state.minute_table(deliver(tick(1, 5), tick(2, 6, second=659))).read().isEmpty()
     deliver(tick(3, 7, second=30), tick(4, 6, second=660))
     job = deliver(tick(5, 99, second=40), tick(6, 6, second=661))
-    assert aggregates.minute_table(job).read().collect() == [("AAA-USD-buy", NOON, 2, 5, 7)]
+    assert tick_state.minute_table(job).read().collect() == [("AAA-USD-buy", NOON, 2, 5, 7)]
 
 
 def test_a_late_tick_joins_two_stored_sessions(folder):
@@ -173,10 +172,10 @@ def test_a_poll_without_news_adds_nothing_to_the_dump(folder):
 
 def test_a_new_stream_refuses_the_output_of_another(spark, folder):
     job = StreamJob(folder)
-    aggregates.minute_table(job).append(0, spark.range(1))
+    tick_state.minute_table(job).append(0, spark.range(1))
     ticks = spark.readStream.schema(SCHEMAS["ticks"]).parquet(f"{folder.path}/*.parquet")
     with pytest.raises(FileExistsError, match="another stream"):
-        aggregates.start_closed_minutes(ticks, job)
+        tick_state.start_closed_minutes(ticks, job)
 
 
 def test_a_line_logged_before_a_crash_is_not_logged_again(spark, folder, monkeypatch):
@@ -207,5 +206,40 @@ def test_run_metrics_account_for_every_line_once(spark, odd_capture):
     assert [batch.batch_id for batch in batches] == [0, 1, 2]
     for batch in batches:
         assert batch.total_rows == len(read_rows(odd_capture, "tick_lines"))
-        assert batch.total_seconds == pytest.approx(sum(other.seconds for other in batches))
+        assert batch.total_seconds > batch.busy_seconds
+        assert batch.busy_seconds == pytest.approx(sum(other.seconds for other in batches))
         assert batch.rows_per_second == pytest.approx(batch.n_rows / batch.seconds)
+
+
+def test_the_run_modes_log_the_same_results_at_some_cost(spark, capture, capsys):
+    compared = tick_files.run_mode_benchmark(spark, capture)
+    assert re.findall(r"(\w+): \d+ lines", capsys.readouterr().out) == ["batch", "file", "kafka"]
+    results = compared.drop("elapsed_seconds", "ms_per_record")
+    assert_matches_sql(results, tick_files.RUN_MODE_RESULTS_SQL, capture)
+    modes = compared.groupBy("run_mode", "elapsed_seconds", "ms_per_record").sum("n_logged")
+    assert modes.count() == 3
+    for _, seconds, ms_per_record, n_lines in modes.collect():
+        assert seconds >= 0 and ms_per_record == pytest.approx(1000 * seconds / n_lines)
+
+
+def test_portions_resume_where_they_crashed_even_with_another_size(spark, folder, tmp_path):
+    (tmp_path / "text").mkdir()
+    for name in ("e", "d", "c [1]", "b", "a"):
+        (tmp_path / "text" / name).write_text(name[0])
+    handled = []
+
+    def note(batch, batch_id):
+        handled.append((batch_id, "".join(sorted(row.line for row in batch.collect()))))
+        if len(handled) == 2:
+            raise OSError("crashed on purpose")
+
+    def run(files_per_batch):
+        job = StreamJob(folder / "job")
+        job.drain(job.start(stream_lines(spark, str(tmp_path / "text"), files_per_batch), note))
+
+    with pytest.raises(StreamingQueryException):
+        run(2)
+    run(3)
+    assert handled == [(0, "ab"), (1, "cd"), (1, "cd"), (2, "e")]
+    with pytest.raises(ValueError, match="not added or taken away"):
+        run(None)

@@ -5,14 +5,14 @@ import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from tickloom import commands, settings
+from tickloom import commands
 from tickloom.jobs.loading import RECORDABLE
-from tickloom.operators.feed import DEFAULT_CAP, DEFAULT_PRODUCTS
+from tickloom.operators.feed import DEFAULT_CAP
 from tickloom.operators.result_log import RUN_MODES, STREAMING_MODES
 from tickloom.operators.series import DEFAULT_WIDTH
 from tickloom.queries.catalog import all_queries
 from tickloom.session import open_session
-from tickloom.sources.topics import DEFAULT_TOPIC
+from tickloom.sources.topics import DEFAULT_TOPIC, STARTS
 from tickloom.streaming.ingest import POLL_SECONDS, TARGETS
 
 
@@ -25,10 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.run is commands.queries:
         commands.queries()
         return
-    spark = open_session(f"tickloom {options.command}")
-    printing = {} if options.print_rows is None else {settings.PRINT_ROWS.key: options.print_rows}
-    with settings.overridden(spark, printing):
-        options.run(spark, options)
+    options.run(open_session(f"tickloom {options.command}"), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -38,8 +35,7 @@ def build_parser() -> ArgumentParser:
     def command(run: Callable, *flag_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         name, purpose = run.__name__.replace("_", "-"), inspect.getdoc(run)
         flags = parsers.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
-        flags.add_argument("--print-rows", type=int, help="rows to print per batch; -1 for all")
-        flags.set_defaults(run=run)
+        flags.set_defaults(run=run, echo=True, files_per_batch=None, batches_per_read=None)
         for add_group in flag_groups:
             add_group(flags)
         return flags
@@ -85,7 +81,7 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("job", choices=list(commands.TICK_STREAMS))
     flags.add_argument("--input", required=True, help="a folder in which Parquet ticks arrive")
 
-    flags = command(commands.bar_mean, _file_flags, _stream_flags)
+    flags = command(commands.bar_mean, _echo_flags, _file_flags, _stream_flags)
     flags.add_argument("--input", required=True, help="a minute-bar file or folder")
 
     flags = command(commands.word_count)
@@ -122,7 +118,7 @@ def _stream_flags(flags: ArgumentParser) -> None:
 
 
 def _file_flags(flags: ArgumentParser) -> None:
-    flags.add_argument("--files-per-batch", type=int, help="take at most so many, oldest first")
+    flags.add_argument("--files-per-batch", type=int, help="take at most so many files at once")
 
 
 def _topic_flags(flags: ArgumentParser) -> None:
@@ -131,8 +127,9 @@ def _topic_flags(flags: ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="a folder that stands in for the topic")
     flags.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name on Kafka")
     flags.add_argument("--partitions", type=int, help="how many Kafka partitions to publish to")
+    flags.add_argument("--start", choices=STARTS, default="earliest", help="of a new consumer")
     flags.add_argument(
-        "--start", choices=("earliest", "latest"), default="earliest", help="of a Kafka consumer"
+        "--batches-per-read", type=int, help="take at most so many of a topic folder's at once"
     )
     flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
 
@@ -140,14 +137,19 @@ def _topic_flags(flags: ArgumentParser) -> None:
 def _feed_flags(flags: ArgumentParser) -> None:
     _file_flags(flags)
     flags.add_argument("--input", required=True, help="landed messages, one JSON text per line")
+    flags.add_argument("--products", nargs="+", help="keep only these; otherwise all are kept")
     flags.add_argument(
-        "--products", nargs="*", default=DEFAULT_PRODUCTS, help="name none to keep all products"
+        "--cap", type=int, nargs="?", const=DEFAULT_CAP, help="stop after this many changes"
     )
+
+
+def _echo_flags(flags: ArgumentParser) -> None:
     flags.add_argument(
-        "--cap", type=int, nargs="?", const=DEFAULT_CAP, help="stop after this many changes"
+        "--no-echo", dest="echo", action="store_false", help="store the rows without printing them"
     )
 
 
 def _series_flags(flags: ArgumentParser) -> None:
+    _echo_flags(flags)
     flags.add_argument("--results", required=True, help="the root of the result logs")
     flags.add_argument("--width", type=int, default=DEFAULT_WIDTH, help="of the moving average")

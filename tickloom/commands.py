@@ -4,20 +4,16 @@ import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickloom.jobs import loading, reports, words
 from tickloom.jobs.series import SavedState, run_series
 from tickloom.queries.catalog import all_queries
 from tickloom.sinks.console import print_table
 from tickloom.sinks.files import write_table
+from tickloom.sources.arriving import Portions, Stream, arriving_files, arriving_paths
 from tickloom.sources.tables import SCHEMAS
-from tickloom.sources.text_files import (
-    arriving_files,
-    number_lines,
-    read_lines,
-    read_result_logs,
-    stream_lines,
-)
+from tickloom.sources.text_files import number_lines, read_lines, read_result_logs, stream_lines
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.storage import Folder
 from tickloom.streaming import aggregates, tick_state
@@ -27,11 +23,16 @@ from tickloom.streaming.live import LiveSeries
 from tickloom.streaming.metrics import print_progress
 from tickloom.streaming.series import start_backfilled_snapshot, start_bar_mean, state_table
 
-TICK_STREAMS = {
+# Spark keeps the state of these itself, so they need a stream of its own.
+TICK_AGGREGATES = {
     "latest": aggregates.start_latest,
     "sliding-means": aggregates.start_sliding_means,
-    "closed-minutes": aggregates.start_closed_minutes,
-    "first-arrivals": tick_state.start_replay_filter,
+    "first-arrivals": aggregates.start_replay_filter,
+}
+
+TICK_STREAMS = {
+    **TICK_AGGREGATES,
+    "closed-minutes": tick_state.start_closed_minutes,
     "spikes": tick_state.start_spike_alerts,
     "expiring-means": tick_state.start_expiring_means,
     "book": tick_state.start_book,
@@ -41,8 +42,8 @@ TICK_STREAMS = {
 LIVE_TABLES = {
     "latest": lambda job: aggregates.latest_table(job).read(),
     "sliding-means": lambda job: aggregates.window_table(job).read(),
-    "closed-minutes": lambda job: aggregates.minute_table(job).read(),
-    "first-arrivals": lambda job: tick_state.kept_table(job).read(),
+    "closed-minutes": lambda job: tick_state.minute_table(job).read(),
+    "first-arrivals": lambda job: aggregates.kept_table(job).read(),
     "spikes": lambda job: tick_state.alert_table(job).read(),
     "expiring-means": lambda job: tick_state.run_table(job).read(),
     "book": tick_state.standing_levels,
@@ -60,8 +61,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     else:
         destination = _output(spark, options)
     messages, job = _arriving_lines(spark, options), _job(spark, options)
-    products = options.products or None
-    print_progress(start_ingest(messages, job, options.target, destination, products, options.cap))
+    stream = start_ingest(messages, job, options.target, destination, options.products, options.cap)
+    _follow(stream, options)
 
 
 def series(spark: SparkSession, options: Namespace) -> None:
@@ -70,7 +71,7 @@ def series(spark: SparkSession, options: Namespace) -> None:
     job, results = _job(spark, options), Folder(spark, options.results)
     stream = run_series(options.kind, source, job, results, options.width, options.files_per_batch)
     if stream:
-        print_progress(stream)
+        _follow(stream, options)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
@@ -81,9 +82,10 @@ def live(spark: SparkSession, options: Namespace) -> None:
         Folder(spark, options.work),
         Folder(spark, options.results),
         width=options.width,
-        products=options.products or None,
+        products=options.products,
         cap=options.cap,
         poll_seconds=options.poll,
+        echo=options.echo,
     ) as running:
         if options.once:
             running.catch_up()
@@ -93,14 +95,16 @@ def live(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Build each category's state from tick files, then keep it current from the topic."""
-    records, history = _topic(spark, options).stream(spark), read_lines(spark, options.input)
-    print_progress(start_backfilled_snapshot(records, _job(spark, options), history, options.width))
+    job, history = _job(spark, options), read_lines(spark, options.input)
+    records = _topic(spark, options).stream(job.folder)
+    _follow(start_backfilled_snapshot(records, job, history, options.width), options)
 
 
 def dump(spark: SparkSession, options: Namespace) -> None:
     """Tail the topic and dump or print its records undecoded."""
-    records = _topic(spark, options).stream(spark)
-    print_progress(start_dump(records, _job(spark, options), _output(spark, options)))
+    job = _job(spark, options)
+    records = _topic(spark, options).stream(job.folder)
+    _follow(start_dump(records, job, _output(spark, options)), options)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -127,14 +131,21 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep one of the live tables from a stream of decoded ticks."""
-    reader = arriving_files(spark, options.files_per_batch)
-    ticks = reader.schema(SCHEMAS["ticks"]).parquet(options.input)
-    print_progress(TICK_STREAMS[options.job](ticks, _job(spark, options)))
+    start, job = TICK_STREAMS[options.job], _job(spark, options)
+    if options.files_per_batch and options.job == "first-arrivals":
+        raise ValueError("first-arrivals takes all pending files at once, to keep the least seq")
+    if options.files_per_batch and options.job not in TICK_AGGREGATES:
+        reader, paths = spark.read.schema(SCHEMAS["ticks"]), arriving_paths(spark, options.input)
+        ticks = Portions(paths, lambda portion: reader.parquet(*portion), options.files_per_batch)
+        _follow(start(ticks, job), options)
+    else:
+        ticks = _in_any_order(spark, options).schema(SCHEMAS["ticks"]).parquet(options.input)
+        print_progress(start(ticks, job))
 
 
 def bar_mean(spark: SparkSession, options: Namespace) -> None:
     """Print the running mean of the close over minute-bar files."""
-    print_progress(start_bar_mean(_arriving_lines(spark, options), _job(spark, options)))
+    _follow(start_bar_mean(_arriving_lines(spark, options), _job(spark, options)), options)
 
 
 def word_count(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +155,7 @@ def word_count(spark: SparkSession, options: Namespace) -> None:
 
 def word_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep word totals up to date while text files arrive."""
-    lines = _arriving_lines(spark, options)
+    lines = _in_any_order(spark, options).text(options.input).toDF("line")
     print_progress(aggregates.start_word_totals(lines, _job(spark, options)))
 
 
@@ -180,12 +191,24 @@ def _store_or_print(rows: DataFrame, output: Folder | None) -> None:
         print_table(rows)
 
 
-def _arriving_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+def _arriving_lines(spark: SparkSession, options: Namespace) -> Stream:
     return stream_lines(spark, options.input, options.files_per_batch)
 
 
+def _in_any_order(spark: SparkSession, options: Namespace) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
+    return arriving_files(spark).options(**limit)
+
+
+def _follow(stream: StreamingQuery, options: Namespace) -> None:
+    """Spark's reports on a stream that is read in portions count its files."""
+    portioned = options.files_per_batch or options.batches_per_read
+    print_progress(stream, "files" if portioned else "rows")
+
+
 def _job(spark: SparkSession, options: Namespace) -> StreamJob:
-    return StreamJob(Folder(spark, options.work), None if options.once else options.poll)
+    poll_seconds = None if options.once else options.poll
+    return StreamJob(Folder(spark, options.work), poll_seconds, options.echo)
 
 
 def _output(spark: SparkSession, options: Namespace) -> Folder | None:
@@ -194,7 +217,10 @@ def _output(spark: SparkSession, options: Namespace) -> Folder | None:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(options.kafka, options.topic, options.partitions, options.start)
+        return KafkaTopic(
+            options.kafka, options.topic, options.partitions, options.start, options.kafka_options
+        )
     if options.topic_folder:
-        return FolderTopic(Folder(spark, options.topic_folder))
+        folder = Folder(spark, options.topic_folder)
+        return FolderTopic(folder, options.start, options.kafka_options, options.batches_per_read)
     raise ValueError("say where the topic is, with --kafka or --topic-folder")

@@ -45,7 +45,7 @@ def record_table(name: str, source: Folder, data_dir: str) -> None:
     spark = source.spark
     table = table_folder(spark, data_dir, name)
     if name == "result_lines":
-        lines = read_result_logs(source, RUN_MODES)
+        lines = read_result_logs(source, RUN_MODES, numbered=True)
     else:
         lines = number_lines(read_lines(spark, source.path))
     if name != "ticks":

@@ -51,7 +51,8 @@ def report_runs(log: DataFrame, records: int | None = None) -> DataFrame:
 def split_chart_series(log: DataFrame, folder: Folder) -> DataFrame:
     """Write a log's points to one folder per category and run mode, replacing those folders."""
     points = chart_points(log, "line_id", "run_mode")
-    return replace_folders(points, folder, ["category", "run_mode"], ["time_stamp", "line_id"])
+    order = ["time_stamp", "idx", "line_id"]
+    return replace_folders(points, folder, ["category", "run_mode"], order)
 
 
 def draw_charts(log: DataFrame, folder: Folder) -> DataFrame:

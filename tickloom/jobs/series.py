@@ -17,10 +17,10 @@ from tickloom.operators.series import (
 from tickloom.operators.tick_lines import SERIES_INPUT, decode_lines
 from tickloom.operators.ticks import counted_ticks, timed_ticks, uncounted_ticks
 from tickloom.plans.reuse import side_by_side, stored
-from tickloom.sinks.batch_tables import OPENING_BATCH, UpsertTable
+from tickloom.sinks.batch_tables import OPENING_BATCH, BatchFolders, UpsertTable
 from tickloom.sinks.console import print_lines
 from tickloom.sinks.files import run_folder, write_lines, write_table
-from tickloom.sources.text_files import RAW_LINE, number_lines, read_lines, stream_lines
+from tickloom.sources.text_files import RAW_LINE, in_reading_order, read_lines, stream_lines
 from tickloom.sources.topics import Topic
 from tickloom.storage import Folder
 from tickloom.streaming.job import StreamJob
@@ -46,28 +46,39 @@ def run_series(
     if kind == "kafka":
         if not isinstance(source, Topic):
             raise ValueError("a kafka run needs a topic")
-        return start_topic_series(source.stream(job.spark), job, results, width)
+        return start_topic_series(source.stream(job.folder), job, results, width)
     if not source or not isinstance(source, str):
         raise ValueError(f"a {kind} run needs a file name")
     if kind == "file":
         arriving = stream_lines(job.spark, source, files_per_batch)
         return start_file_series(arriving, job, results, width)
-    lines = number_lines(read_lines(job.spark, source))
-    log_snapshot(lines, results, job.folder / "quarantine", width)
+    log_snapshot(read_lines(job.spark, source), results, job.folder / "quarantine", width, job.echo)
     return None
 
 
 def log_snapshot(
-    lines: DataFrame, results: Folder, quarantine: Folder, width: int = DEFAULT_WIDTH
+    lines: DataFrame,
+    results: Folder,
+    quarantine: Folder,
+    width: int = DEFAULT_WIDTH,
+    echo: bool = True,
 ) -> DataFrame:
-    """Log and print where each category stands after all tick ``lines``, and return those rows."""
+    """Log where each category stands after all tick ``lines``, and return those rows.
+
+    With ``echo`` they are also printed, followed by the elapsed time.
+    """
     started = time.perf_counter()
-    with screened(decode_lines(lines), ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
-        write_table(unusable, run_folder(quarantine))
-        snapshot = stored(with_clock(series_snapshot(ticks, ["line_id"], "tick_time", width)))
+    lines, order = in_reading_order(lines)
+    with screened(decode_lines(lines), [*order, *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
+        snapshot, _ = side_by_side(
+            results.spark,
+            lambda: stored(with_clock(series_snapshot(ticks, order, "tick_time", width))),
+            lambda: write_table(unusable, run_folder(quarantine)),
+        )
     write_lines(as_log_lines(snapshot), run_folder(results / "batch"))
-    print_lines(as_log_lines(snapshot))
-    print(f"elapsed: {time.perf_counter() - started:.3f} s")
+    if echo:
+        print_lines(as_log_lines(snapshot))
+        print(f"elapsed: {time.perf_counter() - started:.3f} s")
     return snapshot
 
 
@@ -99,6 +110,8 @@ class SavedState:
     def __init__(self, folder: Folder, width: int = DEFAULT_WIDTH):
         self.table = UpsertTable(folder, ["category"])
         self.width = width
+        # The table folds its batches together in time, so their numbers are kept here.
+        self._applied = BatchFolders(folder / "applied")
 
     def start_from(self, state: DataFrame) -> None:
         """Take over the state of an earlier run, unless the table has one already."""
@@ -106,11 +119,22 @@ class SavedState:
             self.table.upsert(OPENING_BATCH, with_moving_average(state))
 
     def merge(self, load: int, ticks: DataFrame) -> None:
-        """Update and insert the categories of ``ticks``. Loads are numbered upwards from 0."""
-        if not self.table.has(load):
-            counted = counted_ticks(ticks).withColumnRenamed("ts", "last_ts")
-            changed = series_snapshot(counted, ["seq"], "last_ts", self.width, self.read())
-            self.table.upsert(load, changed)
+        """Update and insert the categories of ``ticks``, unless that load was applied before.
+
+        Loads are numbered upwards from 0. One that comes after a later one is refused, because the
+        trailing prices depend on their order.
+        """
+        if self._applied.of(load).exists():
+            return
+        for applied in self.table.changes.batch_ids()[-1:]:
+            self._applied.of(applied).create()
+            if applied == load:
+                return
+            if applied > load:
+                raise ValueError(f"load {load} was never applied, but the later load {applied} was")
+        counted = counted_ticks(ticks).withColumnRenamed("ts", "last_ts")
+        changed = series_snapshot(counted, ["seq"], "last_ts", self.width, self.read())
+        self.table.upsert(load, changed)
 
     def read(self) -> DataFrame | None:
         return self.table.read()

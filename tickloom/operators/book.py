@@ -102,11 +102,6 @@ def best_levels(ticks: DataFrame, minutes: int, depth: int) -> DataFrame:
     """The ``depth`` best levels per side at the end of each period in which a product ticked.
 
     An empty book gives one row with a null side.
-
-    Listing each level under every period in which it stands would cost levels times periods. Time
-    is instead cut into aligned spans of 1, 2, 4, ... periods. A level's stay is covered by at most
-    two spans of each length, every span keeps only its best levels, and a period's best levels are
-    among those of the one span of each length that contains it.
     """
     closing_sizes = stored(
         book_ticks(ticks)
@@ -115,26 +110,36 @@ def best_levels(ticks: DataFrame, minutes: int, depth: int) -> DataFrame:
         .withColumn("step", F.expr(f"(period - {EPOCH}) DIV INTERVAL {minutes} MINUTES"))
     )
     first, last = closing_sizes.selectExpr("nvl(min(step), 0)", "nvl(max(step), 0)").first()
-    tallest = (last - first).bit_length()
     closing_sizes = closing_sizes.withColumn("step", F.col("step") - first)
-
-    next_step = F.lead("step", 1, 2**tallest).over(Window.partitionBy(*LEVEL).orderBy("step"))
+    next_step = F.lead("step").over(Window.partitionBy(*LEVEL).orderBy("step"))
     stays = closing_sizes.withColumn("until", next_step).where("level_size > 0")
+    periods = closing_sizes.select("product_id", "period", "step").distinct()
+    return best_standing(stays, periods, last - first, depth)
+
+
+def best_standing(stays: DataFrame, moments: DataFrame, last_step: int, depth: int) -> DataFrame:
+    """For each of a product's ``moments``, the ``depth`` best levels per side that stand at its step.
+
+    A level stays from its ``step`` up to, but not at, ``until``; for good if that is null. Steps count
+    from 0 to ``last_step``. Every moment has at least one row, with a null side if need be.
+
+    Listing each level under every step at which it stands would cost levels times steps. Time is
+    instead cut into aligned spans of 1, 2, 4, ... steps. A level's stay is covered by at most two
+    spans of each length, every span keeps only its best levels, and a step's best levels are among
+    those of the one span of each length that contains it.
+    """
+    tallest = last_step.bit_length()
+    spans = _covering_spans(stays.fillna({"until": 2**tallest}).where("step < until"))
     best_first = [F.expr("IF(side = 'buy', -price, price)")]
     span = ["product_id", "height", "span"]
-    span_best = top_rows(_covering_spans(stays), [*span, "side"], best_first, depth, "level_rank")
-
     candidates = (
-        closing_sizes.select("product_id", "period", "step")
-        .distinct()
-        .withColumn("height", F.expr(f"explode(sequence(0, {tallest}))"))
+        moments.withColumn("height", F.expr(f"explode(sequence(0, {tallest}))"))
         .withColumn("span", F.expr("shiftright(step, height)"))
-        .join(span_best, span, "left")
+        .join(top_rows(spans, [*span, "side"], best_first, depth, "level_rank"), span, "left")
         .where("side IS NOT NULL OR height = 0")
     )
-    book_side = ["product_id", "period", "side"]
-    best = top_rows(candidates, book_side, best_first, depth, "level_rank")
-    return best.select(*book_side, "level_rank", "price", "level_size")
+    best = top_rows(candidates, ["product_id", "step", "side"], best_first, depth, "level_rank")
+    return best.select(*moments.drop("step").columns, "side", "level_rank", "price", "level_size")
 
 
 def _covering_spans(stays: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_number
+from tickloom.functions.strict_json import json_object, json_string
 from tickloom.operators import feed
-from tickloom.operators.book import LEVEL
+from tickloom.operators.book import LEVEL, best_standing
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
 from tickloom.plans.reuse import stored, with_columns_once
@@ -36,34 +37,97 @@ def reconcile_snapshots(messages: DataFrame) -> DataFrame:
     """Compare each snapshot with the book that the messages before it had built.
 
     Where the two differ, updates were lost. A level is counted as ``agreed``, as ``resized``, as
-    ``missed`` if only the snapshot has it, or as ``stale`` if only the book has it.
+    ``missed`` if only the snapshot has it, or as ``stale`` if only the book has it. A product's
+    first snapshot has no ``previous_snapshot_seq``, so no book to be compared with, and null counts.
     """
     sent = stored(_book_messages(messages))
-    snapshots = sent.where("is_snapshot").withColumn("snapshot_seq", F.col("seq"))
-    next_snapshot = ordered.after("min", "IF(is_snapshot, seq, NULL)")
-    earlier = ordered.scan(sent, ["product_id"], ["seq"], snapshot_seq=next_snapshot)
+    own_seq = "IF(is_snapshot, seq, NULL)"
+    before, after = ordered.before("max", own_seq), ordered.after("min", own_seq)
+    placed = stored(ordered.scan(sent, ["product_id"], ["seq"], before=before, after=after))
+    compared = placed.withColumn("snapshot_seq", F.expr(f"explode(array({own_seq}, after))"))
     levels = (
-        _entries(earlier.where("snapshot_seq IS NOT NULL").unionByName(snapshots))
+        _entries(compared.where("snapshot_seq IS NOT NULL"))
         .groupBy("snapshot_seq", *LEVEL)
         .agg(
             F.expr(f"nvl({LATEST_SIZE} FILTER (WHERE seq = snapshot_seq), 0) AS listed"),
             F.expr(f"nvl({LATEST_SIZE} FILTER (WHERE seq < snapshot_seq), 0) AS built"),
         )
     )
-    # A row without sizes keeps a snapshot in the result even if both books are empty.
-    keys = ["snapshot_seq", "product_id"]
+    outcomes = {
+        "n_agreed": "listed > 0 AND built = listed",
+        "n_resized": "listed > 0 AND built > 0 AND built != listed",
+        "n_missed": "listed > 0 AND built <= 0",
+        "n_stale": "listed <= 0 AND built > 0",
+    }
+    counts = levels.groupBy("snapshot_seq").agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items())
+    )
+    return (
+        placed.where("is_snapshot")
+        .join(counts, F.expr("seq = snapshot_seq"), "left")
+        .selectExpr(
+            "seq AS snapshot_seq",
+            "product_id",
+            "before AS previous_snapshot_seq",
+            *(f"IF(before IS NULL, NULL, nvl({name}, 0)) AS {name}" for name in outcomes),
+        )
+    )
+
+
+def quoted_trades(messages: DataFrame) -> DataFrame:
+    """Each traded price with the ``best_bid`` and ``best_ask`` that stood when it arrived.
+
+    A product's trades are its clock: a message's ``step`` is the number of trades before it. A level
+    stays until its next entry or the next snapshot, and ``best_standing`` finds the best at each step.
+    """
+    sent = _book_messages(messages).unionByName(_trades(messages), allowMissingColumns=True)
+    by_product = ["product_id"], ["seq"]
+    trades_before = ordered.before("sum", "int(trade_price IS NOT NULL)")
+    stepped = stored(ordered.scan(stored(sent), *by_product, step=trades_before).fillna({"step": 0}))
+    next_reset = ordered.after("min", "IF(is_snapshot, step, NULL)")
+    closing_sizes = stored(
+        _entries(ordered.scan(stepped.where("trade_price IS NULL"), *by_product, reset=next_reset))
+        .groupBy(*LEVEL, "step")
+        .agg(F.expr("max_by(struct(size AS level_size, reset), struct(seq, pos)) AS last"))
+        .select(*LEVEL, "step", "last.*")
+    )
+    stays = (
+        ordered.scan(closing_sizes, LEVEL, ["step"], next_entry=ordered.after("min", "step"))
+        .withColumn("until", F.least("next_entry", "reset"))
+        .where("level_size > 0")
+    )
+    trades = stepped.where("trade_price IS NOT NULL").drop("changes", "is_snapshot")
+    (last_step,) = stepped.selectExpr("nvl(max(step), 0)").first()
     return (
-        levels.unionByName(snapshots.select(*keys), allowMissingColumns=True)
-        .groupBy(*keys)
+        best_standing(stays, trades, last_step, depth=1)
+        .groupBy("seq", "product_id", "trade_price")
         .agg(
-            F.expr("count_if(listed > 0 AND built = listed) AS n_agreed"),
-            F.expr("count_if(listed > 0 AND built > 0 AND built != listed) AS n_resized"),
-            F.expr("count_if(listed > 0 AND built <= 0) AS n_missed"),
-            F.expr("count_if(listed <= 0 AND built > 0) AS n_stale"),
+            F.expr("max(price) FILTER (WHERE side = 'buy') AS best_bid"),
+            F.expr("min(price) FILTER (WHERE side = 'sell') AS best_ask"),
         )
     )
 
 
+def _trades(messages: DataFrame) -> DataFrame:
+    """The ticker messages that have a product and a price."""
+    fields = json_object(F.col("payload"), ["type", "product_id", "price"])
+    return (
+        with_columns_once(_possibly(messages, feed.TICKER), fields=fields)
+        .where(json_string(F.col("fields.type")) == feed.TICKER)
+        .select(
+            "seq",
+            json_string(F.col("fields.product_id")).alias("product_id"),
+            finite_number(json_string(F.col("fields.price"))).alias("trade_price"),
+        )
+        .dropna()
+    )
+
+
+def _possibly(messages: DataFrame, kind: str) -> DataFrame:
+    """The messages that may be of a rare ``kind``. JSON spells it literally or with an escape."""
+    return messages.where(rf"contains(payload, '{kind}') OR contains(payload, r'\u')")
+
+
 def _book_messages(messages: DataFrame) -> DataFrame:
     updates = feed.good_updates(feed.decode_messages(messages))
     columns = ["seq", "product_id", "changes", "false AS is_snapshot"]
@@ -76,11 +140,9 @@ def _snapshots(messages: DataFrame) -> DataFrame:
     def as_changes(quotes: str, side: str) -> str:
         return f"transform({quotes}, quote -> array('{side}', get(quote, 0), get(quote, 1)))"
 
-    # Snapshots are rare. JSON can spell their type only literally or with a Unicode escape.
-    possible = messages.where(rf"contains(payload, '{feed.SNAPSHOT}') OR contains(payload, r'\u')")
     changes = f"concat({as_changes('bids', 'buy')}, {as_changes('asks', 'sell')}) AS changes"
     return (
-        feed.parse_messages(possible, "bids", "asks")
+        feed.parse_messages(_possibly(messages, feed.SNAPSHOT), "bids", "asks")
         .where(f"msg_type = '{feed.SNAPSHOT}' AND product_id IS NOT NULL")
         .where("bids IS NOT NULL AND asks IS NOT NULL")
         .selectExpr("seq", "product_id", changes, "true AS is_snapshot")

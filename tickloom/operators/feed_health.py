@@ -12,6 +12,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.feed import UPDATE, parse_messages
 from tickloom.plans import ordered
+from tickloom.plans.grouping import look_up
 from tickloom.plans.reuse import stored, with_columns_once
 
 LEVEL2_CHANNEL = "level2"
@@ -142,3 +143,23 @@ def coverage(subscriptions: DataFrame, ticks: DataFrame) -> DataFrame:
             F.expr("max(ts) AS last_ts"),
         )
     )
+
+
+def deliveries(records: DataFrame, joined: DataFrame, received: DataFrame) -> DataFrame:
+    """What a consumer skipped and what it ``received`` of each partition of a topic's ``records``.
+
+    ``joined`` has the offset ``joined_after`` of each partition that it did not read from the start.
+    """
+    skipped = (
+        look_up(records.select("partition_id", "record_offset"), joined, ["partition_id"], "left")
+        .groupBy("partition_id", "joined_after")
+        .agg(F.expr("count(DISTINCT IF(record_offset <= joined_after, record_offset, NULL))"))
+        .toDF("partition_id", "joined_after", "n_skipped")
+    )
+    delivered = received.groupBy("partition_id").agg(
+        F.expr("count(*) AS n_received"),
+        F.expr("sum(length(record_value)) AS n_bytes"),
+        F.expr("min(record_offset) AS first_offset"),
+        F.expr("max(record_offset) AS last_offset"),
+    )
+    return skipped.join(delivered, "partition_id", "left").fillna(0, ["n_received", "n_bytes"])

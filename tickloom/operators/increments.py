@@ -4,7 +4,7 @@ These are plain batch transformations, so a busy category spreads over the clust
 micro-batch. With no state they compute the same thing for a whole table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import period_start
@@ -20,14 +20,44 @@ STATE_THEN_ARRIVAL = ["seq", "place"]
 TICK_CONTENT = ["product_id", "side", "price", "level_size", "ts"]
 
 
-def first_arrivals(ticks: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """The first of each set of ticks with equal content, unless that was ``seen`` before."""
-    firsts = ticks.groupBy(*TICK_CONTENT).agg(F.expr("min(seq) AS seq"))
-    firsts = firsts.select("seq", *TICK_CONTENT)
-    if seen is None:
-        return firsts
-    same = " AND ".join(f"new.{column} <=> seen.{column}" for column in TICK_CONTENT)
-    return firsts.alias("new").join(seen.alias("seen"), F.expr(same), "left_anti")
+def with_lateness(ticks: DataFrame, open_minutes: DataFrame | None, wait: int) -> DataFrame:
+    """The timed ticks; ``reason`` is set if an earlier tick had closed their minute."""
+    rows = timed_ticks(ticks)
+    scanned = ordered.scan(rows, [], ["seq"], prior_ts=ordered.before("max", "ts"))
+    late = _closes(F.greatest("prior_ts", _newest_ts(open_minutes)), period_start("ts", 1), wait)
+    return scanned.withColumn("reason", F.when(late, "minute_closed"))
+
+
+def minute_totals(ticks: DataFrame, open_minutes: DataFrame | None) -> DataFrame:
+    """Count, extreme prices and newest time per category and minute, on top of the open ones."""
+    parts = ticks.select(
+        "category",
+        period_start("ts", 1).alias("minute_start"),
+        *map(F.expr, ("1L n_ticks", "price low_price", "price high_price", "ts newest_ts")),
+    )
+    if open_minutes is not None:
+        parts = parts.unionByName(open_minutes)
+    return parts.groupBy("category", "minute_start").agg(
+        F.expr("sum(n_ticks) AS n_ticks"),
+        F.expr("min(low_price) AS low_price"),
+        F.expr("max(high_price) AS high_price"),
+        F.expr("max(newest_ts) AS newest_ts"),
+    )
+
+
+def split_closed(minutes: DataFrame, wait: int) -> tuple[DataFrame, DataFrame]:
+    """The minutes that the newest tick has closed, and the others, among which that tick lies."""
+    closed = _closes(_newest_ts(minutes), F.col("minute_start"), wait)
+    return minutes.where(closed).drop("newest_ts"), minutes.where(~closed)
+
+
+def _closes(time: Column, minute_start: Column, wait: int) -> Column:
+    return time >= minute_start + F.expr(f"INTERVAL {wait + 1} MINUTES")
+
+
+def _newest_ts(minutes: DataFrame | None) -> Column:
+    newest = None if minutes is None else minutes.selectExpr("string(max(newest_ts))").first()[0]
+    return F.lit(newest).cast("timestamp_ntz")
 
 
 def price_spikes(

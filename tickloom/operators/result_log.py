@@ -112,6 +112,26 @@ def run_summary(log: DataFrame, records: int | None = None) -> DataFrame:
     )
 
 
+def final_lines(lines: DataFrame) -> DataFrame:
+    """For each run mode and category of one run's logs: its last values, lines and clock range.
+
+    The lines must be the library's own. Their fields are taken by position, whatever their time.
+    """
+    prices = "transform(slice(f, 5, size(f) - 6), price -> double(btrim(price, '()')))"
+    return (
+        lines.selectExpr("run_mode", "split(substr(line, 2, length(line) - 2), ',') AS f")
+        .groupBy("run_mode", F.expr("f[0] AS category"))
+        .agg(
+            F.expr("max(bigint(f[3])) AS idx"),
+            F.expr("max_by(double(f[1]), bigint(f[3])) AS mean_price"),
+            F.expr(f"max_by({average_of(prices)}, bigint(f[3])) AS moving_average"),
+            F.expr("count(*) AS n_logged"),
+            F.expr("min(double(element_at(f, -1))) AS first_clock"),
+            F.expr("max(double(element_at(f, -1))) AS last_clock"),
+        )
+    )
+
+
 def throughput(log: DataFrame) -> DataFrame:
     """Records per run mode and minute of the processing clock, with their running total."""
     minutes = stored(

@@ -1,8 +1,9 @@
 """Top-n per key and per-key lookups that stay spread out when one key holds most of the rows."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
@@ -30,6 +31,12 @@ def top_rows(
     return first(rows, *keys)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A few rows that the program holds, such as one per topic partition, as part of the plan."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -15,12 +15,14 @@ CLOSES = f"""(
     WHERE price IS NOT NULL)"""
 
 
-def bar_running_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_running_mean_stream(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Stream the bar files and emit one running mean of the close over all of them.
 
-    One row per line whose second field is a number. Headers and other lines go to quarantine.
+    One row per line whose second field is a number. Headers and other lines go to quarantine. With
+    ``echo`` every row is also printed.
     """
-    return series_table(Replay(spark, data_dir, "bar_lines").through(start_bar_mean)).read()
+    job = Replay(spark, data_dir, "bar_lines").through(start_bar_mean, echo=echo)
+    return series_table(job).read()
 
 
 BAR_RUNNING_MEAN_STREAM_SQL = f"""

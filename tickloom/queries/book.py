@@ -71,13 +71,17 @@ HAVING level_size > 0"""
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each snapshot against the book built from the messages before it, to find losses.
 
-    One row per snapshot. A product's first is compared with a book that began empty.
+    One row per snapshot of ``book_messages``. A product's first has no book before it and no counts.
     """
-    return feed_books.reconcile_snapshots(read_for_parsing(spark, data_dir, "feed_messages"))
+    return feed_books.reconcile_snapshots(read_for_parsing(spark, data_dir, "book_messages"))
 
 
 SNAPSHOT_RECONCILIATION_SQL = f"""
-WITH snapshots AS (SELECT seq AS snapshot_seq, product_id FROM {SNAPSHOTS}),
+WITH feed_messages AS (FROM book_messages),
+snapshots AS (
+    SELECT seq AS snapshot_seq, product_id,
+           lag(seq) OVER (PARTITION BY product_id ORDER BY seq) AS previous_snapshot_seq
+    FROM {SNAPSHOTS}),
 entries AS {ENTRIES},
 in_snapshot AS (
     SELECT seq AS snapshot_seq, side, price, last(size ORDER BY pos) AS listed
@@ -89,15 +93,48 @@ in_book AS (
     FROM entries
     ASOF JOIN snapshots ON entries.product_id = snapshots.product_id AND seq < snapshot_seq
     GROUP BY 1, 2, 3
-    HAVING built > 0)
-SELECT snapshot_seq, product_id, count(*) FILTER (listed = built) AS n_agreed,
-       count(*) FILTER (listed != built) AS n_resized,
-       count(listed) FILTER (built IS NULL) AS n_missed,
-       count(built) FILTER (listed IS NULL) AS n_stale
-FROM snapshots
-LEFT JOIN (FROM in_snapshot FULL JOIN in_book USING (snapshot_seq, side, price))
-    USING (snapshot_seq)
-GROUP BY 1, 2"""
+    HAVING built > 0),
+compared AS (
+    SELECT snapshot_seq, count(*) FILTER (listed = built) AS n_agreed,
+           count(*) FILTER (listed != built) AS n_resized,
+           count(listed) FILTER (built IS NULL) AS n_missed,
+           count(built) FILTER (listed IS NULL) AS n_stale
+    FROM snapshots
+    LEFT JOIN (FROM in_snapshot FULL JOIN in_book USING (snapshot_seq, side, price))
+        USING (snapshot_seq)
+    WHERE previous_snapshot_seq IS NOT NULL
+    GROUP BY 1)
+SELECT * FROM snapshots LEFT JOIN compared USING (snapshot_seq)"""
+
+
+def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each traded price beside the best bid and ask that stood when it arrived.
+
+    One row per ticker message of ``book_messages``. The book is taken as it is, even if crossed,
+    and an empty side gives null. This is the basis for telling buys from sells and for slippage.
+    """
+    return feed_books.quoted_trades(read_for_parsing(spark, data_dir, "book_messages"))
+
+
+TRADES_WITH_QUOTES_SQL = f"""
+WITH feed_messages AS (FROM book_messages),
+trades AS (
+    SELECT seq, product_id, {number("price")} AS trade_price
+    FROM (SELECT *, {json_text("message", "$.price")} AS price FROM {MESSAGES})
+    WHERE msg_type = 'ticker' AND product_id IS NOT NULL AND trade_price IS NOT NULL),
+stays AS (
+    SELECT entry.product_id, side, price, size, entry.seq AS since,
+           least(reset.seq, lead(entry.seq) OVER w, 9223372036854775807) AS until
+    FROM {ENTRIES} AS entry
+    ASOF LEFT JOIN {SNAPSHOTS} AS reset
+        ON entry.product_id = reset.product_id AND entry.seq < reset.seq
+    WINDOW w AS (PARTITION BY entry.product_id, side, price ORDER BY entry.seq, pos))
+SELECT seq, trades.product_id, trade_price, max(price) FILTER (side = 'buy') AS best_bid,
+       min(price) FILTER (side = 'sell') AS best_ask
+FROM trades
+LEFT JOIN (FROM stays WHERE size > 0) AS stay
+    ON stay.product_id = trades.product_id AND since < seq AND seq < until
+GROUP BY 1, 2, 3"""
 
 
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:

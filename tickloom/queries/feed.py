@@ -11,10 +11,10 @@ from tickloom.operators.series import SERIES_COLUMNS
 from tickloom.plans.reuse import stored
 from tickloom.queries.shared_sql import CHANGES, MESSAGES, UPDATES, logged_series, number, timestamp
 from tickloom.sources.tables import read_for_parsing, read_table
-from tickloom.sources.text_files import number_lines, read_lines
+from tickloom.sources.text_files import read_lines
 from tickloom.sources.topics import FolderTopic
 from tickloom.storage import scratch_folder
-from tickloom.streaming.ingest import landed_lines, start_ingest
+from tickloom.streaming.ingest import start_ingest, traced_lines
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import Replay
 
@@ -22,10 +22,11 @@ from tickloom.streaming.replay import Replay
 def feed_to_tick_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a folder of tick files, one line per price change.
 
-    Returns each written ``line`` with the ``seq`` of its message and its ``pos`` in it. Numbers are
-    passed on unchecked; a message with a malformed change is quarantined whole.
+    Returns each ``line`` of the files with the ``seq`` of its message and its ``pos`` in it. Numbers
+    are passed on unchecked; a message with a malformed change is quarantined whole.
     """
-    return landed_lines(_land_tick_files(spark, data_dir)).read()
+    job = _land_tick_files(spark, data_dir, traced=True)
+    return traced_lines(job, job.folder / "ticks")
 
 
 FEED_TO_TICK_FILE_SQL = f"SELECT seq, pos, line FROM {CHANGES}"
@@ -41,7 +42,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay(spark, data_dir, "feed_messages").through(
         lambda messages, job: start_ingest(messages, job, "topic", topic)
     )
-    return topic.records.read().select("seq", "pos", "record_value")
+    return topic.read().select("seq", "pos", "record_value")
 
 
 FEED_TO_TOPIC_SQL = f"SELECT seq, pos, encode(line) AS record_value FROM {CHANGES}"
@@ -63,7 +64,7 @@ def feed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the whole offline route, with nothing but plain text between its two jobs.
     """
     job = _land_tick_files(spark, data_dir)
-    lines = number_lines(read_lines(spark, (job.folder / "ticks").path))
+    lines = read_lines(spark, (job.folder / "ticks").path)
     snapshot = log_snapshot(lines, job.folder / "results", job.folder / "line_quarantine")
     return snapshot.select("category", "tick_time", *SERIES_COLUMNS)
 
@@ -220,9 +221,9 @@ FULL JOIN (SELECT product_id, count(*) AS n, max(ts) AS last_ts
            FROM ticks WHERE product_id IS NOT NULL GROUP BY 1) USING (product_id)"""
 
 
-def _land_tick_files(spark: SparkSession, data_dir: str) -> StreamJob:
+def _land_tick_files(spark: SparkSession, data_dir: str, traced: bool = False) -> StreamJob:
     return Replay(spark, data_dir, "feed_messages").through(
-        lambda messages, job: start_ingest(messages, job, "file", job.folder / "ticks")
+        lambda stream, job: start_ingest(stream, job, "file", job.folder / "ticks", traced=traced)
     )
 
 

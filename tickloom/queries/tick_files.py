@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.jobs.loading import load_ticks
+from tickloom.jobs.run_modes import compare_run_modes
 from tickloom.jobs.series import log_snapshot
 from tickloom.operators.series import SERIES_COLUMNS
 from tickloom.operators.tick_lines import line_counts
@@ -16,14 +17,14 @@ from tickloom.streaming.replay import Replay
 from tickloom.streaming.series import series_table, start_file_series
 
 
-def tick_file_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_file_snapshot(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Log each category's final count, mean, trailing prices and moving average.
 
     A line counts if it has six fields or more, a product, a side and a price; the rest go to
     quarantine. ``tick_time`` is the text of the last line to arrive, not the latest time.
     """
-    folder = scratch_folder(spark, "snapshot")
-    snapshot = log_snapshot(_lines(spark, data_dir), folder / "results", folder / "quarantine")
+    lines, folder = _lines(spark, data_dir), scratch_folder(spark, "snapshot")
+    snapshot = log_snapshot(lines, folder / "results", folder / "quarantine", echo=echo)
     return snapshot.select("category", "tick_time", *SERIES_COLUMNS)
 
 
@@ -33,13 +34,13 @@ FROM {logged_series(LINE_TICKS, "line_id")}
 QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 
 
-def tick_file_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_file_series_stream(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Stream the tick files and emit the series, one row per line.
 
-    The rows are also stamped with a clock, logged and printed. A category's last row equals its row
-    in ``tick_file_snapshot``.
+    The rows are also stamped with a clock, logged and, with ``echo``, printed. A category's last row
+    equals its row in ``tick_file_snapshot``.
     """
-    job = Replay(spark, data_dir, "tick_lines").through(_start_series)
+    job = Replay(spark, data_dir, "tick_lines").through(_start_series, echo=echo)
     return series_table(job).read().select("line_id", "category", "tick_time", *SERIES_COLUMNS)
 
 
@@ -55,8 +56,31 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     for sizing a cluster against the feed's rate.
     """
     replay = Replay(spark, data_dir, "tick_lines", least_batches=3)
-    job = StreamJob(scratch_folder(spark, "stream"))
-    return run_metrics(spark, replay.runs(_start_series, job))
+    job = StreamJob(scratch_folder(spark, "stream"), echo=False)
+    return run_metrics(spark, lambda: replay.runs(_start_series, job))
+
+
+def run_mode_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the tick files in batch, as a stream and through the topic, and compare the three logs.
+
+    One row per run mode and category: where it ends, how many lines it logged, and what a record
+    cost in that mode. The topic's consumer is stricter, so its counts can be lower.
+    """
+    return compare_run_modes(data_dir, scratch_folder(spark, "modes"))
+
+
+# The result without its measured times.
+RUN_MODE_RESULTS_SQL = f"""
+WITH lenient AS {logged_series(LINE_TICKS, "line_id")},
+six_sound_fields AS (
+    SELECT * FROM {LINE_TICKS} JOIN tick_lines USING (line_id)
+    WHERE len(string_split(line, ',')) = 6 AND {number("split_part(line, ',', 5)")} IS NOT NULL)
+SELECT run_mode, category, idx, mean_price, moving_average,
+       if(run_mode = 'batch', 1, idx) AS n_logged
+FROM (SELECT *, unnest(['batch', 'file']) AS run_mode FROM lenient
+      UNION ALL BY NAME
+      SELECT *, 'kafka' AS run_mode FROM {logged_series("six_sound_fields", "line_id")})
+QUALIFY idx = max(idx) OVER (PARTITION BY run_mode, category)"""
 
 
 def tick_file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,10 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each minute's totals once and for good, after waiting ten minutes for late ticks.
 
     This suits consumers that cannot take revisions. A minute is closed once any tick is ten minutes
-    past its end; ticks that come after that may be dropped, and open minutes give no row.
+    past its end; ticks that come after that are quarantined, and open minutes give no row.
     """
-    job = Replay(spark, data_dir, "ticks").through(aggregates.start_closed_minutes)
-    return aggregates.minute_table(job).read()
+    job = Replay(spark, data_dir, "ticks").through(tick_state.start_closed_minutes)
+    return tick_state.minute_table(job).read()
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticks are copies if product, side, price, size and time agree, nulls included, however far apart
     they arrive. Nothing else is filtered.
     """
-    job = Replay(spark, data_dir, "ticks").through(tick_state.start_replay_filter)
-    return tick_state.kept_table(job).read().drop("tick_date")
+    job = Replay(spark, data_dir, "ticks").through(aggregates.start_replay_filter)
+    return aggregates.kept_table(job).read()
 
 
 STREAM_DROP_REPLAYS_SQL = """

@@ -1,19 +1,27 @@
 """The tick topic: its series, alone or behind a live ingest or a backfill, its dump and audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
-from tickloom.operators.feed_health import offset_audit
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.operators.feed_health import deliveries, offset_audit
 from tickloom.operators.series import SERIES_COLUMNS
 from tickloom.operators.tick_lines import decode_records
+from tickloom.plans.grouping import look_up
 from tickloom.queries.shared_sql import CHANGES, LINE_TICKS, logged_series, number
 from tickloom.sources.tables import read_for_parsing, read_table
 from tickloom.sources.topics import RECORD_ID, FolderTopic
 from tickloom.storage import scratch_folder
 from tickloom.streaming import series
-from tickloom.streaming.ingest import POLL_SECONDS, read_dump, start_dump
+from tickloom.streaming.ingest import POLL_SECONDS, read_dump, start_dump, start_ingest
+from tickloom.streaming.job import StreamJob
 from tickloom.streaming.live import LiveSeries
 from tickloom.streaming.replay import Replay
 
+# The middle of a standard two-day capture.
+MIDWAY = "2024-03-10 12:00:00"
+
 RECORDS = """(
     SELECT *, try(decode(record_value)) AS value_text
     FROM (SELECT DISTINCT partition_id, record_offset, appended_at, record_value
@@ -33,14 +41,15 @@ CHANGE_TICKS = f"""(
       AND {number("size")} IS NOT NULL)"""
 
 
-def topic_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_series_stream(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Consume the topic from its start and emit the series, one row per record.
 
     Records are taken by broker time, then partition, then offset. A redelivered record counts once,
     and one that does not fit the six-field schema is quarantined.
     """
     job = Replay(spark, data_dir, "topic_records").through(
-        lambda records, job: series.start_topic_series(records, job, job.folder / "results")
+        lambda records, job: series.start_topic_series(records, job, job.folder / "results"),
+        echo=echo,
     )
     rows = series.series_table(job).read()
     return rows.select(*RECORD_ID, "category", "tick_time", *SERIES_COLUMNS)
@@ -51,14 +60,14 @@ SELECT partition_id, record_offset, category, tick_time, idx, mean_price, compon
 FROM {logged_series(RECORD_TICKS, "appended_at, partition_id, record_offset")}"""
 
 
-def live_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_feed_series(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Run ingest and analysis side by side: from the raw feed through the topic to the series.
 
     One row per usable change, under the ``seq`` and ``pos`` that it had in the feed.
     """
     feed, folder = Replay(spark, data_dir, "feed_messages"), scratch_folder(spark, "live")
     topic, results = FolderTopic(folder / "topic"), folder / "results"
-    with LiveSeries(feed.stream, topic, folder, results, poll_seconds=0.1) as live:
+    with LiveSeries(feed.stream, topic, folder, results, poll_seconds=0.1, echo=echo) as live:
         for _ in feed.deliveries():
             live.catch_up()
     return live.series.read().select("seq", "pos", "category", "tick_time", *SERIES_COLUMNS)
@@ -69,6 +78,51 @@ SELECT seq, pos, category, tick_time, idx, mean_price, components, moving_averag
 FROM {logged_series(CHANGE_TICKS, "seq, pos")}"""
 
 
+def producer_handover(spark: SparkSession, data_dir: str, handover: str = MIDWAY) -> DataFrame:
+    """Replace the feed's producer with a fresh one on the same topic, while one consumer counts on.
+
+    The first publishes the messages received before ``handover``. The second shares nothing with it
+    and publishes the rest. One row per producer and category: how many ticks it brought, and where
+    the series stood at its last.
+    """
+    folder = scratch_folder(spark, "handover")
+    topic = FolderTopic(folder / "topic", batches_per_read=1)
+    consumer = StreamJob(folder / "consumer", echo=False)
+
+    def produce_and_consume(share: Column) -> int:
+        producer = Replay(spark, data_dir, "feed_messages").through(
+            lambda messages, job: start_ingest(messages.where(share), job, "topic", topic)
+        )
+        records = topic.stream(consumer.folder)
+        consumer.drain(series.start_topic_series(records, consumer, folder / "results"))
+        return producer.producer_id()
+
+    early = F.col("received_at") < F.lit(handover).cast("timestamp_ntz")
+    producers = F.lit([produce_and_consume(early), produce_and_consume(~early)])
+    producer_no = F.array_position(producers, F.col("producer")).cast("int")
+    return (
+        series.series_table(consumer)
+        .read()
+        .groupBy(producer_no.alias("producer_no"), "category")
+        .agg(
+            F.expr("count(*) AS n_new"),
+            F.expr("max(idx) AS idx"),
+            F.expr("max_by(mean_price, idx) AS mean_price"),
+            F.expr("max_by(moving_average, idx) AS moving_average"),
+        )
+    )
+
+
+PRODUCER_HANDOVER_SQL = f"""
+WITH published AS (
+    SELECT *, if(received_at < '{MIDWAY}', 1, 2) AS producer_no
+    FROM {CHANGE_TICKS} JOIN feed_messages USING (seq))
+SELECT producer_no, category, count(*) OVER own AS n_new, idx, mean_price, moving_average
+FROM {logged_series("published", "producer_no, seq, pos")}
+WINDOW own AS (PARTITION BY producer_no, category)
+QUALIFY idx = max(idx) OVER own"""
+
+
 def backfill_then_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each category's state from the tick files, then carry it on from the topic.
 
@@ -106,6 +160,46 @@ def topic_raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_RAW_DUMP_SQL = f"SELECT * FROM {RECORDS}"
 
 
+def topic_tail_from_end(
+    spark: SparkSession,
+    data_dir: str,
+    join_time: str = MIDWAY,
+    start: str = "latest",
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Join a topic at its end, dump what comes after, and report what each partition delivered.
+
+    The topic first holds each partition up to its last record from before ``join_time``. A consumer
+    with the reader ``properties`` joins and stops; the other records arrive, and it resumes.
+    """
+    folder = scratch_folder(spark, "tail")
+    topic = FolderTopic(folder / "topic", start, properties or {})
+    consumer, dump = StreamJob(folder / "consumer"), folder / "dump"
+
+    records = read_table(spark, data_dir, "topic_records")
+    early = records.where(F.col("appended_at") < F.lit(join_time).cast("timestamp_ntz"))
+    ends = early.groupBy("partition_id").agg(F.expr("max(record_offset) AS end"))
+    marked = look_up(records, ends, ["partition_id"], "left")
+    present = F.expr("(record_offset <= end) IS TRUE")
+    for batch_id, arriving in enumerate((present, ~present)):
+        topic.append(0, batch_id, marked.where(arriving).drop("end"))
+        consumer.drain(start_dump(topic.stream(consumer.folder), consumer, dump))
+    return deliveries(topic.read(), topic.joined_after(consumer.folder), read_dump(dump))
+
+
+TOPIC_TAIL_FROM_END_SQL = f"""
+SELECT partition_id, joined_after, count(*) FILTER (skipped) AS n_skipped,
+       count(*) FILTER (NOT skipped) AS n_received,
+       coalesce(sum(octet_length(record_value)) FILTER (NOT skipped), 0)::BIGINT AS n_bytes,
+       min(record_offset) FILTER (NOT skipped) AS first_offset,
+       max(record_offset) FILTER (NOT skipped) AS last_offset
+FROM (SELECT *, coalesce(record_offset <= joined_after, false) AS skipped
+      FROM (SELECT *, max(record_offset) FILTER (appended_at < '{MIDWAY}')
+                      OVER (PARTITION BY partition_id) AS joined_after
+            FROM {RECORDS}))
+GROUP BY 1, 2"""
+
+
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, once each, the records that the series cannot use, with the reason why."""
     decoded = decode_records(read_for_parsing(spark, data_dir, "topic_records"))

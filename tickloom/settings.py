@@ -54,6 +54,3 @@ REPLAY_BYTES = Setting("spark.tickloom.replayBytesPerCore", 64 * 2**20)
 
 # Batches of changes that an upsert table gathers before it folds them into one copy.
 COMPACT_EVERY = Setting("spark.tickloom.compactEvery", 16)
-
-# Rows that a job prints of each result or micro-batch; 0 prints none and -1 all.
-PRINT_ROWS = Setting("spark.tickloom.printRows", 20)

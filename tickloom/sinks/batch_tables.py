@@ -67,8 +67,8 @@ class TextLog(BatchFolders):
 class Tally(BatchFolders):
     """A few values that each batch hands to the next."""
 
-    def before(self, batch_id: int, **initial: object) -> dict:
-        """The values that were last recorded ahead of a batch, or else the ``initial`` ones."""
+    def before(self, batch_id: int | None, **initial: object) -> dict:
+        """The values last recorded ahead of a batch, or at all; or else the ``initial`` ones."""
         earlier = self.batch_ids(before=batch_id)
         return json.loads(self.of(earlier[-1]).read_note("tally.json")) if earlier else initial
 
@@ -91,6 +91,11 @@ class AppendTable(BatchFolders):
         self.publish(batch_id, lambda draft: writer.parquet(draft.path))
         return self._reader().parquet(self.of(batch_id).path)
 
+    def append_if_any(self, batch_id: int, rows: DataFrame) -> None:
+        """Like ``append``, but leave no folder for a batch without rows."""
+        if rows.count():
+            self.append(batch_id, rows)
+
     def read(self) -> DataFrame:
         return self._reader().parquet(self.folder.path).drop(BATCH)
 

@@ -1,23 +1,14 @@
-"""Print results."""
+"""Print results. A printout is always whole; jobs that also store their rows can turn it off."""
 
 from pyspark.sql import DataFrame
 
-from tickloom import settings
 from tickloom.sinks.files import as_tuple_lines
 
 
 def print_lines(lines: DataFrame) -> None:
-    """Print the only column of ``lines``, up to the session's limit, and say if there is more.
-
-    A console is for looking: stored outputs are always whole. With no limit, rows are fetched one
-    partition at a time.
-    """
-    limit = settings.PRINT_ROWS.get(lines.sparkSession)
-    if limit == 0:
-        return
-    rows = lines.toLocalIterator() if limit < 0 else lines.take(limit + 1)
-    for shown, (line,) in enumerate(rows):
-        print(f"... only the first {limit} rows are shown" if shown == limit else line)
+    """Print the only column of every row. The rows are fetched partition by partition."""
+    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
+        print(line)
 
 
 def print_table(rows: DataFrame) -> None:

@@ -58,6 +58,8 @@ def append_new_lines(
         scope = [*partition_by, "file_name"]
         known = look_up(table(), rows.select(*scope).distinct(), scope, "left_semi")
         missing = rows.join(known, LINE_IDENTITY, "left_anti")
+    if partition_by:
+        missing = missing.hint("rebalance", *partition_by)
     missing.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
     return table()
 

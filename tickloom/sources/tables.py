@@ -5,6 +5,8 @@
     ``level_size`` is the level's new total, and 0 removes it. All but ``seq`` may be null.
 ``feed_messages``
     The raw feed, one frame per row, in order of ``seq``, with the recorder's clock.
+``book_messages``
+    A feed of the same form in which books are sent whole again and again, with traded prices.
 ``topic_records``
     The tick topic as a consumer gets it. A redelivered record is an identical row.
 ``tick_lines``, ``result_lines``, ``bar_lines``, ``text_lines``
@@ -27,6 +29,7 @@ SCHEMAS = {
         "level_size double, ts timestamp_ntz"
     ),
     "feed_messages": "seq bigint, received_at timestamp_ntz, payload string",
+    "book_messages": "seq bigint, received_at timestamp_ntz, payload string",
     "tick_lines": "line_id bigint, file_name string, line string",
     "topic_records": (
         "partition_id bigint, record_offset bigint, appended_at timestamp_ntz, record_value binary"

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.plans import ordered
 from tickloom.plans.grouping import look_up
 from tickloom.plans.reuse import stored
+from tickloom.sources.arriving import Portions, Stream, arriving_files, arriving_paths
 from tickloom.storage import Folder
 
 RAW_LINE = ["line_id", "file_name", "line"]
@@ -29,15 +29,23 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(*COLUMNS)
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes the new files below a path as they appear: all, or the oldest few."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Stream:
+    """``read_lines`` as a stream. With or without a limit, pending files are taken by path."""
+    if files_per_batch is None:
+        return arriving_files(spark).text(path).selectExpr(*COLUMNS)
+    paths = arriving_paths(spark, path)
+    return Portions(paths, lambda portion: read_lines(spark, portion), files_per_batch)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream."""
-    return arriving_files(spark, files_per_batch).text(path).selectExpr(*COLUMNS)
+def in_reading_order(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines with a ``line_id``, and the columns that sort them into reading order.
+
+    Unlike ``number_lines`` this costs nothing, but the ids of text files only rise within a split.
+    Recorded tables bring their own.
+    """
+    if "line_id" in lines.columns:
+        return lines, ["line_id"]
+    return lines.withColumn("line_id", F.monotonically_increasing_id()), [*SPLIT, "line_id"]
 
 
 def lines_from(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
@@ -60,12 +68,16 @@ def number_lines(lines: DataFrame, lines_so_far: int = 0, per_file: bool = False
     )
 
 
-def read_result_logs(results: Folder, modes: Sequence[str]) -> DataFrame:
-    """The finished files of ``<results>/<mode>/<bucket>/<file>``, for those ``modes`` that ran."""
+def read_result_logs(results: Folder, modes: Sequence[str], numbered: bool = False) -> DataFrame:
+    """The finished files of ``<results>/<mode>/<bucket>/<file>``, for those ``modes`` that ran.
+
+    ``line_id`` tells the lines apart. It is their position only if they are to be ``numbered``.
+    """
     paths = [(results / mode).path for mode in modes if (results / mode).exists()]
     if not paths:
         raise FileNotFoundError(f"{results.path} holds no results of {' or '.join(modes)} runs")
-    return number_lines(read_lines(results.spark, paths)).selectExpr(
+    lines = read_lines(results.spark, paths)
+    return (number_lines(lines) if numbered else in_reading_order(lines)[0]).selectExpr(
         "line_id",
         "split_part(file_name, '/', -3) AS run_mode",
         "split_part(file_name, '/', -2) AS bucket_dir",

@@ -1,62 +1,123 @@
 """The tick topic, on Kafka or in a folder that stands in for it.
 
 Records have no key, so a category's ticks are spread over all partitions. To keep arrival order
-recoverable, each record that this library publishes is stamped with the ``seq`` of its message and
-its ``pos`` in it. Records of other producers have null stamps and go by the broker's clock.
+recoverable, each record that this library publishes is stamped with its ``producer``, the ``seq`` of
+its message and its ``pos`` in it. A producer that began later has a greater number. Records of
+other software have null stamps and go by the broker's clock.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_epoch_micros
-from tickloom.sinks.batch_tables import AppendTable
+from tickloom.plans.grouping import literal_rows
+from tickloom.sinks.batch_tables import OPENING_BATCH, BatchFolders, Tally
+from tickloom.sources.arriving import Portions, Stream, arriving_files, arriving_paths
 from tickloom.sources.tables import SCHEMAS
 from tickloom.storage import Folder
 
 DEFAULT_TOPIC = "ticks"
+STARTS = ("earliest", "latest")
 
-RECORD_SCHEMA = f"{SCHEMAS['topic_records']}, seq bigint, pos int"
+STAMP = {"producer": "bigint", "seq": "bigint", "pos": "int"}
+RECORD_SCHEMA = ", ".join([SCHEMAS["topic_records"], *map(" ".join, STAMP.items())])
 RECORD_ID = ["partition_id", "record_offset"]
-RECORD_ORDER = ["seq", "pos", "appended_at", *RECORD_ID]
+RECORD_ORDER = [*STAMP, "appended_at", *RECORD_ID]
 
 # The low bits of monotonically_increasing_id, which count the rows of one task.
 ROWS_PER_TASK = 2**33
 
 
 def with_stamps(records: DataFrame) -> DataFrame:
-    """Give records that were captured without stamps the null ones."""
-    if "seq" in records.columns:
-        return records
-    return records.selectExpr("*", "bigint(NULL) AS seq", "int(NULL) AS pos")
+    """Give null stamps to records that were captured without."""
+    missing = (name for name in STAMP if name not in records.columns)
+    return records.selectExpr("*", *(f"{STAMP[name]}(NULL) AS {name}" for name in missing))
 
 
+def _check_start(start: str) -> None:
+    if start not in STARTS:
+        raise ValueError(f"a consumer starts at {' or '.join(STARTS)}, not at {start!r}")
+
+
+@dataclass(frozen=True)
 class FolderTopic:
-    """A topic as Parquet files, for one producer. Offsets rise, with gaps between batches."""
+    """A topic as Parquet files. Offsets rise from batch to batch, with gaps.
+
+    ``options`` go to the file reader as they are. With ``batches_per_read``, a micro-batch of a
+    consumer holds at most that many published batches.
+    """
+
+    folder: Folder
+    start: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
+    batches_per_read: int | None = None
 
-    def __init__(self, folder: Folder):
-        self.records = AppendTable(folder)
+    def __post_init__(self):
+        _check_start(self.start)
 
-    def publish(self, batch_id: int, lines: DataFrame) -> None:
+    def publish(self, producer: int, batch_id: int, lines: DataFrame) -> None:
         """Publish rows of ``seq``, ``pos`` and ``line``; each task feeds one partition."""
         in_task = f"pmod(monotonically_increasing_id(), {ROWS_PER_TASK})"
         records = lines.select(
             F.expr("bigint(spark_partition_id()) AS partition_id"),
-            F.expr(f"{batch_id * ROWS_PER_TASK}L + {in_task} AS record_offset"),
+            F.expr(f"{self.folder.count() * ROWS_PER_TASK}L + {in_task} AS record_offset"),
             from_epoch_micros(F.expr("unix_micros(current_timestamp())")).alias("appended_at"),
             F.expr("binary(line) AS record_value"),
+            F.expr(f"{producer}L AS producer"),
             "seq",
             "pos",
         )
-        self.records.append(batch_id, records)
+        self.append(producer, batch_id, records)
+
+    def append(self, producer: int, batch_id: int, records: DataFrame) -> None:
+        """Add records as they are, unless this producer has added that batch already."""
+        batches = BatchFolders(self.folder, prefix=f"producer-{producer:019d}-")
+        batches.publish(batch_id, lambda draft: records.write.parquet(draft.path))
+
+    def read(self) -> DataFrame:
+        """The records that the topic holds now."""
+        self.folder.create()
+        return self._read([self.folder.path])
+
+    def stream(self, consumer: Folder) -> Stream:
+        """The records from ``start`` on, for the job whose work folder is ``consumer``."""
+        spark, path = self.folder.spark, self.folder.path
+        self.folder.create()
+        if self.batches_per_read:
+            batches = arriving_paths(spark, path).select(F.regexp_replace("path", "/[^/]*$", ""))
+            records = Portions(batches, self._read, self.batches_per_read)
+        else:
+            reader = arriving_files(spark).options(**self.options)
+            records = reader.schema(RECORD_SCHEMA).parquet(path)
+        if not self._joined_after(consumer):
+            return records
+        ends = F.broadcast(self.joined_after(consumer))
+        unseen = "joined_after IS NULL OR record_offset > joined_after"
+        return records.transform(
+            lambda rows: rows.join(ends, "partition_id", "left").where(unseen).drop("joined_after")
+        )
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All records, from the earliest."""
-        self.records.folder.create()
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        return reader.parquet(self.records.folder.path, recursiveFileLookup=True)
+    def joined_after(self, consumer: Folder) -> DataFrame:
+        """For each ``partition_id``, the last offset that the consumer skipped when it first came."""
+        schema = "partition_id bigint, joined_after bigint"
+        return literal_rows(self.folder.spark, self._joined_after(consumer), schema)
+
+    def _joined_after(self, consumer: Folder) -> list[dict]:
+        saved = Tally(consumer / "joined")
+        if not saved.batch_ids():
+            ends = []
+            if self.start == "latest":
+                last = F.max("record_offset").alias("joined_after")
+                ends = self.read().groupBy("partition_id").agg(last).collect()
+            saved.record(OPENING_BATCH, ends=[end.asDict() for end in ends])
+        return saved.before(0)["ends"]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.options(**self.options).schema(RECORD_SCHEMA)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -65,7 +126,6 @@ class KafkaTopic:
 
     To publish, say how many of its ``partitions`` to use; each is written by a task of its own.
     ``options`` go to the connector as they are: security settings, or ``maxOffsetsPerTrigger``.
-    A topic takes one ingest job. A second would stamp from 1 again, and be taken for a repeat.
     """
 
     servers: str
@@ -74,13 +134,16 @@ class KafkaTopic:
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, batch_id: int, lines: DataFrame) -> None:
+    def __post_init__(self):
+        _check_start(self.start)
+
+    def publish(self, producer: int, batch_id: int, lines: DataFrame) -> None:
         """Publish at least once; consumers recognise a repeated batch by its stamps."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        self.to_kafka(lines).write.format("kafka").options(**options).save()
+        self.to_kafka(producer, lines).write.format("kafka").options(**options).save()
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records from ``start`` on, which is ``earliest`` or ``latest``."""
+    def stream(self, consumer: Folder) -> DataFrame:
+        """The records from ``start`` on. Spark saves the position in the consumer's checkpoint."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -88,19 +151,20 @@ class KafkaTopic:
             "includeHeaders": "true",
             **self.options,
         }
-        return self.from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return self.from_kafka(consumer.spark.readStream.format("kafka").options(**options).load())
 
-    def to_kafka(self, lines: DataFrame) -> DataFrame:
+    def to_kafka(self, producer: int, lines: DataFrame) -> DataFrame:
         """Rows for the connector. A stamp always goes to the same partition, in rising order."""
         if not self.partitions:
             raise ValueError("publishing to Kafka needs the number of the topic's partitions")
         headers = ", ".join(
-            f"struct('{name}' AS key, binary(string({name})) AS value)" for name in ("seq", "pos")
+            f"struct('{name}' AS key, binary(string({name})) AS value)" for name in STAMP
         )
         return (
             lines.withColumn("partition", F.expr(f"pmod(hash(seq), {self.partitions})"))
             .repartitionById(self.partitions, "partition")
             .sortWithinPartitions("seq", "pos")
+            .withColumn("producer", F.lit(producer))
             .selectExpr("partition", "binary(line) AS value", f"array({headers}) AS headers")
         )
 
@@ -108,17 +172,16 @@ class KafkaTopic:
     def from_kafka(rows: DataFrame) -> DataFrame:
         """The connector's rows as records."""
 
-        def stamp(name: str, kind: str) -> Column:
+        def stamp(name: str) -> Column:
             header = f"get(filter(headers, header -> header.key = '{name}'), 0).value"
-            return F.expr(f"try_cast(string({header}) AS {kind}) AS {name}")
+            return F.expr(f"try_cast(string({header}) AS {STAMP[name]}) AS {name}")
 
         return rows.select(
             F.expr("bigint(partition) AS partition_id"),
             F.expr("offset AS record_offset"),
             from_epoch_micros(F.unix_micros("timestamp")).alias("appended_at"),
             F.expr("value AS record_value"),
-            stamp("seq", "bigint"),
-            stamp("pos", "int"),
+            *map(stamp, STAMP),
         )
 
 

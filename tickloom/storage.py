@@ -47,6 +47,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def count(self) -> int:
+        """The number of the folder's entries."""
+        return len(self._files.listStatus(self._location)) if self.exists() else 0
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._location).getLength()

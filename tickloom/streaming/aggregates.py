@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import epoch_micros, from_epoch_micros
+from tickloom.operators.increments import TICK_CONTENT
 from tickloom.operators.ticks import counted_ticks, timed_ticks
 from tickloom.operators.words import word_counts
 from tickloom.sinks.batch_tables import AppendTable, BatchFolders, UpsertTable
@@ -66,33 +66,30 @@ def start_sliding_means(ticks: DataFrame, job: StreamJob, minutes: int = 5) -> S
     return _keep_current(windows, job, window_table(job))
 
 
-def minute_table(job: StreamJob) -> AppendTable:
-    return job.table("minutes")
+def kept_table(job: StreamJob) -> AppendTable:
+    return job.table("kept")
 
 
-def start_closed_minutes(ticks: DataFrame, job: StreamJob, wait: int = 10) -> StreamingQuery:
-    """Append a minute to ``minute_table``, and forget it, once ticks are ``wait`` minutes on."""
-    # Watermarks need an instant; going through the epoch keeps the session's zone out of it.
-    minutes = (
-        timed_ticks(ticks)
-        .withColumn("instant", F.timestamp_micros(epoch_micros(F.col("ts"))))
-        .withWatermark("instant", f"{wait} minutes")
-        .groupBy("category", F.window("instant", "1 minute"))
-        .agg(
-            F.expr("count(*) AS n_ticks"),
-            F.expr("min(price) AS low_price"),
-            F.expr("max(price) AS high_price"),
-        )
-        .withColumn("minute_start", from_epoch_micros(F.unix_micros("window.start")))
-        .select("category", "minute_start", "n_ticks", "low_price", "high_price")
+def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
+    """Append the first arrival of every tick to ``kept_table``.
+
+    The state store remembers each distinct tick without limit, with the time of the micro-batch that
+    first had it. A batch looks up only its own ticks, so its cost does not grow with the history.
+    """
+    firsts = (
+        ticks.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TICK_CONTENT)
+        .agg(F.expr("min(seq) AS seq"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select("seq", *TICK_CONTENT)
     )
-    table = minute_table(job)
+    table = kept_table(job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _commit_state_if_written(batch, batch_id, table)
         table.append(batch_id, batch)
 
-    return job.start(minutes, handle)
+    return job.start(firsts, handle, "update")
 
 
 def _keep_current(aggregate: DataFrame, job: StreamJob, table: UpsertTable) -> StreamingQuery:

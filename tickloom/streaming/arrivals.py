@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.grouping import look_up, top_rows
+from tickloom.functions.times import epoch_micros
+from tickloom.plans.grouping import literal_rows, top_rows
 from tickloom.sources.text_files import number_lines
 from tickloom.streaming.job import StreamJob
 
@@ -25,37 +26,51 @@ class LineCounter:
 
 
 class Redeliveries:
-    """Recognises topic records that were consumed before, from one row of state per partition.
+    """Recognises topic records that were consumed before, from a mark per partition and producer.
 
-    A partition is read in order, so an old record is one that does not get past the partition's
-    marks: its greatest stamp or, for unstamped records, its greatest offset and broker time.
+    A partition is read in order, and a producer's stamps rise within it. So an old record is one
+    that does not get past its mark: the greatest stamp or, for unstamped records, the greatest
+    offset and broker time. Like a consumer's offsets, the marks are few and are kept in a note.
     """
 
+    _SOURCE = ["partition_id", "source"]
+    _MARK = (
+        "partition_id bigint, source bigint, last_offset bigint, last_micros bigint, "
+        "last_stamp struct<seq: bigint, pos: int>"
+    )
+
     def __init__(self, job: StreamJob):
-        self._marks = job.upsert_table("partition_marks", ["partition_id"])
+        self._spark, self._tally = job.spark, job.tally("marks")
 
     def dropped_from(self, records: DataFrame, batch_id: int) -> DataFrame:
         """The batch without records of earlier batches, and with each of its own only once."""
-        columns = records.columns
-        marks = self._marks.read(before=batch_id)
-        if marks is not None:
-            unstamped = "record_offset <= last_offset AND appended_at <= last_appended_at"
+        fresh = self._with_source(records)
+        if (marks := self._marks_before(batch_id)) is not None:
+            unstamped = "record_offset <= last_offset AND micros <= last_micros"
             old = f"IF(seq IS NULL, {unstamped}, struct(seq, pos) <= last_stamp)"
-            marked = look_up(records, marks, ["partition_id"], "left")
-            records = marked.where(f"({old}) IS NOT TRUE")
-        identity = ["partition_id", F.expr("nvl(seq, record_offset)"), "pos"]
-        return top_rows(records, identity, ["record_offset"], 1, "_copy").select(*columns)
+            fresh = fresh.join(F.broadcast(marks), self._SOURCE, "left").where(f"{old} IS NOT TRUE")
+        identity = [*self._SOURCE, F.expr("nvl(seq, record_offset)"), "pos"]
+        return top_rows(fresh, identity, ["record_offset"], 1, "_copy").select(*records.columns)
 
     def remember(self, records: DataFrame, batch_id: int) -> None:
         """Move the marks past the records of this batch."""
-        marks = records.selectExpr(
-            "partition_id",
+        marks = self._with_source(records).selectExpr(
+            *self._SOURCE,
             "record_offset AS last_offset",
-            "appended_at AS last_appended_at",
+            "micros AS last_micros",
             "struct(seq, pos) AS last_stamp",
         )
-        earlier = self._marks.read(before=batch_id)
-        if earlier is not None:
+        if (earlier := self._marks_before(batch_id)) is not None:
             marks = marks.unionByName(earlier)
-        greatest = (F.expr(f"max({column}) AS {column}") for column in marks.columns[1:])
-        self._marks.upsert(batch_id, marks.groupBy("partition_id").agg(*greatest))
+        greatest = (F.expr(f"max({column}) AS {column}") for column in marks.columns[2:])
+        moved = marks.groupBy(*self._SOURCE).agg(*greatest).collect()
+        self._tally.record(batch_id, marks=[mark.asDict(recursive=True) for mark in moved])
+
+    def _marks_before(self, batch_id: int) -> DataFrame | None:
+        marks = self._tally.before(batch_id, marks=[])["marks"]
+        return literal_rows(self._spark, marks, self._MARK) if marks else None
+
+    @staticmethod
+    def _with_source(records: DataFrame) -> DataFrame:
+        micros = epoch_micros(F.col("appended_at"))
+        return records.withColumns({"source": F.expr("nvl(producer, -1)"), "micros": micros})

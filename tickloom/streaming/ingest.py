@@ -1,18 +1,22 @@
 """Take the raw feed in and land its price changes as tick lines; dump the topic for inspection."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import utf8_text
 from tickloom.operators import feed
 from tickloom.operators.screening import screened
-from tickloom.plans.reuse import cached
-from tickloom.sinks.batch_tables import AppendTable
+from tickloom.plans.reuse import cached, side_by_side
 from tickloom.sinks.console import print_lines
-from tickloom.sources.topics import RECORD_ID, FolderTopic, Topic, with_stamps
+from tickloom.sinks.files import write_lines
+from tickloom.sources.arriving import Stream
+from tickloom.sources.text_files import in_reading_order, read_lines
+from tickloom.sources.topics import RECORD_ID, ROWS_PER_TASK, Topic, with_stamps
 from tickloom.storage import Folder
 from tickloom.streaming.arrivals import LineCounter, Redeliveries
 from tickloom.streaming.job import StreamJob
@@ -20,32 +24,39 @@ from tickloom.streaming.job import StreamJob
 TARGETS = ("file", "topic", "print")
 POLL_SECONDS = 1.0
 
+# Where a traced batch of tick files notes the origin of its lines; readers of text skip the name.
+TRACE = "_trace/places"
+
 Landing = Callable[[int, DataFrame], None]
 
 
 def start_ingest(
-    messages: DataFrame,
+    messages: Stream,
     job: StreamJob,
     target: str,
     destination: Folder | Topic | None = None,
     products: Sequence[str] | None = None,
     cap: int | None = None,
+    traced: bool = False,
 ) -> StreamingQuery:
     """Send a stream of messages to a ``target``: a tick folder, a topic, or the console as is.
 
     ``messages`` are rows of ``seq`` and ``payload``, or the lines of landed text files. Only the
     given ``products`` are kept, if any are given, and only until ``cap`` changes have gone out.
-    Broken messages go to the job's ``quarantine`` table.
+    Broken messages go to the job's ``quarantine`` table. Tick files that are ``traced`` can be
+    read back with ``traced_lines``.
     """
     if target not in TARGETS:
         raise ValueError(f"the target must be one of {', '.join(TARGETS)}, not {target!r}")
     if target == "print":
-        payloads = messages.withColumnRenamed("line", "payload").select("payload")
-        return job.start(payloads, lambda batch, _: print_lines(batch))
+        return job.start(messages, lambda batch, _: print_lines(_payloads_in_order(batch)))
     if not isinstance(destination, Folder if target == "file" else Topic):
         raise ValueError(f"the target {target!r} cannot write to {destination!r}")
 
-    land = _tick_file(job, destination) if target == "file" else _tick_topic(job, destination)
+    if target == "file":
+        land = _tick_file(job, destination, traced)
+    else:
+        land = partial(destination.publish, job.producer_id())
     counter, quarantine, sent = LineCounter(job), job.table("quarantine"), job.tally("changes_seen")
 
     def within_cap(updates: DataFrame, batch_id: int) -> DataFrame:
@@ -59,39 +70,76 @@ def start_ingest(
         numbered = counter.numbered(batch, batch_id, "seq").withColumnRenamed("line", "payload")
         keep = ["seq", "msg_type", "product_id", "time", "changes"]
         with screened(feed.decode_messages(numbered), keep, ["seq", "payload"]) as (sound, broken):
-            quarantine.append(batch_id, broken)
             updates = sound.where(F.col("msg_type") == feed.UPDATE)
             if products is not None:
                 updates = feed.subscribed(updates, products)
             if cap is not None:
                 updates = within_cap(updates, batch_id)
-            land(batch_id, feed.as_tick_lines(updates))
+            side_by_side(
+                job.spark,
+                lambda: land(batch_id, feed.as_tick_lines(updates)),
+                lambda: quarantine.append_if_any(batch_id, broken),
+            )
 
     return job.start(messages, handle)
 
 
-def landed_lines(job: StreamJob) -> AppendTable:
-    """Every line that an ingest job wrote to its tick folder, with its ``seq`` and ``pos``."""
-    return job.table("landed_lines")
+def start_line_relay(lines: Stream, job: StreamJob, topic: Topic) -> StreamingQuery:
+    """Publish every line of tick files to the topic as it is, stamped with its position."""
+    counter, producer = LineCounter(job), job.producer_id()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stamped = counter.numbered(batch, batch_id).selectExpr("line_id AS seq", "0 AS pos", "line")
+        topic.publish(producer, batch_id, stamped)
+
+    return job.start(lines, handle)
+
+
+def traced_lines(job: StreamJob, folder: Folder) -> DataFrame:
+    """Each ``line`` of the job's tick files, with the ``seq`` and ``pos`` that it came from."""
+    spark, files = job.spark, job.text_log(folder)
+    batches = [files.of(batch_id).path for batch_id in files.batch_ids()]
+    lines, order = in_reading_order(read_lines(spark, batches))
+    placed = lines.selectExpr(
+        "*",
+        "split_part(file_name, '/', -2) AS batch",
+        "bigint(split_part(split_part(file_name, '/', -1), '-', 2)) AS part",
+    )
+    in_part = F.row_number().over(Window.partitionBy("batch", "part").orderBy(*order)) - 1
+    trace = (
+        spark.read.schema("seq bigint, pos int, place bigint")
+        .parquet(*(f"{batch}/{TRACE}" for batch in batches))
+        .selectExpr("*", "split_part(_metadata.file_path, '/', -4) AS batch")
+    )
+    return (
+        placed.withColumn("place", F.col("part") * ROWS_PER_TASK + in_part)
+        .join(trace, ["batch", "place"], "left")
+        .select("seq", "pos", "line")
+    )
 
 
-def _tick_file(job: StreamJob, folder: Folder) -> Landing:
+def _tick_file(job: StreamJob, folder: Folder, traced: bool) -> Landing:
     """Plain tick lines, in files that hold the feed in arrival order when read in path order."""
-    ledger, files = landed_lines(job), job.text_log(folder)
+    files = job.text_log(folder)
 
-    def land(batch_id: int, lines: DataFrame) -> None:
-        files.append(batch_id, ledger.append(batch_id, lines).orderBy("seq", "pos").select("line"))
+    def write(lines: DataFrame, draft: Folder) -> None:
+        in_order = lines.orderBy("seq", "pos")
+        with cached(in_order) if traced else nullcontext():
+            write_lines(in_order.select("line"), draft)
+            if traced:
+                places = in_order.selectExpr("seq", "pos", "monotonically_increasing_id() AS place")
+                places.write.parquet((draft / TRACE).path)
 
-    return land
+    return lambda batch_id, lines: files.publish(batch_id, partial(write, lines))
 
 
-def _tick_topic(job: StreamJob, topic: Topic) -> Landing:
-    if isinstance(topic, FolderTopic):
-        job.writes_to(topic.records)
-    return topic.publish
+def _payloads_in_order(messages: DataFrame) -> DataFrame:
+    as_lines = messages.withColumnsRenamed({"seq": "line_id", "payload": "line"})
+    lines, order = in_reading_order(as_lines)
+    return lines.orderBy(*order).select("line")
 
 
-def start_dump(records: DataFrame, job: StreamJob, dump: Folder | None = None) -> StreamingQuery:
+def start_dump(records: Stream, job: StreamJob, dump: Folder | None = None) -> StreamingQuery:
     """Append each topic record, undecoded, to a ``dump`` as a line of JSON, or else print it.
 
     The value is given in Base64 and, if it is UTF-8, as text. A poll without news writes nothing.
@@ -113,7 +161,7 @@ def start_dump(records: DataFrame, job: StreamJob, dump: Folder | None = None) -
             redeliveries.remember(fresh, batch_id)
             emit(batch_id, fresh)
 
-    return job.start(with_stamps(records), handle)
+    return job.start(records.transform(with_stamps), handle)
 
 
 def read_dump(dump: Folder) -> DataFrame:

@@ -1,5 +1,7 @@
 """What all streaming jobs share: a folder for checkpoint, state and outputs, and a trigger."""
 
+import secrets
+import time
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -16,6 +18,7 @@ from tickloom.sinks.batch_tables import (
     UpsertTable,
 )
 from tickloom.sinks.files import run_name
+from tickloom.sources.arriving import Portions, Stream
 from tickloom.storage import Folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -34,13 +37,15 @@ class StreamJob:
     """One streaming query and the things that it stores. Starting it again resumes it.
 
     With ``poll_seconds`` the query looks for input at that interval until it is stopped. Without,
-    it works off the input that is there and ends.
+    it works off the input that is there and ends. A job that prints the rows it stores does so only
+    with ``echo``; turn that off on a cluster, where they would all pass through one machine.
     """
 
-    def __init__(self, folder: Folder, poll_seconds: float | None = None):
+    def __init__(self, folder: Folder, poll_seconds: float | None = None, echo: bool = True):
         self.spark = folder.spark
         self.folder = folder
         self.poll_seconds = poll_seconds
+        self.echo = echo
         self._outputs: dict[str, BatchFolders] = {}
         self._upsert_tables: dict[str, UpsertTable] = {}
 
@@ -56,6 +61,12 @@ class StreamJob:
         identity.record(OPENING_BATCH, name=run_name())
         return self.writes_to(TextLog(folder, prefix=f"{identity.before(0)['name']}-"))
 
+    def producer_id(self) -> int:
+        """The number under which this job publishes: the time of its first run, and random bits."""
+        saved = Tally(self.folder / "producer")
+        saved.record(OPENING_BATCH, number=time.time_ns() // 10**6 << 20 | secrets.randbits(20))
+        return saved.before(0)["number"]
+
     def upsert_table(
         self, name: str, keys: Sequence[str], newest: Sequence[str] = ()
     ) -> UpsertTable:
@@ -67,22 +78,27 @@ class StreamJob:
         """Register an output whose batches are numbered by this job, and return it."""
         return self._outputs.setdefault(output.folder.path, output)
 
-    def start(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: Stream, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each micro-batch and its number; after a failure, maybe twice."""
-        checkpoint = self.folder / "checkpoint"
+        checkpoint, begun = self.folder / "checkpoint", Tally(self.folder / "portions")
         if not checkpoint.exists():
             # A new query counts from 0 again, and its batches would be skipped as already written.
             for output in self._outputs.values():
                 if any(batch_id >= 0 for batch_id in output.batch_ids()):
                     raise FileExistsError(f"{output.folder.path} holds another stream's batches")
+        elif begun.folder.exists() != isinstance(stream, Portions):
+            raise ValueError("a job's limit per batch can be changed, but not added or taken away")
 
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 handle(batch, batch_id)
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
+        if isinstance(stream, Portions):
+            begun.folder.create()
+            each_poll = _portion_by_portion(stream, handle_in_scope, begun)
+            writer = stream.paths.writeStream.foreachBatch(each_poll)
+        else:
+            writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -100,3 +116,22 @@ class StreamJob:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _portion_by_portion(portions: Portions, handle: BatchHandler, begun: Tally) -> BatchHandler:
+    """Make numbered batches of the paths that one poll found.
+
+    Each is noted before it is handled. After a failure, the last one is run again as it was.
+    """
+
+    def handle_poll(found: DataFrame, poll: int) -> None:
+        paths = sorted({path for (path,) in found.collect()})
+        last = begun.before(None, poll=None, batch=-1)
+        resumed = [last["span"]] if last["poll"] == poll else []
+        firsts = range(resumed[0][1] if resumed else 0, len(paths), portions.size)
+        spans = [*resumed, *((first, first + portions.size) for first in firsts)]
+        for batch_id, span in enumerate(spans, last["batch"] + 1 - len(resumed)):
+            begun.record(batch_id, poll=poll, batch=batch_id, span=span)
+            handle(portions.read(paths[slice(*span)]), batch_id)
+
+    return handle_poll

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
-
 from tickloom.operators.series import DEFAULT_WIDTH
+from tickloom.sources.arriving import Stream
 from tickloom.sources.topics import Topic
 from tickloom.storage import Folder
 from tickloom.streaming.ingest import POLL_SECONDS, start_ingest
@@ -23,7 +22,7 @@ class LiveSeries:
 
     def __init__(
         self,
-        messages: DataFrame,
+        messages: Stream,
         topic: Topic,
         folder: Folder,
         results: Folder,
@@ -31,14 +30,16 @@ class LiveSeries:
         products: Sequence[str] | None = None,
         cap: int | None = None,
         poll_seconds: float = POLL_SECONDS,
+        echo: bool = True,
     ):
         ingest = StreamJob(folder / "ingest", poll_seconds)
-        analysis = StreamJob(folder / "analysis", poll_seconds)
+        analysis = StreamJob(folder / "analysis", poll_seconds, echo)
         self.series = series_table(analysis)
         with ExitStack() as running:
             self.ingest = start_ingest(messages, ingest, "topic", topic, products, cap)
             running.callback(self.ingest.stop)
-            self.analysis = start_topic_series(topic.stream(folder.spark), analysis, results, width)
+            records = topic.stream(analysis.folder)
+            self.analysis = start_topic_series(records, analysis, results, width)
             running.callback(self.analysis.stop)
             self._running = running.pop_all()
 

@@ -1,7 +1,7 @@
 """How fast a streaming job ran, from Spark's progress reports."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +26,27 @@ def batch_reports(query: StreamingQuery) -> Iterator[dict]:
                 yield {"batch_id": reported, "n_rows": progress.numInputRows, "seconds": seconds}
 
 
-def print_progress(query: StreamingQuery) -> None:
+def print_progress(query: StreamingQuery, unit: str = "rows") -> None:
     """Follow a query to its end, printing a line per batch and then the elapsed time."""
     started = time.perf_counter()
     for report in batch_reports(query):
-        print("batch {batch_id}: {n_rows} rows read in {seconds:.3f} s".format(**report))
+        print("batch {batch_id}: {n_rows} {} read in {seconds:.3f} s".format(unit, **report))
     print(f"elapsed: {time.perf_counter() - started:.3f} s")
 
 
-def run_metrics(spark: SparkSession, runs: Sequence[StreamingQuery]) -> DataFrame:
-    """One row per micro-batch of ``runs``, with its rate and the rows and seconds of them all."""
-    reports = [report for query in runs for report in batch_reports(query)]
+def run_metrics(spark: SparkSession, run: Callable[[], Sequence[StreamingQuery]]) -> DataFrame:
+    """Carry out a ``run`` of queries; one row per micro-batch, with its rate and the run's totals.
+
+    ``total_seconds`` is the wall time, with start-up and gaps; ``busy_seconds`` is without.
+    """
+    started = time.perf_counter()
+    reports = [report for query in run() for report in batch_reports(query)]
+    total_seconds = time.perf_counter() - started
     return spark.createDataFrame(pa.Table.from_pylist(reports, BATCH_SCHEMA)).withColumns(
         {
             "rows_per_second": F.expr("try_divide(n_rows, seconds)"),
             "total_rows": F.lit(sum(report["n_rows"] for report in reports)).cast("bigint"),
-            "total_seconds": F.lit(float(sum(report["seconds"] for report in reports))),
+            "total_seconds": F.lit(total_seconds),
+            "busy_seconds": F.lit(float(sum(report["seconds"] for report in reports))),
         }
     )

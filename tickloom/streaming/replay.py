@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import settings
 from tickloom.functions.times import EPOCH
+from tickloom.sources.arriving import ANY_AGE
 from tickloom.sources.tables import SCHEMAS, read_table, spread_if_thin, table_folder
 from tickloom.storage import Folder, scratch_folder
 from tickloom.streaming.job import StreamJob
@@ -50,7 +51,7 @@ class Replay:
         by_size = math.ceil(size / batch_bytes) if in_order else 1
         stretches = max(by_size, least_batches, settings.REPLAY_BATCHES.get(spark))
 
-        reader = spark.readStream.schema(SCHEMAS[table])
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE)
         self._moves: list[tuple[Folder, Folder]] = []
         if stretches == 1:
             # Spark streams a path that is a single file only with this lookup.
@@ -82,9 +83,11 @@ class Replay:
             job.drain(ended[-1])
         return ended
 
-    def through(self, start: Start, poll_seconds: float | None = None) -> StreamJob:
+    def through(
+        self, start: Start, poll_seconds: float | None = None, echo: bool = True
+    ) -> StreamJob:
         """Play the whole table through a new job in scratch space, and return that job."""
-        job = StreamJob(scratch_folder(self.spark, "stream"), poll_seconds)
+        job = StreamJob(scratch_folder(self.spark, "stream"), poll_seconds, echo)
         self.runs(start, job)
         return job
 

@@ -25,7 +25,8 @@ from tickloom.plans.reuse import side_by_side
 from tickloom.sinks.batch_tables import OPENING_BATCH, AppendTable, UpsertTable
 from tickloom.sinks.console import print_lines
 from tickloom.sinks.files import as_tuple_lines
-from tickloom.sources.text_files import RAW_LINE, number_lines
+from tickloom.sources.arriving import Stream
+from tickloom.sources.text_files import RAW_LINE, in_reading_order
 from tickloom.sources.topics import RECORD_ORDER, with_stamps
 from tickloom.storage import Folder
 from tickloom.streaming.arrivals import LineCounter, Redeliveries
@@ -43,7 +44,7 @@ def state_table(job: StreamJob) -> UpsertTable:
 
 
 def start_file_series(
-    lines: DataFrame, job: StreamJob, results: Folder, width: int = DEFAULT_WIDTH
+    lines: Stream, job: StreamJob, results: Folder, width: int = DEFAULT_WIDTH
 ) -> StreamingQuery:
     """Emit the series for a stream of lines: stored, logged under ``results/file``, printed."""
     counter, quarantine = LineCounter(job), job.table("quarantine")
@@ -52,21 +53,24 @@ def start_file_series(
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(counter.numbered(batch, batch_id))
         with screened(decoded, ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
-            quarantine.append(batch_id, unusable)
-            advance(ticks, batch_id)
+            side_by_side(
+                job.spark,
+                lambda: advance(ticks, batch_id),
+                lambda: quarantine.append_if_any(batch_id, unusable),
+            )
 
     return job.start(lines, handle)
 
 
 def start_topic_series(
-    records: DataFrame, job: StreamJob, results: Folder, width: int = DEFAULT_WIDTH
+    records: Stream, job: StreamJob, results: Folder, width: int = DEFAULT_WIDTH
 ) -> StreamingQuery:
     """Emit the series for a stream of records: stored, logged under ``results/kafka``, printed."""
     return _consume_ticks(records, job, _series_step(job, results / "kafka", RECORD_ORDER, width))
 
 
 def start_backfilled_snapshot(
-    records: DataFrame, job: StreamJob, history: DataFrame, width: int = DEFAULT_WIDTH
+    records: Stream, job: StreamJob, history: DataFrame, width: int = DEFAULT_WIDTH
 ) -> StreamingQuery:
     """Keep ``state_table`` current from a topic, starting from the tick lines in ``history``.
 
@@ -74,10 +78,10 @@ def start_backfilled_snapshot(
     """
     state = state_table(job)
     if not state.has(OPENING_BATCH):
-        decoded = decode_lines(history if "line_id" in history.columns else number_lines(history))
-        with screened(decoded, ["line_id", *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
-            job.table("history_quarantine").append(OPENING_BATCH, unusable)
-            opening = series_snapshot(ticks, ["line_id"], "tick_time", width)
+        lines, order = in_reading_order(history)
+        with screened(decode_lines(lines), [*order, *SERIES_INPUT], RAW_LINE) as (ticks, unusable):
+            job.table("history_quarantine").append_if_any(OPENING_BATCH, unusable)
+            opening = series_snapshot(ticks, order, "tick_time", width)
             state.upsert(OPENING_BATCH, opening.withColumn("n_backfilled", F.col("idx")))
 
     def advance(ticks: DataFrame, batch_id: int) -> None:
@@ -88,7 +92,7 @@ def start_backfilled_snapshot(
     return _consume_ticks(records, job, advance)
 
 
-def start_bar_mean(lines: DataFrame, job: StreamJob) -> StreamingQuery:
+def start_bar_mean(lines: Stream, job: StreamJob) -> StreamingQuery:
     """Store and print, for each bar of a stream of CSV lines, the mean of all closes so far."""
     counter, quarantine, totals = LineCounter(job), job.table("quarantine"), job.tally("totals")
     series = series_table(job)
@@ -97,11 +101,13 @@ def start_bar_mean(lines: DataFrame, job: StreamJob) -> StreamingQuery:
         so_far = totals.before(batch_id, n=0, total=0.0)
         decoded = decode_bars(counter.numbered(batch, batch_id))
         with screened(decoded, ["line_id", "close"], RAW_LINE) as (bars, unusable):
-            quarantine.append(batch_id, unusable)
+            quarantine.append_if_any(batch_id, unusable)
             n, total = bars.selectExpr("count(*)", "nvl(sum(close), 0)").first()
             totals.record(batch_id, n=so_far["n"] + n, total=so_far["total"] + total)
             means = overall_running_mean(bars, so_far["n"], so_far["total"])
-            print_lines(as_tuple_lines(series.append(batch_id, means).orderBy("line_id")))
+            rows = series.append(batch_id, means)
+        if job.echo:
+            print_lines(as_tuple_lines(rows.orderBy("line_id")))
 
     return job.start(lines, handle)
 
@@ -120,26 +126,29 @@ def _series_step(
             job.spark,
             lambda: state.upsert(batch_id, final_state(rows)),
             lambda: log.append(batch_id, as_log_lines(rows)),
-            lambda: print_lines(as_log_lines(rows)),
+            lambda: print_lines(as_log_lines(rows)) if job.echo else None,
         )
 
     return advance
 
 
-def _consume_ticks(records: DataFrame, job: StreamJob, advance: BatchHandler) -> StreamingQuery:
+def _consume_ticks(records: Stream, job: StreamJob, advance: BatchHandler) -> StreamingQuery:
     """Hand each batch's new, well-formed ticks to ``advance`` and quarantine the malformed ones."""
     redeliveries, quarantine = Redeliveries(job), job.table("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(redeliveries.dropped_from(batch, batch_id))
-        evidence = [*RECORD_ORDER, "record_value"]
-        with screened(decoded, [*RECORD_ORDER, *SERIES_INPUT], evidence) as (ticks, unusable):
-            quarantine.append(batch_id, unusable)
+        # Repeats are dropped by a shuffle, so only the raw bytes of malformed records are kept.
+        keep, evidence = [*RECORD_ORDER, *SERIES_INPUT], [*RECORD_ORDER, "record_value"]
+        raw = "IF(reason IS NULL, NULL, record_value) AS record_value"
+        decoded = decode_records(batch).selectExpr(*keep, "reason", raw)
+        fresh = redeliveries.dropped_from(decoded, batch_id)
+        with screened(fresh, keep, evidence) as (ticks, unusable):
             consumed = ticks.select(*RECORD_ORDER).unionByName(unusable.select(*RECORD_ORDER))
             side_by_side(
                 job.spark,
                 lambda: advance(ticks, batch_id),
+                lambda: quarantine.append_if_any(batch_id, unusable),
                 lambda: redeliveries.remember(consumed, batch_id),
             )
 
-    return job.start(with_stamps(records), handle)
+    return job.start(records.transform(with_stamps), handle)

@@ -1,4 +1,4 @@
-"""Tick streams whose state is a stored table: replays, spikes, expiring means, book, sessions."""
+"""Tick streams whose state is a stored table: minutes, spikes, expiring means, book, sessions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import increments
 from tickloom.operators.book import LEVEL
+from tickloom.operators.screening import screened
 from tickloom.operators.series import DEFAULT_WIDTH
 from tickloom.operators.ticks import book_ticks
 from tickloom.plans.grouping import top_rows
-from tickloom.plans.reuse import side_by_side
-from tickloom.sinks.batch_tables import AppendTable, UpsertTable
+from tickloom.plans.reuse import side_by_side, stored
+from tickloom.sinks.batch_tables import BATCH, AppendTable, UpsertTable
+from tickloom.sources.arriving import Stream
 from tickloom.streaming.job import StreamJob
 
 # A handler's plans do not reach back into the source, so columns are pruned on the stream itself.
@@ -18,35 +20,34 @@ PRICED_TICK = ["seq", "product_id", "side", "price", "ts"]
 SIZED_TICK = ["seq", *increments.TICK_CONTENT]
 
 
-def kept_table(job: StreamJob) -> AppendTable:
-    return job.table("kept")
+def minute_table(job: StreamJob) -> AppendTable:
+    return job.table("minutes")
 
 
-def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append the first arrival of every tick to ``kept_table``, partitioned by ``tick_date``.
+def start_closed_minutes(ticks: Stream, job: StreamJob, wait: int = 10) -> StreamingQuery:
+    """Append a minute to ``minute_table``, and forget it, once any tick is ``wait`` minutes past it.
 
-    That table is also the memory of what was seen, without limit. A copy has its original's time,
-    so only the days and the time span of the batch are read back.
+    A tick that arrives after that goes to the job's ``quarantine``. This is judged tick by tick. A
+    watermark would move only between micro-batches, and make the result depend on their size.
     """
-    table = kept_table(job)
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("tick_date", F.expr("date(ts)"))
-
-    table.schema = by_day(ticks.select(*SIZED_TICK)).schema
-
-    def seen_near(batch: DataFrame) -> DataFrame:
-        days, start = batch.selectExpr("collect_set(string(date(ts)))", "string(min(ts))").first()
-        on_those_days = F.col("tick_date").cast("string").isin(days)
-        since_start = F.col("ts") >= F.lit(start).cast("timestamp_ntz")
-        untimed = F.expr("tick_date IS NULL AND ts IS NULL")
-        return table.read().where((on_those_days & since_start) | untimed)
+    closed, still_open = minute_table(job), job.table("open_minutes")
+    quarantine = job.table("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = increments.first_arrivals(batch, seen_near(batch) if batch_id else None)
-        table.append(batch_id, by_day(kept), ["tick_date"])
+        earlier = still_open.read_numbered([batch_id - 1]).drop(BATCH) if batch_id else None
+        judged = increments.with_lateness(batch, earlier, wait)
+        with screened(judged, ["category", "price", "ts"], PRICED_TICK) as (timely, late):
+            quarantine.append_if_any(batch_id, late)
+            minutes = stored(increments.minute_totals(timely, earlier))
+        done, rest = increments.split_closed(minutes, wait)
+        side_by_side(
+            job.spark,
+            lambda: closed.append(batch_id, done),
+            lambda: still_open.append(batch_id, rest),
+        )
+        still_open.discard_before(batch_id - 1)
 
-    return job.start(ticks.select(*SIZED_TICK), handle)
+    return job.start(ticks.select(*PRICED_TICK), handle)
 
 
 def alert_table(job: StreamJob) -> AppendTable:
@@ -54,7 +55,7 @@ def alert_table(job: StreamJob) -> AppendTable:
 
 
 def start_spike_alerts(
-    ticks: DataFrame, job: StreamJob, width: int = DEFAULT_WIDTH, limit: float = 0.05
+    ticks: Stream, job: StreamJob, width: int = DEFAULT_WIDTH, limit: float = 0.05
 ) -> StreamingQuery:
     """Append to ``alert_table`` each tick that is more than ``limit`` off its prior average."""
     alerts, state = alert_table(job), job.upsert_table("recent_prices", ["category"])
@@ -74,7 +75,7 @@ def run_table(job: StreamJob) -> AppendTable:
     return job.table("runs")
 
 
-def start_expiring_means(ticks: DataFrame, job: StreamJob, minutes: int = 30) -> StreamingQuery:
+def start_expiring_means(ticks: Stream, job: StreamJob, minutes: int = 30) -> StreamingQuery:
     """Append to ``run_table`` a running mean that starts afresh after ``minutes`` without ticks."""
     runs, state = run_table(job), job.upsert_table("open_runs", ["category"])
 
@@ -86,7 +87,7 @@ def start_expiring_means(ticks: DataFrame, job: StreamJob, minutes: int = 30) ->
     return job.start(ticks.select(*PRICED_TICK), handle)
 
 
-def start_book(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
+def start_book(ticks: Stream, job: StreamJob) -> StreamingQuery:
     """Merge each batch's latest tick per level into the stored book; see ``standing_levels``."""
     table = _level_table(job)
 
@@ -113,7 +114,7 @@ def session_table(job: StreamJob) -> UpsertTable:
     return job.upsert_table("sessions", ["category", "first_ts"])
 
 
-def start_sessions(ticks: DataFrame, job: StreamJob, minutes: int = 1) -> StreamingQuery:
+def start_sessions(ticks: Stream, job: StreamJob, minutes: int = 1) -> StreamingQuery:
     """Keep in ``session_table`` each category's bursts, parted by more than ``minutes`` of quiet.
 
     Spark's session windows need a watermark and drop what is later. Here a tick of any age extends
