@@ -2,7 +2,7 @@
 
 Both steps keep the components as they are and never add edges, and after a polylogarithmic number
 of them every component is a star around its least node. They are aggregations and joins on a node,
-so Spark pre-aggregates a hub and splits it in the join.
+so Spark pre-aggregates a hub, and it can split the hub in the join because the aggregate is stored.
 """
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the greater neighbours of each node to its least neighbour, if it has a lesser one."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = settled(edges.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     return edges.join(least, "root", "left").selectExpr("node", "nvl(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = settled(edges.groupBy("node").agg(F.min("root").alias("least")))
     moved = edges.join(least, "node").selectExpr("if(root = least, node, root)", "least")
     return moved.toDF("node", "root").distinct()
 

@@ -4,7 +4,8 @@ Two sets that are similar enough share one of their first few shingles in a comm
 
 1. Each distinct text gets its size and its prefix. Shingles that no other prefix has are blanked.
 2. Texts with the same size and prefix collapse into a group; so do most near copies.
-3. Groups are paired at the first shingle that they share, and filtered by size and position.
+3. Groups are paired at the first shingle that they share, and filtered by size, position and
+   the number of their blanks.
 4. The groups that have a partner at a shingle are expanded into their members, whose whole sets are
    compared. A shingle's members are dealt into bounded blocks, and a task verifies two at a time.
 
@@ -23,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import shingles
@@ -32,6 +33,7 @@ from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import digest, unused_name, whole_text
 from tickloom.llm.steps import outcome_of, settled
 from tickloom.llm.tasks import map_groups, text_function
+from tickloom.plans.grouping import look_up
 
 # How many of the shingles before a shared one are compared to see whether it is a pair's first.
 # Missing an earlier one only verifies the pair twice.
@@ -109,20 +111,18 @@ class JaccardJoin:
         def classify() -> DataFrame:
             candidates = _Candidates.find(self, docs)
             alone = F.when(F.col("size") == 0, F.col("row").cast("string").cast("binary"))
-            rows = candidates.rows.join(candidates.roots(), "digest", "left").withColumn(
-                "root", F.coalesce(alone, "root", "digest")
-            )
-            order = F.struct(F.isnull("doc_id"), "doc_id", "digest")
-            classes = rows.groupBy("root").agg(
-                F.min(order).alias("first"), F.count("*").alias("component_size")
-            )
-            return rows.join(classes, "root").select(
+            rows = look_up(candidates.rows.drop("prefix"), candidates.roots(), ["digest"], "left")
+            rows = rows.withColumn("root", F.coalesce(alone, "root", "digest"))
+            order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
+            classes = rows.groupBy("root").agg(F.min(order).alias("first"), F.expr("count(*) n"))
+            first = F.coalesce("first", order)
+            return look_up(rows, classes.where("n > 1"), ["root"], "left").select(
                 "doc_id",
                 "digest",
                 F.col("size").alias("n_shingles"),
-                F.col("first.doc_id").alias("component_id"),
-                "component_size",
-                (order == F.col("first")).alias("is_first"),
+                first["doc_id"].alias("component_id"),
+                F.expr("nvl(n, 1) AS component_size"),
+                (order == first).alias("is_first"),
             )
 
         return outcome_of(docs.sparkSession, classify)
@@ -165,8 +165,8 @@ class _Candidates:
         grouped = _grouped(rows)
         expanded = grouped.join(_paired(grouped, join), "group")
         members = settled(expanded.select("shingle", "digest", "n_bytes"))
-        distinct = texts.drop("doc_id").dropDuplicates(["digest"])
-        return cls(join, shingler, rows, members, settled(distinct.join(members, "digest", "semi")))
+        needed = look_up(texts.drop("doc_id"), members.select("digest").distinct(), ["digest"])
+        return cls(join, shingler, rows, members, settled(needed.dropDuplicates(["digest"])))
 
     def roots(self) -> DataFrame:
         """The ``root`` of the component of each ``digest`` that is not one itself."""
@@ -183,7 +183,7 @@ class _Candidates:
         )
         commonest = rooted.groupBy("shingle", "root").count().groupBy("shingle")
         commonest = commonest.agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
-        marked = rooted.join(commonest, "shingle").withColumn("leads", F.expr("root != commonest"))
+        marked = look_up(rooted, commonest, ["shingle"]).selectExpr("*", "root != commonest AS leads")
         more = settled(self.verify(_in_blocks(marked, self.join), spanning=True))
         if more.isEmpty():
             return roots
@@ -208,66 +208,86 @@ class _Candidates:
             return pa.record_batch([*ends, similarity], ["a", "b", "similarity"])
 
         others = "array_remove(sequence(0, if(block < n_leading, n_blocks, n_leading) - 1), block)"
-        tiles = (
+        tile = "struct(shingle, least(block, other) AS low, greatest(block, other) AS high)"
+        routes = (
             blocks.where("n_leading > 0")
-            .join(self.texts, "digest")
             .withColumn("other", F.explode(F.expr(f"if(n_blocks = 1, array(block), {others})")))
-            .selectExpr(
-                "shingle", "least(block, other) AS low", "greatest(block, other) AS high", "digest", "text"
-            )
+            .groupBy("digest")
+            .agg(F.expr(f"collect_list({tile}) AS tiles"))
         )
+        tiles = look_up(self.texts, routes, ["digest"]).select("digest", "text", F.inline("tiles"))
         schema = "a binary, b binary, similarity double"
         links = map_groups(tiles, ["shingle", "low", "high"], compare, schema, shingles.BLOCK_BYTES)
         return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """The distinct texts that share a prefix shingle, with those shingles and with their ``group``."""
-    texts = settled(rows.groupBy("digest", "n_bytes", "size").agg(F.min("row").alias("row")))
-    postings = rows.join(texts, "row", "semi").select(
+    """The distinct texts that share a prefix shingle, with those shingles and with their ``group``.
+
+    ``reach`` is the last shingle of the whole prefix, and ``unblanked`` the size less the blanks.
+    """
+    facts = "digest", "n_bytes", "size", F.expr("size(prefix) n_prefix")
+    texts = settled(
+        rows.groupBy(*facts, F.array_max("prefix").alias("reach")).agg(F.min("row").alias("row"))
+    )
+    postings = look_up(rows, texts.select("row"), ["row"]).select(
         "row", F.posexplode("prefix").alias("position", "shingle")
     )
-    shared = postings.groupBy("shingle").count().where("count > 1")
+    shared = settled(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
     return settled(
         postings.join(shared, "shingle", "semi")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("position", "shingle"))).alias("prefix"))
         .join(texts, "row")
         .withColumn("group", F.xxhash64("size", "prefix"))
+        .withColumn("unblanked", F.expr("size - n_prefix + size(prefix)"))
     )
 
 
 def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each ``group`` with each ``shingle`` at which it first meets a group that it might link with.
 
-    From that shingle on, neither set has more to share than it has left. A group of several members
-    is its own partner. Partners that look alike from a shingle are tried as one.
+    From that shingle on, neither set has more to share than it has left. And the blanks of the prefix
+    that ends first are missing from the whole other set. A group of several members is its own
+    partner. Partners that look alike from a shingle are tried as one, with the best of their bounds.
     """
-    postings = (
-        grouped.groupBy("group", "size", "prefix")
-        .count()
-        .select("*", F.posexplode("prefix").alias("n", "entry"))
-        .selectExpr(
-            "group",
-            "count",
-            "size",
-            "entry.shingle",
-            "size - entry.position AS left",
-            f"transform(sequence(n - {LOOK_BACK}, n - 1), i -> get(prefix, i).shingle) AS earlier",
+    groups = settled(
+        grouped.groupBy("group", "size", "unblanked", "prefix").agg(
+            *map(F.expr, ("count(*) count", "min(reach) least_reach", "max(reach) most_reach"))
         )
-        .withColumn("earlier", F.array_compact("earlier"))
     )
+    # Of the shingles that the very same groups have, only the first can be a first meeting.
+    opening = (
+        groups.select("group", F.explode("prefix.shingle").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.bit_xor("group").alias("groups"), F.count("*").alias("n_groups"))
+        .groupBy("groups", "n_groups")
+        .agg(F.min("shingle").alias("shingle"))
+    )
+    earlier = f"transform(sequence(n - {LOOK_BACK}, n - 1), i -> get(prefix, i).shingle)"
+    entry = f"struct(e.shingle shingle, size - e.position AS left, array_compact({earlier}) AS earlier)"
+    entries = groups.selectExpr("* EXCEPT (prefix)", f"inline(transform(prefix, (e, n) -> {entry}))")
+    postings = settled(look_up(entries, opening.select("shingle"), ["shingle"]))
     partners = postings.groupBy("shingle", "size", "earlier").agg(
-        F.max("left").alias("left"), F.min("group").alias("group"), F.sum("count").alias("count")
+        *(F.max(name).alias(name) for name in ("left", "unblanked", "most_reach")),
+        *(F.min(name).alias(name) for name in ("group", "least_reach")),
+        F.sum("count").alias("count"),
     )
-    most_overlap = F.least("own.left", "other.left")
-    return postings.alias("own").join(
-        partners.alias("other"),
+
+    def allows(overlap: Column) -> Column:
+        return join.suffices(overlap, F.col("own.size"), F.col("other.size"))
+
+    def may_end_first(a: str, b: str) -> Column:
+        return F.expr(f"{a}.least_reach <= {b}.most_reach") & allows(F.col(f"{a}.unblanked"))
+
+    might_link = (
         F.expr("own.shingle = other.shingle AND (own.group != other.group OR other.count > 1)")
-        & join.suffices(most_overlap, F.col("own.size"), F.col("other.size"))
-        & ~F.arrays_overlap("own.earlier", "other.earlier"),
-        "semi",
-    ).select("group", "shingle")
+        & allows(F.least("own.left", "other.left"))
+        & (may_end_first("own", "other") | may_end_first("other", "own"))
+        & ~F.arrays_overlap("own.earlier", "other.earlier")
+    )
+    paired = postings.alias("own").join(partners.alias("other"), might_link, "semi")
+    return paired.select("group", "shingle")
 
 
 def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -281,7 +301,7 @@ def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
         F.expr(f"{blocks_for('leads')} AS n_leading"), F.expr(f"{blocks_for('NOT leads')} AS n_other")
     )
     block = "if(leads, pmod(hash(digest), n_leading), n_leading + pmod(hash(digest), n_other))"
-    return members.join(counts, "shingle").selectExpr(
+    return look_up(members, counts, ["shingle"]).selectExpr(
         "shingle", "digest", "n_bytes", f"{block} AS block", "n_leading", "n_leading + n_other AS n_blocks"
     )
 
