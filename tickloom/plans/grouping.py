@@ -64,7 +64,9 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     share = sum(loads.values()) // SALTS + 1
     per_bucket = ", ".join(str(loads.get(number, 0) // share + 1) for number in range(SALTS))
     salts = F.get(F.expr(f"array({per_bucket})"), bucket)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    content = F.hash(*(f"`{name.replace('`', '``')}`" for name in hashable))
     return (
-        rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), salts)),
+        rows.withColumn(SALT, F.pmod(content, salts)),
         table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
