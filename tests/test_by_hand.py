@@ -117,7 +117,8 @@ def test_lives_and_flow_of_a_level_follow_exchange_time(result):
 def test_latency_percentiles_round_their_position_up(result):
     messages = feed(*101 * [update()], seconds=range(-1, 100))
     columns = "n_messages median_micros p99_micros max_micros"
-    found = result("feed_latency", columns, feed_messages=[*messages, (101, at(500), messages[0][2])])
+    messages.append((101, at(500), json.dumps(update())))
+    found = result("feed_latency", columns, feed_messages=messages)
     assert found == [(1, -1e6, -1e6, -1e6), (101, 50e6, 99e6, 500e6)]
 
 
@@ -245,7 +246,7 @@ def test_levels_do_not_add_up_across_days(result):
 def test_falls_move_as_much_as_rises_and_ties_go_by_name(result):
     last_prices = {"F": 8, "E": 9, "D": 6, "C": 12, "B": 4, "A": 10}
     ticks = [tick(n, 8, product=name) for n, name in enumerate(last_prices)]
-    ticks += [tick(10 + n, last, product=name) for n, (name, last) in enumerate(last_prices.items())]
+    ticks += [tick(n, last, product=name) for n, (name, last) in enumerate(last_prices.items(), 9)]
     found = result("top_movers", "move_rank product_id", ticks=ticks)
     assert found == list(enumerate("BCADE", 1))
 

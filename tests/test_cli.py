@@ -103,7 +103,7 @@ def test_every_row_is_printed_once_by_default(run, tmp_path, command, pattern):
 
 
 def test_without_echo_rows_are_only_stored_and_an_old_file_is_still_read(run, tmp_path):
-    command = "series --kind file --input ~/ticks --results ~/results --work ~/work --once --no-echo"
+    command = "series --kind file --input ~/ticks --results ~/results --work ~/job --once --no-echo"
     for price, age_days in ((1, 0), (2, 400)):
         write(tmp_path / f"ticks/{price}", tick_line(price))
         os.utime(tmp_path / f"ticks/{price}", 2 * (time.time() - age_days * 86_400,))

@@ -1,7 +1,7 @@
 """JSON read strictly: nothing may follow the object, and only a string counts as a string.
 
-A string field of a Spark schema takes any JSON value and gives its text. To tell ``"1"`` from ``1``,
-every string of the document gets a mark as its first letter before it is parsed.
+A string field of a Spark schema takes any JSON value and gives its text. To tell ``"1"`` from
+``1``, every string of the document gets a mark as its first letter before it is parsed.
 """
 
 from collections.abc import Sequence
@@ -43,7 +43,7 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
 
 
 def json_string(value: Column) -> Column:
-    """The text of a marked value that is a JSON string; null for numbers, lists and all the rest."""
+    """The text of a marked value that is a JSON string; null for all other values."""
     return F.when(value.startswith(MARK), F.substr(value, F.lit(2)))
 
 

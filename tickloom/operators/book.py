@@ -118,10 +118,10 @@ def best_levels(ticks: DataFrame, minutes: int, depth: int) -> DataFrame:
 
 
 def best_standing(stays: DataFrame, moments: DataFrame, last_step: int, depth: int) -> DataFrame:
-    """For each of a product's ``moments``, the ``depth`` best levels per side that stand at its step.
+    """For each of a product's ``moments``, the ``depth`` best levels per side at its ``step``.
 
-    A level stays from its ``step`` up to, but not at, ``until``; for good if that is null. Steps count
-    from 0 to ``last_step``. Every moment has at least one row, with a null side if need be.
+    A level stays from its ``step`` up to, but not at, ``until``; for good if that is null. Steps
+    count from 0 to ``last_step``. Every moment has at least one row, with a null side if need be.
 
     Listing each level under every step at which it stands would cost levels times steps. Time is
     instead cut into aligned spans of 1, 2, 4, ... steps. A level's stay is covered by at most two

@@ -38,7 +38,8 @@ def reconcile_snapshots(messages: DataFrame) -> DataFrame:
 
     Where the two differ, updates were lost. A level is counted as ``agreed``, as ``resized``, as
     ``missed`` if only the snapshot has it, or as ``stale`` if only the book has it. A product's
-    first snapshot has no ``previous_snapshot_seq``, so no book to be compared with, and null counts.
+    first snapshot has no ``previous_snapshot_seq``, so no book to be compared with, and null
+    counts.
     """
     sent = stored(_book_messages(messages))
     own_seq = "IF(is_snapshot, seq, NULL)"
@@ -77,13 +78,15 @@ def reconcile_snapshots(messages: DataFrame) -> DataFrame:
 def quoted_trades(messages: DataFrame) -> DataFrame:
     """Each traded price with the ``best_bid`` and ``best_ask`` that stood when it arrived.
 
-    A product's trades are its clock: a message's ``step`` is the number of trades before it. A level
-    stays until its next entry or the next snapshot, and ``best_standing`` finds the best at each step.
+    A product's trades are its clock: a message's ``step`` is the number of trades before it. A
+    level stays until its next entry or the next snapshot, and ``best_standing`` finds the best at
+    each step.
     """
     sent = _book_messages(messages).unionByName(_trades(messages), allowMissingColumns=True)
     by_product = ["product_id"], ["seq"]
     trades_before = ordered.before("sum", "int(trade_price IS NOT NULL)")
-    stepped = stored(ordered.scan(stored(sent), *by_product, step=trades_before).fillna({"step": 0}))
+    counted = ordered.scan(stored(sent), *by_product, step=trades_before)
+    stepped = stored(counted.fillna({"step": 0}))
     next_reset = ordered.after("min", "IF(is_snapshot, step, NULL)")
     closing_sizes = stored(
         _entries(ordered.scan(stepped.where("trade_price IS NULL"), *by_product, reset=next_reset))

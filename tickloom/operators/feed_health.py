@@ -148,7 +148,8 @@ def coverage(subscriptions: DataFrame, ticks: DataFrame) -> DataFrame:
 def deliveries(records: DataFrame, joined: DataFrame, received: DataFrame) -> DataFrame:
     """What a consumer skipped and what it ``received`` of each partition of a topic's ``records``.
 
-    ``joined`` has the offset ``joined_after`` of each partition that it did not read from the start.
+    ``joined`` has the offset ``joined_after`` of each partition that it did not read from the
+    start.
     """
     skipped = (
         look_up(records.select("partition_id", "record_offset"), joined, ["partition_id"], "left")

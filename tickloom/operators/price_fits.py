@@ -203,7 +203,7 @@ def _equally_full_zones(histograms: DataFrame, zones: int) -> DataFrame:
 
 
 def _zone_steps(histograms: DataFrame, fit: DataFrame) -> DataFrame:
-    """The zones after every price has moved to its nearest centre, ties going ``down`` or ``up``."""
+    """The zones once every price is with its nearest centre, ties going ``down`` or ``up``."""
     pairs = "zip_with(centres, slice(centres, 2, size(centres)), (a, b) -> (a + b) / 2)"
     midpoints = fit.selectExpr("key", "zones.centre_price AS centres").selectExpr("key", pairs)
     down, up = MIDPOINT_SHIFTS

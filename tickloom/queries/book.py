@@ -71,7 +71,8 @@ HAVING level_size > 0"""
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each snapshot against the book built from the messages before it, to find losses.
 
-    One row per snapshot of ``book_messages``. A product's first has no book before it and no counts.
+    One row per snapshot of ``book_messages``. A product's first has no book before it and no
+    counts.
     """
     return feed_books.reconcile_snapshots(read_for_parsing(spark, data_dir, "book_messages"))
 

@@ -22,8 +22,8 @@ from tickloom.streaming.replay import Replay
 def feed_to_tick_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a folder of tick files, one line per price change.
 
-    Returns each ``line`` of the files with the ``seq`` of its message and its ``pos`` in it. Numbers
-    are passed on unchecked; a message with a malformed change is quarantined whole.
+    Returns each ``line`` of the files with the ``seq`` of its message and its ``pos`` in it.
+    Numbers are passed on unchecked; a message with a malformed change is quarantined whole.
     """
     job = _land_tick_files(spark, data_dir, traced=True)
     return traced_lines(job, job.folder / "ticks")

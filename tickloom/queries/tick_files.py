@@ -37,8 +37,8 @@ QUALIFY idx = max(idx) OVER (PARTITION BY category)"""
 def tick_file_series_stream(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Stream the tick files and emit the series, one row per line.
 
-    The rows are also stamped with a clock, logged and, with ``echo``, printed. A category's last row
-    equals its row in ``tick_file_snapshot``.
+    The rows are also stamped with a clock, logged and, with ``echo``, printed. A category's last
+    row equals its row in ``tick_file_snapshot``.
     """
     job = Replay(spark, data_dir, "tick_lines").through(_start_series, echo=echo)
     return series_table(job).read().select("line_id", "category", "tick_time", *SERIES_COLUMNS)

@@ -29,8 +29,8 @@ def arriving_paths(spark: SparkSession, path: str) -> DataFrame:
 class Portions:
     """A stream whose pending ``paths`` are read ``size`` at a time, in the order of their names.
 
-    Spark's own limit on files per batch goes by modification time. The parts of one output finish in
-    any order, so that limit would change every result that depends on reading order.
+    Spark's own limit on files per batch goes by modification time. The parts of one output finish
+    in any order, so that limit would change every result that depends on reading order.
     """
 
     paths: DataFrame

@@ -1,8 +1,8 @@
 """The tick topic, on Kafka or in a folder that stands in for it.
 
 Records have no key, so a category's ticks are spread over all partitions. To keep arrival order
-recoverable, each record that this library publishes is stamped with its ``producer``, the ``seq`` of
-its message and its ``pos`` in it. A producer that began later has a greater number. Records of
+recoverable, each record that this library publishes is stamped with its ``producer``, the ``seq``
+of its message and its ``pos`` in it. A producer that began later has a greater number. Records of
 other software have null stamps and go by the broker's clock.
 """
 
@@ -101,7 +101,7 @@ class FolderTopic:
         )
 
     def joined_after(self, consumer: Folder) -> DataFrame:
-        """For each ``partition_id``, the last offset that the consumer skipped when it first came."""
+        """For each ``partition_id``, the last offset that the consumer skipped when it joined."""
         schema = "partition_id bigint, joined_after bigint"
         return literal_rows(self.folder.spark, self._joined_after(consumer), schema)
 

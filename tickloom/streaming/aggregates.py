@@ -73,8 +73,9 @@ def kept_table(job: StreamJob) -> AppendTable:
 def start_replay_filter(ticks: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append the first arrival of every tick to ``kept_table``.
 
-    The state store remembers each distinct tick without limit, with the time of the micro-batch that
-    first had it. A batch looks up only its own ticks, so its cost does not grow with the history.
+    The state store remembers each distinct tick without limit, with the time of the micro-batch
+    that first had it. A batch looks up only its own ticks, so its cost does not grow with the
+    history.
     """
     firsts = (
         ticks.withColumn("batch_time", F.current_timestamp())

@@ -25,7 +25,7 @@ def minute_table(job: StreamJob) -> AppendTable:
 
 
 def start_closed_minutes(ticks: Stream, job: StreamJob, wait: int = 10) -> StreamingQuery:
-    """Append a minute to ``minute_table``, and forget it, once any tick is ``wait`` minutes past it.
+    """Append a minute to ``minute_table`` and forget it once a tick is ``wait`` minutes past it.
 
     A tick that arrives after that goes to the job's ``quarantine``. This is judged tick by tick. A
     watermark would move only between micro-batches, and make the result depend on their size.
