@@ -1,9 +1,9 @@
 """From raw documents to the token ids of a clean training corpus.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables described in
-``tickloom.llm.corpus``. All but the last return the rows they keep with the columns they were given,
-extra ones included. Every stage reads texts whole, takes a null text for an empty one, and turns an
-empty table into an empty table.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables described
+in ``tickloom.llm.corpus``. All but the last return the rows they keep with the columns they were
+given, extra ones included. Every stage reads texts whole, takes a null text for an empty one, and
+turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tickloom.storage import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects; rows are judged one by one."""
+    """Drop each row that a classifier trained on the labelled documents rejects."""
     return fit_toxicity(spark, sf_dir).keep_clean(docs)
 
 
@@ -67,8 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back by the next stage,
-    after which it is removed. So at most two copies of the corpus are stored at a time.
+    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back by the next
+    stage, after which it is removed. So at most two copies of the corpus are stored at a time.
     """
     docs, earlier = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
