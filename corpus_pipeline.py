@@ -6,6 +6,8 @@ given, extra ones included. Every stage reads texts whole, takes a null text for
 turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tickloom.llm.pii_examples import made_up_examples
 from tickloom.llm.queries import fit_toxicity
 from tickloom.llm.steps import settled
 from tickloom.llm.vocabularies import BYTE_BPE, tokenizer_file
+from tickloom.session import open_session
 from tickloom.storage import scratch_folder, scratch_scope
 
 
@@ -79,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and encode it for training.")
+    parser.add_argument("--data", required=True, help="the folder of the corpus's tables")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
