@@ -191,10 +191,10 @@ def test_a_line_logged_before_a_crash_is_not_logged_again(spark, folder, monkeyp
     assert read_lines(spark, (folder / "results").path).count() == 2
 
 
-def test_a_failure_in_one_half_of_the_live_pipeline_ends_both(spark, folder, tmp_path):
+def test_a_failure_in_one_half_of_the_live_pipeline_ends_both(spark, folder, tmp_path, monkeypatch):
     (tmp_path / "feed").write_text("{}\n")
     messages, topic = stream_lines(spark, (folder / "feed").path), FolderTopic(folder / "topic")
-    topic.publish = Mock(side_effect=OSError("crashed on purpose"))
+    monkeypatch.setattr(FolderTopic, "publish", Mock(side_effect=OSError("crashed on purpose")))
     with pytest.raises(StreamingQueryException, match="on purpose"):
         with LiveSeries(messages, topic, folder / "work", folder / "results") as live:
             live.await_termination()
