@@ -26,8 +26,9 @@ def test_exponential_average_follows_its_recurrence(spark, capture):
     assert {(r.seq, r.idx): r.smoothed_price for r in rows} == pytest.approx(expected, rel=1e-11)
 
 
-@pytest.mark.parametrize("span", [1, 10])
-def test_exponential_average_remembers_a_huge_price_across_slices(spark, as_if_large, span):
+@pytest.mark.parametrize("span, slice_rows", [(1, 16), (10, 16), (10, 3000), (10, 10**6), (99, 50)])
+def test_exponential_average_remembers_a_huge_price(spark, configure, span, slice_rows):
+    configure(settings.SLICE_ROWS, slice_rows)
     prices = [1e250 if seq == 3990 else 1.0 + seq % 7 for seq in range(13_000)]
     ticks = tick_frame(spark, [tick(seq, price) for seq, price in enumerate(prices)])
     actual = [r.smoothed_price for r in exponential_average(ticks, span).orderBy("seq").collect()]

@@ -1,6 +1,5 @@
 """Companions of the moving average: other widths, other clocks, bands, crossings and tuning."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from tickloom.operators.charts import with_means
 from tickloom.operators.series import DEFAULT_WIDTH, check_width
 from tickloom.operators.ticks import counted_ticks, timed_ticks
 from tickloom.plans import ordered
+from tickloom.plans.decay import scan_with_decay
 from tickloom.plans.slicing import Slicing
 
 BY_CATEGORY = ["category"]
@@ -32,23 +32,19 @@ def averages_by_width(ticks: DataFrame, widths: Sequence[int] = (10, 100, 1000))
 
 
 def exponential_average(ticks: DataFrame, span: int = DEFAULT_WIDTH) -> DataFrame:
-    """The price smoothed with weight ``2 / (span + 1)``, starting at each category's first price.
-
-    The recurrence is written out as a weighted sum. It reaches back until the weights are exactly
-    zero in double precision, so slices of a category do not have to wait for each other.
-    """
+    """The price smoothed with weight ``2 / (span + 1)``, from each category's first price on."""
     check_width(span)
     weight, decay = 2 / (span + 1), (span - 1) / (span + 1)
-    reach = math.ceil(math.log(math.ulp(0.0), decay) / 1000) * 1000 if decay else 1
-    scanned = ordered.scan(
+    scanned = scan_with_decay(
         counted_ticks(ticks),
         BY_CATEGORY,
         ARRIVAL,
+        "price",
+        decay,
         idx=ordered.position(),
         opening=ordered.so_far("min", "struct(seq, price)"),
         low=ordered.so_far("min", "price"),
         high=ordered.so_far("max", "price"),
-        decayed=ordered.trailing_sum("price", reach, decay),
     )
     smoothed = f"{weight!r}D * decayed + pow({decay!r}D, idx) * opening.price"
     return scanned.selectExpr(

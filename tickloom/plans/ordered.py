@@ -99,28 +99,27 @@ def trailing(aggregate: str, value: str, width: int, skip: int = 0) -> Measure:
     return Measure(f"{aggregate}({value}) OVER ({{forward}} {frame})", lookback=lookback)
 
 
-def trailing_sum(column: str, width: int, decay: float = 1.0, skip: int = 0) -> Measure:
-    """Like ``trailing("sum", ...)``, for any width, and weighted by ``decay`` per row of age.
+def trailing_sum(column: str, width: int, skip: int = 0) -> Measure:
+    """Like ``trailing("sum", ...)``, for any width.
 
     Spark adds a sliding frame up afresh for every row. Here 1,000 rows are ten sums of 100, each
     ten sums of 10, so the cost grows with the number of digits of ``width``. Unlike a difference of
     running totals, nothing is subtracted, so a wild value leaves no trace once it is out of reach.
     """
     helpers: dict[str, str] = {}
-    tag = "".join(filter(str.isalnum, f"{column}{decay!r}"))
 
     def total(size: int, skipped: int) -> str:
-        if size <= 10 and decay == 1:
+        if size <= 10:
             return trailing("sum", column, size, skipped).sql
         step = 10 ** (len(str(size - 1)) - 1)
         parts = []
         for age in range(0, size, step):
             part = lag(block(min(step, size - age)), skipped + age)
-            parts.append(f"{decay**age!r}D * nvl({part.sql}, 0)")
+            parts.append(f"nvl({part.sql}, 0)")
         return " + ".join(parts)
 
     def block(size: int) -> str:
-        name = f"_{tag}_last_{size}" if size > 1 else column
+        name = f"_{column}_last_{size}" if size > 1 else column
         if size > 1 and name not in helpers:
             helpers[name] = total(size, 0)
         return name
