@@ -102,7 +102,9 @@ def checkpoint_root(spark: SparkSession) -> Folder:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+        own = Folder(spark, f"file:{tempfile.mkdtemp(prefix='tickloom-')}")
+        own.remove_at_exit()
+        context.setCheckpointDir(own.path)
     return Folder(spark, context.getCheckpointDir())
 
 
