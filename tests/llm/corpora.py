@@ -12,7 +12,7 @@ SYLLABLES = "ba ko mi tu ren sha lo vé dü ni os ar ez ch th ing".split()
 
 # Names that the operators use for their own results and working columns.
 CLASHING = (
-    *("row", "digest", "DIGEST_", "row_key", "size", "score", "threshold", "language", "spans"),
+    *("row", "digest", "_salt", "row_key", "size", "score", "threshold", "language", "spans"),
     *("start", "hash", "data", "count", "n_bytes", "ids", "token_ids", "toxic", "draw", "a.b"),
 )
 
@@ -33,7 +33,8 @@ TRICKY_TEXTS = (
 
 def prose(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:

@@ -72,13 +72,15 @@ def test_an_edited_passage_is_a_leak_exactly_if_its_shingles_weigh_enough(spark)
         shingles = (tuple(words[at : at + 5]) for at in range(len(words) - 4))
         return Counter(shingle for shingle in shingles for _ in "".join(shingle))
 
+    def best_similarity(text: str) -> float:
+        words, sought = text.split(), weighted(item)
+        windows = (weighted(words[at : at + 60]) for at in range(len(words) - 59))
+        return max((sought & window).total() / (sought | window).total() for window in windows)
+
     item = dict(ITEMS)[60].split()
-    variants = [[*item[:at], "changed", *item[at + 1 :]] for at in range(60)]
-    exact = [
-        (weighted(item) & weighted(words)).total() / (weighted(item) | weighted(words)).total()
-        for words in variants
-    ]
-    docs = documents(spark, [(n, planted(n, " ".join(words))) for n, words in enumerate(variants)])
+    texts = [planted(at, " ".join([*item[:at], "changed", *item[at + 1 :]])) for at in range(60)]
+    exact = map(best_similarity, texts)
+    docs = documents(spark, list(enumerate(texts)))
     found = dict(find_leaks(docs, benchmark(spark)).select("doc_id", "similarity").collect())
     assert found == {n: similarity for n, similarity in enumerate(exact) if similarity >= 0.8}
     assert 50 < len(found) < 60

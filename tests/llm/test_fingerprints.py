@@ -36,7 +36,8 @@ def test_a_signature_follows_the_definition(spark):
         positions = sorted(position for _, position in (ring + ring)[least : least + 3])
         tuples.append(([ids[position] for position in positions],))
 
-    found = fingerprint_documents(documents(spark, [(1, " ".join(words))]), tuple_size=3, entries=16)
+    docs = documents(spark, [(1, " ".join(words))])
+    found = fingerprint_documents(docs, tuple_size=3, entries=16)
     assert found.first().signature == spark_hashes(spark, tuples, "ids array<bigint>")
 
 
@@ -56,7 +57,8 @@ def test_order_and_repeats_count_although_the_sets_are_alike(spark):
 
 def test_odd_rows_have_signatures(spark):
     rows = [*odd_rows(), (1, "la " * 50_000)]
-    found = fingerprint_documents(documents(spark, rows)).select("doc_id", as_hex(F.col("signature")))
+    signed = fingerprint_documents(documents(spark, rows))
+    found = signed.select("doc_id", as_hex(F.col("signature")))
     listed = found.collect()
     by_id = dict(listed)
     assert len(listed) == len(rows) and {len(text) for _, text in listed} == {8 * 64}

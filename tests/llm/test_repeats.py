@@ -58,14 +58,15 @@ def test_crowded_buckets_are_split_without_loss(spark):
 def test_a_group_lists_every_occurrence_of_a_whole_repeat(spark):
     passage, other = prose(1, 400).encode(), prose(2, 90).encode()
     texts = [b"A%sB" % passage, b"CC%sD%sE" % (passage, passage), b"F%s" % other, other]
-    rows = [(n, text.decode()) for n, text in enumerate(texts)]
-    groups = defaultdict(set)
+    rows = [(n, text.decode()) for n, text in enumerate(texts)] + 2 * [(4, prose(3, 100))]
+    groups = defaultdict(list)
     for group_id, *occurrence in Repeats().groups(documents(spark, rows)).collect():
-        groups[group_id].add(tuple(occurrence))
+        groups[group_id].append(tuple(occurrence))
     size = len(passage)
     assert sorted(map(sorted, groups.values())) == [
         [(0, 1, 1 + size), (1, 2, 2 + size), (1, 3 + size, 3 + 2 * size)],
         [(2, 1, 1 + len(other)), (3, 0, len(other))],
+        2 * [(4, 0, len(prose(3, 100).encode()))],
     ]
 
 

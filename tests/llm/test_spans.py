@@ -23,7 +23,8 @@ def passes_luhn(match: re.Match) -> bool:
 
 STRONG_SECRETS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 6,
     ),
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
@@ -64,8 +65,9 @@ def model(spark) -> PiiModel:
 
 
 def test_strong_secrets_are_those_of_the_plain_patterns(spark):
-    names = ["password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "toKen", "AKIA", "token="]
-    rows = jumbles([*names, *"=:\"' \n😀é", " = ", "abc", "0123456789abcdef", "ABCD1234", "ABCD1234"])
+    names = "password PassWd secret TOKEN api_key apikey toKen AKIA token=".split()
+    values = ["abc", "0123456789abcdef", "ABCD1234", "ABCD1234"]
+    rows = jumbles([*names, *"=:\"' \n😀é", " = ", *values])
     found = find_credentials(documents(spark, rows)).collect()
     strong = [(n, tuple(tuple(span[:3]) for span in spans if span.strong)) for n, spans in found]
     assert bag(strong) == bag((n, plain_search(text, STRONG_SECRETS)) for n, text in rows)
@@ -83,7 +85,7 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         "user: kim\n[other]\npwd: swordfish": [],
         f"user: kim {prose(1, 60)} pwd: swordfish": [],
         "user: kim" + " " * 201 + "pwd: fish": [],
-        "user: kim" + " " * 200 + "pwd: fish": [("account", "user: kim"), ("passphrase", "pwd: fish")],
+        f"user: kim{' ' * 200}pwd: fish": [("account", "user: kim"), ("passphrase", "pwd: fish")],
         f"😀 {key}\n{opaque}": [("access", key), ("opaque", opaque)],
         "host=db.example.com password=swordfish": [
             ("host", "host=db.example.com"),
@@ -149,7 +151,7 @@ def test_long_runs_and_thousands_of_spans_are_searched_whole(spark, model):
     texts += ["user=kim pwd=fish é a@b.org\n" * 3000]
     docs = documents(spark, list(enumerate(texts)))
     sizes = ("doc_id", F.size("spans"))
-    assert dict(find_credentials(docs).select(*sizes).collect()) == {0: 1, 1: 0, 2: 0, 3: 0, 4: 6000}
+    assert bag(find_credentials(docs).select(*sizes)) == bag(enumerate([1, 0, 0, 0, 6000]))
     assert dict(model.find(docs).select(*sizes).collect()) == {0: 0, 1: 0, 2: 0, 3: 1, 4: 3000}
 
 

@@ -21,6 +21,7 @@ from tickloom.llm.token_files import TokenFile, read_token_documents, write_toke
 from tickloom.llm.vocabularies import BYTE_BPE, WORD_BPE, read_vocabulary, tokenizer_file
 
 ROWS = [*enumerate(TRICKY_TEXTS), *odd_rows()]
+EVERY_SCRIPT = "".join(map(chr, [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 61)]))
 
 
 @cache
@@ -57,8 +58,7 @@ def test_counts_are_those_of_the_tokenizer(spark):
 def test_counts_survive_many_scans_and_a_full_table(monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNKS_PER_SCAN", 257)
     monkeypatch.setattr(transducer, "MOST_TRANSITIONS", 5000)
-    every_script = "".join(map(chr, range(0, 0xD800, 7)))
-    texts = [*random_texts(1500), every_script, "c" + "a" * 100_000, "x" + "hello" * 9000]
+    texts = [*random_texts(1500), EVERY_SCRIPT, "c" + "a" * 100_000, "x" + "hello" * 9000]
     counts = TokenCounter(read_vocabulary(tokenizer_file(WORD_BPE))).count(pa.array(texts))
     assert counts.to_pylist() == [len(library_ids(text)) for text in texts]
 
@@ -87,7 +87,7 @@ def test_bpe_gives_the_ids_of_tiktoken_and_decodes_them(spark):
 def test_the_replay_is_right_while_the_word_table_overflows(monkeypatch, name):
     monkeypatch.setattr(vocabularies, "MOST_TABLE_BYTES", 20_000)
     merges = Merges.parse(read_vocabulary(tokenizer_file(name)), SPLIT_PATTERN)
-    texts = random_texts(900)
+    texts = [*random_texts(900), EVERY_SCRIPT]
     for block in (texts[:300], texts[200:600], texts):
         expected = [rank_encoding(name).encode_ordinary(text) for text in block]
         assert merges.encode(pa.array(block)).to_pylist() == expected
@@ -102,7 +102,8 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path, name, end_id)
 
     stored = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in found]
     assert bag(stored) == bag((n, (*library_ids(text, name), end_id)) for n, text in rows)
-    assert [row.doc_id for row in found] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    named = sorted(n for n, _ in rows if n is not None)
+    assert [row.doc_id for row in found] == [None, None, *named]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found)][:-1]
 
 

@@ -28,7 +28,8 @@ def fitted(spark) -> ToxicityFilter:
     docs = documents(spark, [*((n, labelled_text(n)) for n in range(400)), *odd_rows()])
     labels = [(n, int(n % 4 == 0)) for n in range(400)]
     labels += [(0, 0), (1, None), (None, 1), (9000, 0), (9005, 0), (9006, 0), (12345, 1)]
-    return ToxicityFilter.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), steps=200)
+    table = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return ToxicityFilter.fit(docs, table, steps=200)
 
 
 def test_held_out_documents_are_judged_right(spark, fitted):

@@ -27,12 +27,15 @@ class BoostedTrees:
     trees: tuple[dict[str, list], ...]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int) -> BoostedTrees:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int
+    ) -> BoostedTrees:
         """Newton boosting of the log loss. Features are small whole numbers, not negative."""
         log_odds, trees = np.zeros(len(labels)), []
         for _ in range(n_trees):
             probability = 1 / (1 + np.exp(-log_odds))
-            tree, values = _grow(features, labels - probability, probability * (1 - probability), depth)
+            residuals, curvatures = labels - probability, probability * (1 - probability)
+            tree, values = _grow(features, residuals, curvatures, depth)
             trees.append(tree)
             log_odds += values
         return cls(depth, tuple(trees))
@@ -42,7 +45,8 @@ class BoostedTrees:
 
         def leaf_value(tree: Column) -> Column:
             def descend(node: Column, _level: Column) -> Column:
-                return 2 * node + 1 + (features[tree["feature"][node]] > tree["cut"][node]).cast("int")
+                exceeds = features[tree["feature"][node]] > tree["cut"][node]
+                return 2 * node + 1 + exceeds.cast("int")
 
             node = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(0), descend)
             return tree["leaf"][node - (2**self.depth - 1)]
@@ -64,7 +68,7 @@ def _grow(
         shape = (2**level, n_features, n_values)
         cells = ((node[:, None] * n_features + np.arange(n_features)) * n_values + features).ravel()
         below, weight = (
-            np.bincount(cells, np.repeat(values, n_features), np.prod(shape)).reshape(shape).cumsum(2)
+            np.bincount(cells, values.repeat(n_features), np.prod(shape)).reshape(shape).cumsum(2)
             for values in (residuals, curvatures)
         )
         gain = below**2 / (weight + LEAF_PENALTY)

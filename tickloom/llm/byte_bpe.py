@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,41 @@ class ByteBpe:
         return self._decoded(ids)
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern, by the Unicode tables that tiktoken has.
+
+    The ``regex`` package may know letters and digits that are newer. To tiktoken those are mere
+    signs, so a sign stands in for them while a text is being cut.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._stand_ins = dict.fromkeys(map(ord, _too_new_for_tiktoken()), "\ufffd")
+        self._least_lead_byte = min((chr(n).encode()[0] for n in self._stand_ins), default=255)
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        plain = flat_bytes(texts)[0].max(initial=0) < self._least_lead_byte
+        cut = self._matches if plain else self._matches_with_stand_ins
+        return pa.array(map(cut, as_strings(texts)), pa.list_(pa.string()))
+
+    def _matches(self, text: str) -> list[str]:
+        return self._pattern.findall(text, concurrent=False)
+
+    def _matches_with_stand_ins(self, text: str) -> list[str]:
+        found = self._pattern.finditer(text.translate(self._stand_ins), concurrent=False)
+        return [text[match.start() : match.end()] for match in found]
+
+
+@cache
+def _too_new_for_tiktoken() -> set[str]:
+    classes = r"[\p{L}\p{N}]"
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", codes.decode("utf-32-le", "ignore"))
+    ranks = {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=classes, mergeable_ranks=ranks, special_tokens={})
+    return set(known) - set(probe.decode(probe.encode_ordinary(known)))
+
+
 @dataclass(frozen=True)
 class Merges:
     """A vocabulary, and for each of its token ``pairs``, in sorted order, the token they form.
@@ -70,7 +107,7 @@ class Merges:
     A token's id is also its rank.
     """
 
-    pattern: str
+    splitter: Splitter
     tokens: pa.Array
     byte_ids: np.ndarray
     pairs: np.ndarray
@@ -89,7 +126,7 @@ class Merges:
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        return cls(pattern, tokens, byte_ids, pairs, merged.astype(np.int32))
+        return cls(Splitter(pattern), tokens, byte_ids, pairs, merged.astype(np.int32))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair forms, or -1."""
@@ -98,11 +135,7 @@ class Merges:
         return np.where(self.pairs[found] == keys, self.merged[found], _NONE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        words = [
-            pa.array([split(text, concurrent=False) for text in as_strings(few)], pa.list_(pa.utf8()))
-            for few in text_blocks([texts], 2**16)
-        ]
+        words = [self.splitter.split(few) for few in text_blocks([texts], 2**16)]
         return self._table.encode(pa.concat_arrays(words))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

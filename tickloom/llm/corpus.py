@@ -1,11 +1,11 @@
 """The tables of a corpus, and the keys by which operators tell its rows apart.
 
 ``documents``
-    The texts, with their language, origin and length in code points.
+    ``doc_id``, ``text``, its ``lang`` and ``source``, and ``n_chars``, its length in code points.
 ``labels``
-    Judgements of some of the documents, each 0 or 1.
+    ``doc_id`` and ``toxic``, 0 or 1, for some of the documents.
 ``benchmark``
-    Evaluation items that must not reach the training data.
+    ``item_id`` and ``text`` of the evaluation items that must not reach the training data.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.tables import table_folder
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
@@ -39,11 +33,6 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def row_key() -> Column:
-    """A key that is never null and that two rows share only if their id and text are the same."""
-    return digest(F.concat(F.concat_ws("", F.col("doc_id")), F.lit(":"), whole_text()))
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any letter case."""
     taken = {column.lower() for column in rows.columns}

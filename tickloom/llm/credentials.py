@@ -85,7 +85,12 @@ PARTS = (
         clues=("://",),
     ),
     Part("url_user", IDENTIFIER, r"(?<=://)[^\s/:@]{1,64}(?=:[^\s/@]{1,256}@)", clues=("://",)),
-    Part("url_password", SECRET, r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{1,256}(?=@)", clues=("://",)),
+    Part(
+        "url_password",
+        SECRET,
+        r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{1,256}(?=@)",
+        clues=("://",),
+    ),
     Part("url_host", ENDPOINT, r"(?<=@)(?<=://[^\s/@]{1,321}@)[A-Za-z0-9.-]++", clues=("://",)),
 )
 
@@ -100,8 +105,8 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """``doc_id`` and the sorted ``spans`` of credential parts, for every row.
 
     A span has ``kind``, ``start``, ``end``, ``role``, ``strong``, and ``linked_to``: the start of
-    the nearest complementary part at most ``reach`` code points away, the earlier one in a tie. That
-    is null only for a strong part that stands alone. A secret complements an identifier or an
+    the nearest complementary part at most ``reach`` code points away, the earlier one in a tie.
+    That is null only for a strong part that stands alone. A secret complements an identifier or an
     endpoint, and the other way round; parts that overlap do not vouch for each other.
 
     A null or empty text has no spans, and a long one is searched whole. Every row is judged by

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, owners, ranges
 from tickloom.llm.corpus import digest, unused_name, whole_text
-from tickloom.llm.steps import settled
+from tickloom.llm.steps import look_up, settled
 from tickloom.llm.tasks import text_function
 from tickloom.llm.words import Words, shingle_hashes
-from tickloom.plans.grouping import look_up
 
 # Windows that are fingerprinted at once; their bit counts then stay in the processor's cache.
 SLAB_WORDS = 2**13
@@ -64,9 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     Each has its ``doc_id``, its greatest ``similarity``, and ``matches``: for every leaked item the
     best passage, the earliest in a tie. Letter case, punctuation and spacing play no part.
 
-    Null and empty texts hold nothing, and items shorter than a shingle match nothing. Long texts are
-    searched whole. A repeated document is listed each time and a repeated item once; null ids are
-    reported as they are. If either table is empty, so is the result. Other columns are ignored.
+    Null and empty texts hold nothing, and items shorter than a shingle match nothing. Long texts
+    are searched whole. A repeated document is listed each time and a repeated item once; null ids
+    are reported as they are. If either table is empty, so is the result. Other columns are ignored.
     """
     keyed = docs.select("doc_id", digest(whole_text()).alias("digest"))
     return look_up(keyed, _leaking_texts(docs, benchmark, search), ["digest"]).select(
@@ -78,7 +77,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """The rows that ``find_leaks`` does not list, with all of their columns."""
     key = unused_name(docs, "digest")
     leaking = _leaking_texts(docs, benchmark, search).select(F.col("digest").alias(key))
-    return look_up(docs.withColumn(key, digest(whole_text())), leaking, [key], "left_anti").drop(key)
+    keyed = docs.withColumn(key, digest(whole_text()))
+    return look_up(keyed, leaking, [key], "left_anti").drop(key)
 
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -139,7 +139,7 @@ class HammingIndex:
             self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), members))
 
     def neighbours(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of queries and of their neighbours, pair by pair; a pair may be repeated."""
+        """The positions of queries and of their neighbours, pair by pair, some more than once."""
         asking, found = [], []
         for block, (filled, offsets, members) in zip(_blocks(queries), self._tables):
             hits = np.flatnonzero(filled.take(block))
@@ -200,7 +200,7 @@ class _Shard:
         return pa.array([list(by_item.values()) for by_item in best], pa.list_(_MATCH))
 
     def _candidates(self, docs: _Passages) -> Iterator[tuple[int, int, int]]:
-        """For each window near one of an item: the text, the item, and where the item would begin."""
+        """For each window near one of an item: the text, the item, and where that would begin."""
         widest = max(self._indexes, default=1)
         for first in range(0, len(docs.hashes), SLAB_WORDS):
             sliding = SlidingSimHash(docs.hashes[first : first + SLAB_WORDS + widest - 1], widest)

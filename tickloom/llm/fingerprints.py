@@ -70,7 +70,7 @@ def _kmers(words: Column, k: int) -> Column:
 
 
 def _numbered(kmers: Column, steps: Column) -> Column:
-    """Hash each repeat of a k-mer anew with its number. Equal k-mers stand together, by position."""
+    """Hash each repeat of a k-mer anew with its number. The repeats follow it, by position."""
 
     def number(kmer: Column, at: Column) -> Column:
         first = kmer.bitwiseAND(-(2**_HALF))
@@ -84,11 +84,11 @@ def _numbered(kmers: Column, steps: Column) -> Column:
 def _tuples(ring: Column, steps: Column, tuple_size: int, entries: int) -> Column:
     def in_text_order(least: Column) -> Column:
         chosen = [ring[(least + n) % F.size(ring)] for n in range(tuple_size)]
-        pairs = [F.struct(_position(kmer), F.shiftright(kmer, _HALF).alias("id")) for kmer in chosen]
+        pairs = [F.struct(_position(one), F.shiftright(one, _HALF).alias("id")) for one in chosen]
         return F.hash(F.sort_array(F.array(*pairs))["id"])
 
     origins = ", ".join(f"{(2 * n + 1) * 2**63 // entries - 2**63}L" for n in range(entries))
-    least = F.transform(F.expr(f"array({origins})"), lambda origin: count_below(ring, origin, steps))
+    least = F.transform(F.expr(f"array({origins})"), lambda point: count_below(ring, point, steps))
     return F.transform(least, in_text_order)
 
 

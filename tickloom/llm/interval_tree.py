@@ -55,10 +55,10 @@ def maximal_repeats(
 def left_diverse_intervals(
     common: Sequence[int], before: Sequence[int]
 ) -> Iterator[tuple[int, int, int]]:
-    """Prefix length, first rank and end rank of the intervals whose suffixes follow different bytes.
+    """Depth, first rank and end rank of the intervals whose suffixes follow different bytes.
 
-    ``common[i]`` is the common prefix of the suffixes of ranks ``i`` and ``i + 1``, and ``before[i]``
-    the byte before that of rank ``i``.
+    ``common[i]`` is the common prefix of the suffixes of ranks ``i`` and ``i + 1``, and
+    ``before[i]`` the byte before that of rank ``i``.
     """
     stack = [[0, 0, DIVERSE]]
     for rank, (depth, byte) in enumerate(zip([*common, 0], before)):

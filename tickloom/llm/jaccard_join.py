@@ -31,9 +31,8 @@ from tickloom.llm import shingles
 from tickloom.llm.arrays import list_array, offsets_of, owners, ranges
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import digest, unused_name, whole_text
-from tickloom.llm.steps import outcome_of, settled
+from tickloom.llm.steps import look_up, outcome_of, settled
 from tickloom.llm.tasks import map_groups, text_function
-from tickloom.plans.grouping import look_up
 
 # How many of the shingles before a shared one are compared to see whether it is a pair's first.
 # Missing an earlier one only verifies the pair twice.
@@ -46,10 +45,10 @@ class JaccardJoin:
 
     Words are what ASCII white space separates, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words has them all as one shingle. A null, empty or blank text has none and
-    links with nothing. Long texts are taken whole, and a pair exactly at the threshold links.
-    Rows with null or shared ids take part like others, and repeated rows are copies. An empty table
-    gives empty results. A block has about ``block_texts`` and ``block_bytes`` at most; those bound a
-    task's memory and change no result.
+    links with nothing. Long texts are taken whole, and a pair exactly at the threshold links. Rows
+    with null or shared ids take part like others, and repeated rows are copies. An empty table
+    gives empty results. A block has about ``block_texts`` and ``block_bytes`` at most; those bound
+    a task's memory and change no result.
     """
 
     shingle_words: int = 5
@@ -76,7 +75,8 @@ class JaccardJoin:
         """
         key = unused_name(docs, "row_key")
         id_bytes = F.concat_ws("", F.col("doc_id")).cast("binary")
-        first = self._classed(docs).where("is_first").select(F.concat("digest", id_bytes).alias(key))
+        kept = self._classed(docs).where("is_first")
+        first = kept.select(F.concat("digest", id_bytes).alias(key))
         keyed = docs.withColumn(key, F.concat(digest(whole_text()), id_bytes))
         return keyed.dropDuplicates([key]).join(first.distinct(), key, "semi").drop(key)
 
@@ -84,8 +84,8 @@ class JaccardJoin:
         """Every link between different texts, and which text each row has.
 
         Links are ``text_id``, ``other_id`` and ``similarity``, once per pair. The membership is
-        ``doc_id`` and ``text_id``, the least id that has the same text. Unlike components, the links
-        among near copies grow with the square of their number.
+        ``doc_id`` and ``text_id``, the least id that has the same text. Unlike components, the
+        links among near copies grow with the square of their number.
         """
         candidates = _Candidates.find(self, docs)
         every_pair = _in_blocks(candidates.members.withColumn("leads", F.lit(True)), self)
@@ -130,7 +130,7 @@ class JaccardJoin:
 
 @dataclass(frozen=True)
 class _Candidates:
-    """All input ``rows``, the ``members`` to compare at each shingle, and the members' ``texts``."""
+    """All input ``rows``, the ``members`` to compare at each shingle, and their ``texts``."""
 
     join: JaccardJoin
     shingler: Broadcast
@@ -141,7 +141,8 @@ class _Candidates:
     @classmethod
     def find(cls, join: JaccardJoin, docs: DataFrame) -> _Candidates:
         spark = docs.sparkSession
-        shingler = spark.sparkContext.broadcast(shingles.Shingler.for_corpus(docs, join.shingle_words))
+        order = shingles.Shingler.for_corpus(docs, join.shingle_words)
+        shingler = spark.sparkContext.broadcast(order)
 
         def prefixes(texts: pa.Array) -> pa.Array:
             sets, offsets = shingler.value.sets(texts)
@@ -152,7 +153,8 @@ class _Candidates:
         prefix_of = text_function(
             spark, prefixes, "struct<size: bigint, prefix: array<bigint>>", shingles.BLOCK_BYTES
         )
-        texts = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("text"))
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        texts = texts.withColumn("digest", digest(F.col("text")))
         rows = settled(
             texts.withColumn("set", prefix_of(F.col("text"))).select(
                 F.monotonically_increasing_id().alias("row"),
@@ -179,11 +181,14 @@ class _Candidates:
         if unfinished.isEmpty():
             return roots
         rooted = settled(
-            unfinished.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+            look_up(unfinished, roots, ["digest"], "left").withColumn(
+                "root", F.coalesce("root", "digest")
+            )
         )
         commonest = rooted.groupBy("shingle", "root").count().groupBy("shingle")
         commonest = commonest.agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
-        marked = look_up(rooted, commonest, ["shingle"]).selectExpr("*", "root != commonest AS leads")
+        marked = look_up(rooted, commonest, ["shingle"])
+        marked = marked.withColumn("leads", F.col("root") != F.col("commonest"))
         more = settled(self.verify(_in_blocks(marked, self.join), spanning=True))
         if more.isEmpty():
             return roots
@@ -192,7 +197,8 @@ class _Candidates:
     def verify(self, blocks: DataFrame, spanning: bool) -> DataFrame:
         """Compare each of a shingle's ``n_leading`` first blocks with all others and with itself.
 
-        Gives the linked digests ``a`` and ``b``; if ``spanning``, only enough to connect them alike.
+        Gives the linked digests ``a`` and ``b``; if ``spanning``, only enough to connect them
+        alike.
         """
         join, shingler = self.join, self.shingler
 
@@ -247,9 +253,10 @@ def _grouped(rows: DataFrame) -> DataFrame:
 def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each ``group`` with each ``shingle`` at which it first meets a group that it might link with.
 
-    From that shingle on, neither set has more to share than it has left. And the blanks of the prefix
-    that ends first are missing from the whole other set. A group of several members is its own
-    partner. Partners that look alike from a shingle are tried as one, with the best of their bounds.
+    From that shingle on, neither set has more to share than it has left. And the blanks of the
+    prefix that ends first are missing from the whole other set. A group of several members is its
+    own partner. Partners that look alike from a shingle are tried as one, with the best of their
+    bounds.
     """
     groups = settled(
         grouped.groupBy("group", "size", "unblanked", "prefix").agg(
@@ -265,11 +272,12 @@ def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min("shingle").alias("shingle"))
     )
     earlier = f"transform(sequence(n - {LOOK_BACK}, n - 1), i -> get(prefix, i).shingle)"
-    entry = f"struct(e.shingle shingle, size - e.position AS left, array_compact({earlier}) AS earlier)"
-    entries = groups.selectExpr("* EXCEPT (prefix)", f"inline(transform(prefix, (e, n) -> {entry}))")
+    entry = f"struct(e.shingle shingle, size - e.position rest, array_compact({earlier}) earlier)"
+    each_entry = f"inline(transform(prefix, (e, n) -> {entry}))"
+    entries = groups.selectExpr("* EXCEPT (prefix)", each_entry)
     postings = settled(look_up(entries, opening.select("shingle"), ["shingle"]))
     partners = postings.groupBy("shingle", "size", "earlier").agg(
-        *(F.max(name).alias(name) for name in ("left", "unblanked", "most_reach")),
+        *(F.max(name).alias(name) for name in ("rest", "unblanked", "most_reach")),
         *(F.min(name).alias(name) for name in ("group", "least_reach")),
         F.sum("count").alias("count"),
     )
@@ -282,7 +290,7 @@ def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
 
     might_link = (
         F.expr("own.shingle = other.shingle AND (own.group != other.group OR other.count > 1)")
-        & allows(F.least("own.left", "other.left"))
+        & allows(F.least("own.rest", "other.rest"))
         & (may_end_first("own", "other") | may_end_first("other", "own"))
         & ~F.arrays_overlap("own.earlier", "other.earlier")
     )
@@ -291,18 +299,20 @@ def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Deal each shingle's members into ``n_blocks``; the ``n_leading`` first hold those that lead."""
+    """Deal a shingle's members into ``n_blocks``; the ``n_leading`` first hold those that lead."""
 
     def blocks_for(which: str) -> str:
         load = f"least(greatest(1D / {join.block_texts}, n_bytes / {join.block_bytes}), 1)"
         return f"CAST(ceil(sum(if({which}, ceil({load} * {2**20}), 0)) / {2**20}) AS INT)"
 
     counts = members.groupBy("shingle").agg(
-        F.expr(f"{blocks_for('leads')} AS n_leading"), F.expr(f"{blocks_for('NOT leads')} AS n_other")
+        F.expr(f"{blocks_for('leads')} AS n_leading"),
+        F.expr(f"{blocks_for('NOT leads')} AS n_other"),
     )
     block = "if(leads, pmod(hash(digest), n_leading), n_leading + pmod(hash(digest), n_other))"
     return look_up(members, counts, ["shingle"]).selectExpr(
-        "shingle", "digest", "n_bytes", f"{block} AS block", "n_leading", "n_leading + n_other AS n_blocks"
+        *("shingle", "digest", "n_bytes", f"{block} AS block"),
+        *("n_leading", "n_leading + n_other AS n_blocks"),
     )
 
 

@@ -1,8 +1,8 @@
 """Find and redact personal data.
 
-Forms that validate themselves, such as a card number with a right checksum, are always taken. Beside
-them, generous generators propose overlapping guesses. Boosted trees score each guess by its format
-and its context, and a threshold calibrated per kind selects those to redact.
+Forms that validate themselves, such as a card number with a right checksum, are always taken.
+Beside them, generous generators propose overlapping guesses. Boosted trees score each guess by its
+format and its context, and a threshold calibrated per kind selects those to redact.
 
 The trees are fitted once, on a bounded sample of annotated texts. Searching a corpus is then one
 Spark expression per row: no Python runs in the tasks and nothing is shuffled.
@@ -47,21 +47,26 @@ class PiiModel:
     thresholds: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, precision: float = 0.98, sample_rows: int = 50_000) -> PiiModel:
+    def fit(
+        cls, examples: DataFrame, precision: float = 0.98, sample_rows: int = 50_000
+    ) -> PiiModel:
         """Learn from ``text`` and its true ``spans``; see ``pii_examples`` for a set to start with.
 
-        The trees are fitted on at most ``sample_rows`` guesses. A kind's threshold is the least score
-        from 0.5 up that reaches ``precision`` on all guesses in the texts kept for calibration. If
-        there is none, as with no examples at all, guesses of that kind are never taken.
+        The trees are fitted on at most ``sample_rows`` guesses. A kind's threshold is the least
+        score from 0.5 up that reaches ``precision`` on all guesses in the texts kept for
+        calibration. If there is none, as with no examples at all, guesses of that kind are never
+        taken.
         """
         with scratch_scope():
             guesses = settled(_labelled_guesses(examples))
             sample = guesses.where("NOT calibrates").orderBy("draw").limit(sample_rows).collect()
             if not sample:
                 return cls(BoostedTrees(DEPTH, ()), {})
-            table, labels = (np.array([row[name] for row in sample]) for name in ("features", "label"))
+            table = np.array([row.features for row in sample])
+            labels = np.array([row.label for row in sample])
             trees = BoostedTrees.fit(table, labels, N_TREES, DEPTH)
-            unseen = guesses.where("calibrates").withColumn("score", trees.probability(F.col("features")))
+            score = trees.probability(F.col("features"))
+            unseen = guesses.where("calibrates").withColumn("score", score)
             return cls(trees, dict(calibrate(unseen, precision).collect()))
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ class PiiModel:
         return docs.select("doc_id", self.spans(whole_text()).alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a mark such as ``<EMAIL>`` for each span in ``text``; a null text stays null."""
+        """``docs`` with a mark such as ``<EMAIL>`` for each span; a null ``text`` stays null."""
         return docs.withColumn("text", spans.redacted(F.col("text"), self.spans(whole_text())))
 
     def spans(self, text: Column) -> Column:
@@ -123,7 +128,8 @@ def _labelled_guesses(examples: DataFrame) -> DataFrame:
         & (span["start"] == guess["start"])
         & (span["end"] == guess["end"]),
     )
-    guessed = examples.select("text", "spans", F.explode(proposals(whole_text(), GUESSES)).alias("guess"))
+    each_guess = F.explode(proposals(whole_text(), GUESSES)).alias("guess")
+    guessed = examples.select("text", "spans", each_guess)
     return guessed.select(
         "guess.kind",
         features(guess).alias("features"),
@@ -137,7 +143,8 @@ def _without_covered_guesses(found: Column) -> Column:
     """Outer spans are sorted before those within them, so a running maximum of ends shows these."""
 
     def keyed(span: Column) -> Column:
-        return F.struct(span["start"], -span["end"], ~span["certain"], -span["score"], span.alias("span"))
+        order = span["start"], -span["end"], ~span["certain"], -span["score"]
+        return F.struct(*order, span.alias("span"))
 
     def uncovered(outer_first: Column, ends: Column) -> Column:
         return F.filter(
@@ -147,5 +154,5 @@ def _without_covered_guesses(found: Column) -> Column:
 
     return let(
         F.sort_array(F.transform(found, keyed))["span"],
-        lambda ordered: let(running(ordered["end"], F.greatest), lambda ends: uncovered(ordered, ends)),
+        lambda bound: let(running(bound["end"], F.greatest), lambda ends: uncovered(bound, ends)),
     )

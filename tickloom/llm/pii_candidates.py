@@ -30,7 +30,8 @@ def luhn_sum(digits: Column) -> Column:
     """The checksum of card numbers: every second digit from the right is doubled and reduced."""
     from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0).cast("array<int>")
     weighted = F.transform(from_right, lambda digit, at: digit * (1 + at % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
+    reduced = F.transform(weighted, lambda n: F.when(n > 9, n - 9).otherwise(n))
+    return F.aggregate(reduced, F.lit(0), lambda total, n: total + n)
 
 
 def _is_card(value: Column) -> Column:
@@ -41,8 +42,8 @@ def _is_address(value: Column) -> Column:
     return value.rlike(r"^(?:(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:\.|$)){4}")
 
 
-# Forms that are personal data wherever they stand. The look-behinds and possessive repeats change no
-# match; they keep a very long run of letters or digits from taking quadratic time or deep recursion.
+# Forms that are personal data wherever they stand. The look-behinds and possessive repeats change
+# no match; they keep a long run of letters or digits from taking quadratic time or deep recursion.
 CERTAIN = (
     Generator(
         "email",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.pii_candidates import CUES, HARMLESS_CUES, UNITS, digits_of, luhn_sum
 
-# In a format, # is a digit, % a digit from 2 to 9, @ a hexadecimal digit and ? the Luhn check digit.
+# In a format, # is a digit, % one from 2 to 9, @ a hexadecimal one and ? the Luhn check digit.
 # These are personal even if nothing announces them.
 PLAIN_FORMATS = {
     "phone": (
@@ -26,7 +26,11 @@ PLAIN_FORMATS = {
         *("DE## #### #### #### #### ##", "FR#########################", "GB##BANK##############"),
         "ES## #### #### #### #### ####",
     ),
-    "ip": ("2001:db8:@@@@:@@@:@@@@:@@:@@@@:@@@@", "2001:db8::@@@@:@@@", "fe80::@@@@:@@@@:@@@@:@@@@"),
+    "ip": (
+        "2001:db8:@@@@:@@@:@@@@:@@:@@@@:@@@@",
+        "2001:db8::@@@@:@@@",
+        "fe80::@@@@:@@@@:@@@@:@@@@",
+    ),
     "email": ("kim## [at] example [dot] org", "lee.park(at)example.com"),
 }
 
@@ -39,7 +43,8 @@ AMBIGUOUS_FORMATS = {
 }
 
 HARMLESS_FORMATS = (
-    *("20##-0%-2#", "20##-0%-1# 1#:3#:0#", "1#:2#:4#", "%.##.#", "%.#.####", "19##-20##", "19## 20##"),
+    *("20##-0%-2#", "20##-0%-1# 1#:3#:0#", "1#:2#:4#"),
+    *("%.##.#", "%.#.####", "19##-20##", "19## 20##"),
     *("978-#-###-#####-#", "% ### ###", "##.###.###", "%#####.##", "%.#########", "17###########"),
     *("%######", "%###########", "# ## # ### ## #", "## ## ## ## ## ##", "(19##) ###-###"),
     *("AB############", "10.####/#####", "##.#.#####.###", "%##/%###"),
@@ -55,7 +60,7 @@ def made_up_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     cases = [
         *((kind, formats, LEADS, (" ",), ENDINGS) for kind, formats in PLAIN_FORMATS.items()),
         *((kind, formats, CUES[kind], JOINTS, ENDINGS) for kind, formats in PLAIN_FORMATS.items()),
-        *((kind, formats, CUES[kind], JOINTS, ENDINGS) for kind, formats in AMBIGUOUS_FORMATS.items()),
+        *((kind, forms, CUES[kind], JOINTS, ENDINGS) for kind, forms in AMBIGUOUS_FORMATS.items()),
     ]
     harmless = HARMLESS_FORMATS + sum(AMBIGUOUS_FORMATS.values(), ())
     cases += 8 * [("", harmless, LEADS, (" ",), ENDINGS)]
@@ -87,6 +92,6 @@ def _sentences(numbers: DataFrame, cases: list[tuple]) -> DataFrame:
         .withColumn("start", F.length(F.concat("lead", "joint")))
         .selectExpr(
             "concat(lead, joint, value, ending) AS text",
-            "filter(array(struct(kind, start, start + length(value) AS end)), s -> s.kind != '') AS spans",
+            "if(kind = '', array(), array(struct(kind, start, start + length(value) end))) spans",
         )
     )

@@ -12,6 +12,7 @@ from tickloom.llm import credentials, spans
 from tickloom.llm.byte_bpe import ByteBpe
 from tickloom.llm.corpus import read_documents, read_table
 from tickloom.llm.decontamination import find_leaks
+from tickloom.llm.fingerprints import as_hex, fingerprint_documents
 from tickloom.llm.jaccard_join import JaccardJoin
 from tickloom.llm.pii import PiiModel
 from tickloom.llm.pii_candidates import CERTAIN_KINDS
@@ -28,7 +29,7 @@ END_ID = 2
 
 
 def held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
+    """Whether ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
@@ -62,6 +63,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash signature, as hexadecimal text."""
+    signed = fingerprint_documents(read_documents(spark, data_dir))
+    return signed.select("doc_id", as_hex(F.col("signature")).alias("fingerprint"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of credentials in each document, with counts and a digest of the strong ones."""
     found = credentials.find_credentials(read_documents(spark, data_dir))
@@ -84,7 +91,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; the digests show what both directions gave."""
     bpe = ByteBpe(spark, tokenizer_file(BYTE_BPE))
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    docs = read_documents(spark, data_dir)
+    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import flat_bytes, owners, ranges, run_starts
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.interval_tree import gram_hashes, maximal_repeats
-from tickloom.llm.steps import outcome_of, settled
+from tickloom.llm.steps import look_up, outcome_of, settled
 from tickloom.llm.tasks import map_groups, prepare
-from tickloom.plans.grouping import look_up
 
 # Windows whose anchors are found at once; their hashes then stay in the processor's cache.
 SLAB_WINDOWS = 2**15
@@ -40,12 +39,12 @@ _CUTS = "owner bigint, hash bigint, copies bigint, at int, size int, anchor bigi
 
 @dataclass(frozen=True)
 class Repeats:
-    """Repeats of at least ``least`` bytes. ``bucket_tiles`` bounds a bucket, and so a task's memory.
+    """Repeats of ``least`` bytes or more. ``bucket_tiles`` bounds a bucket, and so a task's memory.
 
-    Texts are taken as UTF-8 and whole, a null text as empty. A repeat never spans two documents, but
-    its occurrences may lie in one and may overlap. Rows with a null or a shared id are documents
-    like any other, and a repeated row is a copy of itself. An empty table gives an empty result.
-    Other columns are ignored.
+    Texts are taken as UTF-8 and whole, a null text as empty. A repeat never spans two documents,
+    but its occurrences may lie in one and may overlap. Rows with a null or a shared id are
+    documents like any other, and a repeated row is a copy of itself. An empty table gives an empty
+    result. Other columns are ignored.
     """
 
     least: int = 200
@@ -54,8 +53,8 @@ class Repeats:
     def remove(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_bytes``, the ``removed`` runs and the ``kept`` bytes.
 
-        Every occurrence goes, the first too. A run has a ``start`` and an exclusive ``end``, and can
-        begin or end inside a character.
+        Every occurrence goes, the first too. A run has a ``start`` and an exclusive ``end``, and
+        can begin or end inside a character.
         """
 
         def runs_of_each() -> DataFrame:
@@ -82,10 +81,11 @@ class Repeats:
         )
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """The maximal repeats, one row per occurrence: ``group_id``, ``doc_id``, ``start``, ``end``.
+        """A row per occurrence of a maximal repeat: ``group_id``, ``doc_id``, ``start``, ``end``.
 
         Repeats of neighbouring tiles are one if they occur in the same places. So where at least
-        ``least`` bytes of a repeat occur in further places too, it may be listed in parts around them.
+        ``least`` bytes of a repeat occur in further places too, it may be listed in parts around
+        them.
         """
 
         def find() -> DataFrame:
@@ -103,13 +103,14 @@ class Repeats:
             layouts = placed.groupBy("piece", "origin", "length").agg(
                 F.bit_xor(F.xxhash64(*_KEY, "shift")).alias("layout")
             )
-            spans = layouts.selectExpr("layout", "piece", "origin AS start", "origin + length AS end")
+            spans = layouts.selectExpr("*", "origin AS start", "origin + length AS end")
             whole = _merged(spans, ["layout"], F.min_by("piece", "start").alias("piece"))
             rows = _keyed(docs).select("doc_id", *_KEY)
             return (
                 placed.join(whole, "piece")
                 .join(rows, _KEY)
-                .selectExpr("piece AS group_id", "doc_id", "start + shift AS start", "end + shift AS end")
+                .select("piece", "doc_id", F.expr("start + shift"), F.expr("end + shift"))
+                .toDF("group_id", "doc_id", "start", "end")
             )
 
         return outcome_of(docs.sparkSession, find)
@@ -120,7 +121,8 @@ class Repeats:
         prepare(docs.sparkSession)
         grams = sorted({max(self.least * share // 100, 1) for share in (32, 88, 100)})
         strings = _keyed(docs).select(*_KEY, "data", F.lit(1).cast("bigint").alias("copies"))
-        return self._occurrences(strings, grams, grouped)
+        # Repeated rows share a key, and each of them brings all of its occurrences.
+        return self._occurrences(strings, grams, grouped).distinct()
 
     def _occurrences(self, strings: DataFrame, grams: Sequence[int], grouped: bool) -> DataFrame:
         """The ``start`` and ``end`` of repeats in ``strings``, tile by tile.
@@ -156,7 +158,7 @@ class Repeats:
         def fetch() -> DataFrame:
             cuts = settled(strings.mapInArrow(cut, _CUTS))
             total = F.expr("sum(copies + int(recurs)) AS total")
-            shared = cuts.groupBy("anchor").agg(total).where("total > 1")
+            shared = settled(cuts.groupBy("anchor").agg(total).where("total > 1").drop("total"))
             wanted = settled(
                 cuts.join(shared, "anchor", "semi")
                 .groupBy(*_KEY)
@@ -165,7 +167,7 @@ class Repeats:
             return (
                 strings.join(wanted, _KEY)
                 .select(*_KEY, "copies", "data", F.inline("tiles"))
-                .selectExpr(*_KEY, "copies", "at", "anchor", "substring(data, at + 1, size) AS data")
+                .selectExpr(*_KEY, "copies", "at", "anchor", "substr(data, at + 1, size) AS data")
                 .withColumn("tile", F.xxhash64("data"))
             )
 
@@ -188,7 +190,8 @@ class Repeats:
 def _keyed(docs: DataFrame) -> DataFrame:
     data = whole_text().cast("binary")
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
-    return docs.select("doc_id", owner.alias("owner"), F.xxhash64(data).alias("hash"), data.alias("data"))
+    keys = owner.alias("owner"), F.xxhash64(data).alias("hash")
+    return docs.select("doc_id", *keys, data.alias("data"))
 
 
 def _merged(spans: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -226,7 +229,7 @@ def _cut_tiles(data: np.ndarray, offsets: np.ndarray, least: int, gram: int) ->
 
 
 def _anchor_changes(data: np.ndarray, least: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, its new values, and those that may recur in a tile."""
+    """The windows at which the anchor changes, its new values, and those that recur closely."""
     found = [3 * [np.empty(0, np.int64)]]
     for first in range(0, len(data) - least + 1, SLAB_WINDOWS):
         hashes = gram_hashes(data[first : first + SLAB_WINDOWS + 2 * least], gram).view(np.int64)
@@ -253,7 +256,7 @@ def _each_occurrence(repeats: Iterator[tuple[int, list[int]]], data: np.ndarray)
 
 
 def _covered(repeats: Iterator[tuple[int, list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of the stretches that overlapping occurrences cover; they belong to no piece."""
+    """Start and end of the stretches that overlapping occurrences cover, all as piece 0."""
     repeats = list(repeats)
     starts = np.fromiter(chain.from_iterable(starts for _, starts in repeats), np.int64)
     lengths = np.array([(length, len(starts)) for length, starts in repeats], np.int64)

@@ -21,9 +21,9 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 def matches(text: Column, pattern: str, clues: Sequence[str] = ()) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
-    Each has ``start``, ``end``, its ``value``, and a little of the text ``before`` and ``after`` it.
-    Spark does not report where matches are, so their lengths and those of the gaps are added up.
-    If ``clues`` are given, a text that contains none of them is not searched.
+    Each has ``start``, ``end``, its ``value``, and a little of the text ``before`` and ``after``
+    it. Spark does not report where matches are, so their lengths and those of the gaps are added
+    up. If ``clues`` are given, a text that contains none of them is not searched.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -74,7 +74,7 @@ def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with ``<KIND>`` for each of the sorted spans; overlapping ones share the first mark."""
+    """``text`` with ``<KIND>`` for each sorted span; overlapping ones share the first's mark."""
 
     def rebuild(found: Column, ends: Column, wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -4,11 +4,13 @@ Each step is written to the shared folder ``spark.checkpoint.dir``, so a lost ex
 its share of the running step.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import settings
+from tickloom.llm.corpus import unused_name
+from tickloom.plans import grouping
 from tickloom.storage import Folder, scratch_folder, scratch_scope
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -28,3 +30,13 @@ def outcome_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     folder = scratch_folder(spark, "outcome") / "rows"
     with scratch_scope():
         return settled(job(), folder)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a ``table`` of one row per key: broadcast if it measures small, and else salted."""
+    aside = unused_name(rows, f"own{grouping.SALT}")
+    kept_apart = rows.withColumnRenamed(grouping.SALT, aside)
+    joined = grouping.look_up(kept_apart, table, keys, how)
+    return joined.withColumnRenamed(aside, grouping.SALT)

@@ -41,14 +41,14 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a row of buckets per word: one for the word and one for each of its stems."""
     words = Words.of_letters(texts)
     hashes = [words.hashes(letters) for letters in (None, *STEM_LETTERS)]
-    buckets = np.stack([(h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for h in hashes], axis=1)
+    buckets = np.column_stack([(h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for h in hashes])
     buckets ^= np.arange(len(hashes), dtype=np.int32)
     return np.split(buckets, words.offsets[1:])[:-1]
 
 
 @dataclass
 class TextCnn:
-    """The weights. ``rows`` leads from a bucket to its embedding; their size is fixed by the above."""
+    """The weights. ``rows`` leads from each of the fixed number of buckets to its embedding."""
 
     rows: np.ndarray
     embeddings: np.ndarray
@@ -99,7 +99,7 @@ class TextCnn:
         embeddings[0], embeddings[1:, 0] = 0, _evidence(*counts[:, used], labels)
         filters = random.normal(0, 0.3, (*_TAPS.shape[:2], DIMENSIONS))
         filters[:, :, 0] = np.abs(filters[:, :, 0])
-        dense = filters * _TAPS, np.zeros(len(filters)), np.full(len(filters), 0.1), np.full(1, -4.0)
+        dense = filters * _TAPS, np.zeros(len(filters)), np.full(len(filters), 0.1), np.full(1, -4)
         return cls(rows, *(values.astype(np.float32) for values in (embeddings, *dense)))
 
     def _padded(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -77,7 +77,8 @@ class TokenCounter:
     def _for_tape(self, text: str) -> str:
         """Compose accents, and end the last piece with spaces up to the end of a chunk.
 
-        A lone digit stands in for a special token: it too is one token and ends the piece before it.
+        A lone digit stands in for a special token: it too is one token and ends the piece before
+        it.
         """
         text = self._special_tokens.sub(" 0 ", text)
         if not unicodedata.is_normalized("NFC", text):

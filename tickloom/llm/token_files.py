@@ -38,6 +38,7 @@ from tickloom.llm.tasks import prepare, text_blocks
 from tickloom.llm.vocabularies import WordTable, read_vocabulary
 from tickloom.llm.words import as_strings
 from tickloom.plans import ordered
+from tickloom.plans.reuse import stored
 from tickloom.storage import Folder, scratch_scope
 
 BATCH_TOKENS = 2**19
@@ -72,15 +73,18 @@ def write_token_files(
         if totals := _write_file(f"{location}/{name}", _packed(stretches, sequence_length)):
             yield pa.RecordBatch.from_pylist([{"part": task.partitionId(), "file": name, **totals}])
 
-    order = ("doc_id", F.xxhash64("text"))
+    # The input partition lets the copies of a much repeated row fall into several ranges.
+    order = ("doc_id", F.xxhash64("text"), "origin")
     written = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_range, "part bigint, file string, n_sequences bigint, n_tokens bigint")
     )
     with scratch_scope():
-        listed = ordered.scan(settled(written), [], ["part"], start=ordered.before("sum", "n_tokens"))
+        earlier_tokens = ordered.before("sum", "n_tokens")
+        listed = ordered.scan(stored(written), [], ["part"], start=earlier_tokens)
         return settled(listed.fillna({"start": 0}), folder / "manifest")
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import unused_name, whole_text
-from tickloom.llm.steps import settled
+from tickloom.llm.steps import look_up, settled
 from tickloom.llm.tasks import text_blocks, text_function
 from tickloom.llm.text_cnn import TextCnn, hash_words
-from tickloom.plans.grouping import look_up
 
 DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 100
@@ -36,8 +35,8 @@ class ToxicityFilter:
     """A ``score`` for a text column, and a table of ``thresholds`` by ``lang``.
 
     A null text scores as the empty one and a long one is read whole. A null language is a language
-    of its own, and one without labelled documents has the threshold 0.5. Rows are judged one by one,
-    so null and repeated ids pass through and an empty table stays empty.
+    of its own, and one without labelled documents has the threshold 0.5. Rows are judged one by
+    one, so null and repeated ids pass through and an empty table stays empty.
     """
 
     score: Callable[[Column], Column]
@@ -53,7 +52,7 @@ class ToxicityFilter:
         steps: int = 600,
         seed: int = 0,
     ) -> ToxicityFilter:
-        """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) and ``labels`` (``doc_id``, ``toxic``).
+        """Learn from the ``text`` and ``lang`` of ``docs``, and ``toxic`` of ``labels``, by id.
 
         The sample for fitting has at most ``sample_rows`` whole texts and ``sample_bytes`` of them.
         Labels with a null are ignored, repeated rows count once, and of conflicting labels toxic

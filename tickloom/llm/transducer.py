@@ -75,7 +75,7 @@ class CountingTransducer:
         self._clear()
 
     def run(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read each row of ``symbols`` from its state; give the states reached and tokens emitted."""
+        """Read each row of ``symbols`` from its state; give the last states and token counts."""
         emitted = np.zeros(len(states), np.int64)
         for column in np.ascontiguousarray(symbols.T):
             transitions = self._transitions(states << _SYMBOL_BITS | column)
@@ -84,7 +84,7 @@ class CountingTransducer:
         return states, emitted
 
     def trimmed(self, state: int) -> int:
-        """Start the table afresh if it has grown too large; give the number that ``state`` now has."""
+        """Start the table afresh if it has grown too large; give the new number of ``state``."""
         if self._table.size < MOST_TRANSITIONS and len(self._states) < MOST_STATES:
             return state
         current = self._states[state]
@@ -124,7 +124,8 @@ class _Rules:
     def __init__(self, definition: str):
         model = json.loads(definition)["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        spelled = (token.removesuffix(model["end_of_word_suffix"] or "") for token in model["vocab"])
+        word_end = model["end_of_word_suffix"] or ""
+        spelled = (token.removesuffix(word_end) for token in model["vocab"])
         self._tokenizer = Tokenizer.from_str(definition)
         self._at_word_end = self._tokenizer.model
         self._within_word = models.BPE(model["vocab"], merges)
@@ -165,9 +166,9 @@ class _Rules:
     def _final_tokens(self, pending: str) -> tuple[str, ...]:
         """The first tokens of ``pending`` that are the same however the piece goes on.
 
-        Some token will cover the last byte, so it starts where the rest is the beginning of a token.
-        BPE cuts what lies before a boundary as if nothing followed. Final is whatever all those
-        possible starts agree on.
+        Some token will cover the last byte, so it starts where the rest is the beginning of a
+        token. BPE cuts what lies before a boundary as if nothing followed. Final is whatever all
+        those possible starts agree on.
         """
         starts = [at for at in range(len(pending)) if pending[at:] in self._beginnings]
         return commonprefix([self._open_tokens(pending[:at]) for at in starts]) if starts[0] else ()
