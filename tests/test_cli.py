@@ -193,6 +193,9 @@ def test_unknown_kinds_and_targets_and_missing_sources_are_rejected(spark, run,
     for kind, problem in [("file", "file name"), ("batch", "file name"), ("kafka", "the topic")]:
         with pytest.raises(ValueError, match=problem):
             run(f"series --kind {kind} --results ~/results --work ~/work")
+    for flags in ("--kafka a.invalid --batches-per-read 1", "--kind batch --files-per-batch 1"):
+        with pytest.raises(ValueError, match="batch"):
+            run(f"series {flags} --results ~/results --work ~/work")
     with pytest.raises(SystemExit):
         run("series --results ~/results --work ~/work --widht 5")
 

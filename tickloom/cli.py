@@ -44,17 +44,17 @@ def build_parser() -> ArgumentParser:
     flags.add_argument("--target", choices=TARGETS, default="topic")
     flags.add_argument("--output", help="the tick folder, for the target 'file'")
 
-    flags = command(commands.series, _series_flags, _file_flags, _topic_flags, _stream_flags)
+    flags = command(commands.series, _series_flags, _file_flags, _consumer_flags, _stream_flags)
     flags.add_argument("--kind", choices=RUN_MODES, default="kafka")
     flags.add_argument("--input", help="a tick file or folder, for the kinds 'file' and 'batch'")
 
-    command(commands.live, _feed_flags, _series_flags, _topic_flags, _stream_flags)
+    command(commands.live, _feed_flags, _series_flags, _consumer_flags, _stream_flags)
 
-    flags = command(commands.backfill, _topic_flags, _stream_flags)
+    flags = command(commands.backfill, _consumer_flags, _stream_flags)
     flags.add_argument("--input", required=True, help="the tick files that came before the topic")
     flags.add_argument("--width", type=int, default=DEFAULT_WIDTH)
 
-    flags = command(commands.dump, _topic_flags, _stream_flags)
+    flags = command(commands.dump, _consumer_flags, _stream_flags)
     flags.add_argument("--output", help="the dump folder; without it the records are printed")
     flags.set_defaults(start="latest")
 
@@ -127,11 +127,15 @@ def _topic_flags(flags: ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="a folder that stands in for the topic")
     flags.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name on Kafka")
     flags.add_argument("--partitions", type=int, help="how many Kafka partitions to publish to")
+    flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
+
+
+def _consumer_flags(flags: ArgumentParser) -> None:
+    _topic_flags(flags)
     flags.add_argument("--start", choices=STARTS, default="earliest", help="of a new consumer")
     flags.add_argument(
         "--batches-per-read", type=int, help="take at most so many of a topic folder's at once"
     )
-    flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
 
 
 def _feed_flags(flags: ArgumentParser) -> None:

@@ -216,6 +216,8 @@ def _output(spark: SparkSession, options: Namespace) -> Folder | None:
 
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
+    if options.kafka and options.batches_per_read:
+        raise ValueError("on Kafka, bound a batch with maxOffsetsPerTrigger in --kafka-options")
     if options.kafka:
         return KafkaTopic(
             options.kafka, options.topic, options.partitions, options.start, options.kafka_options

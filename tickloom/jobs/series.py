@@ -43,6 +43,8 @@ def run_series(
     check_width(width)
     if kind not in RUN_MODES:
         raise ValueError(f"the kind must be one of {', '.join(RUN_MODES)}, not {kind!r}")
+    if files_per_batch and kind != "file":
+        raise ValueError(f"a {kind} run cannot take its input a few files at a time")
     if kind == "kafka":
         if not isinstance(source, Topic):
             raise ValueError("a kafka run needs a topic")
