@@ -128,11 +128,12 @@ def _topic_flags(flags: ArgumentParser) -> None:
     flags.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name on Kafka")
     flags.add_argument("--partitions", type=int, help="how many Kafka partitions to publish to")
     flags.add_argument("--kafka-options", type=json.loads, default={}, help="as a JSON object")
+    flags.set_defaults(start="earliest")
 
 
 def _consumer_flags(flags: ArgumentParser) -> None:
     _topic_flags(flags)
-    flags.add_argument("--start", choices=STARTS, default="earliest", help="of a new consumer")
+    flags.add_argument("--start", choices=STARTS, help="of a new consumer")
     flags.add_argument(
         "--batches-per-read", type=int, help="take at most so many of a topic folder's at once"
     )
