@@ -13,6 +13,9 @@ from tickloom.llm.corpus import unused_name
 from tickloom.plans import grouping
 from tickloom.storage import Folder, scratch_folder, scratch_scope
 
+# A step is worth no more tasks than one per core, or one per so many stored bytes that it reads.
+LEAST_TASK_BYTES = 2 * 2**20
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -21,7 +24,7 @@ def settled(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "step") / "rows").path
     with settings.overridden(spark, _DROP_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        _compact(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -38,5 +41,13 @@ def look_up(
     """Join to a ``table`` of one row per key: broadcast if it measures small, and else salted."""
     aside = unused_name(rows, f"own{grouping.SALT}")
     kept_apart = rows.withColumnRenamed(grouping.SALT, aside)
-    joined = grouping.look_up(kept_apart, table, keys, how)
+    joined = grouping.look_up(kept_apart, _compact(table), keys, how)
     return joined.withColumnRenamed(aside, grouping.SALT)
+
+
+def _compact(rows: DataFrame) -> DataFrame:
+    """Keep a side table from becoming a tiny file for each partition that the corpus needs."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).computeStats().sizeInBytes() for n in range(leaves.size()))
+    tasks = sum(int(str(size)) for size in sizes) // LEAST_TASK_BYTES
+    return rows.coalesce(min(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), 2**30))
