@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import bag, documents, odd_rows, prose
 from tickloom.llm import text_cnn
-from tickloom.llm.text_cnn import TextCnn, hash_words
+from tickloom.llm.text_cnn import TextCnn
 from tickloom.llm.toxicity import ToxicityFilter, calibrate
 
 # Made-up insults.
@@ -55,13 +55,13 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_wide_filters_learn_word_order_and_scores_ignore_their_neighbours(monkeypatch):
     phrases = ("silly you", "you silly")
     texts = [f"{prose(n, 4)} {phrases[n % 2]} {prose(n + 5000, 4)}" for n in range(2200)]
-    hashed, labels = hash_words(pa.array(texts)), np.arange(2200) % 2
-    model = TextCnn.fit(hashed[:2000], labels[:2000], steps=600, seed=0)
-    scores = model.score(hashed[2000:])
+    texts, labels = pa.array(texts), np.arange(2200) % 2
+    model = TextCnn.fit(texts[:2000], labels[:2000], steps=600, seed=0)
+    scores = model.score(texts[2000:])
     assert np.mean((scores >= 0.5) == labels[2000:]) > 0.95
 
     monkeypatch.setattr(text_cnn, "SLAB_WORDS", 5)
-    np.testing.assert_allclose(model.score(hashed[:1999:-1])[::-1], scores, atol=1e-5)
+    np.testing.assert_allclose(model.score(texts[:1999:-1])[::-1], scores, atol=1e-5)
 
 
 def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):

@@ -32,7 +32,7 @@ from tickloom.llm.words import as_strings
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text whose new words are merged together; a replay's fixed cost is spread over them.
-REPLAY_BYTES = 6 * 2**20
+REPLAY_BYTES = 4 * 2**20
 
 _NONE = -1
 

@@ -36,7 +36,7 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, 4 * BLOCK_BYTES)
     if spark.sparkContext not in _supplied:
         name = f"tickloom-{uuid.uuid4().hex}.zip"
-        root = checkpoint_root(spark)
+        root = checkpoint_root(spark).qualified()
         root.write_file(name, _library_archive())
         (root / name).remove_at_exit()
         spark.sparkContext.addPyFile((root / name).path)
@@ -90,6 +90,8 @@ def text_function(
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, text_blocks(batches, block_bytes))
+        # The worker lives on into other stages, which need that memory for the heap.
+        pa.default_memory_pool().release_unused()
 
     return lambda text: over_blocks(F.coalesce(text.cast("string"), F.lit("")))
 

@@ -7,13 +7,16 @@ keeps its greatest response in the whole text, and a logistic unit weighs those
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.arrays import offsets_of, owners
+from tickloom.llm.arrays import owners
 from tickloom.llm.words import Words
 
 BUCKET_BITS = 22
@@ -37,20 +40,19 @@ _REACH = max(WIDTHS)
 _TAPS = (np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] > np.arange(_REACH))[:, :, None]
 
 
-def hash_words(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a row of buckets per word: one for the word and one for each of its stems."""
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of buckets per word, for the word and each of its stems, and the texts' offsets."""
     words = Words.of_letters(texts)
     hashes = [words.hashes(letters) for letters in (None, *STEM_LETTERS)]
     buckets = np.column_stack([(h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for h in hashes])
-    buckets ^= np.arange(len(hashes), dtype=np.int32)
-    return np.split(buckets, words.offsets[1:])[:-1]
+    return buckets ^ np.arange(len(hashes), dtype=np.int32), words.offsets
 
 
 @dataclass
 class TextCnn:
-    """The weights. ``rows`` leads from each of the fixed number of buckets to its embedding."""
+    """The weights. The first embedding is zero, and the others are those of the ``buckets``."""
 
-    rows: np.ndarray
+    buckets: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -58,8 +60,8 @@ class TextCnn:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> TextCnn:
-        """Train on hashed texts by ``steps`` of mini-batch gradient descent.
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> TextCnn:
+        """Train by ``steps`` of mini-batch gradient descent.
 
         Without examples of both labels there is nothing to tell apart, and every score is near 0.
         """
@@ -72,41 +74,58 @@ class TextCnn:
         passes = steps * BATCH_TEXTS // len(texts) + 1
         order = np.concatenate([random.permutation(len(texts)) for _ in range(passes)])
         for step, batch in enumerate(order[: steps * BATCH_TEXTS].reshape(steps, BATCH_TEXTS)):
-            model._learn([texts[n] for n in batch], labels[batch], optimizer, 1 - step / steps)
+            model._learn(texts.take(batch), labels[batch], optimizer, 1 - step / steps)
         return model
 
-    def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of label 1 for each hashed text."""
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> TextCnn:
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        """The weights as the content of an ``.npz`` file."""
+        saved = io.BytesIO()
+        np.savez(saved, **{field.name: getattr(self, field.name) for field in fields(self)})
+        return saved.getvalue()
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text."""
         pooled, _ = self._pool(*self._padded(texts))
         return self._probability(pooled)
 
     @classmethod
-    def _initial(
-        cls, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
-    ) -> TextCnn:
+    def _initial(cls, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> TextCnn:
         """Start one dimension of each embedding at the evidence that its bucket gives for label 1.
 
         Max pooling passes a gradient to one place per filter and text. From a random start it would
         learn long texts by heart before it found the few words that matter.
         """
         counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
-        for text, label in zip(texts, labels):
-            counts[label, text.ravel()] += 1
-        used = np.flatnonzero(counts[0] + counts[1] >= LEAST_TEXTS)
-        rows = np.zeros(2**BUCKET_BITS, np.int32)
-        rows[used] = 1 + np.arange(len(used))
-        embeddings = random.normal(0, 0.02, (len(used) + 1, DIMENSIONS))
+        for first in range(0, len(texts), BATCH_TEXTS):
+            buckets, offsets = hash_words(texts[first : first + BATCH_TEXTS])
+            for label, (start, stop) in zip(labels[first:], pairwise(offsets)):
+                counts[label, buckets[start:stop].ravel()] += 1
+        used = np.flatnonzero(counts[0] + counts[1] >= LEAST_TEXTS).astype(np.int32)
+        embeddings = 0.02 * random.standard_normal((len(used) + 1, DIMENSIONS), np.float32)
         embeddings[0], embeddings[1:, 0] = 0, _evidence(*counts[:, used], labels)
         filters = random.normal(0, 0.3, (*_TAPS.shape[:2], DIMENSIONS))
         filters[:, :, 0] = np.abs(filters[:, :, 0])
         dense = filters * _TAPS, np.zeros(len(filters)), np.full(len(filters), 0.1), np.full(1, -4)
-        return cls(rows, *(values.astype(np.float32) for values in (embeddings, *dense)))
+        return cls(used, embeddings, *(values.astype(np.float32) for values in dense))
+
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        """The row of each bucket's embedding."""
+        rows = np.zeros(2**BUCKET_BITS, np.int32)
+        rows[self.buckets] = 1 + np.arange(len(self.buckets))
+        return rows
 
-    def _padded(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def _padded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' embedding rows end to end, with empty words so that no window spans two."""
-        gap = np.zeros((_REACH, 1 + len(STEM_LETTERS)), np.int32)
-        words = np.concatenate([part for text in texts for part in (self.rows.take(text), gap)])
-        return words, offsets_of([len(text) + _REACH for text in texts])
+        buckets, offsets = hash_words(texts)
+        gap = np.zeros((_REACH, buckets.shape[1]), np.int32)
+        own_words = np.split(self._rows.take(buckets), offsets[1:-1])
+        words = np.concatenate([part for own in own_words for part in (own, gap)])
+        return words, offsets + _REACH * np.arange(len(offsets))
 
     def _vectors(self, words: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in np.moveaxis(words, -1, 0))

@@ -7,18 +7,19 @@ that language's threshold is chosen. The score itself depends on nothing but the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import unused_name, whole_text
 from tickloom.llm.steps import look_up, settled
-from tickloom.llm.tasks import text_blocks, text_function
-from tickloom.llm.text_cnn import TextCnn, hash_words
+from tickloom.llm.tasks import prepare, text_function
+from tickloom.llm.text_cnn import TextCnn
 
 DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 100
@@ -71,7 +72,7 @@ class ToxicityFilter:
         drawn = F.broadcast(_draw(labelled, sample_rows, sample_bytes))
         model = spark.sparkContext.broadcast(_train(labelled.join(drawn, "draw"), steps, seed))
         score = text_function(
-            spark, lambda block: pa.array(model.value.score(hash_words(block))), "double", 2**18
+            spark, lambda block: pa.array(model.value.score(block)), "double", 2**18
         )
         unseen = labelled.join(drawn, "draw", "left_anti").withColumn("score", score(F.col("text")))
         distinct = unseen.select("draw", "lang", "toxic", "score").dropDuplicates(["draw", "lang"])
@@ -139,6 +140,17 @@ def _draw(labelled: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
 
 
 def _train(sample: DataFrame, steps: int, seed: int) -> TextCnn:
-    rows = sample.select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
-    texts = [text for block in text_blocks(rows["text"].chunks) for text in hash_words(block)]
-    return TextCnn.fit(texts, rows["toxic"].to_numpy(), steps, seed)
+    """Fit in a single task, which the bounded sample allows, and fetch only the weights."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := [batch.select(["text", "toxic"]) for batch in batches]:
+            rows = pa.concat_batches(rows)
+            model = TextCnn.fit(rows["text"], rows["toxic"].to_numpy(), steps, seed)
+            yield pa.record_batch({"weights": [model.to_bytes()]})
+
+    prepare(sample.sparkSession)
+    together = sample.select("draw", "text", "toxic").distinct().repartition(1)
+    fitted = together.sortWithinPartitions("draw").mapInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return TextCnn.fit(pa.array([], pa.string()), np.zeros(0, int), steps, seed)
+    return TextCnn.from_bytes(fitted[0].weights)
