@@ -46,13 +46,18 @@ def look_up(
     one is joined by a salted shuffle. ``how`` is ``inner`` or one of the left joins.
     """
     table = stored(table)
-    (size,) = table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
-    if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     rows, table = salted(rows, table, keys)
     return rows.join(table.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether the table is small enough to be sent to every executor."""
+    (size,) = table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= settings.BROADCAST_BYTES.get(table.sparkSession)
+
+
 def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of busy keys out over a ``SALT`` column, and repeat the table's rows to match.
 
