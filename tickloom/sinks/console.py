@@ -1,14 +1,20 @@
 """Print results. A printout is always whole; jobs that also store their rows can turn it off."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 
 from tickloom.sinks.files import as_tuple_lines
 
+# A terminal or an unbuffered log takes a system call for every write.
+LINES_PER_WRITE = 1024
+
 
 def print_lines(lines: DataFrame) -> None:
     """Print the only column of every row. The rows are fetched partition by partition."""
-    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
-        print(line)
+    ended = (f"{line}\n" for (line,) in lines.toLocalIterator(prefetchPartitions=True))
+    while block := "".join(islice(ended, LINES_PER_WRITE)):
+        print(block, end="")
 
 
 def print_table(rows: DataFrame) -> None:
