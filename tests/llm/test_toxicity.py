@@ -23,8 +23,7 @@ def labelled_text(number: int) -> str:
     return " ".join(words)
 
 
-@pytest.fixture(scope="module")
-def fitted(spark) -> ToxicityFilter:
+def fit(spark) -> ToxicityFilter:
     docs = documents(spark, [*((n, labelled_text(n)) for n in range(400)), *odd_rows()])
     labels = [(n, int(n % 4 == 0)) for n in range(400)]
     labels += [(0, 0), (1, None), (None, 1), (9000, 0), (9005, 0), (9006, 0), (12345, 1)]
@@ -32,6 +31,16 @@ def fitted(spark) -> ToxicityFilter:
     return ToxicityFilter.fit(docs, table, steps=200)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark) -> ToxicityFilter:
+    return fit(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_filter(spark, fitted, as_if_large):
+    docs = documents(spark, [(n, labelled_text(n)) for n in range(400, 440)])
+    assert bag(fit(spark).judge(docs)) == bag(fitted.judge(docs))
+
+
 def test_held_out_documents_are_judged_right(spark, fitted):
     held_out = documents(spark, [(n, labelled_text(n)) for n in range(400, 600)])
     judged = fitted.judge(held_out).collect()

@@ -6,7 +6,8 @@ its share of the running step.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.llm.corpus import unused_name
@@ -45,6 +46,19 @@ def look_up(
     return joined.withColumnRenamed(aside, grouping.SALT)
 
 
+def look_up_facts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *facts: Column | str
+) -> DataFrame:
+    """The stored ``table``'s columns and some ``facts`` of each row that it lists.
+
+    The rows themselves are never shuffled. A small table is broadcast, and the facts are worked out
+    for its rows alone. For a large one they are worked out first, and only they are joined.
+    """
+    if grouping.fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys)).select(*table.columns, *facts)
+    return look_up(settled(rows.select(*keys, *facts)), table, keys)
+
+
 def _compact(rows: DataFrame) -> DataFrame:
     """Keep a side table from becoming a tiny file for each partition that the corpus needs."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

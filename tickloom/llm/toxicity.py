@@ -3,6 +3,8 @@
 The classifier of ``text_cnn`` is fitted on a bounded sample of the labelled documents. All other
 labelled documents are then scored by Spark and counted into a histogram per language, from which
 that language's threshold is chosen. The score itself depends on nothing but the text.
+
+Labels are joined to lengths and scores, never to texts. Only the sample's texts are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import unused_name, whole_text
-from tickloom.llm.steps import look_up, settled
+from tickloom.llm.steps import look_up, look_up_facts, settled
 from tickloom.llm.tasks import prepare, text_function
 from tickloom.llm.text_cnn import TextCnn
 
@@ -60,23 +62,26 @@ class ToxicityFilter:
         wins. Without labels of both kinds, nothing is rejected.
         """
         spark = docs.sparkSession
-        verdicts = (
+        verdicts = settled(
             labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
             .groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
         )
         texts = docs.select("doc_id", _language().alias("lang"), whole_text().alias("text"))
-        labelled = look_up(texts, verdicts, ["doc_id"]).withColumn(
-            "draw", F.xxhash64(F.lit(seed), "doc_id", "text")
-        )
-        drawn = F.broadcast(_draw(labelled, sample_rows, sample_bytes))
-        model = spark.sparkContext.broadcast(_train(labelled.join(drawn, "draw"), steps, seed))
+        texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+
+        def labelled(rows: DataFrame, *facts: Column | str) -> DataFrame:
+            return look_up_facts(rows, verdicts, ["doc_id"], "draw", *facts)
+
+        sizes = labelled(texts, F.octet_length("text").alias("n_bytes"))
+        drawn = F.broadcast(_draw(sizes, sample_rows, sample_bytes))
+        model = spark.sparkContext.broadcast(_train(texts.join(drawn, "draw"), steps, seed))
         score = text_function(
             spark, lambda block: pa.array(model.value.score(block)), "double", 2**18
         )
-        unseen = labelled.join(drawn, "draw", "left_anti").withColumn("score", score(F.col("text")))
-        distinct = unseen.select("draw", "lang", "toxic", "score").dropDuplicates(["draw", "lang"])
-        return cls(score, settled(calibrate(distinct)))
+        unseen = texts.join(drawn, "draw", "left_anti")
+        scored = labelled(unseen, "lang", score(F.col("text")).alias("score"))
+        return cls(score, settled(calibrate(scored.dropDuplicates(["draw", "lang"]))))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score``, ``threshold`` and ``rejected`` of every row; a tie is rejected."""
@@ -126,9 +131,9 @@ def _language() -> Column:
 
 
 def _draw(labelled: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
-    """The random ``draw`` numbers of the sample: the least ones that stay within both bounds."""
+    """``draw`` and ``toxic`` of the sample: the least random numbers that fit both bounds."""
     sizes = (
-        labelled.select("draw", F.octet_length("text").alias("n_bytes"))
+        labelled.select("draw", "toxic", "n_bytes")
         .where(f"pmod(draw, {CALIBRATION_SHARE}) > 0 AND n_bytes <= {most_bytes}")
         .distinct()
         .orderBy("draw")
@@ -136,7 +141,8 @@ def _draw(labelled: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
         .toArrow()
     )
     fitting = sum(total <= most_bytes for total in accumulate(sizes["n_bytes"].to_pylist()))
-    return labelled.sparkSession.createDataFrame(sizes.select(["draw"])[:fitting], "draw bigint")
+    chosen = sizes.select(["draw", "toxic"])[:fitting]
+    return labelled.sparkSession.createDataFrame(chosen, "draw bigint, toxic int")
 
 
 def _train(sample: DataFrame, steps: int, seed: int) -> TextCnn:
