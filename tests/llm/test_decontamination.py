@@ -13,6 +13,7 @@ from tickloom.llm.decontamination import (
     drop_leaks,
     find_leaks,
 )
+from tickloom.llm.steps import settled
 
 ITEMS = [(n_words, prose(-n_words - 77_000, n_words)) for n_words in (5, 13, 14, 31, 60, 300)]
 ODD_ITEMS = [(1, None), (2, ""), (3, "ba ko"), ITEMS[1], (None, prose(70_000, 20))]
@@ -86,13 +87,21 @@ def test_an_edited_passage_is_a_leak_exactly_if_its_shingles_weigh_enough(spark)
     assert 50 < len(found) < 60
 
 
-def test_dropping_keeps_clean_rows_and_their_columns(spark):
-    docs = documents(spark, [(9005, planted(1, ITEMS[3][1])), *odd_rows()])
-    kept = drop_leaks(docs, benchmark(spark))
+@pytest.mark.parametrize("search", [Search(), Search(shard_bytes=1500)])
+def test_dropping_keeps_clean_rows_and_their_columns(spark, search):
+    docs = documents(spark, [*((9005, planted(1, text)) for _, text in ITEMS), *odd_rows()])
+    kept = drop_leaks(docs, benchmark(spark), search)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(odd_rows())
 
 
+def test_dropping_does_not_move_the_corpus(spark, as_if_large, capsys):
+    drop_leaks(settled(documents(spark, odd_rows())), benchmark(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+
+
 def test_empty_tables_hold_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).collect() == []
     assert find_leaks(documents(spark, odd_rows()), benchmark(spark, [])).collect() == []

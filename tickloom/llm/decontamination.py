@@ -9,17 +9,20 @@ similarity of the shingles of the whole item and of the passage that lines up wi
 One pass per distinct item length would not do for a real benchmark. Window sizes therefore rise by
 a quarter at a time; an item is indexed at the greatest size that it fills, at every offset.
 
-The corpus is not shuffled. The benchmark is broadcast in shards of a measured size, one pass each.
+The benchmark is broadcast in shards of a measured size, and the corpus is read once for each.
 """
 
+from __future__ import annotations
+
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, owners, ranges
@@ -67,43 +70,61 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     are searched whole. A repeated document is listed each time and a repeated item once; null ids
     are reported as they are. If either table is empty, so is the result. Other columns are ignored.
     """
-    keyed = docs.select("doc_id", digest(whole_text()).alias("digest"))
-    return look_up(keyed, _leaking_texts(docs, benchmark, search), ["digest"]).select(
+    hits = _hits(docs, _shards(benchmark, search), search)
+    texts = hits.groupBy("digest").agg(
+        F.min("shard").alias("shard"), F.sort_array(F.collect_set("match")).alias("matches")
+    )
+    # A row is listed by its first match in the first shard that has one.
+    rows = hits.where("place = 0").select("doc_id", "digest", "shard")
+    return look_up(rows, texts, ["digest", "shard"]).select(
         "doc_id", F.array_max("matches.similarity").alias("similarity"), "matches"
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows that ``find_leaks`` does not list, with all of their columns."""
-    key = unused_name(docs, "digest")
-    leaking = _leaking_texts(docs, benchmark, search).select(F.col("digest").alias(key))
-    keyed = docs.withColumn(key, digest(whole_text()))
-    return look_up(keyed, leaking, [key], "left_anti").drop(key)
-
+    """The rows that ``find_leaks`` does not list, with all of their columns.
 
-def _leaking_texts(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """The ``digest`` and the ``matches`` of each distinct text that has any."""
-    spark = docs.sparkSession
+    The first shard is a plain filter, so a benchmark that fits one needs no join and no shuffle.
+    """
+    first, *others = _shards(benchmark, search)
+    if others:
+        key = unused_name(docs, "digest")
+        leaking = _hits(docs, others, search).select(F.col("digest").alias(key)).distinct()
+        keyed = docs.withColumn(key, digest(whole_text()))
+        docs = look_up(keyed, leaking, [key], "left_anti").drop(key)
+    matches, _ = _matches_in(first, search)
+    return docs.where(F.size(matches) == 0)
+
+
+def _shards(benchmark: DataFrame, search: Search) -> list[DataFrame]:
+    """The distinct items, dealt into one or more parts of about ``shard_bytes`` at most."""
     items = settled(
         benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     )
     (n_bytes,) = items.selectExpr("nvl(sum(octet_length(text) + 8), 0)").first()
-    n_shards = n_bytes // search.shard_bytes + 1
-
-    def search_shard(shard: int) -> DataFrame:
-        own = items.where(f"pmod(xxhash64(item_id, text), {n_shards}) = {shard}").toArrow()
-        shared = spark.sparkContext.broadcast(_Shard(own, search))
-        matches = text_function(spark, lambda texts: shared.value.matches(texts), _MATCHES, 2**18)
-        found = docs.select("text", F.explode(matches(F.col("text"))).alias("match"))
-        stored = settled(found.select(digest(whole_text()).alias("digest"), "match"))
+    count = n_bytes // search.shard_bytes + 1
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+
+def _matches_in(shard: DataFrame, search: Search) -> tuple[Column, Broadcast]:
+    """The shard's matches in the column ``text``, and the broadcast that they need."""
+    spark = shard.sparkSession
+    shared = spark.sparkContext.broadcast(_Shard(shard.toArrow(), search))
+    matches = text_function(spark, lambda texts: shared.value.matches(texts), _MATCHES, 2**18)
+    return matches(F.col("text")), shared
+
+
+def _hits(docs: DataFrame, shards: Sequence[DataFrame], search: Search) -> DataFrame:
+    """Each ``match`` with its row's ``doc_id`` and ``digest``, its ``shard`` and its ``place``."""
+
+    def search_shard(number: int) -> DataFrame:
+        matches, shared = _matches_in(shards[number], search)
+        found = docs.select("doc_id", "text", F.posexplode(matches).alias("place", "match"))
+        stored = settled(found.withColumn("digest", digest(whole_text())).drop("text"))
         shared.unpersist()
-        return stored
+        return stored.withColumn("shard", F.lit(number))
 
-    return (
-        reduce(DataFrame.union, map(search_shard, range(n_shards)))
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    )
+    return reduce(DataFrame.union, map(search_shard, range(len(shards))))
 
 
 class SlidingSimHash:
