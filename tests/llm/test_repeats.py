@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 from tickloom.llm.arrays import flat_bytes
-from tickloom.llm.interval_tree import maximal_repeats
+from tickloom.llm.interval_tree import covered_stretches, maximal_repeats
 from tickloom.llm.repeats import Repeats
 
 
@@ -91,5 +91,22 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(seed):
     assert sorted((length, sorted(starts)) for length, starts in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("least", [1, 9, 63, 64, 65, 130])
+def test_nested_repeats_cover_what_their_repeated_windows_cover(least):
+    chance = random.Random(least)
+    sizes = [chance.randint(least, 300) for _ in range(12)]
+    strings = [bytes(chance.choices(b"\0a", (least, 3), k=size)) for size in sizes]
+    doubled = np.arange(len(strings)) == 5
+    data, offsets = flat_bytes(pa.array(strings))
+    places = defaultdict(list)
+    for string, offset, twice in zip(strings, offsets, doubled.tolist()):
+        for at in range(len(string) - least + 1):
+            places[string[at : at + least]] += (1 + twice) * [offset + at]
+    repeated = (at for found in places.values() if len(found) > 1 for at in found)
+    expected = sorted({byte for at in repeated for byte in range(at, at + least)})
+    stretches = map(range, *covered_stretches(data, offsets, doubled, least))
+    assert [byte for stretch in stretches for byte in stretch] == expected
+
+
 def test_no_documents_have_no_repeats(spark):
     assert Repeats().remove(documents(spark, [])).collect() == []

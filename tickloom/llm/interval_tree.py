@@ -7,15 +7,18 @@ and the interval lists all of its occurrences.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.arrays import GOLDEN, eight_bytes_from, offsets_of, ranges, run_starts, scramble
 
 # Stands before the first byte of a string, and for a mixture of bytes. It is equal to no other.
 DIVERSE = -1
 
+# Bytes of neighbouring suffixes that are compared in one step.
+_STRIDE = 64
+
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, built up by doubling."""
@@ -40,16 +43,29 @@ def maximal_repeats(
     The strings lie end to end in ``data`` and have at least that length. One that is ``doubled``
     stands for several copies of itself.
     """
-    starts, string, before = _possible_starts(data, offsets, doubled, least)
-    raw = data.tobytes()
-    columns = (np.repeat(c, 1 + doubled[string]) for c in (starts, offsets[string + 1], before))
-    suffixes = sorted(
-        (raw[start:end], start, byte) for start, end, byte in zip(*(c.tolist() for c in columns))
-    )
-    suffix_array = [start for _, start, _ in suffixes]
-    common = [_common_prefix(a[0], b[0], least) for a, b in pairwise(suffixes)]
-    for length, first, stop in left_diverse_intervals(common, [byte for *_, byte in suffixes]):
-        yield length, suffix_array[first:stop]
+    starts, common, before = _enhanced_suffix_array(data, offsets, doubled, least)
+    for length, first, stop in left_diverse_intervals(common, before):
+        yield length, starts[first:stop].tolist()
+
+
+def covered_stretches(
+    data: np.ndarray, offsets: np.ndarray, doubled: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the stretches that overlapping occurrences of ``maximal_repeats`` cover.
+
+    Of the repeats that begin at a place only the longest matters, so the nested ones are never
+    listed. An interval comes after those within it; going backwards, the deepest has the last word.
+    """
+    starts, common, before = _enhanced_suffix_array(data, offsets, doubled, least)
+    longest = np.zeros(len(starts), np.int32)
+    for length, first, stop in reversed(list(left_diverse_intervals(common, before))):
+        longest[first:stop] = length
+    order = starts.argsort()
+    order = order[longest[order] > 0]
+    reached = np.maximum.accumulate((starts + longest)[order])
+    opens = np.flatnonzero(starts[order] >= np.append(0, reached)[:-1])
+    closes = np.append(opens, len(order))[1:] - 1
+    return starts[order[opens]], reached[closes]
 
 
 def left_diverse_intervals(
@@ -74,6 +90,19 @@ def left_diverse_intervals(
             stack[-1][2] = DIVERSE
 
 
+def _enhanced_suffix_array(
+    data: np.ndarray, offsets: np.ndarray, doubled: np.ndarray, least: int
+) -> tuple[np.ndarray, list[int], list[int]]:
+    """The sorted suffixes' positions, the common prefixes of neighbours, and the bytes before."""
+    starts, string, before = _possible_starts(data, offsets, doubled, least)
+    raw, ends = data.tobytes(), offsets[string + 1]
+    suffixes = list(map(slice, starts.tolist(), ends.tolist()))
+    order = np.array(sorted(range(len(starts)), key=lambda n: raw[suffixes[n]]), np.int64)
+    order = np.repeat(order, 1 + doubled[string[order]])
+    common = _common_prefixes(data, starts[order], ends[order])
+    return starts[order], np.where(common < least, 0, common).tolist(), before[order].tolist()
+
+
 def _possible_starts(
     data: np.ndarray, offsets: np.ndarray, doubled: np.ndarray, least: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,10 +126,17 @@ def _possible_starts(
     return starts[kept], string[kept], before[kept]
 
 
-def _common_prefix(a: bytes, b: bytes, least: int) -> int:
-    """The length of the common prefix, or 0 if it is below ``least``."""
-    if a[:least] != b[:least]:
-        return 0
-    shorter = min(len(a), len(b))
-    difference = int.from_bytes(a[:shorter]) ^ int.from_bytes(b[:shorter])
-    return shorter - (difference.bit_length() + 7) // 8
+def _common_prefixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The length of the common prefix of each stretch of ``data`` and the next."""
+    windows = sliding_window_view(np.pad(data, (0, _STRIDE)), _STRIDE)
+    lengths = ends - starts
+    common = np.minimum(lengths[:-1], lengths[1:])
+    undecided, compared = np.flatnonzero(starts[:-1] != starts[1:]), 0
+    while len(undecided):
+        differs = windows[starts[undecided] + compared] != windows[starts[undecided + 1] + compared]
+        parted = differs.any(axis=1)
+        pairs = undecided[parted]
+        common[pairs] = np.minimum(common[pairs], compared + differs[parted].argmax(axis=1))
+        compared += _STRIDE
+        undecided = undecided[common[undecided] > compared]
+    return common

@@ -14,7 +14,6 @@ of a window lie in the tiles of its anchor.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flat_bytes, owners, ranges, run_starts
 from tickloom.llm.corpus import whole_text
-from tickloom.llm.interval_tree import gram_hashes, maximal_repeats
+from tickloom.llm.interval_tree import covered_stretches, gram_hashes, maximal_repeats
 from tickloom.llm.steps import look_up, outcome_of, settled
 from tickloom.llm.tasks import map_groups, prepare
 
@@ -176,8 +175,12 @@ class Repeats:
     def _scan(self, tiles: DataFrame, grouped: bool) -> DataFrame:
         def scan(block: pa.RecordBatch, _bounds: np.ndarray) -> pa.RecordBatch:
             data, offsets = flat_bytes(block["data"])
-            repeats = maximal_repeats(data, offsets, block["copies"].to_numpy() > 1, self.least)
-            start, end, piece = _each_occurrence(repeats, data) if grouped else _covered(repeats)
+            strings = data, offsets, block["copies"].to_numpy() > 1
+            if grouped:
+                start, end, piece = _each_occurrence(maximal_repeats(*strings, self.least), data)
+            else:
+                start, end = covered_stretches(*strings, self.least)
+                piece = np.zeros(len(start), np.int64)
             tile = owners(offsets, start)
             within = [(edge - offsets[tile]).astype(np.int32) for edge in (start, end)]
             columns = [*block.select(_TILE).take(tile).columns, *within, piece]
@@ -253,15 +256,3 @@ def _each_occurrence(repeats: Iterator[tuple[int, list[int]]], data: np.ndarray)
         piece = xxhash.xxh3_64_intdigest(data[starts[0] : starts[0] + length]) - 2**63
         rows += [(start, start + length, piece) for start in set(starts)]
     return np.array(rows, np.int64).reshape(-1, 3).T.copy()
-
-
-def _covered(repeats: Iterator[tuple[int, list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of the stretches that overlapping occurrences cover, all as piece 0."""
-    repeats = list(repeats)
-    starts = np.fromiter(chain.from_iterable(starts for _, starts in repeats), np.int64)
-    lengths = np.array([(length, len(starts)) for length, starts in repeats], np.int64)
-    order = starts.argsort()
-    reached = np.maximum.accumulate((starts + np.repeat(*lengths.reshape(-1, 2).T))[order])
-    opens = np.flatnonzero(starts[order] >= np.append(0, reached)[:-1])
-    closes = np.append(opens, len(starts))[1:] - 1
-    return starts[order[opens]], reached[closes], np.zeros(len(opens), np.int64)
