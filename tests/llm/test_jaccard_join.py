@@ -4,12 +4,15 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
+from tickloom.llm import jaccard_join
 from tickloom.llm.components import connected_components
 from tickloom.llm.jaccard_join import JaccardJoin
+from tickloom.llm.tasks import map_groups
 
 
 def shingle_set(text: str | None, size: int) -> set[tuple]:
@@ -73,6 +76,35 @@ def test_no_link_is_lost_in_a_tiny_vocabulary(spark):
     assert bag(membership) == bag([*((n, n) for n, _ in rows), (999, 5)])
 
 
+@pytest.fixture
+def shuffled_texts(monkeypatch) -> list[int]:
+    """The number of texts in each shuffle that brings candidates together."""
+    counts = []
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    return counts
+
+
+def test_variants_are_not_shuffled_once_per_shared_shingle(spark, shuffled_texts):
+    rows, join = [(n, edited(prose(1, 200), n, 1 + n % 8)) for n in range(100)], JaccardJoin()
+    assert bag(join.components(documents(spark, rows))) == bag(brute_force_components(rows, join))
+    assert sum(shuffled_texts) <= 2 * len(rows)
+
+
+def test_no_shuffle_outgrows_a_corpus_of_unlinked_variants(spark, shuffled_texts):
+    rows = [(n, edited(prose(1, 200), n, 1 + n % 6)) for n in range(200)]
+    join = JaccardJoin(block_texts=16)
+    with patch.object(jaccard_join, "LEAST_PASS_BLOCKS", 0, create=True):
+        found = join.components(documents(spark, rows))
+    assert bag(found) == bag(brute_force_components(rows, join))
+    assert max(shuffled_texts) <= 1.5 * len(rows)
+    assert sum(shuffled_texts) > 3 * len(rows)
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(7, text), (None, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1))]

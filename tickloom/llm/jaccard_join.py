@@ -7,11 +7,13 @@ Two sets that are similar enough share one of their first few shingles in a comm
 3. Groups are paired at the first shingle that they share, and filtered by size, position and
    the number of their blanks.
 4. The groups that have a partner at a shingle are expanded into their members, whose whole sets are
-   compared. A shingle's members are dealt into bounded blocks, and a task verifies two at a time.
+   compared. Shingles with much the same members are pooled, so that these meet only once.
+5. A shingle's members are dealt into bounded blocks, and a task verifies two at a time.
 
 Pairs are never shuffled. For components, blocks are first verified against one block only, and
 after that only members that are not yet connected are compared, so a large group of near copies
-costs about as much as its texts.
+costs about as much as its texts. Texts that are alike without linking must all meet. They do so in
+passes of bounded size, so that the disk in use grows no faster than the corpus.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -38,6 +41,12 @@ from tickloom.llm.tasks import map_groups, text_function
 # Missing an earlier one only verifies the pair twice.
 LOOK_BACK = 4
 
+# A pass shuffles about half as many bytes as the corpus has, or this many full blocks if more.
+LEAST_PASS_BLOCKS = 64
+
+# A text in a shuffle, with its digest and its address.
+_ROW_BYTES = "(n_bytes + 64L)"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -137,6 +146,7 @@ class _Candidates:
     rows: DataFrame
     members: DataFrame
     texts: DataFrame
+    pass_bytes: int
 
     @classmethod
     def find(cls, join: JaccardJoin, docs: DataFrame) -> _Candidates:
@@ -166,9 +176,11 @@ class _Candidates:
         )
         grouped = _grouped(rows)
         expanded = grouped.join(_paired(grouped, join), "group")
-        members = settled(expanded.select("shingle", "digest", "n_bytes"))
+        members = _pooled(settled(expanded.select("shingle", "digest", "n_bytes")), join)
         needed = look_up(texts.drop("doc_id"), members.select("digest").distinct(), ["digest"])
-        return cls(join, shingler, rows, members, settled(needed.dropDuplicates(["digest"])))
+        needed = settled(needed.dropDuplicates(["digest"]))
+        pass_bytes = max(_total_bytes(rows) // 2, LEAST_PASS_BLOCKS * join.block_bytes)
+        return cls(join, shingler, rows, members, needed, pass_bytes)
 
     def roots(self) -> DataFrame:
         """The ``root`` of the component of each ``digest`` that is not one itself."""
@@ -189,16 +201,16 @@ class _Candidates:
         commonest = commonest.agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
         marked = look_up(rooted, commonest, ["shingle"])
         marked = marked.withColumn("leads", F.col("root") != F.col("commonest"))
-        more = settled(self.verify(_in_blocks(marked, self.join), spanning=True))
+        more = self.verify(settled(_in_blocks(marked, self.join)), spanning=True, node="root")
         if more.isEmpty():
             return roots
         return connected_components(roots.union(more.select("a", "b"))).toDF("digest", "root")
 
-    def verify(self, blocks: DataFrame, spanning: bool) -> DataFrame:
+    def verify(self, blocks: DataFrame, spanning: bool, node: str = "digest") -> DataFrame:
         """Compare each of a shingle's ``n_leading`` first blocks with all others and with itself.
 
-        Gives the linked digests ``a`` and ``b``; if ``spanning``, only enough to connect them
-        alike.
+        Gives the links between different values ``a`` and ``b`` of the column ``node``; if
+        ``spanning``, only enough to connect them alike. Each pass frees its shuffle files.
         """
         join, shingler = self.join, self.shingler
 
@@ -210,7 +222,7 @@ class _Candidates:
                 for a, b, similarity in _links(sets, offsets[first : stop + 1], join, spanning)
             ]
             a, b, similarity = np.array(links).reshape(-1, 3).T
-            ends = [members["digest"].take(end.astype(np.int64)) for end in (a, b)]
+            ends = [members["node"].take(end.astype(np.int64)) for end in (a, b)]
             return pa.record_batch([*ends, similarity], ["a", "b", "similarity"])
 
         others = "array_remove(sequence(0, if(block < n_leading, n_blocks, n_leading) - 1), block)"
@@ -218,13 +230,23 @@ class _Candidates:
         routes = (
             blocks.where("n_leading > 0")
             .withColumn("other", F.explode(F.expr(f"if(n_blocks = 1, array(block), {others})")))
-            .groupBy("digest")
-            .agg(F.expr(f"collect_list({tile}) AS tiles"))
+            .selectExpr("digest", "n_bytes", f"{node} AS node", f"{tile} AS tile")
         )
-        tiles = look_up(self.texts, routes, ["digest"]).select("digest", "text", F.inline("tiles"))
-        schema = "a binary, b binary, similarity double"
-        links = map_groups(tiles, ["shingle", "low", "high"], compare, schema, shingles.BLOCK_BYTES)
-        return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
+        n_passes = _total_bytes(routes) // self.pass_bytes + 1
+
+        def one_pass(number: int) -> DataFrame:
+            share = routes.where(f"pmod(xxhash64(tile), {n_passes}) = {number}")
+            share = share.groupBy("digest", "node").agg(F.collect_list("tile").alias("tiles"))
+            tiles = look_up(self.texts, share, ["digest"]).select("node", "text", F.inline("tiles"))
+            keys, schema = ["shingle", "low", "high"], "a binary, b binary, similarity double"
+            links = map_groups(tiles, keys, compare, schema, shingles.BLOCK_BYTES).where("a != b")
+            return settled(links.selectExpr("least(a, b) a", "greatest(a, b) b", "similarity"))
+
+        return reduce(DataFrame.union, map(one_pass, range(n_passes)))
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"nvl(sum({_ROW_BYTES}), 0)").first()[0]
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
@@ -298,21 +320,45 @@ def _paired(grouped: DataFrame, join: JaccardJoin) -> DataFrame:
     return paired.select("group", "shingle")
 
 
-def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Deal a shingle's members into ``n_blocks``; the ``n_leading`` first hold those that lead."""
+def _pooled(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """List the members of several shingles under one of them, wherever that moves fewer bytes.
+
+    Variants of one text meet at dozens of shingles, and would be compared anew at each. A text's
+    home is its most crowded shingle, and a shingle is pooled by the commonest home of its members.
+    A shingle's members always stay together, so no link is lost.
+    """
+    crowds = members.groupBy("shingle").agg(F.count("*").alias("crowd"))
+    homes = look_up(members, crowds, ["shingle"]).withColumn(
+        "home", F.expr("max(struct(crowd, shingle)) OVER (PARTITION BY digest)")
+    )
+    votes = homes.groupBy("shingle", "home").count().groupBy("shingle")
+    pools = votes.agg(F.expr("min_by(home.shingle, struct(-count, home)) AS pool"))
+    placed = settled(look_up(members, pools, ["shingle"]))
+
+    moved = F.expr(f"double(sum({_ROW_BYTES})) * greatest({_blocks_for(join)} - 1, 1)")
+    apart = placed.groupBy("pool", "shingle").agg(moved.alias("apart")).groupBy("pool")
+    apart = apart.agg(F.sum("apart").alias("apart"), F.min("shingle").alias("first"))
+    together = placed.drop("shingle").distinct().groupBy("pool").agg(moved.alias("together"))
+    cheaper = apart.join(together, "pool").where("together < apart").select("pool", "first")
+    pooled = look_up(placed, cheaper, ["pool"], "left")
+    return settled(pooled.selectExpr("nvl(first, shingle) shingle", "digest", "n_bytes").distinct())
 
-    def blocks_for(which: str) -> str:
-        load = f"least(greatest(1D / {join.block_texts}, n_bytes / {join.block_bytes}), 1)"
-        return f"CAST(ceil(sum(if({which}, ceil({load} * {2**20}), 0)) / {2**20}) AS INT)"
 
+def _blocks_for(join: JaccardJoin, which: str = "true") -> str:
+    """An aggregate in SQL: how many blocks the members fill that meet the condition ``which``."""
+    load = f"least(greatest(1D / {join.block_texts}, n_bytes / {join.block_bytes}), 1)"
+    return f"CAST(ceil(sum(if({which}, ceil({load} * {2**20}), 0)) / {2**20}) AS INT)"
+
+
+def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Deal a shingle's members into ``n_blocks``; the ``n_leading`` first hold those that lead."""
     counts = members.groupBy("shingle").agg(
-        F.expr(f"{blocks_for('leads')} AS n_leading"),
-        F.expr(f"{blocks_for('NOT leads')} AS n_other"),
+        F.expr(f"{_blocks_for(join, 'leads')} AS n_leading"),
+        F.expr(f"{_blocks_for(join, 'NOT leads')} AS n_other"),
     )
     block = "if(leads, pmod(hash(digest), n_leading), n_leading + pmod(hash(digest), n_other))"
     return look_up(members, counts, ["shingle"]).selectExpr(
-        *("shingle", "digest", "n_bytes", f"{block} AS block"),
-        *("n_leading", "n_leading + n_other AS n_blocks"),
+        *members.columns, f"{block} AS block", "n_leading", "n_leading + n_other AS n_blocks"
     )
 
 
