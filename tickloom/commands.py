@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tickloom.jobs import loading, reports, words
 from tickloom.jobs.series import SavedState, run_series
 from tickloom.queries.catalog import all_queries
-from tickloom.sinks.console import print_table
+from tickloom.sinks.console import Echo, print_table
 from tickloom.sinks.files import write_table
 from tickloom.sources.arriving import Portions, Stream, arriving_files, arriving_paths
 from tickloom.sources.tables import SCHEMAS
@@ -85,7 +85,7 @@ def live(spark: SparkSession, options: Namespace) -> None:
         products=options.products,
         cap=options.cap,
         poll_seconds=options.poll,
-        echo=options.echo,
+        echo=_echo(spark, options),
     ) as running:
         if options.once:
             running.catch_up()
@@ -208,7 +208,13 @@ def _follow(stream: StreamingQuery, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     poll_seconds = None if options.once else options.poll
-    return StreamJob(Folder(spark, options.work), poll_seconds, options.echo)
+    return StreamJob(Folder(spark, options.work), poll_seconds, _echo(spark, options))
+
+
+def _echo(spark: SparkSession, options: Namespace) -> Echo:
+    """Stored rows are printed where they are: by a cluster's tasks, or else on the terminal."""
+    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    return "terminal" if options.echo and in_one_process else options.echo
 
 
 def _output(spark: SparkSession, options: Namespace) -> Folder | None:

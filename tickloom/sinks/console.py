@@ -1,23 +1,57 @@
 """Print results. A printout is always whole; jobs that also store their rows can turn it off."""
 
+from collections.abc import Iterator
 from itertools import islice
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tickloom.sinks.files import as_tuple_lines
 
+# Whether rows are printed: not at all, by the tasks that hold them, or by the calling process.
+Echo = bool | Literal["terminal"]
+
 # A terminal or an unbuffered log takes a system call for every write.
 LINES_PER_WRITE = 1024
 
+# The tasks of an executor share one pipe, which keeps a write of up to this size in one piece.
+PIPE_BYTES = 4096
+
 
-def print_lines(lines: DataFrame) -> None:
-    """Print the only column of every row. The rows are fetched partition by partition."""
-    ended = (f"{line}\n" for (line,) in lines.toLocalIterator(prefetchPartitions=True))
-    while block := "".join(islice(ended, LINES_PER_WRITE)):
-        print(block, end="")
+def print_lines(lines: DataFrame, echo: Echo = "terminal") -> None:
+    """Print the only column of every row.
+
+    For the terminal, the rows are fetched partition by partition. With ``echo=True`` none is
+    fetched: each task prints its own, in their order, and Spark passes that on to the standard
+    error of the task's executor. A task that is run again prints again.
+    """
+    if echo == "terminal":
+        ended = (f"{line}\n" for (line,) in lines.toLocalIterator(prefetchPartitions=True))
+        while block := "".join(islice(ended, LINES_PER_WRITE)):
+            print(block, end="")
+    elif echo:
+        _print_in_tasks(lines)
 
 
 def print_table(rows: DataFrame) -> None:
     """Print the column names and then the rows, all as tuples."""
     print(f"({','.join(rows.columns)})")
     print_lines(as_tuple_lines(rows))
+
+
+def _print_in_tasks(lines: DataFrame) -> None:
+    # Nested functions travel with the task, so the executors need not have the library.
+    def write(block: bytearray) -> None:
+        print(block.decode(), end="", flush=True)
+        block.clear()
+
+    def print_partition(rows: Iterator[Row]) -> None:
+        block = bytearray()
+        for (line,) in rows:
+            ended = f"{line}\n".encode()
+            if len(block) + len(ended) > PIPE_BYTES:
+                write(block)
+            block += ended
+        write(block)
+
+    lines.foreachPartition(print_partition)

@@ -17,6 +17,7 @@ from tickloom.sinks.batch_tables import (
     TextLog,
     UpsertTable,
 )
+from tickloom.sinks.console import Echo
 from tickloom.sinks.files import run_name
 from tickloom.sources.arriving import Portions, Stream
 from tickloom.storage import Folder, scratch_scope
@@ -38,10 +39,10 @@ class StreamJob:
 
     With ``poll_seconds`` the query looks for input at that interval until it is stopped. Without,
     it works off the input that is there and ends. A job that prints the rows it stores does so only
-    with ``echo``; turn that off on a cluster, where they would all pass through one machine.
+    with ``echo``, from its tasks. With ``echo="terminal"`` they all pass through this process.
     """
 
-    def __init__(self, folder: Folder, poll_seconds: float | None = None, echo: bool = True):
+    def __init__(self, folder: Folder, poll_seconds: float | None = None, echo: Echo = True):
         self.spark = folder.spark
         self.folder = folder
         self.poll_seconds = poll_seconds

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 
 from tickloom.operators.series import DEFAULT_WIDTH
+from tickloom.sinks.console import Echo
 from tickloom.sources.arriving import Stream
 from tickloom.sources.topics import Topic
 from tickloom.storage import Folder
@@ -30,7 +31,7 @@ class LiveSeries:
         products: Sequence[str] | None = None,
         cap: int | None = None,
         poll_seconds: float = POLL_SECONDS,
-        echo: bool = True,
+        echo: Echo = True,
     ):
         ingest = StreamJob(folder / "ingest", poll_seconds)
         analysis = StreamJob(folder / "analysis", poll_seconds, echo)

@@ -106,8 +106,7 @@ def start_bar_mean(lines: Stream, job: StreamJob) -> StreamingQuery:
             totals.record(batch_id, n=so_far["n"] + n, total=so_far["total"] + total)
             means = overall_running_mean(bars, so_far["n"], so_far["total"])
             rows = series.append(batch_id, means)
-        if job.echo:
-            print_lines(as_tuple_lines(rows.orderBy("line_id")))
+        print_lines(as_tuple_lines(rows.orderBy("line_id")), job.echo)
 
     return job.start(lines, handle)
 
@@ -126,7 +125,7 @@ def _series_step(
             job.spark,
             lambda: state.upsert(batch_id, final_state(rows)),
             lambda: log.append(batch_id, as_log_lines(rows)),
-            lambda: print_lines(as_log_lines(rows)) if job.echo else None,
+            lambda: print_lines(as_log_lines(rows), job.echo),
         )
 
     return advance
