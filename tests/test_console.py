@@ -46,6 +46,8 @@ def test_tasks_write_whole_lines_in_pieces_that_a_pipe_keeps_together(spark, pri
     [
         "live_feed_series",
         "bar_running_mean_stream",
+        "tick_file_snapshot",
+        "tick_file_series_stream",
     ],
 )
 def test_every_row_is_printed_without_being_fetched(spark, odd_capture, printed_by_tasks, name):

@@ -18,7 +18,7 @@ from tickloom.operators.tick_lines import SERIES_INPUT, decode_lines
 from tickloom.operators.ticks import counted_ticks, timed_ticks, uncounted_ticks
 from tickloom.plans.reuse import side_by_side, stored
 from tickloom.sinks.batch_tables import OPENING_BATCH, BatchFolders, UpsertTable
-from tickloom.sinks.console import print_lines
+from tickloom.sinks.console import Echo, print_lines
 from tickloom.sinks.files import run_folder, write_lines, write_table
 from tickloom.sources.text_files import RAW_LINE, in_reading_order, read_lines, stream_lines
 from tickloom.sources.topics import Topic
@@ -63,7 +63,7 @@ def log_snapshot(
     results: Folder,
     quarantine: Folder,
     width: int = DEFAULT_WIDTH,
-    echo: bool = True,
+    echo: Echo = True,
 ) -> DataFrame:
     """Log where each category stands after all tick ``lines``, and return those rows.
 
@@ -79,7 +79,7 @@ def log_snapshot(
         )
     write_lines(as_log_lines(snapshot), run_folder(results / "batch"))
     if echo:
-        print_lines(as_log_lines(snapshot))
+        print_lines(as_log_lines(snapshot), echo)
         print(f"elapsed: {time.perf_counter() - started:.3f} s")
     return snapshot
 
