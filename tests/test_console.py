@@ -48,6 +48,7 @@ def test_tasks_write_whole_lines_in_pieces_that_a_pipe_keeps_together(spark, pri
         "bar_running_mean_stream",
         "tick_file_snapshot",
         "tick_file_series_stream",
+        "topic_series_stream",
     ],
 )
 def test_every_row_is_printed_without_being_fetched(spark, odd_capture, printed_by_tasks, name):
