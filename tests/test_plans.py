@@ -8,9 +8,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.captures import tick, tick_frame
 from tests.comparison import assert_same_rows
 from tickloom import settings
 from tickloom.operators import charts
+from tickloom.operators.indicators import exponential_average
+from tickloom.plans import decay
 from tickloom.plans.grouping import SALT, look_up, salted, top_rows
 from tickloom.queries import feed, series
 from tickloom.queries.catalog import all_queries
@@ -59,6 +62,24 @@ def test_a_busy_category_is_sliced_without_a_join(spark, odd_capture, as_if_larg
     assert not re.search("Join|SinglePartition", plan)
 
 
+def test_the_exponential_average_sorts_its_rows_only_twice(spark):
+    ticks = tick_frame(spark, [tick(seq, 1.0 + seq) for seq in range(20)])
+    assert operators_of(exponential_average(ticks)).count("Sort") == 2
+
+
+@pytest.mark.parametrize("slice_rows", [100, 10**6])
+def test_the_exponential_average_takes_more_tasks_for_more_ticks(
+    spark, configure, monkeypatch, slice_rows
+):
+    configure(settings.SLICE_ROWS, slice_rows)
+    monkeypatch.setattr(decay, "TASK_ROWS", 100, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    ticks = tick_frame(spark, [tick(seq, 1.0 + seq) for seq in range(100 * tasks)])
+    for partitions, expected in ((2, tasks), (2 * tasks, 2 * tasks)):
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert exponential_average(ticks).rdd.getNumPartitions() == expected
+
+
 def test_a_chosen_category_is_filtered_by_a_single_scan(spark, recorded_capture, monkeypatch):
     monkeypatch.setattr(charts, "stored", Mock(wraps=charts.stored))
     result = series.chosen_category_series(spark, recorded_capture)

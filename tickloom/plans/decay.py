@@ -18,6 +18,9 @@ from tickloom.plans.slicing import SLICE, Slicing
 
 LEAST_WEIGHT = 1e-165
 
+# A task holds its rows in two sorts and several window buffers at once, so it gets fewer of them.
+TASK_ROWS = 250_000
+
 
 def scan_with_decay(
     rows: DataFrame,
@@ -28,14 +31,14 @@ def scan_with_decay(
     **measures: ordered.Measure,
 ) -> DataFrame:
     """Like ``ordered.scan``, with the decayed sum of the column ``value`` added as ``decayed``."""
-    slicing = Slicing.measure(rows, keys, order)
-    scanned = ordered.scan(rows, keys, order, slicing, _part=ordered.Measure(SLICE), **measures)
-    summed = _within_slices(scanned, [*keys, "_part"], order, value, decay)
+    slicing = Slicing.measure(rows, keys, order, task_rows=TASK_ROWS)
+    scanned = ordered.scan_in_slices(rows, keys, order, slicing, **measures)
+    summed = _within_slices(scanned, [*keys, SLICE], order, value, decay)
     if slicing.cuts:
         carries = F.broadcast(_carries(rows, slicing, value, decay))
         carried = F.expr(f"decayed + nvl(_carry, 0) * pow({decay!r}D, _place + 1)")
         keyed = summed.withColumn("_key", F.xxhash64(*keys))
-        summed = keyed.join(carries, ["_key", "_part"], "left").withColumn("decayed", carried)
+        summed = keyed.join(carries, ["_key", SLICE], "left").withColumn("decayed", carried)
     return summed.select(*rows.columns, *measures, "decayed")
 
 
@@ -44,13 +47,16 @@ def _within_slices(
 ) -> DataFrame:
     """Add each row's ``_place`` in its slice, from 0, and the ``decayed`` sum since its start."""
     length = int(math.log(LEAST_WEIGHT, decay)) if decay else 1
-    in_slice = Window.partitionBy(*slices).orderBy(*order)
-    in_block = Window.partitionBy(*slices, F.expr(f"_place DIV {length}")).orderBy(*order)
+    place = F.row_number().over(Window.partitionBy(*slices).orderBy(*order)) - 1
+    in_block = Window.partitionBy(*slices, "_block").orderBy(*order)
+    # Blocks rise with the order. Naming them lets both windows share one sort.
+    in_slice = Window.partitionBy(*slices).orderBy("_block", *order)
     offset = F.col("_place") % length
     weight = F.pow(decay, length - 1 - offset)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     summed = (
-        rows.withColumn("_place", F.row_number().over(in_slice) - 1)
+        rows.withColumn("_place", place)
+        .withColumn("_block", F.expr(f"_place DIV {length}"))
         .withColumn("_own", F.sum(F.col(value) * weight).over(so_far) / weight)
         .withColumn("decayed", F.col("_own"))
     )
@@ -70,6 +76,6 @@ def _carries(rows: DataFrame, slicing: Slicing, value: str, decay: float) -> Dat
     carries, reached = [], {}
     for key, part, n_rows, own in sorted(ends.collect()):
         carry = reached.get(key, 0.0)
-        carries.append({"_key": key, "_part": part, "_carry": carry})
+        carries.append({"_key": key, SLICE: part, "_carry": carry})
         reached[key] = own + carry * decay**n_rows
-    return literal_rows(rows.sparkSession, carries, "_key bigint, _part int, _carry double")
+    return literal_rows(rows.sparkSession, carries, f"_key bigint, {SLICE} int, _carry double")

@@ -144,6 +144,18 @@ def scan(
     cheaper ancestor of ``rows``, on all or some of ``keys``, to chain scans. If a measure looks
     back, it must be all of ``keys``, and no row of that ancestor may be missing.
     """
+    return scan_in_slices(rows, keys, order, slicing, **measures).drop(SLICE)
+
+
+def scan_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slicing: Slicing | None = None,
+    /,
+    **measures: Measure,
+) -> DataFrame:
+    """Like ``scan``, but ``SLICE`` stays, so that further windows over slices need no shuffle."""
     lookback = max(measure.lookback for measure in measures.values())
     slicing = slicing or Slicing.measure(rows, keys, order, lookback)
     if lookback and (slicing.lookback < lookback or set(slicing.keys) != set(keys)):
@@ -161,7 +173,8 @@ def scan(
             copies = _lookback_rows(large, keys, order, lookback)
             padded = padded.unionByName(copies, allowMissingColumns=True)
 
-    padded = slicing.spread(padded, [*keys, SLICE])
+    # Spark drops a constant slice from the windows' keys, and would then shuffle a second time.
+    padded = slicing.spread(padded, keys if keys and not slicing.cuts else [*keys, SLICE])
     windows = _windows([*keys, SLICE], order)
     helpers = {name: sql for m in measures.values() for name, sql in m.helpers.items()}
     for name, sql in helpers.items():
@@ -171,7 +184,7 @@ def scan(
         for name, measure in measures.items()
     }
     own_rows = padded.withColumns(results).where(f"NOT {_CONTEXT}")
-    return own_rows.drop(SLICE, _CONTEXT, *carries, *helpers)
+    return own_rows.drop(_CONTEXT, *carries, *helpers)
 
 
 def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:

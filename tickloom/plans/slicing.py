@@ -45,19 +45,28 @@ class Slicing:
     n_rows: int
     cuts: Sequence[str] = ()
     cut_keys: frozenset[int] = frozenset()
+    task_rows: int = MOST_SLICE_ROWS
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lookback: int = 0,
+        task_rows: int = MOST_SLICE_ROWS,
     ) -> Slicing:
-        """Count the keys' rows and, only if some key is too large, sample it for cuts."""
+        """Count the keys' rows and, only if some key is too large, sample it for cuts.
+
+        Slices and tasks grow with the input until they hold about ``task_rows`` rows.
+        """
         bucket = f"pmod({_key_hash(keys)}, {KEY_BUCKETS})"
         loads = dict(rows.groupBy(F.expr(bucket)).count().collect())
         n_rows = sum(loads.values())
-        slice_rows = _slice_rows(rows.sparkSession, n_rows, lookback)
+        slice_rows = _slice_rows(rows.sparkSession, n_rows, lookback, task_rows)
         heavy = [str(key) for key, load in loads.items() if load > WHOLE_KEY_SLICES * slice_rows]
         if not heavy:
-            return cls(keys, order, lookback, n_rows)
+            return cls(keys, order, lookback, n_rows, task_rows=task_rows)
 
         # Sampled rows are real rows, so cuts that are `spacing` samples apart enclose enough rows.
         spacing = min(SAMPLES_PER_SLICE, slice_rows)
@@ -74,7 +83,8 @@ class Slicing:
 
         def cut_at(chosen: Sequence[Row]) -> Slicing:
             cuts = [position for _, _, position in chosen]
-            return cls(keys, order, lookback, n_rows, cuts, frozenset(key for key, _, _ in chosen))
+            cut_keys = frozenset(key for key, _, _ in chosen)
+            return cls(keys, order, lookback, n_rows, cuts, cut_keys, task_rows)
 
         if found and lookback > spacing:
             found = cut_at(found)._far_enough_apart(rows, found)
@@ -119,10 +129,15 @@ class Slicing:
         return rows.where(f"{_key_hash(self.keys)} IN ({hashes})")
 
     def spread(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Shuffle into more partitions than the session would, if it would overfill them."""
-        tasks = min(self.n_rows // MOST_SLICE_ROWS, MOST_SLICES)
-        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            return rows.repartition(tasks, *columns)
+        """Fix the number of partitions if the session might overfill them.
+
+        Left to itself, Spark merges partitions by their compressed size, down to one per core.
+        """
+        spark = rows.sparkSession
+        tasks = min(self.n_rows // self.task_rows, MOST_SLICES)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if tasks > min(partitions, spark.sparkContext.defaultParallelism):
+            return rows.repartition(max(tasks, partitions), *columns)
         return rows
 
     def ready(self, rows: DataFrame) -> DataFrame:
@@ -134,10 +149,10 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def _slice_rows(spark: SparkSession, n_rows: int, lookback: int) -> int:
+def _slice_rows(spark: SparkSession, n_rows: int, lookback: int, task_rows: int) -> int:
     """Slices small enough to keep every core busy, and large next to the rows copied into them."""
     even_share = n_rows // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = settings.SLICE_ROWS.get(spark) or max(
-        min(even_share, MOST_SLICE_ROWS), LEAST_SLICE_ROWS, 4 * lookback
+        min(even_share, task_rows), LEAST_SLICE_ROWS, 4 * lookback
     )
     return max(wanted, n_rows // MOST_SLICES + 1)
