@@ -90,7 +90,7 @@ def shuffled_texts(monkeypatch) -> list[int]:
 
 
 def test_variants_are_not_shuffled_once_per_shared_shingle(spark, shuffled_texts):
-    rows, join = [(n, edited(prose(1, 200), n, 1 + n % 8)) for n in range(100)], JaccardJoin()
+    rows, join = [(n, edited(prose(1, 600), n, 9 + n % 8)) for n in range(100)], JaccardJoin()
     assert bag(join.components(documents(spark, rows))) == bag(brute_force_components(rows, join))
     assert sum(shuffled_texts) <= 2 * len(rows)
 
